@@ -2,10 +2,11 @@
 
 import math
 import statistics
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemill.cluster import materialize
+from ratemill.cluster import concurrently, materialize
 from ratemill.functions.arrays import small_table
 from ratemill.functions.draws import DEFAULT_SEED
 from ratemill.functions.sql import with_expressions
@@ -13,19 +14,21 @@ from ratemill.models.classifier import Classifier, predict_points
 from ratemill.models.ensembles import Bagging, Boosting, SingleTree, TreeModel, fit_tree_models, fit_trees
 from ratemill.models.kernels import Kernel
 from ratemill.models.knn import NeighborClassifier, winning_label
-from ratemill.models.logistic import TOLERANCE, Logistic, fit_logistic
+from ratemill.models.logistic import TOLERANCE, Logistic, fit_logistic, train_logistic
 from ratemill.models.naive_bayes import GaussianRule, fit_categorical_nb, fit_gaussian_nb
 from ratemill.models.svm import Svm, fit_svm, fit_svms
+from ratemill.models.training import Fit, TrainingRows
 from ratemill.models.trees import Growth
 from ratemill.operators.bins import fit_uniform_bins
 from ratemill.operators.metrics import SCORES, class_scores
 from ratemill.operators.moments import as_class_summary, class_moments
 from ratemill.operators.points import to_points
 from ratemill.operators.relational import union_tagged
-from ratemill.operators.split import split_stratified
+from ratemill.operators.split import repeated_folds, split_stratified
 from ratemill.plans.records import FEATURES, ROLES, encode, fitting_rows, prepared_tables, read_table, stack
 from ratemill.sources.sinks import Outputs
 from ratemill.tuning.folds import Folds
+from ratemill.tuning.recipe import compare_models, fit_recipe, on_features
 from ratemill.tuning.steps import Impute, Scale
 from ratemill.tuning.variants import prepare_folds
 
@@ -34,10 +37,12 @@ __all__ = [
     "knn_classify",
     "gaussian_nb",
     "categorical_nb",
+    "compare_naive_bayes_models",
     "logistic_multinomial",
     "logistic_elastic_net",
     "logistic_one_vs_rest",
     "cross_validate_logistic",
+    "repeated_cross_validate_logistic",
     "svm_linear_one_vs_one",
     "svm_linear_one_vs_rest",
     "svm_kernel",
@@ -87,6 +92,15 @@ def categorical_nb(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_categorical_nb(bins.transform(train), ROLES).class_probabilities(bins.transform(test), ["id"])
 
 
+def compare_naive_bayes_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Compare Gaussian and binned naive Bayes by held-out macro F1, and by training and held-out accuracy."""
+    records = split_stratified(read_table(spark, data_dir, "train_prepared"), ROLES, 0.2, seed)
+    train, held_out = records.where("NOT held_out"), records.where("held_out")
+    recipes = {"gaussian": [fit_gaussian_nb], "categorical": [on_features(fit_uniform_bins, 16), fit_categorical_nb]}
+    models = concurrently(spark, *(partial(fit_recipe, train, ROLES, stages) for stages in recipes.values()))
+    return compare_models(dict(zip(recipes, models)), train, held_out, "rate")
+
+
 def _logistic(spark: SparkSession, data_dir: str, settings: Logistic) -> DataFrame:
     train, test = prepared_tables(spark, data_dir)
     return fit_logistic(train, ROLES, settings).class_probabilities(test, ["id"])
@@ -116,6 +130,17 @@ def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
+def repeated_cross_validate_logistic(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Score softmax regression on five shuffled folds, ten times over, for a steadier estimate of its accuracy."""
+    folded = repeated_folds(read_table(spark, data_dir, "train_prepared"), ROLES, 5, 10, seed)
+    points = to_points(folded, ROLES, "repeat_no", "fold_no").drop("variant").withColumnRenamed("repeat_no", "variant")
+    with TrainingRows(points) as rows:
+        fits = [Fit(Logistic(), repeat, fold) for repeat, folds in rows.fold_sizes.items() for fold in folds]
+        scores = rows.fold_accuracies(fits, train_logistic(rows, fits))
+    results = [(fit.variant, fit.fold, score) for fit, score in zip(fits, scores)]
+    return small_table(spark, results, "repeat_no int, fold_no int, accuracy double")
+
+
 def _linear_svm(spark: SparkSession, data_dir: str, settings: Svm) -> DataFrame:
     train, test = prepared_tables(spark, data_dir)
     return fit_svm(train, ROLES, settings).transform(test).select("id", "predicted", "margins")

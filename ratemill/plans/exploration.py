@@ -18,9 +18,12 @@ __all__ = [
     "exploration_profile",
     "approx_feature_profile",
     "table_preview",
+    "rate_shares",
     "class_crosstab",
+    "complete_record_retention",
     "feature_histograms",
     "iqr_outlier_rates",
+    "extreme_values",
     "box_stats",
     "correlation_matrix",
     "skew_transforms",
@@ -50,6 +53,17 @@ def table_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFra
     return stack(*(head(table, ["id"], rows) for table in tables))
 
 
+def rate_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the labelled records of each rating, to see how unbalanced they are."""
+    return profile.value_counts(read_table(spark, data_dir, "train_raw"), "rate")
+
+
+def complete_record_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how much of each raw table would be left if incomplete records were dropped instead of filled."""
+    tables = records.raw_tables(spark, data_dir)
+    return stack(*(profile.retention_report(table, drop_incomplete(table, FEATURES)) for table in tables))
+
+
 def class_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ratings, the categories of each categorical feature, and their combinations."""
     return profile.class_crosstab(read_table(spark, data_dir, "train_raw"), CATEGORICAL, "rate")
@@ -65,6 +79,11 @@ def iqr_outlier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.outlier_rates(_coded_training_table(spark, data_dir), FEATURES)
 
 
+def extreme_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values of complete records that lie more than three interquartile ranges beyond the quartiles."""
+    return profile.values_beyond_fences(_coded_training_table(spark, data_dir), ["id"], FEATURES, reach=3)
+
+
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each feature's box plot: quartiles, whiskers and the number of points beyond them."""
     return profile.box_stats(_coded_training_table(spark, data_dir), FEATURES)

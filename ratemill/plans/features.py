@@ -11,7 +11,13 @@ from ratemill.operators.selection import Selection, anova_f, earlier_correlation
 from ratemill.plans.records import FEATURES, ROLES, prepared_tables, read_table, stack, write_tables
 from ratemill.sources.sinks import Outputs
 
-__all__ = ["anova_selection", "drop_collinear", "feature_elimination_curve", "pca_by_variance"]
+__all__ = [
+    "anova_selection",
+    "drop_collinear",
+    "feature_elimination_curve",
+    "pca_explained_variance",
+    "pca_by_variance",
+]
 
 
 def anova_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +46,13 @@ def feature_elimination_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
+def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each principal component's share of the training variance, to decide how many to keep."""
+    shares = fit_pca(read_table(spark, data_dir, "train_prepared"), FEATURES, len(FEATURES)).variance_shares
+    rows = zip(range(1, len(shares) + 1), shares, shares.cumsum())
+    return small_table(spark, rows, "component_no int, variance_share double, cumulative_share double")
+
+
 def pca_by_variance(spark: SparkSession, data_dir: str, share: float = 0.8) -> DataFrame:
     """Project both tables onto the fewest principal components that explain 80% of the training variance."""
     train, test = prepared_tables(spark, data_dir)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.cluster import concurrently, materialize, spread
 from ratemill.functions.sql import with_expressions
-from ratemill.plans.records import CATEGORICAL, LEVELS, RATES, RAW_TYPES, read_table
-from ratemill.sources.delimited import infer_file_schemas, parse_lines, read_lines
+from ratemill.plans.records import CATEGORICAL, LEVELS, RATES, RAW_TYPES, raw_tables, read_table, stack
+from ratemill.sources.delimited import infer_file_schemas, parse_lines, read_csv, read_lines
 from ratemill.sources.score_logs import parse_score_logs, read_texts
 from ratemill.sources.sinks import Outputs
 
-__all__ = ["ingest_raw_csv", "csv_schema_inference", "score_log_to_table"]
+__all__ = ["ingest_raw_csv", "csv_schema_inference", "score_log_to_table", "export_raw_csv"]
 
 LINE_KEY = ("file_name", "line_no")
 IS_TRAINING_FILE = "endswith(file_name, 'training_data.csv')"
@@ -70,3 +70,15 @@ def score_log_to_table(
         partial(outputs.parquet, "quarantine", records.where("NOT is_valid")),
     )
     return records
+
+
+def export_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hand the raw tables over as CSV, and return them as a receiver that infers the types will read them."""
+    outputs = Outputs(spark, "export_raw_csv", output_dir)
+
+    def export(name: str, table: DataFrame) -> DataFrame:
+        outputs.csv(name, table)
+        return read_csv(spark, outputs.path(name))
+
+    train, test = raw_tables(spark, data_dir)
+    return stack(*concurrently(spark, partial(export, "train", train), partial(export, "test", test)))

@@ -24,6 +24,7 @@ __all__ = [
     "smote_mixed",
     "smote_nominal",
     "adasyn",
+    "undersample_majority",
     "near_miss",
     "tomek_links",
     "smote_tomek",
@@ -102,6 +103,11 @@ def adasyn(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, recall:
     return balanced.selectExpr(*ANCESTRY, *FEATURES)
 
 
+def undersample_majority(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Mark which records stay when the commonest rating is cut at random to about a third of the table."""
+    return undersample.undersample_random(_ratings(spark, data_dir), ROLES, dict([CUT_SHARE]), seed)
+
+
 def _deliver_kept(outputs: Outputs, judged: DataFrame, evidence: str) -> DataFrame:
     judged = materialize(judged)
     outputs.parquet("kept", judged.where("kept").drop(evidence, "kept"))

@@ -1,7 +1,7 @@
 """Whole recipes, from the tables to a validated submission file."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial
 
 import numpy as np
@@ -40,6 +40,7 @@ __all__ = [
     "naive_bayes_submission",
     "knn_submission",
     "svm_smote_pairwise_submission",
+    "svm_smote_one_vs_rest_submission",
     "svm_grid_submission",
     "svm_search_submission",
     "svm_adasyn_submission",
@@ -112,24 +113,38 @@ def knn_submission(
     return _submit(outputs, model, records, "TARGET", settings=asdict(votes[best]), cv_accuracy=means[best])
 
 
-def svm_smote_pairwise_submission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED, recall: float | None = None
-) -> DataFrame:
-    """Submit the vote of support-vector machines on oversampled records, each tuned for its own pair of ratings."""
-    train, test = tables.coded_tables(spark, data_dir)
-    records = _prepared_by(stack(split_ordered(train, "id", 0.3), test), on_features(fit_scaler, "minmax"), MEDIAN_FILL)
+def _submit_tuned_machines(outputs: Outputs, data: tuple, one_vs_rest: bool, seed: int, recall: float | None) -> DataFrame:
+    split = stack(split_ordered(data[0], "id", 0.3), data[1])
+    records = _prepared_by(split, on_features(fit_scaler, "minmax"), MEDIAN_FILL)
+    candidates = [replace(spaces.svm_model(own), one_vs_rest=one_vs_rest) for own in spaces.SMALL_SVM_GRID]
     with _five_folds(records, seed, [steps.Smote()], recall) as folds:
-        rule, choices = folds.best_svm_per_pair(list(map(spaces.svm_model, spaces.SMALL_SVM_GRID)))
-    pairs = [
+        rule, choices = folds.best_svm_per_machine(candidates)
+    machines = [
         {
-            "rates": [folds.labels[machine.positive], folds.labels[machine.negative]],
+            "for": folds.labels[machine.positive],
+            "against": "rest" if one_vs_rest else folds.labels[machine.negative],
             "settings": spaces.SMALL_SVM_GRID[best],
             "cv_accuracy": accuracy,
         }
         for machine, (best, accuracy) in zip(rule.machines, choices)
     ]
+    return _submit(outputs, Classifier(FEATURES, folds.labels, rule), records, "TARGET", machines=machines)
+
+
+def svm_smote_pairwise_submission(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED, recall: float | None = None
+) -> DataFrame:
+    """Submit the vote of support-vector machines on oversampled records, each tuned for its own pair of ratings."""
     outputs = Outputs(spark, "svm_smote_pairwise_submission", output_dir)
-    return _submit(outputs, Classifier(FEATURES, folds.labels, rule), records, "TARGET", pairs=pairs)
+    return _submit_tuned_machines(outputs, tables.coded_tables(spark, data_dir), False, seed, recall)
+
+
+def svm_smote_one_vs_rest_submission(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED, recall: float | None = None
+) -> DataFrame:
+    """Submit the most confident of support-vector machines on oversampled records, each tuned for its own rating."""
+    outputs = Outputs(spark, "svm_smote_one_vs_rest_submission", output_dir)
+    return _submit_tuned_machines(outputs, tables.coded_tables(spark, data_dir), True, seed, recall)
 
 
 def _inlier_filled(spark: SparkSession, data_dir: str, share: float, seed: int) -> DataFrame:

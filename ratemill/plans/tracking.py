@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.cluster import materialize
 from ratemill.operators import metrics, trials, votes
+from ratemill.operators.ordering import best_rows
 from ratemill.plans.records import read_table
 from ratemill.sources.sinks import Outputs, as_submission
 from ratemill.tuning.study import FAILED_SCORE
@@ -18,6 +19,7 @@ __all__ = [
     "ensemble_vote",
     "member_holdout_score",
     "leaderboard_summary",
+    "best_public_submissions",
 ]
 
 
@@ -115,3 +117,8 @@ def leaderboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = read_table(spark, data_dir, "leaderboard_scores").distinct()
     kinds = {"public": "public_score", "private": "private_score"}
     return trials.score_summary(scores, "series_name", "submission_no", kinds)
+
+
+def best_public_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each series' first submission with its best public score, next to the private score that it got."""
+    return best_rows(read_table(spark, data_dir, "leaderboard_scores"), ["series_name"], "public_score", "submission_no")

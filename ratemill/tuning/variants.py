@@ -2,20 +2,23 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import count, zip_longest
 
 from pyspark.sql import DataFrame
 
-from ratemill.cluster import concurrently, materialize
+from ratemill.cluster import concurrently, materialize, spread
 from ratemill.functions.draws import DEFAULT_SEED
 from ratemill.operators.points import POINT_ROLES, only_variants
 from ratemill.operators.relational import union_all
 from ratemill.operators.split import stratified_folds
-from ratemill.tuning.steps import Context, Step
+from ratemill.tuning.steps import Context, Impute, Scale, Step
 
 # The fold_no that the validation rows of a variant get in ``Prepared.for_validation``.
 VALIDATION_FOLD = 1
+# Once fitted, these steps are projections, which cost less to repeat than to checkpoint.
+PROJECTING_STEPS = {Scale, Impute}
+ROWS_PER_TASK = 8_192
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,8 @@ def prepare[Key](
     spark, context = points.sparkSession, Context(seed, recall)
     table = points.selectExpr("*", "split = 'train' AS fits")
     variants, failures = dict(starts or dict.fromkeys(recipes, 0)), {}
-    unused = count(max(variants.values(), default=0) + 1)
+    unused, first_variants = count(max(variants.values(), default=0) + 1), len(set(variants.values()))
+    rows_per_variant = cache(lambda: points.count() // first_variants)
     for position in zip_longest(*recipes.values()):
         steps = {key: step for key, step in zip(recipes, position) if step and key in variants}
         if not steps:
@@ -70,7 +74,10 @@ def prepare[Key](
         parts = concurrently(spark, *(partial(kind.apply, table, own, context) for kind, own in kinds.items()))
         if unchanged := {variant for key, variant in variants.items() if key not in steps}:
             parts.append(only_variants(table, unchanged))
-        table = materialize(union_all(parts).hint("rebalance", "variant").sortWithinPartitions("variant"))
+        table = union_all(parts)
+        if len(parts) > 1 or not kinds.keys() <= PROJECTING_STEPS:
+            made = len(children) + len(unchanged)
+            table = materialize(spread(table, rows_per_variant() * made, ROWS_PER_TASK, "variant", made))
         for key, step in steps.items():
             variants[key] = children[variants[key], step]
             if variants[key] in context.failures:
