@@ -36,8 +36,9 @@ def without_carriage_return(line: str) -> str:
 
 def lines(text: str) -> str:
     """The lines of a text, broken at LF, CRLF or CR. A final line break adds no line."""
-    body = f"regexp_replace({text}, {string(r'(?:\r\n|\r|\n)\z')}, '')"
-    return f"IF({text} = '', array(), split({body}, {string(r'\r\n|\r|\n')}))"
+    unified = f"replace(replace({text}, '\\r\\n', '\\n'), '\\r', '\\n')"
+    body = f"IF(endswith({text}, '\\n') OR endswith({text}, '\\r'), left({unified}, length({unified}) - 1), {unified})"
+    return f"IF({text} = '', array(), split({body}, '\\n'))"
 
 
 def csv_fields(line: str, separator: str = ",") -> str:

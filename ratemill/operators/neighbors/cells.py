@@ -1,40 +1,30 @@
-"""Approximate neighbour search through k-means cells.
-
-A group's n candidates are clustered into about sqrt(n) cells, and a query looks only in the cells with
-the nearest centres. How many is measured: a sample of queries is answered exactly, and the number is
-the least that finds the wanted share of their neighbours. Adjacent cells are packed into shards, so a
-query is shuffled once per shard that it touches, not once per cell.
-"""
+"""k-means cells over the candidates of a neighbour search, and the cells that a query has to look in."""
 
 import math
 from collections.abc import Iterator
-from dataclasses import replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.cluster import materialize, spread
-from ratemill.functions.arrays import declarations, to_matrix
+from ratemill.cluster import spread
 from ratemill.functions.draws import DEFAULT_SEED, uniform
-from ratemill.functions.sql import quote
-from ratemill.operators.blocks import Block, BlockTable, split_by_variant
-from ratemill.operators.neighbors.tiles import Request, search_tiles, side_sizes
-from ratemill.operators.ordering import top_rows
+from ratemill.operators.blocks import Block, BlockTable
 from ratemill.operators.relational import attach, collect_summary
 from ratemill.operators.statistics import aggregate
 
 # The centres of all groups are sent to every task.
 MAX_CELLS = 65_536
-CLUSTERING_SCANS = 4
-CALIBRATION_QUERIES = 512
-MIN_PROBES = 2
-ROUTING_PAIRS = 1 << 21
+CLUSTERING_SCANS = 3
+BOX_AXES = 8
+ROUTING_PAIRS = 1 << 18
 ROWS_PER_TASK = 4_096
 
-type Centres = dict[int, np.ndarray]
+
+def _chunks(points: np.ndarray, cells: int) -> list[np.ndarray]:
+    return np.array_split(points, math.ceil(len(points) * cells / ROUTING_PAIRS))
 
 
 def _remoteness(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
@@ -42,49 +32,69 @@ def _remoteness(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]
     origin = centres.mean(axis=0)
     centres = centres - origin
     squares = np.square(centres)
-    for chunk in np.array_split(points - origin, math.ceil(len(points) * len(centres) / ROUTING_PAIRS)):
+    norms = squares.sum(axis=1)
+    for chunk in _chunks(points - origin, len(centres)):
         present = ~np.isnan(chunk)
-        yield (squares.sum(axis=1) if present.all() else present @ squares.T) - 2 * np.nan_to_num(chunk) @ centres.T
+        yield (norms if present.all() else present @ squares.T) - 2 * np.nan_to_num(chunk) @ centres.T
 
 
 def _home_cells(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([scores.argmin(axis=1) for scores in _remoteness(points, centres)])
 
 
-def _cell_sums(centres: Centres, block: Block) -> Iterator:
+@dataclass(frozen=True)
+class Cells:
+    """One group's cell centres, the shard that each cell is stored in, and each cell's bounding box.
+
+    The boxes span ``low`` to ``high`` along orthonormal ``axes``, the main directions of the centres.
+    """
+
+    centres: np.ndarray
+    shards: np.ndarray
+    axes: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def homes(self, points: np.ndarray) -> np.ndarray:
+        return _home_cells(points, self.centres)
+
+    def ranks(self, points: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """How many cells each point must probe to reach its given cell."""
+        pairs = zip(_remoteness(points, self.centres), _chunks(cells[:, None], len(self.centres)))
+        return np.concatenate([(scores <= np.take_along_axis(scores, own, 1)).sum(axis=1) for scores, own in pairs])
+
+    def closest(self, points: np.ndarray, count: int) -> Iterator[np.ndarray]:
+        """For successive chunks of points, a mask of the ``count`` cells with the nearest centres."""
+        last = min(count, len(self.centres)) - 1
+        return (scores <= np.partition(scores, last, axis=1)[:, [last]] for scores in _remoteness(points, self.centres))
+
+    def within(self, points: np.ndarray, radii: np.ndarray) -> Iterator[np.ndarray]:
+        """For successive chunks of points, a mask of the cells whose box comes within the Euclidean radius."""
+        reach = radii + 1e-9 * (radii + np.abs(points).sum(axis=1))
+        for chunk in _chunks(np.column_stack([reach, points @ self.axes]), len(self.centres)):
+            sides = zip(chunk.T[1:, :, None], self.low.T, self.high.T)
+            gaps = sum(np.square(along - np.clip(along, low, high)) for along, low, high in sides)
+            yield gaps <= np.square(chunk[:, :1])
+
+
+def _cell_sums(centres: dict[int, np.ndarray], block: Block) -> Iterator:
     cells, width = centres[block.variant].shape
+    slots = (_home_cells(block.vector, centres[block.variant])[:, None] * width + np.arange(width)).ravel()
+    parts = (np.nan_to_num(block.vector), ~np.isnan(block.vector))
+    yield block.variant, tuple(np.bincount(slots, part.ravel(), cells * width).reshape(cells, width) for part in parts)
+
+
+def _cell_extents(centres: dict[int, np.ndarray], axes: dict[int, np.ndarray], block: Block) -> Iterator:
+    cells, along = len(centres[block.variant]), block.vector @ axes[block.variant]
     home = _home_cells(block.vector, centres[block.variant])
-    slots = (home[:, None] * width + np.arange(width)).ravel()
-    sums, counts = (
-        np.bincount(slots, values.ravel(), cells * width).reshape(cells, width)
-        for values in (np.nan_to_num(block.vector), ~np.isnan(block.vector))
-    )
-    yield block.variant, (sums, counts, np.bincount(home, minlength=cells))
+    low, high = np.full((cells, along.shape[1]), np.inf), np.full((cells, along.shape[1]), -np.inf)
+    np.fmin.at(low, home, along)
+    np.fmax.at(high, home, along)
+    yield block.variant, (np.bincount(home, minlength=cells), low, high)
 
 
-def _cluster(candidates: DataFrame) -> tuple[Centres, dict[int, np.ndarray]]:
-    """Each group's cell centres, from a few steps of Lloyd's algorithm, and the sizes of its cells."""
-    groups = aggregate(candidates, ["variant"], "count(*)", "min(id)")
-    chances = [(*group, min(n**0.5, MAX_CELLS / len(groups)) / n, first) for group, (n, first) in groups.items()]
-    drawn = attach(candidates, ["variant"], chances, {"chance": "double", "first_id": "bigint"}).where(
-        (uniform(DEFAULT_SEED, "centres", "id") < F.col("chance")) | F.expr("id = first_id")
-    )
-    seeds: dict[int, list] = {}
-    for variant, point in collect_summary(drawn.select("variant", "vector")):
-        seeds.setdefault(variant, []).append(point)
-    centres = {}
-    for variant, points in seeds.items():
-        known = np.ma.masked_invalid(np.array(points, float))
-        centres[variant] = np.unique(np.where(known.mask, np.ma.median(known, axis=0).filled(0), known), axis=0)
-
-    rows = sum(size for size, _ in groups.values())
-    with BlockTable(spread(candidates.select("variant", "vector"), rows, ROWS_PER_TASK)) as blocks:
-        totals = blocks.total(partial(_cell_sums, centres))
-        for _ in range(CLUSTERING_SCANS):
-            for variant, (sums, counts, _) in totals.items():
-                np.divide(sums, counts, out=centres[variant], where=counts > 0)
-            totals = blocks.total(partial(_cell_sums, centres))
-    return centres, {variant: sizes for variant, (_, _, sizes) in totals.items()}
+def _merge_extents(left: tuple, right: tuple) -> tuple:
+    return left[0] + right[0], np.minimum(left[1], right[1]), np.maximum(left[2], right[2])
 
 
 def _pack(centres: np.ndarray, sizes: np.ndarray, shard_rows: int) -> np.ndarray:
@@ -100,91 +110,30 @@ def _pack(centres: np.ndarray, sizes: np.ndarray, shard_rows: int) -> np.ndarray
     return shards
 
 
-def _extended(df: DataFrame, extend, columns: str) -> DataFrame:
-    def extend_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for variant, rows in split_by_variant(batches):
-            yield from extend(variant, rows)
-
-    return df.mapInArrow(extend_batches, ", ".join([*declarations(df, df.columns), columns]))
-
-
-def _place(centres: Centres, shards: dict, variant: int, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    home = _home_cells(to_matrix(rows["vector"]), centres[variant])
-    yield rows.append_column("_shard", pa.array(shards[variant][home])).append_column("_cell", pa.array(home))
-
-
-def _route(centres: Centres, shards: dict, probes: dict, variant: int, rows: pa.RecordBatch) -> Iterator:
-    """One copy of each query per shard that holds some of its nearest cells, with a list of those."""
-    count, top = min(probes.get(variant, MIN_PROBES), len(centres[variant])), 0
-    for scores in _remoteness(to_matrix(rows["vector"]), centres[variant]):
-        cells = np.argpartition(scores, count - 1, axis=1)[:, :count]
-        cells = np.take_along_axis(cells, np.argsort(shards[variant][cells], axis=1), axis=1)
-        shard = shards[variant][cells]
-        starts = np.flatnonzero(np.diff(shard, axis=1, prepend=-1))
-        lists = pa.ListArray.from_arrays(np.append(starts, cells.size).astype(np.int32), cells.ravel())
-        copies = rows.take(top + starts // count)
-        yield copies.append_column("_shard", pa.array(shard.ravel()[starts])).append_column("_cells", lists)
-        top += len(scores)
-
-
-def _probes_needed(centres: Centres, variant: int, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """For each query and true neighbour, how many cells must be probed to reach the neighbour's ``_cell``."""
-    cells, top = rows["_cell"].to_numpy(), 0
-    for scores in _remoteness(to_matrix(rows["vector"]), centres[variant]):
-        own = np.take_along_axis(scores, cells[top : top + len(scores), None], axis=1)
-        yield rows.slice(top, len(scores)).append_column("needed", pa.array((scores <= own).sum(axis=1)))
-        top += len(scores)
-
-
-def _calibrate(
-    queries: DataFrame, placed: DataFrame, request: Request, sizes: dict, centres: Centres, recall: float
-) -> dict[int, int]:
-    """Per group, the least number of probes that finds the share ``recall`` of a sample's true neighbours."""
-    chances = [(*group, CALIBRATION_QUERIES / asking) for group, (asking, _) in sizes.items()]
-    draw = uniform(DEFAULT_SEED, "calibration", *(quote(name) for name in queries.columns if name != "vector"))
-    sample = attach(queries, ["variant"], chances, {"_chance": "double"}).where(draw < F.col("_chance"))
-    answered = search_tiles(sample.selectExpr("*", "vector AS _point"), placed, replace(request, carry=("_cell",)))
-    pairs = answered.selectExpr("variant", "_point AS vector", "explode(neighbors._cell) AS _cell")
-    needed = _extended(pairs, partial(_probes_needed, centres), "needed bigint")
-    enough = aggregate(needed, ["variant"], f"percentile_approx(needed, {recall})")
-    return {variant: max(MIN_PROBES, probes) for (variant,), (probes,) in enough.items()}
-
+def _seed_centres(points: DataFrame, groups: dict[tuple, tuple[int, int]]) -> dict[int, np.ndarray]:
+    chances = [(*group, min(n**0.5, MAX_CELLS / len(groups)) / n, first) for group, (n, first) in groups.items()]
+    with_chance = attach(points, ["variant"], chances, {"chance": "double", "first_id": "bigint"})
+    drawn = with_chance.where((uniform(DEFAULT_SEED, "centres", "id") < F.col("chance")) | F.expr("id = first_id"))
+    seeds: dict[int, list] = {}
+    for variant, point in collect_summary(drawn.select("variant", "vector")):
+        seeds.setdefault(variant, []).append(point)
+    known = {variant: np.ma.masked_invalid(np.array(own, float)) for variant, own in seeds.items()}
+    filled = {variant: np.where(own.mask, np.ma.median(own, axis=0).filled(0), own) for variant, own in known.items()}
+    return {variant: np.unique(own, axis=0) for variant, own in filled.items()}
 
-def search_cells(queries: DataFrame, candidates: DataFrame, request: Request, recall: float) -> DataFrame:
-    """Like ``search_tiles``, but finding only about the share ``recall`` of the true neighbours.
 
-    Distances are exact, and copies of a query are always found. A query whose cells hold fewer than
-    k usable candidates is answered by the exact search instead.
-    """
-    sizes = side_sizes(queries, candidates, request.by)
-    if not sizes or not all(offered for _, offered in sizes.values()):
-        return search_tiles(queries, candidates, request)
-    # From here on, each group is a variant.
-    numbers = [(*group, number) for number, group in enumerate(sizes)]
-    queries, candidates = (
-        attach(side, request.by, numbers, {"_group": "int"})
-        .withColumnRenamed("variant", "_variant")
-        .withColumnRenamed("_group", "variant")
-        for side in (queries, candidates)
-    )
-    request = replace(request, by=("variant",))
-    sizes = {(number,): size for number, size in enumerate(sizes.values())}
-
-    # Only the first k + 1 copies of a point can be neighbours, and the rest would crowd one cell.
-    copies = ["variant", "vector", *filter(None, [request.outside])]
-    most = queries.agg(F.max("_k")).first()[0] + 1
-    candidates = materialize(top_rows(candidates, copies, ["id"], most, "_copy").drop("_copy"))
-    centres, cell_sizes = _cluster(candidates)
-    shards = {variant: _pack(centres[variant], cell_sizes[variant], request.block_rows) for variant in centres}
-    placed = materialize(_extended(candidates, partial(_place, centres, shards), "_shard int, _cell bigint"))
-    probes = _calibrate(queries, placed, request, sizes, centres, recall)
-
-    queries = spread(queries, sum(asking for asking, _ in sizes.values()), ROWS_PER_TASK)
-    routed = _extended(queries, partial(_route, centres, shards, probes), "_shard int, _cells array<bigint>")
-    found = materialize(search_tiles(routed, placed, request))
-    short = found.where("size(neighbors) < _k").drop("neighbors")
-    if not short.isEmpty():
-        same = [F.expr(f"asked.{quote(name)} <=> short.{quote(name)}") for name in short.columns]
-        again = queries.alias("asked").join(short.alias("short").hint("merge"), same, "left_semi")
-        found = found.where("size(neighbors) >= _k").unionByName(search_tiles(again, placed, request))
-    return found.drop("variant").withColumnRenamed("_variant", "variant")
+def build_cells(points: DataFrame, shard_rows: int) -> dict[int, Cells]:
+    """Cluster each variant's n points into about sqrt(n) cells, by a few steps of Lloyd's algorithm."""
+    groups = aggregate(points, ["variant"], "count(*)", "min(id)")
+    centres, rows = _seed_centres(points, groups), sum(size for size, _ in groups.values())
+    with BlockTable(spread(points.select("variant", "vector"), rows, ROWS_PER_TASK)) as blocks:
+        for _ in range(CLUSTERING_SCANS):
+            for variant, (sums, counts) in blocks.total(partial(_cell_sums, centres)).items():
+                np.divide(sums, counts, out=centres[variant], where=counts > 0)
+        centred = {variant: own - own.mean(axis=0) for variant, own in centres.items()}
+        axes = {variant: np.linalg.eigh(own.T @ own)[1][:, -BOX_AXES:] for variant, own in centred.items()}
+        extents = blocks.total(partial(_cell_extents, centres, axes), _merge_extents)
+    return {
+        variant: Cells(centres[variant], _pack(centres[variant], sizes, shard_rows), axes[variant], low, high)
+        for variant, (sizes, low, high) in extents.items()
+    }

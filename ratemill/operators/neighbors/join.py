@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.sql import quote
-from ratemill.operators.neighbors.cells import search_cells
 from ratemill.operators.neighbors.metrics import metric_named
-from ratemill.operators.neighbors.tiles import BLOCK_ROWS, Request, search_tiles
+from ratemill.operators.neighbors.routing import search_cells
+from ratemill.operators.neighbors.tiles import BLOCK_ROWS, Request, group_sizes, search_tiles
 from ratemill.operators.points import to_points
 from ratemill.roles import Roles
 
+# From this many blocks on both sides, skipping far cells saves more than clustering costs.
+PRUNING_BLOCKS = 12
+
 
 def nearest(
     queries: DataFrame,
@@ -38,8 +41,9 @@ def nearest(
     in the ``by`` columns, and differ from it in the integer column ``outside``. If ``having`` names a
     query column with a feature's position, candidates must have that feature, and bring its ``value``.
 
-    The search is exact, and its arithmetic quadratic, unless ``recall`` gives the share of the true
-    neighbours that is enough.
+    The search is exact unless ``recall`` gives the share of the true neighbours that is enough. A large
+    exact search skips the regions that can't hold a neighbour, but in many dimensions those are few and
+    its arithmetic stays nearly quadratic, so give a recall for tables of many millions of rows.
     """
     if isinstance(k, int) and k < 1:
         raise ValueError("k must be at least 1")
@@ -53,10 +57,14 @@ def nearest(
     queries = queries.withColumns({"_k": F.lit(k).cast("int"), "_metric": F.lit(metric)})
     needed = dict.fromkeys([*request.by, "id", "vector", *carry, *filter(None, [outside])])
     candidates = candidates.select(*map(quote, needed))
-    if recall is None:
-        found = search_tiles(queries, candidates, request)
+    sizes = group_sizes(queries, candidates, request.by)
+    # Bounding boxes say nothing about distances over shared features only.
+    prunable = not (farthest or having)
+    is_large = any(min(own.queries, own.candidates) > PRUNING_BLOCKS * block_rows for own in sizes.values())
+    if sizes and all(own.candidates for own in sizes.values()) and (recall or (prunable and is_large)):
+        found = search_cells(queries, candidates, request, sizes, recall)
     else:
-        found = search_cells(queries, candidates, request, recall)
+        found = search_tiles(queries, candidates, request, sizes)
     if farthest:
         restored = F.transform("neighbors", lambda one: one.withField("distance", F.abs(one["distance"])))
         found = found.withColumn("neighbors", restored)

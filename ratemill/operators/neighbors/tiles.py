@@ -7,6 +7,7 @@ only the k best of each query. The tiles' lists are then merged in a tree.
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,19 @@ from ratemill.operators.statistics import aggregate
 BLOCK_ROWS = 32_768
 # A tile with fewer pairs than this is not worth a task of its own.
 MIN_TASK_PAIRS = 500_000
+MAX_TASKS_PER_CORE = 256
 MERGE_FAN_IN = 64
 
 
+class GroupSize(NamedTuple):
+    queries: int
+    candidates: int
+    k: int
+
+
+type Sizes = dict[tuple, GroupSize]
+
+
 @dataclass(frozen=True)
 class Request:
     """What a search returns; see :func:`ratemill.operators.neighbors.nearest`."""
@@ -89,22 +100,22 @@ def _search_tile(request: Request, queries: pa.Table, candidates: pa.Table) -> p
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
 
-def side_sizes(queries: DataFrame, candidates: DataFrame, by: tuple[str, ...]) -> dict[tuple, tuple[int, int]]:
-    """The number of queries and of candidates in each group that has queries."""
+def group_sizes(queries: DataFrame, candidates: DataFrame, by: tuple[str, ...]) -> Sizes:
+    """The size of each group that has queries."""
     keys = list(map(quote, by))
-    sides = queries.selectExpr(*keys, "true AS asks").unionByName(candidates.selectExpr(*keys, "false AS asks"))
-    sizes = aggregate(sides, by, "count_if(asks)", "count_if(NOT asks)")
-    return {group: size for group, size in sorted(sizes.items()) if size[0]}
+    sides = queries.selectExpr(*keys, "_k").unionByName(candidates.selectExpr(*keys, "int(NULL) AS _k"))
+    sizes = aggregate(sides, by, "count(_k)", "count_if(_k IS NULL)", "max(_k)")
+    return {group: GroupSize(*size) for group, size in sorted(sizes.items()) if size[0]}
 
 
-def _lay_out(sizes: dict[tuple, tuple[int, int]], block_rows: int, cores: int) -> tuple[list[tuple], int]:
+def _lay_out(sizes: Sizes, block_rows: int, cores: int) -> tuple[list[tuple], int]:
     """Each group's first tile and its numbers of query and candidate blocks, and the number of tasks."""
-    pairs = sum(asking * offered for asking, offered in sizes.values())
-    rows = sum(asking + offered for asking, offered in sizes.values())
+    pairs = sum(own.queries * own.candidates for own in sizes.values())
+    rows = sum(own.queries + own.candidates for own in sizes.values())
     tasks = max(1, min(cores, pairs // MIN_TASK_PAIRS), pairs // block_rows**2, rows // (8 * block_rows))
-    tasks = tasks if tasks <= cores else math.ceil(tasks / cores) * cores
+    tasks = tasks if tasks <= cores else min(math.ceil(tasks / cores), MAX_TASKS_PER_CORE) * cores
     layout, tiles = [], 0
-    for group, (asking, offered) in sorted(sizes.items(), key=lambda item: -math.prod(item[1])):
+    for group, (asking, offered, _) in sorted(sizes.items(), key=lambda item: -item[1].queries * item[1].candidates):
         columns = max(1, math.ceil(offered / block_rows))
         lines = max(math.ceil(asking / block_rows), math.ceil(asking * offered * tasks / max(pairs, 1) / columns))
         layout.append((*group, tiles, lines, columns))
@@ -112,7 +123,7 @@ def _lay_out(sizes: dict[tuple, tuple[int, int]], block_rows: int, cores: int) -
     return layout, max(1, min(tasks, tiles))
 
 
-def search_tiles(queries: DataFrame, candidates: DataFrame, request: Request) -> DataFrame:
+def search_tiles(queries: DataFrame, candidates: DataFrame, request: Request, sizes: Sizes | None = None) -> DataFrame:
     """Replace each query's ``vector`` by its ``neighbors``, as its ``_k`` and ``_metric`` ask.
 
     If the sides carry ``_shard``, a query may come once per shard and meets only that shard's candidates.
@@ -123,7 +134,7 @@ def search_tiles(queries: DataFrame, candidates: DataFrame, request: Request) ->
     by = (*request.by, "_shard") if sharded else request.by
     kept = [name for name in queries.columns if name not in ("vector", "_shard", "_cells")]
     identity = list(map(quote, kept))
-    sizes = side_sizes(queries, candidates, by)
+    sizes = sizes or group_sizes(queries, candidates, by)
     layout, tasks = _lay_out(sizes, request.block_rows, spark.sparkContext.defaultParallelism)
 
     def tiled(side: DataFrame, first: str, count: str, stride: str):

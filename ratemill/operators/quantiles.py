@@ -1,8 +1,8 @@
 """Exact order statistics and quantiles of groups of any size.
 
-Spark's ``percentile`` holds all of a group's values in one task. Here a sketch cuts a large group
-into value ranges, an exact count tells which ranges hold the wanted ranks, and only those are cut
-again, until each is small enough to sort. Only these last ranges are ever shuffled.
+Spark's ``percentile`` holds all of a group's values in one task. Here a map-side combined count cuts a
+large group into value ranges and tells which of them hold the wanted ranks. Only those are cut again,
+until each is small enough to sort, and only these last ranges are ever shuffled.
 """
 
 import math
@@ -16,17 +16,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.functions.sql import array_of
+from ratemill.functions.sql import array_of, double
 from ratemill.operators.relational import attach
 from ratemill.operators.statistics import aggregate, by_column, cells
 
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 
 # The most values that are sorted together.
-SORT_LIMIT = 1 << 18
+SORT_LIMIT = 1 << 15
 # How finely one narrowing step cuts: pieces per range, and pieces over all ranges.
 MAX_PIECES = 1_024
 PIECE_BUDGET = 200_000
+# A range that spans orders of magnitude is cut on a log scale, which is expected to span this many e-folds.
+LOG_SPAN = 64
 
 
 class _Range(NamedTuple):
@@ -85,7 +87,7 @@ class RankedValues:
         return found
 
     def _within(self, ranges: list[_Range]) -> DataFrame:
-        """The values inside the sorted ranges, each with the position ``range_no`` of its range."""
+        """The values inside the sorted ranges, each with its range's position ``range_no``, ``low`` and ``high``."""
         rows, first = [], 0
         for group, members in groupby(ranges, key=lambda part: part.group):
             lows, highs = zip(*((part.low, part.high) for part in members))
@@ -94,19 +96,17 @@ class RankedValues:
         bounds = {"first_no": "int", "lows": f"array<{self._kind}>", "highs": f"array<{self._kind}>"}
         located = _with_passed(attach(self._values, self._by, rows, bounds), "lows", max(len(row[-1]) for row in rows))
         # A filter would be pushed below the halving steps and repeat them; a generator stays in place.
-        inside = "explode(IF(value <= get(highs, passed - 1), array(first_no + passed - 1), NULL)) AS range_no"
-        return located.selectExpr(inside, "value")
+        own = "struct(first_no + passed - 1 AS range_no, get(lows, passed - 1) AS low, get(highs, passed - 1) AS high)"
+        return located.selectExpr("value", f"inline(IF(value <= get(highs, passed - 1), array({own}), NULL))")
 
     def _narrow(self, ranges: list[_Range]) -> list[_Range]:
         """Cut each range into pieces and keep those that hold a wanted rank."""
-        values = self._within(ranges)
-        pieces = max(4, min(MAX_PIECES, PIECE_BUDGET // len(ranges)))
-        shares = array_of([step / pieces for step in range(1, pieces)])
-        sketches = aggregate(values, ["range_no"], f"percentile_approx(value, {shares}, {2 * pieces})")
-        cuts = [(no, sorted({ranges[no].low, *sketch})) for (no,), (sketch,) in sketches.items()]
-        # The copies of a cut form a piece of their own, so a frequent value is never sorted.
-        located = _with_passed(attach(values, ["range_no"], cuts, {"cuts": f"array<{self._kind}>"}), "cuts", pieces)
-        located = located.selectExpr("*", "2 * passed - IF(value = get(cuts, passed - 1), 1, 0) AS piece")
+        pieces = max(8, min(MAX_PIECES, PIECE_BUDGET // len(ranges)))
+        # Both cuts keep the order of the values, and both separate a range's two ends.
+        is_narrow = f"low > 0 AND high < low * {double(math.e**2)} OR high < 0 AND low > high * {double(math.e**2)}"
+        evenly = f"floor((value - low) / (high - low) * {pieces})"
+        by_magnitude = f"coalesce(bigint(signum(value)) * floor((ln(abs(double(value))) + 800) * {-(-pieces // LOG_SPAN)}), 0)"
+        located = self._within(ranges).selectExpr("*", f"IF({is_narrow}, {evenly}, {by_magnitude}) AS piece")
         extents = aggregate(located, ["range_no", "piece"], "count(*)", "min(value)", "max(value)")
         narrowed, counted = [], defaultdict(int)
         for (no, _), (size, low, high) in sorted(extents.items()):

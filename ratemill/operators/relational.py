@@ -121,9 +121,11 @@ def attach(df: DataFrame, by: Sequence[str], rows: Sequence[Sequence], columns:
     if len(rows) > MAX_SUMMARY_ROWS:
         raise ValueError(f"{len(rows)} rows are too many to broadcast")
     keys, values = declarations(df, by), [f"{quote(name)} {kind}" for name, kind in columns.items()]
-    if len(rows) > MAX_INLINED_ROWS or len(repr(rows)) > MAX_INLINED_CHARACTERS:
+    if len(rows) * len(by) ** 2 > MAX_INLINED_ROWS or len(repr(rows)) > MAX_INLINED_CHARACTERS:
         return df.join(F.broadcast(small_table(df.sparkSession, rows, ", ".join(keys + values))), list(by))
-    entries = [{"key": dict(zip(by, row)), "value": dict(zip(columns, row[len(by) :]))} for row in rows]
-    layout = f"array<struct<key struct<{', '.join(keys)}>, value struct<{', '.join(values)}>>>"
-    entry = f"try_element_at(map_from_entries({constant(entries, layout)}), struct({', '.join(map(quote, by))}))"
-    return df.selectExpr("*", f"{entry} AS _entry").where("_entry IS NOT NULL").selectExpr("* EXCEPT (_entry)", "_entry.*")
+    entries = [{"key": dict(zip(by, row)), "value": [dict(zip(columns, row[len(by) :]))]} for row in rows]
+    table = constant(entries, f"array<struct<key struct<{', '.join(keys)}>, value array<struct<{', '.join(values)}>>>>")
+    known, own = (f"{table}.key", f"struct({', '.join(map(quote, by))})")
+    if len(by) == 1:
+        known, own = f"{known}.{quote(by[0])}", quote(by[0])
+    return df.selectExpr("*", f"inline(try_element_at(map_from_arrays({known}, {table}.value), {own}))")

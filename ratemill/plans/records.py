@@ -12,6 +12,7 @@ from ratemill.operators.isolation import flag_anomalies
 from ratemill.operators.relational import nan_to_null, union_all, union_tagged
 from ratemill.operators.scale import fit_scaler, sqrt_transform
 from ratemill.roles import Roles
+from ratemill.session import suit_wide_rows
 from ratemill.sources.sinks import Outputs
 from ratemill.tuning.recipe import Stage
 
@@ -60,6 +61,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet file or folder ``<name>.parquet`` against its declared schema."""
+    suit_wide_rows(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -4,7 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# The JVM doesn't compile methods of over 8,000 bytes, and whole-stage code for dozens of computed columns
+# is longer. With this limit Spark splits such code into small methods, which run about three times faster.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+DEFAULTS = WIDE_ROW_SETTINGS | {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,3 +25,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("ratemill").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def suit_wide_rows(spark: SparkSession) -> None:
+    """Apply :data:`WIDE_ROW_SETTINGS` to a session that was built elsewhere, unless it sets them itself."""
+    for name, value in WIDE_ROW_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -101,6 +101,7 @@ def prepare_folds(
     """
     left_out = [*range(folds), None] if whole else range(folds)
     folded = stratified_folds(only_variants(points, variants), POINT_ROLES, folds, by=["variant"])
+    folded = materialize(spread(folded, points.count(), ROWS_PER_TASK // len(left_out)))
     copies = folded.selectExpr("*", f"explode(sequence(0, {len(left_out) - 1})) AS copy").selectExpr(
         f"variant * {len(left_out)} + copy AS variant", "id", "label", "vector", "IF(copy = fold_no, 'validation', 'train') AS split"
     )
