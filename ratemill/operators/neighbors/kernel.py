@@ -1,16 +1,18 @@
 """The k best candidates for each query of one tile."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
 from ratemill.operators.neighbors.metrics import Metric
 
-QUERY_CHUNK = 128
-CANDIDATE_CHUNK = 4_096
+# How many pairs are screened, queries are probing, and pairs are scored exactly at a time.
+SCREENED_PAIRS = 3 << 16
 PROBING_CHUNK = 4_096
-RESCORING_CHUNK = 8_192
+RESCORING_CHUNK = 384
 LANES = 256
+SINGLE = np.finfo(np.float32)
 
 
 def _as_bytes(matrix: np.ndarray) -> np.ndarray:
@@ -26,53 +28,86 @@ def _first_copies(matrix: np.ndarray, k: int) -> np.ndarray:
     return np.flatnonzero(keep)
 
 
-def _visits(queries: int, candidates: int, cells: np.ndarray | None, probes: np.ndarray | None) -> Iterator[list]:
+def _sparse_positions(flags: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero`` for flags that are mostly false, which are skipped eight at a time."""
+    whole = len(flags) // 8 * 8
+    words = flags[:whole].view(np.uint64)
+    used = np.flatnonzero(words != 0)
+    within = np.flatnonzero(words[used].view(bool))
+    return np.concatenate([8 * used[within >> 3] + (within & 7), whole + np.flatnonzero(flags[whole:])])
+
+
+def _all_visits(queries: int, candidates: int, span: int) -> Iterator[list]:
     """For one chunk of queries after another, the ``(query rows, candidate slice)`` pairs to compare."""
-    if probes is None:
-        spans = [slice(start, start + CANDIDATE_CHUNK) for start in range(0, candidates, CANDIDATE_CHUNK)]
-        for top in range(0, queries, QUERY_CHUNK):
-            rows = np.arange(top, min(top + QUERY_CHUNK, queries))
-            yield [(rows, span) for span in spans]
-        return
+    bounds = np.linspace(0, candidates, max(1, round(candidates / span)) + 1).astype(int)
+    height = max(1, SCREENED_PAIRS // bounds[1])
+    for top in range(0, queries, height):
+        rows = np.arange(top, min(top + height, queries))
+        yield [(rows, slice(*ends)) for ends in pairwise(bounds)]
+
+
+def _probing_visits(cells: np.ndarray, probes: np.ndarray) -> Iterator[list]:
     bounds = np.searchsorted(cells, np.arange(probes.shape[1] + 1))
-    for top in range(0, queries, PROBING_CHUNK):
-        chunk = probes[top : top + PROBING_CHUNK]
-        wanted = np.flatnonzero(chunk.any(axis=0) & (np.diff(bounds) > 0))
-        yield [(top + np.flatnonzero(chunk[:, cell]), slice(bounds[cell], bounds[cell + 1])) for cell in wanted]
-
-
-def _shortlists(
-    queries: np.ndarray, candidates: np.ndarray, k: int, metric: Metric, sign: int, visits: Iterator[list]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs whose rough score is within rounding error of their query's k-th best, or better."""
-    sample = np.sort(candidates[:: len(candidates) // 64 + 1], axis=0)
-    centre = np.nan_to_num(sample[len(sample) // 2])
-    queries, candidates = queries - centre, candidates - centre
-    unit = max(np.nanmax(np.abs(side), initial=0.0) for side in (queries, candidates)) or 1.0
-    screen = metric.screen((queries / unit).astype(metric.precision), (candidates / unit).astype(metric.precision))
-    # A rough score's error is bounded by a multiple of the score itself plus the query's own size.
-    limits = np.finfo(metric.precision)
-    error = 10 * (queries.shape[1] + 8) * limits.eps
-    sizes = (metric.score(np.nan_to_num(queries / unit)) + limits.tiny / limits.eps).astype(metric.precision)
-    if metric.precision is np.float64:
-        error *= queries.shape[1]
-    best = np.full((len(queries), k), np.inf, metric.precision)
-    ceiling = np.full(len(queries), np.inf, metric.precision)
-    for chunk in filter(None, visits):
-        found = []
-        for rows, span in chunk:
-            rough = screen(rows, span) if sign > 0 else -screen(rows, span)
+    for top in range(0, len(probes), PROBING_CHUNK):
+        chunk, visits = probes[top : top + PROBING_CHUNK], []
+        for cell in np.flatnonzero(chunk.any(axis=0) & (np.diff(bounds) > 0)):
+            rows, span = top + np.flatnonzero(chunk[:, cell]), slice(bounds[cell], bounds[cell + 1])
+            height = max(1, SCREENED_PAIRS // (span.stop - span.start))
+            visits += [(rows[start : start + height], span) for start in range(0, len(rows), height)]
+        yield visits
+
+
+class _Shortlister:
+    """Finds the pairs whose rough score is within rounding error of their query's k-th best, or better."""
+
+    def __init__(self, queries: np.ndarray, candidates: np.ndarray, k: int, metric: Metric, farthest: bool):
+        sample = np.sort(candidates[:: len(candidates) // 64 + 1], axis=0)
+        centre = np.nan_to_num(sample[np.isfinite(sample).sum(axis=0) // 2, np.arange(sample.shape[1])])
+        queries, candidates = queries - centre, candidates - centre
+        unit = max(np.nanmax(np.abs(side), initial=0.0) for side in (queries, candidates)) or 1.0
+        self._screen = metric.screen((queries / unit).astype(SINGLE.dtype), (candidates / unit).astype(SINGLE.dtype))
+        self._farthest, self._buffer = farthest, np.empty(2 * SCREENED_PAIRS + len(candidates), SINGLE.dtype)
+        # A rough score's error is bounded by a multiple of the score itself plus the query's own size,
+        # which counts for more where few features are shared.
+        width = queries.shape[1]
+        shared = np.maximum(np.isfinite(queries).sum(axis=1) - np.isnan(candidates).sum(axis=1).max(), 1)
+        self._sizes = metric.score(np.nan_to_num(queries / unit)) * width / shared + SINGLE.tiny / SINGLE.eps
+        self._error = 10 * (3 * width + 8) * SINGLE.eps
+        self._best = np.full((len(queries), k), np.inf, SINGLE.dtype)
+        self._ceiling = np.full(len(queries), np.inf, SINGLE.dtype)
+
+    def _tighten(self, rows: np.ndarray, *scores: np.ndarray) -> None:
+        k = self._best.shape[1]
+        self._best[rows] = best = np.partition(np.hstack([self._best[rows], *scores]), k - 1, axis=1)[:, :k]
+        self._ceiling[rows] = best[:, -1] + self._error * (np.abs(best[:, -1]) + self._sizes[rows])
+
+    def _visit(self, rows: np.ndarray, span: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        width = span.stop - span.start
+        rough = self._buffer[: len(rows) * width].reshape(len(rows), width)
+        self._screen(rows, span, rough)
+        if self._farthest:
+            np.negative(rough, out=rough)
+        close = rough <= self._ceiling[rows, None]
+        if crowded := 16 * np.count_nonzero(close) > close.size:
             # The k-th least of the minima of some lanes bounds the k-th least score, at less cost.
-            folded = rough.shape[1] // LANES * LANES if 4 * k <= LANES else 0
+            folded = width // LANES * LANES if 4 * self._best.shape[1] <= LANES else 0
             lanes = [np.fmin.reduce(rough[:, :folded].reshape(len(rows), -1, LANES), axis=1)] if folded else []
-            best[rows] = np.partition(np.hstack([best[rows], *lanes, rough[:, folded:]]), k - 1, axis=1)[:, :k]
-            ceiling[rows] = best[rows, -1] + error * (np.abs(best[rows, -1]) + sizes[rows])
-            hits = np.flatnonzero(rough <= ceiling[rows, None])
-            found.append((rows[hits // rough.shape[1]], span.start + hits % rough.shape[1], rough.ravel()[hits]))
-        query, candidate, score = map(np.concatenate, zip(*found))
-        close = score <= ceiling[query]
-        if close.any():
-            yield query[close], candidate[close]
+            self._tighten(rows, *lanes, rough[:, folded:])
+            close = rough <= self._ceiling[rows, None]
+        line, column = np.divmod(_sparse_positions(close.ravel()), width)
+        scores = rough[line, column]
+        if len(scores) and not crowded:
+            place = np.arange(len(line)) - np.searchsorted(line, line)
+            padded = np.full((len(rows), place.max() + 1), np.inf, SINGLE.dtype)
+            padded[line, place] = scores
+            self._tighten(rows, padded)
+        return rows[line], span.start + column, scores
+
+    def pairs(self, visits: list) -> tuple[np.ndarray, np.ndarray]:
+        """The shortlisted queries and candidates of a chunk, given all visits of its queries."""
+        query, candidate, score = map(np.concatenate, zip(*(self._visit(*visit) for visit in visits)))
+        close = score <= self._ceiling[query]
+        return query[close], candidate[close]
 
 
 @np.errstate(invalid="ignore", divide="ignore")
@@ -93,17 +128,22 @@ def k_best(
     """
     _, distinct, copy_of = np.unique(_as_bytes(queries), return_index=True, return_inverse=True)
     positions, distances = np.full((len(distinct), k), -1), np.full((len(distinct), k), np.nan)
-    if len(candidates):
-        useful = _first_copies(candidates, k)
-        queries, candidates, sign = queries[distinct], candidates[useful], -1 if farthest else 1
-        probing = (None, None) if probes is None else (cells[useful], probes[distinct])
-        visits = _visits(len(queries), len(candidates), *probing)
-        for query, candidate in _shortlists(queries, candidates, k, metric, sign, visits):
-            parts = (slice(start, start + RESCORING_CHUNK) for start in range(0, len(query), RESCORING_CHUNK))
-            score = np.concatenate([metric.score(queries[query[part]] - candidates[candidate[part]]) for part in parts])
-            distance = np.sqrt(score) if metric.squared else score
-            order = np.lexsort((ids[useful[candidate]], sign * distance, query))
-            rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-            order, rank = order[rank < k], rank[rank < k]
-            positions[query[order], rank], distances[query[order], rank] = useful[candidate[order]], distance[order]
+    if not len(candidates):
+        return positions[copy_of], distances[copy_of]
+    useful = _first_copies(candidates, k)
+    queries, candidates = queries[distinct], candidates[useful]
+    shortlister = _Shortlister(queries, candidates, k, metric, farthest)
+    if probes is None:
+        chunks = _all_visits(len(queries), len(candidates), metric.span)
+    else:
+        chunks = _probing_visits(cells[useful], probes[distinct])
+    for query, candidate in map(shortlister.pairs, filter(None, chunks)):
+        score = np.empty(len(query))
+        for part in (slice(start, start + RESCORING_CHUNK) for start in range(0, len(query), RESCORING_CHUNK)):
+            score[part] = metric.score(queries[query[part]] - candidates[candidate[part]])
+        distance = np.sqrt(score) if metric.squared else score
+        order = np.lexsort((ids[useful[candidate]], -distance if farthest else distance, query))
+        rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        order, rank = order[rank < k], rank[rank < k]
+        positions[query[order], rank], distances[query[order], rank] = useful[candidate[order]], distance[order]
     return positions[copy_of], distances[copy_of]

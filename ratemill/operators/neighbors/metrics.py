@@ -6,34 +6,51 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Scores for some query rows against a slice of the candidates.
-type Screen = Callable[[np.ndarray, slice], np.ndarray]
+# Writes the rough scores of some query rows against a slice of the candidates into a matrix.
+type Screen = Callable[[np.ndarray, slice, np.ndarray], object]
 
 # Feature-by-feature sweeps work on this many pairs at a time, which keeps them in the CPU cache.
 CACHED_PAIRS = 1 << 16
 
 
 class Metric(NamedTuple):
-    """``score`` maps rows of coordinate differences to the distance or, if ``squared``, to its square."""
+    """``score`` maps rows of coordinate differences to the distance or, if ``squared``, to its square.
+
+    ``screen`` works in single precision, and does best on ``span`` candidates at a time.
+    """
 
     screen: Callable[[np.ndarray, np.ndarray], Screen]
     score: Callable[[np.ndarray], np.ndarray]
-    squared: bool
-    precision: type = np.float32
+    squared: bool = False
+    span: int = 4_096
 
 
 def _euclidean_screen(queries: np.ndarray, candidates: np.ndarray) -> Screen:
-    left = np.column_stack([-2 * queries, np.square(queries).sum(axis=1), np.ones(len(queries), queries.dtype)])
-    right = np.column_stack([candidates, np.ones(len(candidates), queries.dtype), np.square(candidates).sum(axis=1)])
-    return lambda rows, span: left[rows] @ right[span].T
+    left = np.column_stack([-2 * queries, np.square(queries).sum(axis=1), np.ones_like(queries[:, 0])])
+    right = np.column_stack([candidates, np.ones_like(candidates[:, 0]), np.square(candidates).sum(axis=1)])
+    return lambda rows, span, scores: np.matmul(left[rows], right[span].T, out=scores)
+
+
+def _masked_product(values: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Narrow factors of ``values @ mask.T``, in which the columns that are never masked are summed into one."""
+    always = mask.all(axis=0)
+    summed = np.column_stack([values[:, ~always], values[:, always].sum(axis=1)])
+    return summed, np.column_stack([mask[:, ~always], np.ones_like(mask[:, 0])])
 
 
 def _shared_feature_screen(queries: np.ndarray, candidates: np.ndarray) -> Screen:
     query_has, candidate_has = (np.isfinite(side).astype(side.dtype) for side in (queries, candidates))
     queries, candidates = np.nan_to_num(queries), np.nan_to_num(candidates)
-    left = queries.shape[1] * np.hstack([np.square(queries), -2 * queries, query_has])
-    right = np.hstack([candidate_has, candidates, np.square(candidates)])
-    return lambda rows, span: (left[rows] @ right[span].T) / (query_has[rows] @ candidate_has[span].T)
+    query_squares, offered = _masked_product(np.square(queries), candidate_has)
+    candidate_squares, asked = _masked_product(np.square(candidates), query_has)
+    left, right = np.hstack([query_squares, -2 * queries, asked]), np.hstack([offered, candidates, candidate_squares])
+    shares = _masked_product(query_has, candidate_has)[0] / queries.shape[1]
+
+    def screen(rows: np.ndarray, span: slice, scores: np.ndarray) -> None:
+        np.matmul(left[rows], right[span].T, out=scores)
+        scores /= shares[rows] @ offered[span].T
+
+    return screen
 
 
 def _shared_feature_score(differences: np.ndarray) -> np.ndarray:
@@ -45,39 +62,37 @@ def _sweep_screen(combine: np.ufunc, run: int | None, queries: np.ndarray, candi
     """Combine the absolute differences, or the squared sums of each ``run`` consecutive ones."""
     columns = np.ascontiguousarray(candidates.T)
 
-    def screen(rows: np.ndarray, span: slice) -> np.ndarray:
-        right = columns[:, span]
-        scores = np.zeros((len(rows), right.shape[1]), queries.dtype)
-        height = max(1, CACHED_PAIRS // right.shape[1])
+    def screen(rows: np.ndarray, span: slice, scores: np.ndarray) -> None:
+        right, height = columns[:, span], max(1, CACHED_PAIRS // scores.shape[1])
+        spare = np.empty((2, height, scores.shape[1]), scores.dtype)
         for top in range(0, len(rows), height):
             left, so_far = queries[rows[top : top + height]].T[:, :, None], scores[top : top + height]
-            gap = np.empty_like(so_far)
+            gap, further = spare[:, : len(so_far)]
+            so_far.fill(0)
             for feature in range(0, len(right), run or 1):
                 np.abs(np.subtract(left[feature], right[feature], out=gap), out=gap)
                 if run:
                     for other in range(feature + 1, feature + run):
-                        gap += np.abs(left[other] - right[other])
+                        gap += np.abs(np.subtract(left[other], right[other], out=further), out=further)
                     np.square(gap, out=gap)
                 combine(so_far, gap, out=so_far)
-        return scores
 
     return screen
 
 
 def _profile_score(run: int, differences: np.ndarray) -> np.ndarray:
-    runs = np.abs(differences).reshape(len(differences), differences.shape[1] // run, run)
-    return np.square(runs.sum(axis=2)).sum(axis=1)
+    return np.square(sum(np.abs(differences[:, at::run]) for at in range(run))).sum(axis=1)
 
 
-_EUCLIDEAN = Metric(_euclidean_screen, lambda gaps: np.square(gaps).sum(axis=1), squared=True)
+_EUCLIDEAN = Metric(_euclidean_screen, lambda gaps: np.square(gaps).sum(axis=1), squared=True, span=1_024)
 
 METRICS = {
     "euclidean": _EUCLIDEAN,
     "minkowski": _EUCLIDEAN,
-    "manhattan": Metric(partial(_sweep_screen, np.add, None), lambda gaps: np.abs(gaps).sum(axis=1), False),
-    "chebyshev": Metric(partial(_sweep_screen, np.maximum, None), lambda gaps: np.abs(gaps).max(axis=1), False),
+    "manhattan": Metric(partial(_sweep_screen, np.add, None), lambda gaps: np.abs(gaps).sum(axis=1)),
+    "chebyshev": Metric(partial(_sweep_screen, np.maximum, None), lambda gaps: np.abs(gaps).max(axis=1)),
     # Euclidean over the features that both rows have, scaled up to the full width.
-    "shared_euclidean": Metric(_shared_feature_screen, _shared_feature_score, True, np.float64),
+    "shared_euclidean": _EUCLIDEAN._replace(screen=_shared_feature_screen, score=_shared_feature_score),
 }
 
 
@@ -89,7 +104,7 @@ def profile_metric(classes: int) -> str:
 def metric_named(name: str) -> Metric:
     kind, _, run = name.partition("/")
     if kind == "profile":
-        return Metric(partial(_sweep_screen, np.add, int(run)), partial(_profile_score, int(run)), False)
+        return Metric(partial(_sweep_screen, np.add, int(run)), partial(_profile_score, int(run)))
     if name not in METRICS:
         raise ValueError(f"unknown metric {name!r}")
     return METRICS[name]

@@ -132,8 +132,9 @@ def search_cells(queries: DataFrame, candidates: DataFrame, request: Request, si
     queries = spread(queries, sum(asking), ROWS_PER_TASK)
 
     # Only the first k + 1 copies of a point can be neighbours, and the rest would crowd one cell.
-    copies, most = ["variant", "vector", *filter(None, [request.outside])], max(own.k for own in sizes.values()) + 1
-    candidates = materialize(top_rows(candidates, copies, ["id"], most, "_copy").drop("_copy"))
+    copies = ["_digest", "variant", "vector", *filter(None, [request.outside])]
+    digested, most = candidates.selectExpr("*", "xxhash64(vector) AS _digest"), max(own.k for own in sizes.values())
+    candidates = materialize(top_rows(digested, copies, ["id"], most + 1, "_copy").drop("_digest", "_copy"))
     cells = build_cells(candidates, request.block_rows)
     placed = _placed(candidates, cells)
     if recall is None:

@@ -26,6 +26,9 @@ from ratemill.operators.statistics import aggregate
 BLOCK_ROWS = 32_768
 # A tile with fewer pairs than this is not worth a task of its own.
 MIN_TASK_PAIRS = 500_000
+LONG_TASK_PAIRS = 300_000_000
+# A query meets roughly one in this many candidates of a shard that it is sent to.
+SHARD_THINNING = 16
 MAX_TASKS_PER_CORE = 256
 MERGE_FAN_IN = 64
 
@@ -84,6 +87,8 @@ def _search_tile(request: Request, queries: pa.Table, candidates: pa.Table) -> p
                 usable = usable[candidates[request.outside].to_numpy() != value]
             elif request.having:
                 usable = usable[~np.isnan(others[:, value])]
+            if probing:
+                usable = usable[probes[rows].any(axis=0)[cells[usable]]]
             reach = (cells[usable], probes[rows]) if probing else ()
             found, distances[rows] = k_best(points[rows], others[usable], ids[usable], k, metric, request.farthest, *reach)
             positions[rows] = np.append(usable, -1)[found]
@@ -108,19 +113,21 @@ def group_sizes(queries: DataFrame, candidates: DataFrame, by: tuple[str, ...])
     return {group: GroupSize(*size) for group, size in sorted(sizes.items()) if size[0]}
 
 
-def _lay_out(sizes: Sizes, block_rows: int, cores: int) -> tuple[list[tuple], int]:
+def _lay_out(sizes: Sizes, sharded: bool, block_rows: int, cores: int) -> tuple[list[tuple], int]:
     """Each group's first tile and its numbers of query and candidate blocks, and the number of tasks."""
     pairs = sum(own.queries * own.candidates for own in sizes.values())
     rows = sum(own.queries + own.candidates for own in sizes.values())
-    tasks = max(1, min(cores, pairs // MIN_TASK_PAIRS), pairs // block_rows**2, rows // (8 * block_rows))
-    tasks = tasks if tasks <= cores else min(math.ceil(tasks / cores), MAX_TASKS_PER_CORE) * cores
+    # One task per core as soon as that pays, a few per core once tasks are long, then one per full tile.
+    work = pairs // SHARD_THINNING if sharded else pairs
+    tasks = max(1, min(cores, work // MIN_TASK_PAIRS), min(3 * cores, work // LONG_TASK_PAIRS))
+    tasks = min(max(tasks, work // block_rows**2, rows // (8 * block_rows)), MAX_TASKS_PER_CORE * cores)
     layout, tiles = [], 0
     for group, (asking, offered, _) in sorted(sizes.items(), key=lambda item: -item[1].queries * item[1].candidates):
         columns = max(1, math.ceil(offered / block_rows))
         lines = max(math.ceil(asking / block_rows), math.ceil(asking * offered * tasks / max(pairs, 1) / columns))
         layout.append((*group, tiles, lines, columns))
         tiles += lines * columns
-    return layout, max(1, min(tasks, tiles))
+    return layout, max(1, tiles if tiles < 2 * tasks else tasks)
 
 
 def search_tiles(queries: DataFrame, candidates: DataFrame, request: Request, sizes: Sizes | None = None) -> DataFrame:
@@ -135,7 +142,7 @@ def search_tiles(queries: DataFrame, candidates: DataFrame, request: Request, si
     kept = [name for name in queries.columns if name not in ("vector", "_shard", "_cells")]
     identity = list(map(quote, kept))
     sizes = sizes or group_sizes(queries, candidates, by)
-    layout, tasks = _lay_out(sizes, request.block_rows, spark.sparkContext.defaultParallelism)
+    layout, tasks = _lay_out(sizes, sharded, request.block_rows, spark.sparkContext.defaultParallelism)
 
     def tiled(side: DataFrame, first: str, count: str, stride: str):
         placed = attach(side, by, layout, dict.fromkeys(["_first", "_lines", "_columns"], "bigint"))
