@@ -19,13 +19,13 @@ def jobs() -> dict[str, Callable]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ratemill", description="Prepare, classify and tune rated records with Spark.")
+    parser = argparse.ArgumentParser(prog="ratemill", description="Prepare and classify rated records with Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in sorted(jobs().items()):
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.add_argument("data_dir", help="the folder that holds the Parquet tables")
-        command.add_argument("--result", help="a new folder for the result as Parquet; without it, the first rows are shown")
+        command.add_argument("--result", help="a new folder to write the result to, instead of showing its first rows")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             kind = (get_args(option.annotation) or [option.annotation])[0]
             flag = "--" + option.name.replace("_", "-")

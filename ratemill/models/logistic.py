@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from ratemill.functions.sql import dot_product, double
+from ratemill.functions.sql import dot_product, double, with_expressions
 from ratemill.models.classifier import Classifier, with_probabilities
 from ratemill.models.training import Fit, Learner, TrainingRows, class_weights
 from ratemill.operators.blocks import Block
@@ -57,8 +57,8 @@ class LogisticRule:
 
     def annotate(self, df: DataFrame, features: Sequence[str]) -> DataFrame:
         names = [f"_logit{number}" for number in range(len(self.intercepts))]
-        terms = zip(self.weights, self.intercepts, names)
-        logits = df.selectExpr("*", *(f"{dot_product(features, row)} + {double(bias)} AS {name}" for row, bias, name in terms))
+        sums = (f"{dot_product(features, row)} + {double(bias)}" for row, bias in zip(self.weights, self.intercepts))
+        logits = with_expressions(df, dict(zip(names, sums)))
         log_sigmoids = [f"least({name}, 0D) - log1p(exp(-abs({name})))" for name in names]
         return with_probabilities(logits, log_sigmoids if self.one_vs_rest else names).drop(*names)
 
@@ -192,13 +192,16 @@ def newton(
     return models.reshape(len(models), *loss.shape), hessian
 
 
-def train_logistic(rows: TrainingRows, fits: Sequence[Fit[Logistic]], tolerance: float = TOLERANCE) -> list[LogisticRule]:
+def train_logistic(
+    rows: TrainingRows, fits: Sequence[Fit[Logistic]], tolerance: float = TOLERANCE
+) -> list[LogisticRule]:
     """Train all fits in shared scans. Equal fits are trained once."""
     alike: dict[tuple, list] = {}
     for fit in dict.fromkeys(fits):
         own = fit.settings
         strength = own.c and math.floor(math.log(own.c, 4))
-        alike.setdefault((fit.variant, fit.fold, own.one_vs_rest, own.intercept, own.balanced, strength), []).append(fit)
+        kind = fit.variant, fit.fold, own.one_vs_rest, own.intercept, own.balanced, strength
+        alike.setdefault(kind, []).append(fit)
     families = [(Loss.of(rows, part[0]), part) for members in alike.values() for part in batched(members, FAMILY_SIZE)]
     learned = rows.run(
         [(part[0].variant, newton(loss, [fit.settings for fit in part], None, tolerance)) for loss, part in families]

@@ -130,4 +130,5 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     spread = np.sqrt(np.where((pairs.low < pairs.high) & (pairs.squares > 0), pairs.squares, np.nan))
     r = np.clip((pairs.products + pairs.products.T) / (2 * (spread * spread.T)), -1, 1)
     rows = [(a, b, int(pairs.size[i, j]), r[i, j]) for i, a in enumerate(cols) for j, b in enumerate(cols)]
-    return small_table(df.sparkSession, rows, "feature_a string, feature_b string, pair_count bigint, correlation double")
+    schema = "feature_a string, feature_b string, pair_count bigint, correlation double"
+    return small_table(df.sparkSession, rows, schema)

@@ -74,7 +74,7 @@ class Cells:
         for chunk in _chunks(np.column_stack([reach, points @ self.axes]), len(self.centres)):
             sides = zip(chunk.T[1:, :, None], self.low.T, self.high.T)
             gaps = sum(np.square(along - np.clip(along, low, high)) for along, low, high in sides)
-            yield gaps <= np.square(chunk[:, :1])
+            yield ~(gaps > np.square(chunk[:, :1]))
 
 
 def _cell_sums(centres: dict[int, np.ndarray], block: Block) -> Iterator:

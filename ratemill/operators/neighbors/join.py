@@ -82,7 +82,8 @@ def knn_join(
     scope = roles.row_key(queries)[:-1]
     asking = to_points(queries, roles, *scope, *by).withColumn("metric", F.explode(F.lit(list(metrics))))
     found = nearest(asking, to_points(candidates, roles, *by), k, F.col("metric"), **options)
-    return found.selectExpr("metric", *map(quote, scope), "id", "posexplode(neighbors) AS (place, neighbor)").selectExpr(
+    edges = found.selectExpr("*", "posexplode(neighbors) AS (place, neighbor)")
+    return edges.selectExpr(
         "metric",
         *map(quote, scope),
         f"id AS {quote(roles.id)}",

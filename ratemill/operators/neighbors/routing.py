@@ -30,9 +30,11 @@ CALIBRATION_QUERIES = 512
 MIN_PROBES = 2
 
 # The Euclidean radius of a ball that holds all points within a query's k-th distance so far.
-_RADIUS = """coalesce(get(neighbors, _k - 1).distance * CASE
-    WHEN _metric IN ('euclidean', 'minkowski', 'manhattan') THEN 1D WHEN _metric = 'chebyshev' THEN sqrt(size(_point)) END,
-    IF(startswith(_metric, 'profile'), sqrt(get(neighbors, _k - 1).distance), NULL), double('inf'))"""
+_RADIUS = """CASE
+    WHEN size(neighbors) < _k OR _metric = 'shared_euclidean' THEN double('inf')
+    WHEN _metric = 'chebyshev' THEN neighbors[_k - 1].distance * sqrt(size(_point))
+    WHEN startswith(_metric, 'profile') THEN sqrt(neighbors[_k - 1].distance)
+    ELSE neighbors[_k - 1].distance END"""
 
 type Probing = Callable[[int, pa.RecordBatch], Iterator[np.ndarray]]
 
@@ -101,7 +103,8 @@ def _calibrate(
     sample = attach(queries, ["variant"], chances, {"_chance": "double"}).where(draw < F.col("_chance"))
     answered = search_tiles(sample.selectExpr("*", "vector AS _point"), placed, replace(request, carry=("_cell",)))
     pairs = answered.selectExpr("variant", "_point AS vector", "explode(neighbors._cell) AS _cell")
-    enough = aggregate(_extended(pairs, count_probes, "needed bigint"), ["variant"], f"percentile_approx(needed, {recall})")
+    counted = _extended(pairs, count_probes, "needed bigint")
+    enough = aggregate(counted, ["variant"], f"percentile_approx(needed, {recall})")
     return {variant: probes for (variant,), (probes,) in enough.items()}
 
 
@@ -115,7 +118,9 @@ def _topped_up(found: DataFrame, queries: DataFrame, placed: DataFrame, request:
     return found.where("size(neighbors) >= _k").unionByName(search_tiles(again, placed, request))
 
 
-def search_cells(queries: DataFrame, candidates: DataFrame, request: Request, sizes: Sizes, recall: float | None) -> DataFrame:
+def search_cells(
+    queries: DataFrame, candidates: DataFrame, request: Request, sizes: Sizes, recall: float | None
+) -> DataFrame:
     """Like ``search_tiles``, for groups that all have candidates. With ``recall``, only that share is found.
 
     Distances are always exact, and the copies of a query are always found.

@@ -90,7 +90,8 @@ def _search_tile(request: Request, queries: pa.Table, candidates: pa.Table) -> p
             if probing:
                 usable = usable[probes[rows].any(axis=0)[cells[usable]]]
             reach = (cells[usable], probes[rows]) if probing else ()
-            found, distances[rows] = k_best(points[rows], others[usable], ids[usable], k, metric, request.farthest, *reach)
+            sides = points[rows], others[usable], ids[usable]
+            found, distances[rows] = k_best(*sides, k, metric, request.farthest, *reach)
             positions[rows] = np.append(usable, -1)[found]
 
     keep = positions >= 0

@@ -19,7 +19,8 @@ REPEAT_CHUNK = 65_536
 def head(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows in the given order, numbered from 0 in ``row_no``."""
     first = df.orderBy(*order).limit(n)
-    packed = first.agg(F.sort_array(F.collect_list(F.struct(F.struct(*order), F.struct("*").alias("row")))).alias("rows"))
+    keyed = F.struct(F.struct(*order), F.struct("*").alias("row"))
+    packed = first.agg(F.sort_array(F.collect_list(keyed)).alias("rows"))
     return packed.selectExpr("posexplode(rows.row) AS (row_no, row)").select("row_no", "row.*")
 
 

@@ -16,18 +16,20 @@ from pyspark.sql import functions as F
 from ratemill.cluster import materialize
 from ratemill.functions.arrays import declarations, small_table, unpack
 from ratemill.functions.draws import DEFAULT_SEED, below, uniform
-from ratemill.functions.sql import observed, quote, with_expressions
+from ratemill.functions.sql import observed, quote, total, with_expressions
 from ratemill.operators.encode import fit_one_hot
 from ratemill.operators.neighbors import nearest
 from ratemill.operators.neighbors.metrics import profile_metric
 from ratemill.operators.ordering import number_rows, repeat_rows
-from ratemill.operators.points import PerVariant, per_variant, to_points, with_label_codes
-from ratemill.operators.relational import attach, shuffle_join, union_all
+from ratemill.operators.points import POINT_KEY, PerVariant, per_variant, to_points, with_label_codes
+from ratemill.operators.relational import attach, shuffle_join, skew_join, union_all, with_group_totals
 from ratemill.operators.statistics import aggregate, class_sizes, class_summary, vector_cells
 from ratemill.roles import Roles
 
 CLASS_KEY = ("variant", "label")
 DEFAULT_NEIGHBORS = 5
+# The number of parts that the rows with one value of a feature are split into.
+VALUE_SALTS = 1_024
 
 
 def target_size(target: int | Fraction, rows: int) -> int:
@@ -55,12 +57,13 @@ def _draw_parents(points: DataFrame, targets: Mapping | None, seed: int) -> tupl
                 first_row, last_id = first_row + size, last_id + missing
     growing = attach(points, CLASS_KEY, [(*order[:2], True) for order in orders], {"grows": "boolean"})
     members = number_rows(growing.drop("grows"), [*CLASS_KEY, "id"])
-    schema = ", ".join([*declarations(points, CLASS_KEY), "first_row bigint, size bigint, first_id bigint, missing bigint"])
+    counts = "first_row bigint, size bigint, first_id bigint, missing bigint"
+    schema = ", ".join([*declarations(points, CLASS_KEY), counts])
     new = repeat_rows(small_table(points.sparkSession, orders, schema), "missing", "new_no")
     new = new.selectExpr("*", "first_id + new_no AS id")
     drawn = new.withColumn("row_no", F.col("first_row") + below(F.col("size"), seed, "parent", "id"))
     parents = members.selectExpr("row_no", "id AS parent_id")
-    return members.drop("row_no"), shuffle_join(drawn, parents, ["row_no"]).select(*CLASS_KEY, "id", "parent_id")
+    return members.drop("row_no"), skew_join(drawn, parents, ["row_no"]).select(*CLASS_KEY, "id", "parent_id")
 
 
 def _classmates(members: DataFrame, k: PerVariant, recall: float | None, metric: str = "euclidean") -> DataFrame:
@@ -71,12 +74,12 @@ def _classmates(members: DataFrame, k: PerVariant, recall: float | None, metric:
 
 
 def _look_up(df: DataFrame, points: DataFrame, key: str, name: str, source: str = "vector") -> DataFrame:
-    return shuffle_join(df, points.selectExpr("variant", f"id AS {key}", f"{source} AS {name}"), ["variant", key])
+    return skew_join(df, points.selectExpr("variant", f"id AS {key}", f"{source} AS {name}"), ["variant", key])
 
 
 def _interpolate(new: DataFrame, members: DataFrame, classmates: DataFrame, seed: int) -> DataFrame:
     """Put each new row at a random ``gap`` along the line from its parent to a random classmate."""
-    placed = _look_up(shuffle_join(new, classmates, ["variant", "parent_id"]), members, "parent_id", "start").withColumns(
+    placed = _look_up(skew_join(new, classmates, ["variant", "parent_id"]), members, "parent_id", "start").withColumns(
         {
             "neighbor_id": F.get("mates", below(F.size("mates"), seed, "neighbor", "id").cast("int")),
             "gap": uniform(seed, "gap", "id"),
@@ -141,17 +144,16 @@ def smote_nominal_points(
 ) -> DataFrame:
     members, new = _draw_parents(points.select(*CLASS_KEY, "id", "vector"), None, seed)
     labels = list(class_sizes(points, "label"))
-    shares = ", ".join(f"count_if(label = {code}) / count(*)" for code in range(len(labels))) or "0D"
-    category = ["variant", "feature", "value"]
-    profiles = vector_cells(with_label_codes(points, labels), *CLASS_KEY).groupBy(*category)
-    profiles = profiles.agg(F.expr(f"array({shares}) AS profile"))
-    embedded = (
-        shuffle_join(vector_cells(members, *CLASS_KEY, "id"), profiles, category)
-        .groupBy(*CLASS_KEY, "id")
-        .agg(F.expr("flatten(sort_array(collect_list(struct(feature, profile))).profile) AS vector"))
+    tallies = {f"n{code}": ("sum", f"int(label = {code})") for code in range(max(len(labels), 1))}
+    values = vector_cells(with_label_codes(points, labels), *CLASS_KEY, "id")
+    tallied = with_group_totals(values, ["variant", "feature", "value"], f"pmod(xxhash64(id), {VALUE_SALTS})", tallies)
+    profile = f"array({', '.join(f'{name} / {total(tallies)}' for name in tallies)}) AS profile"
+    profiles = tallied.groupBy(*POINT_KEY).agg(
+        F.expr(f"flatten(sort_array(collect_list(struct(feature, {profile}))).profile) AS vector")
     )
+    embedded = shuffle_join(members.drop("vector"), profiles, POINT_KEY)
     classmates = _classmates(materialize(embedded), k, recall, profile_metric(len(labels)))
-    return shuffle_join(new, _usual_values(classmates, members, "vector"), ["variant", "parent_id"])
+    return skew_join(new, _usual_values(classmates, members, "vector"), ["variant", "parent_id"])
 
 
 def _with_new_rows(df: DataFrame, new: DataFrame, roles: Roles) -> DataFrame:
@@ -206,7 +208,8 @@ def smote_mixed(
     """
     numeric = roles.with_features(name for name in roles.features if name not in categorical)
     codes = df.selectExpr("*", f"array({', '.join(map(observed, categorical))}) AS categories")
-    codes = codes.selectExpr("*", f"concat({', '.join(map(fit_one_hot(df, categorical).indicators, categorical))}) AS flags")
+    indicators = map(fit_one_hot(df, categorical).indicators, categorical)
+    codes = codes.selectExpr("*", f"concat({', '.join(indicators)}) AS flags")
     members, new = _draw_parents(to_points(codes, numeric, "categories", "flags"), None, seed)
 
     # A differing category flips two indicators, so each is worth half of the squared penalty.
@@ -217,7 +220,7 @@ def smote_mixed(
     classmates = materialize(_classmates(located, k, recall))
 
     usual = _usual_values(classmates, members, "categories")
-    new = shuffle_join(_interpolate(new, members, classmates, seed), usual, ["variant", "parent_id"])
+    new = skew_join(_interpolate(new, members, classmates, seed), usual, ["variant", "parent_id"])
     new = with_expressions(new, {"vector": "concat(vector, categories)"}).drop("categories")
     return _with_new_rows(df, new, roles.with_features([*numeric.features, *categorical]))
 

@@ -29,6 +29,8 @@ MAX_PIECES = 1_024
 PIECE_BUDGET = 200_000
 # A range that spans orders of magnitude is cut on a log scale, which is expected to span this many e-folds.
 LOG_SPAN = 64
+# Well below the logarithm of the smallest double.
+LEAST_LOG = -800
 
 
 class _Range(NamedTuple):
@@ -105,7 +107,8 @@ class RankedValues:
         # Both cuts keep the order of the values, and both separate a range's two ends.
         is_narrow = f"low > 0 AND high < low * {double(math.e**2)} OR high < 0 AND low > high * {double(math.e**2)}"
         evenly = f"floor((value - low) / (high - low) * {pieces})"
-        by_magnitude = f"coalesce(bigint(signum(value)) * floor((ln(abs(double(value))) + 800) * {-(-pieces // LOG_SPAN)}), 0)"
+        magnitude = f"floor((ln(abs(double(value))) - {double(LEAST_LOG)}) * {math.ceil(pieces / LOG_SPAN)})"
+        by_magnitude = f"coalesce(bigint(signum(value)) * {magnitude}, 0)"
         located = self._within(ranges).selectExpr("*", f"IF({is_narrow}, {evenly}, {by_magnitude}) AS piece")
         extents = aggregate(located, ["range_no", "piece"], "count(*)", "min(value)", "max(value)")
         narrowed, counted = [], defaultdict(int)
@@ -160,4 +163,5 @@ def column_quantiles(
     if relative_error is None:
         return by_column(cols, quantiles(cells(df, cols), ["feature"], shares))
     sketch = f"percentile_approx(value, {array_of([float(s) for s in shares])}, {math.ceil(1 / relative_error)})"
-    return by_column(cols, {group: found for group, (found,) in aggregate(cells(df, cols), ["feature"], sketch).items()})
+    sketched = aggregate(cells(df, cols), ["feature"], sketch)
+    return by_column(cols, {group: found for group, (found,) in sketched.items()})

@@ -81,14 +81,36 @@ def union_tagged(frames: Mapping[object, DataFrame], tag: str) -> DataFrame:
 
 
 def shuffle_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join two tables that both grow with the data.
+    """Join two tables that both grow with the data, by sorting and merging.
 
-    Catalyst underestimates the output of ``explode`` and of Arrow functions, and could broadcast it.
-    A sort-merge join spills instead, and adaptive execution splits its hot keys.
+    Catalyst underestimates the output of ``explode`` and of Arrow functions, and might broadcast it.
     """
     return left.join(right.hint("merge"), list(on), how)
 
 
+def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Like :func:`shuffle_join`, where a few keys may hold a large share of the left rows.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. Joining on a
+    digest of the key as well ensures that, whatever partitioning the sides already have.
+    """
+    digest = f"xxhash64({', '.join(map(quote, on))}) AS _digest"
+    return shuffle_join(left.selectExpr("*", digest), right.selectExpr("*", digest), ["_digest", *on]).drop("_digest")
+
+
+def with_group_totals(df: DataFrame, by: Sequence[str], salt: str, totals: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Add to each row some totals of its whole group, each given as ``("sum", "min" or "max", expression)``.
+
+    A window would send each group to one task. Here the expression ``salt`` cuts a group into parts,
+    only the parts' subtotals meet in a window, and the rows are joined to their own part.
+    """
+    salted, keys = df.selectExpr("*", f"{salt} AS _salt"), [*map(quote, by), "_salt"]
+    parts = salted.groupBy(*keys).agg(*(F.expr(f"{kind}({term}) AS {name}") for name, (kind, term) in totals.items()))
+    group = f"PARTITION BY {', '.join(keys[:-1])}"
+    wholes = (f"{kind}({name}) OVER ({group}) AS {name}" for name, (kind, _) in totals.items())
+    return shuffle_join(salted, parts.selectExpr(*keys, *wholes), [*by, "_salt"]).drop("_salt")
+
+
 def align_join(frames: Sequence[DataFrame], key: Sequence[str], how: str = "inner") -> DataFrame:
     """Put tables that describe the same rows side by side."""
     return reduce(lambda left, right: shuffle_join(left, right, key, how), frames)

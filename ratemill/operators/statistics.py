@@ -94,7 +94,7 @@ class ClassSummary:
 
     @property
     def constant(self) -> np.ndarray:
-        return self.low.min(axis=0) >= self.high.max(axis=0)
+        return self.low.min(axis=0, initial=np.inf) >= self.high.max(axis=0, initial=-np.inf)
 
     @property
     def within_squares(self) -> np.ndarray:
@@ -111,8 +111,6 @@ def class_summary(df: DataFrame, roles: Roles) -> ClassSummary:
     labelled = df.withColumn("_class", F.col(quote(roles.label)))
     found = summaries(cells(labelled, roles.features, "_class"), ["_class", "feature"])
     labels = sorted({label for label, _ in found})
-    if not labels:
-        raise ValueError("there are no labelled values to fit on")
     absent = Summary(0, np.inf, -np.inf, 0.0, 0.0)
-    table = np.array([[found.get((label, at), absent) for at in range(len(roles.features))] for label in labels])
-    return ClassSummary(labels, *table.transpose(2, 0, 1))
+    table = [found.get((label, at), absent) for label in labels for at in range(len(roles.features))]
+    return ClassSummary(labels, *np.transpose(table).reshape(len(absent), len(labels), len(roles.features)))

@@ -26,8 +26,8 @@ def trial_states(log: DataFrame) -> DataFrame:
 
 def latest_predictions(predictions: DataFrame) -> DataFrame:
     """The latest row of each trial and record, whose ``predicted`` may be NULL. Works on a stream as well."""
-    latest = predictions.groupBy("trial_id", "id").agg(F.expr("max(struct(scored_at, split_name, predicted)) AS latest"))
-    return latest.select("trial_id", "id", "latest.*")
+    latest = F.expr("max(struct(scored_at, split_name, predicted)) AS latest")
+    return predictions.groupBy("trial_id", "id").agg(latest).select("trial_id", "id", "latest.*")
 
 
 def counted_predictions(predictions: DataFrame, *splits: str) -> DataFrame:
@@ -39,14 +39,11 @@ def counted_predictions(predictions: DataFrame, *splits: str) -> DataFrame:
 def rank_trials(states: DataFrame, judged: DataFrame, truth: str, n: int) -> DataFrame:
     """Each study's n best complete trials by validation fitness, given predictions next to their truth."""
     scores = overall_scores(judged, truth, by=["trial_id", "split_name"])
-    measures = {
-        "fitness": ("validation", "fitness"),
-        "macro_f1": ("validation", "macro_f1"),
-        "train_percent": ("train", "100 * accuracy"),
-        "validation_percent": ("validation", "100 * accuracy"),
-    }
     per_trial = scores.groupBy("trial_id").agg(
-        *(F.expr(f"max(IF(split_name = '{split}', {value}, NULL)) AS {name}") for name, (split, value) in measures.items())
+        F.expr("max(fitness) FILTER (WHERE split_name = 'validation') AS fitness"),
+        F.expr("max(macro_f1) FILTER (WHERE split_name = 'validation') AS macro_f1"),
+        F.expr("max(100 * accuracy) FILTER (WHERE split_name = 'train') AS train_percent"),
+        F.expr("max(100 * accuracy) FILTER (WHERE split_name = 'validation') AS validation_percent"),
     )
     qualified = states.where("trial_state = 'COMPLETE'").join(per_trial.where("fitness IS NOT NULL"), "trial_id")
     order = [F.round("fitness", 9).desc(), "trial_number", "trial_id"]

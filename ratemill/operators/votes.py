@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.sql import observed, quote
+from ratemill.operators.relational import with_group_totals
+
+MEMBERS_PER_PART = 4_096
 
 
 def ensemble_vote(votes: DataFrame, by: Sequence[str], vote: str = "vote", weight: str | None = None) -> DataFrame:
@@ -26,8 +29,9 @@ def ensemble_vote(votes: DataFrame, by: Sequence[str], vote: str = "vote", weigh
 
 
 def member_holdout_scores(votes: DataFrame, ensemble: str, member: str, truth: str, vote: str = "vote") -> DataFrame:
-    """Each member's accuracy over the given votes, and the unweighted mean of these within its ensemble."""
-    members = votes.groupBy(ensemble, member).agg(
-        F.expr("count(*) AS holdout_count"), F.expr(f"count_if({quote(vote)} = {quote(truth)}) / count(*) AS accuracy")
-    )
-    return members.join(members.groupBy(ensemble).agg(F.expr("avg(accuracy) AS ensemble_accuracy")), ensemble)
+    """Each numbered member's accuracy over the given votes, and the unweighted mean of these within its ensemble."""
+    accuracy = f"count_if({quote(vote)} = {quote(truth)}) / count(*) AS accuracy"
+    members = votes.groupBy(ensemble, member).agg(F.expr("count(*) AS holdout_count"), F.expr(accuracy))
+    totals = {"_summed": ("sum", "accuracy"), "_members": ("sum", "1")}
+    totalled = with_group_totals(members, [ensemble], f"{quote(member)} DIV {MEMBERS_PER_PART}", totals)
+    return totalled.selectExpr("* EXCEPT (_summed, _members)", "_summed / _members AS ensemble_accuracy")

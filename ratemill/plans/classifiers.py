@@ -204,7 +204,9 @@ def bagging(spark: SparkSession, data_dir: str, output_dir: str | None = None, s
     return _bagged(Outputs(spark, "bagging", output_dir), *_tree_ensemble(spark, data_dir, Bagging(trees=100), seed))
 
 
-def subspace_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def subspace_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Rate all records by the majority of 100 bagged trees, each of which sees only seven random features."""
     forest = _tree_ensemble(spark, data_dir, Bagging(trees=100, features=7), seed)
     return _bagged(Outputs(spark, "subspace_forest", output_dir), *forest)

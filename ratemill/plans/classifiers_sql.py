@@ -26,7 +26,8 @@ CLOSENESS = "if(closest = 0, (distance = 0)::DOUBLE, 1 / distance)"
 
 KNN_CLASSIFY = f"""
 WITH edges AS (
-    SELECT *, min(distance) OVER (PARTITION BY id) AS closest FROM {sql.neighbors("test_prepared", "train_prepared", 5)}),
+    SELECT *, min(distance) OVER (PARTITION BY id) AS closest
+    FROM {sql.neighbors("test_prepared", "train_prepared", 5)}),
 tallies AS (SELECT id, neighbor_rate AS rate, count(*) AS votes, sum({CLOSENESS}) AS weight FROM edges GROUP BY ALL)
 SELECT id, min_by(rate, (-votes, rate)) AS predicted_uniform, min_by(rate, (-weight, rate)) AS predicted_weighted
 FROM tallies GROUP BY id

@@ -37,7 +37,8 @@ def _coded_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exploration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of both raw tables: type, gaps, distinct values and summary statistics."""
-    profiling = (partial(profile.table_profile, table, table.columns[1:]) for table in records.raw_tables(spark, data_dir))
+    tables = records.raw_tables(spark, data_dir)
+    profiling = (partial(profile.table_profile, table, table.columns[1:]) for table in tables)
     return stack(*concurrently(spark, *profiling)).drop("value_count")
 
 

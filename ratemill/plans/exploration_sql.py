@@ -32,7 +32,8 @@ FROM {long("train_raw", CATEGORICAL)} cells, classes GROUP BY feature, v, classe
 FEATURE_HISTOGRAMS = f"""
 WITH cells AS (FROM {long(CODED_TRAIN)} WHERE v IS NOT NULL),
 ranges AS (
-    SELECT feature, min(v) - if(min(v) = max(v), 0.5, 0) AS range_low, max(v) + if(min(v) = max(v), 0.5, 0) AS range_high
+    SELECT feature, min(v) - if(min(v) = max(v), 0.5, 0) AS range_low,
+           max(v) + if(min(v) = max(v), 0.5, 0) AS range_high
     FROM cells GROUP BY feature),
 counts AS (
     SELECT feature, least(49, floor((v - range_low) / (range_high - range_low) * 50))::INT AS bin_no, count(*) AS n
@@ -76,11 +77,14 @@ FROM cells a JOIN cells b USING (id) GROUP BY ALL
 """
 
 SKEW_TRANSFORMS = f"""
-SELECT dataset, id, feature, v AS raw_value, sqrt(if(v >= 0, v, NULL)) AS sqrt_value, ln(if(v > 0, v, NULL)) AS log_value
+SELECT dataset, id, feature, v AS raw_value, sqrt(if(v >= 0, v, NULL)) AS sqrt_value,
+       ln(if(v > 0, v, NULL)) AS log_value
 FROM {long(CODED, SKEWED)}
 """
 
-RATE_SHARES = "SELECT rate, count(*) AS row_count, count(*) / sum(count(*)) OVER () AS share FROM train_raw GROUP BY rate"
+RATE_SHARES = """
+SELECT rate, count(*) AS row_count, count(*) / sum(count(*)) OVER () AS share FROM train_raw GROUP BY rate
+"""
 
 COMPLETE_RECORD_RETENTION = f"""
 SELECT dataset, count(*) AS rows_before, count(*) FILTER ({IS_COMPLETE}) AS rows_after,
@@ -90,6 +94,7 @@ FROM {CODED} GROUP BY dataset
 
 EXTREME_VALUES = f"""
 WITH cells AS {long(f"(FROM {CODED_TRAIN} WHERE {IS_COMPLETE})")}
-SELECT id, feature, v AS value FROM cells JOIN (SELECT feature, {_QUARTILES} FROM cells GROUP BY feature) USING (feature)
+SELECT id, feature, v AS value
+FROM cells JOIN (SELECT feature, {_QUARTILES} FROM cells GROUP BY feature) USING (feature)
 WHERE v NOT BETWEEN q1 - 3 * (q3 - q1) - 1e-9 AND q3 + 3 * (q3 - q1) + 1e-9
 """

@@ -27,7 +27,9 @@ def anova_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "feature string, f_score double, in_top_k boolean, in_percentile boolean")
 
 
-def drop_collinear(spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = 0.7) -> DataFrame:
+def drop_collinear(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = 0.7
+) -> DataFrame:
     """Write both tables without the features that correlate strongly with an earlier one, and list the verdicts."""
     train, test = prepared_tables(spark, data_dir)
     strongest = earlier_correlations(column_moments(train, FEATURES))

@@ -19,18 +19,20 @@ LINES_PER_TASK = 1_000
 
 
 def _delivered_lines(spark: SparkSession, data_dir: str, source: str | None) -> DataFrame:
-    lines = read_lines(spark, source) if source else read_table(spark, data_dir, "csv_lines")
-    return spread(lines, lines.count(), LINES_PER_TASK)
+    return read_lines(spark, source) if source else read_table(spark, data_dir, "csv_lines")
 
 
-def ingest_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str | None = None) -> DataFrame:
+def ingest_raw_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str | None = None
+) -> DataFrame:
     """Read delivered CSV lines into typed training and test tables, and quarantine the bad ones.
 
     Lines that the outputs already hold are not added again, so the job can be rerun as deliveries
     arrive. ``source`` names a folder of CSV files to read instead of the table of lines.
     """
+    lines = _delivered_lines(spark, data_dir, source)
     parsed = parse_lines(
-        _delivered_lines(spark, data_dir, source),
+        spread(lines, lines.count(), LINES_PER_TASK),
         types=RAW_TYPES | {"rate": "string"},
         levels=LEVELS | {"rate": RATES},
         required=("id", *CATEGORICAL, "rate"),

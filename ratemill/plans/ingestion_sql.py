@@ -18,7 +18,9 @@ _LINES = rf"""(
             FOR f IN regexp_extract_all(body || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS written,
            [if(f IN {NULL_TOKENS}, NULL, f) FOR f IN written] AS fields
     FROM csv_lines)"""
-_VALUES = ", ".join(f"if(status = 'ok', fields[{at}], NULL)::{kind} AS {name}" for at, (name, kind) in enumerate(_TYPES.items(), 1))
+_VALUES = ", ".join(
+    f"if(status = 'ok', fields[{at}], NULL)::{kind} AS {name}" for at, (name, kind) in enumerate(_TYPES.items(), 1)
+)
 
 INGEST_RAW_CSV = f"""
 WITH lines AS MATERIALIZED (FROM {_LINES} WHERE line_no > 0 AND body != ''),
@@ -28,7 +30,8 @@ cells AS (
 judged AS (
     SELECT file_name, line_no, fields, CASE
         WHEN count(*) != {len(RAW_TYPES)} + ends_with(file_name, 'training_data.csv')::INT THEN 'field_count'
-        WHEN bool_or(if(v IS NULL, name = 'id', (kind = 'bigint' AND NOT {_INTEGER}) OR (kind = 'double' AND NOT {_DECIMAL})))
+        WHEN bool_or(if(v IS NULL, name = 'id',
+                        (kind = 'bigint' AND NOT {_INTEGER}) OR (kind = 'double' AND NOT {_DECIMAL})))
             THEN 'bad_number'
         WHEN bool_or((kind = 'string' AND v IS NULL) OR (name = 'x24' AND v NOT IN {LEVELS["x24"]})
                      OR (name = 'x25' AND v NOT IN {LEVELS["x25"]}) OR (name = 'rate' AND v NOT IN {RATES}))
@@ -57,7 +60,8 @@ _SCORE = f"if({_IS_DECIMAL}, try_cast(@ AS DOUBLE), NULL)"
 SCORE_LOG_TO_TABLE = rf"""
 WITH logs AS (
     SELECT log_name, [regexp_replace(line, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')
-                      FOR line IN string_split_regex(regexp_replace(log_text, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n')] AS lines
+                      FOR line IN string_split_regex(regexp_replace(log_text, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n')]
+                      AS lines
     FROM score_logs WHERE log_text != ''),
 records AS (
     SELECT log_name, start // 6 AS record_no, lines[start + 1:start + 6] AS own

@@ -12,7 +12,8 @@ FROM {gaussian_posteriors(median_filled_and_standardised(_CELLS))} WHERE is_pred
 
 STREAM_STUDY_STORE = f"""
 WITH {TRIAL_TABLES}
-SELECT trial_id, study_name, trial_number, model_family, trial_state, started_at, logged_at AS updated_at, params, error_text
+SELECT trial_id, study_name, trial_number, model_family, trial_state,
+       started_at, logged_at AS updated_at, params, error_text
 FROM states
 """
 

@@ -4,7 +4,8 @@ from ratemill.plans.preparation_sql import SURVIVORS
 from ratemill.plans.records_sql import DISTANCES, neighbors, outlier_factors
 
 KNN_JOIN = " UNION ALL ".join(
-    f"SELECT metric, id, neighbor_rank, neighbor_id, distance FROM {neighbors('test_prepared', 'train_prepared', 5, metric)}"
+    "SELECT metric, id, neighbor_rank, neighbor_id, distance "
+    f"FROM {neighbors('test_prepared', 'train_prepared', 5, metric)}"
     for metric in DISTANCES
 )
 

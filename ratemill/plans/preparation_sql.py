@@ -1,7 +1,16 @@
 """The preparations that fit no model, restated by brute force in DuckDB's SQL."""
 
 from ratemill.plans.records import CATEGORICAL, WHOLE_AMOUNTS
-from ratemill.plans.records_sql import CODED, CODED_TRAIN, IS_COMPLETE, SHARED_DISTANCE, each, long, outlier_factors, wide
+from ratemill.plans.records_sql import (
+    CODED,
+    CODED_TRAIN,
+    IS_COMPLETE,
+    SHARED_DISTANCE,
+    each,
+    long,
+    outlier_factors,
+    wide,
+)
 
 
 def _minmax_scaled(source: str) -> str:

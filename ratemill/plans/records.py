@@ -12,7 +12,7 @@ from ratemill.operators.isolation import flag_anomalies
 from ratemill.operators.relational import nan_to_null, union_all, union_tagged
 from ratemill.operators.scale import fit_scaler, sqrt_transform
 from ratemill.roles import Roles
-from ratemill.session import suit_wide_rows
+from ratemill.session import apply_query_settings
 from ratemill.sources.sinks import Outputs
 from ratemill.tuning.recipe import Stage
 
@@ -48,7 +48,8 @@ SCHEMAS = {
     "trial_log": "trial_id bigint, study_name string, trial_number bigint, model_family string, trial_state string, "
     "logged_at timestamp, params string, error_text string",
     "trial_predictions": "trial_id bigint, id bigint, split_name string, predicted string, scored_at timestamp",
-    "member_votes": "ensemble_id bigint, member_no bigint, id bigint, vote string, in_bag boolean, member_weight double",
+    "member_votes": "ensemble_id bigint, member_no bigint, id bigint, vote string, in_bag boolean, "
+    "member_weight double",
     "score_logs": "log_name string, log_text string",
     "leaderboard_scores": "series_name string, submission_no bigint, public_score double, private_score double",
     "param_files": "file_name string, param_text string",
@@ -61,7 +62,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet file or folder ``<name>.parquet`` against its declared schema."""
-    suit_wide_rows(spark)
+    apply_query_settings(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -81,7 +81,8 @@ def gaussian_posteriors(cells: str) -> str:
             SELECT model, 1e-9 * max(variance) AS extra
             FROM (SELECT model, feature, var_pop(v) AS variance FROM cells WHERE fits GROUP BY ALL) GROUP BY ALL),
         fitted AS (
-            SELECT model, feature, rate AS class_label, count(*) AS n, avg(v) AS mean, var_pop(v) + max(extra) AS variance
+            SELECT model, feature, rate AS class_label, count(*) AS n, avg(v) AS mean,
+                   var_pop(v) + max(extra) AS variance
             FROM cells JOIN smoothing USING (model) WHERE fits GROUP BY ALL)
         SELECT model, id, class_label, ln(max(n)) - sum(ln(variance) + (v - mean) ** 2 / variance) / 2 AS score
         FROM cells JOIN fitted USING (model, feature) WHERE NOT fits GROUP BY ALL)""")

@@ -91,7 +91,9 @@ def smote_mixed(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, re
     return balanced.selectExpr(*ANCESTRY, *FEATURES)
 
 
-def smote_nominal(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, recall: float | None = None) -> DataFrame:
+def smote_nominal(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, recall: float | None = None
+) -> DataFrame:
     """Balance the ratings with every feature taken as a category, then shuffle, as the tree jobs do."""
     balanced = oversample.smote_nominal(_training_table(spark, data_dir), ROLES, seed=seed, recall=recall)
     return shuffle_rows(materialize(balanced), "id", seed).selectExpr(*ANCESTRY[:4], "shuffle_pos", *FEATURES)
@@ -120,7 +122,9 @@ def near_miss(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return _deliver_kept(Outputs(spark, "near_miss", output_dir), judged, "mean_distance")
 
 
-def tomek_links(spark: SparkSession, data_dir: str, output_dir: str | None = None, recall: float | None = None) -> DataFrame:
+def tomek_links(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recall: float | None = None
+) -> DataFrame:
     """Clean the borders between ratings: write the records that are rare or in no cross-rating nearest pair."""
     judged = undersample.tomek_links(_training_table(spark, data_dir), ROLES, recall=recall)
     return _deliver_kept(Outputs(spark, "tomek_links", output_dir), judged, "partner_id")
@@ -133,7 +137,11 @@ def _report_kept(outputs: Outputs, resampled: DataFrame) -> DataFrame:
 
 
 def smote_tomek(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED, recall: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    recall: float | None = None,
 ) -> DataFrame:
     """Balance the ratings with synthetic records, then remove both ends of every cross-rating nearest pair."""
     resampled = undersample.smote_tomek(_training_table(spark, data_dir), ROLES, seed=seed, recall=recall)
@@ -141,7 +149,11 @@ def smote_tomek(
 
 
 def over_under_sample(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED, recall: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    recall: float | None = None,
 ) -> DataFrame:
     """Partly rebalance: raise the rarest rating with synthetic records and cut the commonest at random."""
     train, over, under = _training_table(spark, data_dir), dict([RAISED_SHARE]), dict([CUT_SHARE])

@@ -215,7 +215,8 @@ def tree_model(params: dict) -> TreeModel:
     read = _Checked(params)
     kind = read.choice("model", ("SIMPLE", "BAGGING", "RF", "BOOSTING"))
     balanced = read.choice("balance_weights", ("balanced", None)) is not None
-    growth = Growth(read.count("depth"), read.choice("criterion", CRITERIA), read.choice("splitter", SPLITTERS), balanced)
+    criterion, splitter = read.choice("criterion", CRITERIA), read.choice("splitter", SPLITTERS)
+    growth = Growth(read.count("depth"), criterion, splitter, balanced)
     if kind == "SIMPLE":
         return SingleTree(growth)
     if kind == "BOOSTING":

@@ -94,14 +94,19 @@ def naive_bayes_submission(
 
 
 def knn_submission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED, recall: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    recall: float | None = None,
 ) -> DataFrame:
     """Submit the nearest-neighbour vote that does best over ten partly rebalanced folds of inlier-filled records."""
     split = _random_holdout(*tables.coded_tables(spark, data_dir), 0.3, seed)
     records = materialize(tables.fill_from_inliers(split, partial(fit_neighbor_imputer, k=5, recall=recall), seed))
 
     rebalance = steps.OverUnder(tables.RAISED_SHARE, tables.CUT_SHARE, tables.RAISING_NEIGHBORS)
-    prepared = prepare_folds(to_points(fitting_rows(records), ROLES), 10, [rebalance], whole=True, seed=seed, recall=recall)
+    points = to_points(fitting_rows(records), ROLES)
+    prepared = prepare_folds(points, 10, [rebalance], whole=True, seed=seed, recall=recall)
     votes = spaces.vote_grid()
     by_fold = vote_accuracies(prepared.for_validation.where("fold_no > 0"), prepared.fitting, votes, recall=recall)
     means = [mean for _, (mean,) in sorted(aggregate(by_fold, ["vote_no"], "avg(accuracy)").items())]
@@ -113,7 +118,9 @@ def knn_submission(
     return _submit(outputs, model, records, "TARGET", settings=asdict(votes[best]), cv_accuracy=means[best])
 
 
-def _submit_tuned_machines(outputs: Outputs, data: tuple, one_vs_rest: bool, seed: int, recall: float | None) -> DataFrame:
+def _submit_tuned_machines(
+    outputs: Outputs, data: tuple, one_vs_rest: bool, seed: int, recall: float | None
+) -> DataFrame:
     split = stack(split_ordered(data[0], "id", 0.3), data[1])
     records = _prepared_by(split, on_features(fit_scaler, "minmax"), MEDIAN_FILL)
     candidates = [replace(spaces.svm_model(own), one_vs_rest=one_vs_rest) for own in spaces.SMALL_SVM_GRID]
@@ -132,7 +139,11 @@ def _submit_tuned_machines(outputs: Outputs, data: tuple, one_vs_rest: bool, see
 
 
 def svm_smote_pairwise_submission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED, recall: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    recall: float | None = None,
 ) -> DataFrame:
     """Submit the vote of support-vector machines on oversampled records, each tuned for its own pair of ratings."""
     outputs = Outputs(spark, "svm_smote_pairwise_submission", output_dir)
@@ -140,7 +151,11 @@ def svm_smote_pairwise_submission(
 
 
 def svm_smote_one_vs_rest_submission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED, recall: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    recall: float | None = None,
 ) -> DataFrame:
     """Submit the most confident of support-vector machines on oversampled records, each tuned for its own rating."""
     outputs = Outputs(spark, "svm_smote_one_vs_rest_submission", output_dir)
@@ -152,7 +167,9 @@ def _inlier_filled(spark: SparkSession, data_dir: str, share: float, seed: int)
     return materialize(tables.fill_from_inliers(split, MEDIAN_FILL, seed))
 
 
-def _submit_best_svm(outputs: Outputs, records: DataFrame, folds: Folds, params: Sequence[dict], candidates: Sequence) -> DataFrame:
+def _submit_best_svm(
+    outputs: Outputs, records: DataFrame, folds: Folds, params: Sequence[dict], candidates: Sequence
+) -> DataFrame:
     with folds:
         choice = folds.best_svm(candidates)[0]
     findings = {"settings": params[choice.position], "cv_accuracy": choice.accuracy}
@@ -197,7 +214,11 @@ def svm_adasyn_submission(
 
 
 def logistic_submission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED, recall: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    recall: float | None = None,
 ) -> DataFrame:
     """Submit unpenalised softmax regression after scaling, mean filling, feature elimination and Tomek cleaning."""
     split = _random_holdout(*tables.coded_tables(spark, data_dir), 0.25, seed)
@@ -212,7 +233,11 @@ def logistic_submission(
 
 
 def logistic_smote_grid_submission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED, recall: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    recall: float | None = None,
 ) -> DataFrame:
     """Submit softmax regression on oversampled records with the best of six penalties, and give its probabilities.
 

@@ -13,7 +13,9 @@ tallies AS (
            sum(if(weighting = 'uniform', 1, {CLOSENESS}) ORDER BY neighbor_rank) AS weight
     FROM edges, range(1, 32, 2) sizes(k), (VALUES ('uniform'), ('distance')) weightings(weighting)
     WHERE neighbor_rank <= k GROUP BY ALL),
-rated AS (SELECT metric, k, weighting, id, min_by(neighbor_rate, (-weight, neighbor_rate)) AS predicted FROM tallies GROUP BY ALL),
+rated AS (
+    SELECT metric, k, weighting, id, min_by(neighbor_rate, (-weight, neighbor_rate)) AS predicted
+    FROM tallies GROUP BY ALL),
 by_fold AS (
     SELECT metric, k, weighting, fold_no, avg((predicted = rate)::INT) AS accuracy
     FROM rated JOIN folded USING (id) GROUP BY ALL),

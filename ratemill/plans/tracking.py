@@ -80,11 +80,12 @@ def best_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_trial_submissions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the stored test predictions of each study's best trial to a submission folder of its own."""
-    winners = trials.rank_trials(_states(spark, data_dir), _judged(spark, data_dir, "validation"), "rate", 1)
-    named = materialize(winners.selectExpr("study_name", "concat(study_name, '__', trial_number) AS submission", "trial_id"))
-    theirs = read_table(spark, data_dir, "trial_predictions").join(named, "trial_id", "left_semi")
-    submitted = named.join(trials.counted_predictions(theirs, "test"), "trial_id")
-    submitted = materialize(submitted.select("study_name", "submission", "trial_id", "id", "predicted"))
+    counted = materialize(_counted(spark, data_dir, "validation", "test").drop("scored_at"))
+    judged = _with_truth(spark, data_dir, counted.where("split_name = 'validation'"))
+    winners = trials.rank_trials(_states(spark, data_dir), judged, "rate", 1)
+    named = winners.selectExpr("study_name", "concat(study_name, '__', trial_number) AS submission", "trial_id")
+    submitted = named.join(counted.where("split_name = 'test'"), "trial_id")
+    submitted = materialize(submitted.select(*named.columns, "id", "predicted"))
     files = as_submission(submitted, "RATE", keep=["submission"])
     Outputs(spark, "best_trial_submissions", output_dir).csv("submissions", files, partition_by=["submission"])
     return submitted
@@ -121,4 +122,5 @@ def leaderboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_public_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each series' first submission with its best public score, next to the private score that it got."""
-    return best_rows(read_table(spark, data_dir, "leaderboard_scores"), ["series_name"], "public_score", "submission_no")
+    scores = read_table(spark, data_dir, "leaderboard_scores")
+    return best_rows(scores, ["series_name"], "public_score", first_by="submission_no")

@@ -51,7 +51,8 @@ WITH {TRIAL_TABLES}
 SELECT states.trial_id, study_name, trial_number, trial_state, started_at,
        if(trial_state = 'RUNNING', NULL, logged_at) AS finished_at, params, accuracy, weighted_f1,
        if(trial_state = 'FAIL', -1, fitness) AS fitness
-FROM states LEFT JOIN scores ON scores.trial_id = states.trial_id AND split_name = 'validation' AND trial_state = 'COMPLETE'
+FROM states LEFT JOIN scores
+ON scores.trial_id = states.trial_id AND split_name = 'validation' AND trial_state = 'COMPLETE'
 """
 
 BEST_TRIALS = f"""
@@ -72,7 +73,8 @@ PREDICTION_DIFF = f"""
 WITH {TRIAL_TABLES},
 tested AS (FROM counted WHERE split_name = 'test'),
 pairs AS (
-    SELECT study_name, trial_id, lag(trial_id) OVER (PARTITION BY study_name ORDER BY trial_number, trial_id) AS previous_trial_id
+    SELECT study_name, trial_id,
+           lag(trial_id) OVER (PARTITION BY study_name ORDER BY trial_number, trial_id) AS previous_trial_id
     FROM states WHERE trial_state = 'COMPLETE' AND trial_id IN (SELECT trial_id FROM tested)
     QUALIFY previous_trial_id IS NOT NULL)
 SELECT study_name, pairs.trial_id, previous_trial_id, id,
@@ -104,7 +106,8 @@ WITH scores AS (
            unnest([public_score, public_score, private_score, private_score]) AS given
     FROM (SELECT DISTINCT * FROM leaderboard_scores)),
 marked AS (
-    SELECT *, if(isnan(given), NULL, given) AS score, score = max(score) OVER (PARTITION BY series_name, score_kind) AS is_best
+    SELECT *, if(isnan(given), NULL, given) AS score,
+           score = max(score) OVER (PARTITION BY series_name, score_kind) AS is_best
     FROM scores)
 SELECT series_name, score_kind, count(score) AS score_count, avg(score) AS mean_score, max(score) AS max_score,
        min(submission_no) FILTER (is_best) AS first_best,

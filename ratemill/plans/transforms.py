@@ -108,7 +108,9 @@ def impute_from_inliers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     return filled.selectExpr("dataset", "id", "is_outlier", *FEATURES)
 
 
-def approx_impute_knn(spark: SparkSession, data_dir: str, output_dir: str | None = None, recall: float = 0.95) -> DataFrame:
+def approx_impute_knn(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recall: float = 0.95
+) -> DataFrame:
     """Min-max scale both tables and fill each gap from four nearly nearest training records.
 
     Writes the filled tables, and returns each gap with its donors and its new value.

@@ -6,15 +6,18 @@ from ratemill.plans.records_sql import CODED, CODES, PREPARED, RAW, each, long,
 
 def _rewritten(statistics: str, value: str) -> str:
     """Both tables with each numeric value ``v`` replaced, given statistics of its feature's training values."""
+    rewritten = f"(SELECT dataset, id, feature, {value} AS v FROM cells LEFT JOIN fitted USING (feature))"
     return f"""(
         WITH cells AS {long(CODED, NUMERIC)},
         fitted AS (SELECT feature, {statistics} FROM cells WHERE dataset = 'train' AND v IS NOT NULL GROUP BY feature)
-        FROM {wide(f"(SELECT dataset, id, feature, {value} AS v FROM cells LEFT JOIN fitted USING (feature))", "dataset, id", NUMERIC)})"""
+        FROM {wide(rewritten, "dataset, id", NUMERIC)})"""
 
 
 _KEPT = {name: name if name in WHOLE_AMOUNTS else without_nan(name) for name in FEATURES}
 _ENCODED = _KEPT | {name: f"({code})::INT" for name, code in CODES.items()}
-ENCODE_CATEGORIES = f"SELECT dataset, id, {', '.join(f'{value} AS {name}' for name, value in _ENCODED.items())}, rate FROM {RAW}"
+ENCODE_CATEGORIES = f"""
+SELECT dataset, id, {", ".join(f"{value} AS {name}" for name, value in _ENCODED.items())}, rate FROM {RAW}
+"""
 
 ONE_HOT_ENCODE = f"""
 SELECT dataset, id, x30, [(category = x30)::INT FOR category IN categories] AS indicators,
@@ -68,7 +71,8 @@ BIN_UNIFORM = _rewritten(
 BIN_QUANTILE = f"""
 WITH cells AS MATERIALIZED {long(CODED, NUMERIC)},
 apart AS (
-    FROM {_even_quantiles("16")} QUALIFY coalesce(mark - lag(mark) OVER (PARTITION BY feature ORDER BY step), 1) > 1e-8),
+    FROM {_even_quantiles("16")}
+    QUALIFY coalesce(mark - lag(mark) OVER (PARTITION BY feature ORDER BY step), 1) > 1e-8),
 edges AS (SELECT feature, list_sort(list(mark))[2:-2] AS inside FROM apart GROUP BY feature),
 codes AS (
     SELECT dataset, id, feature, if(v IS NULL, NULL, len([edge FOR edge IN inside IF edge <= v]))::INT AS v

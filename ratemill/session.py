@@ -4,17 +4,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# The JVM doesn't compile methods of over 8,000 bytes, and whole-stage code for dozens of computed columns
-# is longer. With this limit Spark splits such code into small methods, which run about three times faster.
-WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+QUERY_SETTINGS = {
+    # The JVM doesn't compile methods of over 8,000 bytes, and whole-stage code for dozens of computed
+    # columns is longer. With this limit Spark splits such code up, and it runs about three times faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Split a join's hot keys even if the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
-DEFAULTS = WIDE_ROW_SETTINGS | {
+DEFAULTS = QUERY_SETTINGS | {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,8 +28,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def suit_wide_rows(spark: SparkSession) -> None:
-    """Apply :data:`WIDE_ROW_SETTINGS` to a session that was built elsewhere, unless it sets them itself."""
-    for name, value in WIDE_ROW_SETTINGS.items():
+def apply_query_settings(spark: SparkSession) -> None:
+    """Apply :data:`QUERY_SETTINGS` to a session that was built elsewhere, unless it sets them itself."""
+    for name, value in QUERY_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

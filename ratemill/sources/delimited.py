@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.sql import array_of, quote, string, with_expressions
 from ratemill.functions.text import as_decimal, as_integer, csv_fields, without_carriage_return
 from ratemill.operators.ordering import number_rows
+from ratemill.operators.relational import with_group_totals
 from ratemill.operators.statistics import aggregate
 
 # The ways in which delivered files write a missing value.
@@ -15,6 +16,8 @@ NULL_TOKENS = ("", "?", "NA", "N/A", "NaN", "nan", "null", "NULL")
 # Inferred types, from the narrowest to the widest. A column without values is a double.
 TYPES = ("bigint", "double", "string")
 UNTYPED = TYPES.index("double")
+# A long file meets its header in parts of this many lines.
+LINES_PER_PART = 1_024
 
 
 def _unless_token(field: str, null_tokens: Sequence[str]) -> str:
@@ -59,8 +62,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "value AS line_text",
     )
     numbered = number_rows(lines, ["file_name", "split_start", "place"])
-    starts = numbered.groupBy("file_name").agg(F.expr("min(row_no) AS first_row"))
-    return numbered.join(starts, "file_name").selectExpr("file_name", "row_no - first_row AS line_no", "line_text")
+    located = with_group_totals(numbered, ["file_name"], "split_start", {"first_row": ("min", "row_no")})
+    return located.selectExpr("file_name", "row_no - first_row AS line_no", "line_text")
 
 
 def parse_lines(
@@ -83,10 +86,10 @@ def parse_lines(
         "* EXCEPT (_body)", f"transform({csv_fields('_body')}, one -> {_unless_token('one', null_tokens)}) AS _fields"
     )
 
-    misread = f"CASE kind WHEN 'bigint' THEN {as_integer('one')} IS NULL WHEN 'double' THEN {as_decimal('one')} IS NULL END"
-    kinds = array_of(types.values(), "string")
+    number = f"IF(kind = 'bigint', {as_integer('one')}, {as_decimal('one')})"
+    misread = f"(one, kind) -> one IS NOT NULL AND kind != 'string' AND {number} IS NULL"
     faults = {
-        "bad_number": [f"array_contains(zip_with(_fields, {kinds}, (one, kind) -> one IS NOT NULL AND {misread}), true)"],
+        "bad_number": [f"array_contains(zip_with(_fields, {array_of(types.values(), 'string')}, {misread}), true)"],
         "bad_category": ["false"],
     }
     for name in required:
@@ -108,16 +111,21 @@ def infer_file_schemas(lines: DataFrame, null_tokens: Sequence[str] = NULL_TOKEN
     Empty lines, repeated headers and lines with another number of fields than the header are ignored.
     """
     bodies = lines.selectExpr("file_name", "line_no", f"{without_carriage_return('line_text')} AS body")
-    headers = bodies.where("line_no = 0").selectExpr("file_name", "body AS header", f"{csv_fields('body')} AS names")
-    usable = bodies.join(headers.selectExpr("file_name", "header", "size(names) AS width"), "file_name")
-    fields = usable.where("body NOT IN ('', header)").selectExpr("file_name", "width", f"{csv_fields('body')} AS fields")
+    header = {
+        "header": ("max", "IF(line_no = 0, body, NULL)"),
+        "width": ("max", f"IF(line_no = 0, size({csv_fields('body')}), NULL)"),
+    }
+    headed = with_group_totals(bodies, ["file_name"], f"line_no DIV {LINES_PER_PART}", header)
+    fields = headed.where("body NOT IN ('', header)").selectExpr("*", f"{csv_fields('body')} AS fields")
     values = fields.selectExpr("file_name", "posexplode(IF(size(fields) = width, fields, NULL)) AS (column_no, field)")
     observed = (
-        values.selectExpr("*", f"{_unless_token('field', null_tokens)} AS value", f"{_narrowest_type('value')} AS type_no")
+        values.selectExpr("*", f"{_unless_token('field', null_tokens)} AS value")
+        .selectExpr("*", f"{_narrowest_type('value')} AS type_no")
         .groupBy("file_name", "column_no")
         .agg(F.expr("struct(max(type_no) AS type_no, count(*) AS used, count(value) AS present) AS seen"))
     )
-    columns = headers.selectExpr("file_name", "posexplode(names) AS (column_no, column_name)")
+    names = f"posexplode({csv_fields('body')}) AS (column_no, column_name)"
+    columns = bodies.where("line_no = 0").selectExpr("file_name", names)
     return columns.join(observed, ["file_name", "column_no"], "left").selectExpr(
         "* EXCEPT (seen)",
         f"{array_of(TYPES, 'string')}[coalesce(seen.type_no, {UNTYPED})] AS inferred_type",

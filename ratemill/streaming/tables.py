@@ -21,7 +21,7 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Start a query that resumes from ``checkpoint``. It stops when it has caught up, or else runs ``every`` interval."""
+    """Start or resume a query. It stops when it has caught up, unless ``every`` gives an interval to run at."""
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.option("checkpointLocation", checkpoint).start()
 

@@ -12,13 +12,16 @@ from ratemill.operators.trials import latest_predictions, trial_states
 from ratemill.streaming.tables import UpsertTable, start
 
 ACCURACY_SCHEMA = "trial_id bigint, row_count bigint, correct_count bigint, accuracy double, last_scored_at timestamp"
+# A list of trials lets Parquet skip the other trials' verdicts. A batch that touches more sums all trials.
+MAX_LISTED_TRIALS = 1_000
 
 
 def track_trial_states(log: DataFrame, folder: str, every: str | None = None) -> tuple[StreamingQuery, UpsertTable]:
     """Upsert each trial's latest state into the table ``trials`` under ``folder``."""
     states = trial_states(log)
     table = UpsertTable(f"{folder}/trials", states.schema, ["trial_id"])
-    return start(states.writeStream.outputMode("update").foreachBatch(table.upsert), f"{folder}/checkpoint", every), table
+    writer = states.writeStream.outputMode("update").foreachBatch(table.upsert)
+    return start(writer, f"{folder}/checkpoint", every), table
 
 
 def track_trial_accuracy(
@@ -31,17 +34,18 @@ def track_trial_accuracy(
     without a counted prediction has a ``row_count`` of 0.
     """
     used = "split_name = 'validation' AND predicted IS NOT NULL"
-    judged = latest_predictions(predictions).join(truths, "id").selectExpr(
-        "trial_id", "id", f"IF({used}, predicted = truth, NULL) AS is_correct", f"IF({used}, scored_at, NULL) AS scored_at"
-    )
+    verdict = (f"IF({used}, predicted = truth, NULL) AS is_correct", f"IF({used}, scored_at, NULL) AS scored_at")
+    judged = latest_predictions(predictions).join(truths, "id").selectExpr("trial_id", "id", *verdict)
     verdicts = UpsertTable(f"{folder}/verdicts", judged.schema, ["trial_id", "id"])
     scores = UpsertTable(f"{folder}/scores", StructType.fromDDL(ACCURACY_SCHEMA), ["trial_id"])
 
     def update(changed: DataFrame, batch: int) -> None:
         verdicts.upsert(changed.sortWithinPartitions("trial_id"), batch)
         stored = verdicts.versions(changed.sparkSession)
-        touched = stored.where(f"batch = {batch}").select("trial_id").distinct()
-        totals = verdicts.latest(stored.join(touched, "trial_id", "left_semi")).groupBy("trial_id").agg(
+        touched = stored.where(f"batch = {batch}").select("trial_id").distinct().take(MAX_LISTED_TRIALS + 1)
+        if len(touched) <= MAX_LISTED_TRIALS:
+            stored = stored.where(f"trial_id IN ({', '.join(str(trial) for (trial,) in touched) or 'NULL'})")
+        totals = verdicts.latest(stored).groupBy("trial_id").agg(
             F.expr("count(is_correct) AS row_count"),
             F.expr("count_if(is_correct) AS correct_count"),
             F.expr("try_divide(count_if(is_correct), count(is_correct)) AS accuracy"),

@@ -91,7 +91,11 @@ def first_best(scores: Sequence[float]) -> int:
 
 
 def grid_search(
-    folded: DataFrame, roles: Roles, build: Callable[..., Sequence[Stage]], settings: Sequence[dict], metric: str = "accuracy"
+    folded: DataFrame,
+    roles: Roles,
+    build: Callable[..., Sequence[Stage]],
+    settings: Sequence[dict],
+    metric: str = "accuracy",
 ) -> tuple[FittedRecipe, list[float]]:
     """Cross-validate ``build(**setting)`` for each setting, and refit the best on all rows. Returns all means too."""
     means = [cross_validate(folded, roles, build(**own)).agg(F.avg(metric)).first()[0] for own in settings]
@@ -102,7 +106,8 @@ def grid_search(
 def compare_models(models: Mapping[str, Transformer], train: DataFrame, validation: DataFrame, label: str) -> DataFrame:
     """Per ``model``: validation macro F1, and training and validation accuracy in percent."""
     both = union_tagged({"train": train, "validation": validation}, "split")
-    predictions = {name: model.transform(both).select("split", quote(label), "predicted") for name, model in models.items()}
+    columns = ("split", quote(label), "predicted")
+    predictions = {name: model.transform(both).select(*columns) for name, model in models.items()}
     scores = overall_scores(union_tagged(predictions, "model"), label, by=["model", "split"])
     return scores.groupBy("model").agg(
         F.expr("max(IF(split = 'validation', macro_f1, NULL)) AS macro_f1"),

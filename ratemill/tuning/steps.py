@@ -62,7 +62,9 @@ def _fitting(table: DataFrame, branches: Branches) -> DataFrame:
     return only_variants(table, parents).where("fits").select("variant", "id", "label", "vector")
 
 
-def _per_feature(table: DataFrame, branches: Branches, statistic: Callable, methods: Mapping[int, str]) -> dict[int, list]:
+def _per_feature(
+    table: DataFrame, branches: Branches, statistic: Callable, methods: Mapping[int, str]
+) -> dict[int, list]:
     """For each child, ``statistic`` of each of its parent's features under the child's method, or None."""
     found: dict[tuple, dict] = {}
     for method in set(methods.values()):
@@ -74,7 +76,9 @@ def _per_feature(table: DataFrame, branches: Branches, statistic: Callable, meth
     return {child: [values.get(at) for at in range(max(values, default=-1) + 1)] for child, values in own.items()}
 
 
-def _rewrite_vectors(children: DataFrame, values: Mapping[int, tuple], columns: Mapping[str, str], vector: str) -> DataFrame:
+def _rewrite_vectors(
+    children: DataFrame, values: Mapping[int, tuple], columns: Mapping[str, str], vector: str
+) -> DataFrame:
     described = attach(children, ["variant"], [(child, *own) for child, own in values.items()], columns)
     return with_expressions(described, {"vector": vector}).drop(*columns)
 
@@ -135,7 +139,8 @@ class ImputeFromNeighbors:
     @staticmethod
     def apply(table: DataFrame, branches: Branches, context: Context) -> DataFrame:
         key, parents = ["variant", "split", "id"], only_variants(table, _widest(branches))
-        gaps = nearest_donors(parents.select(*key, "vector"), _fitting(table, branches), _widest(branches), context.recall)
+        donors = _fitting(table, branches)
+        gaps = nearest_donors(parents.select(*key, "vector"), donors, _widest(branches), context.recall)
         means = _per_feature(table, branches, fill_values, dict.fromkeys(branches, "mean"))
         children = fan_out(shuffle_join(parents, donated_values(gaps, key), key, "left"), branches)
         donated = mean_of("slice(donated[at], 1, _k)")
@@ -233,8 +238,8 @@ class Reduce:
             for parent, rows in split_by_variant(batches):
                 matrix, columns = to_matrix(rows["vector"]), dict(zip(rows.schema.names, rows.columns))
                 for child, (weights, shift) in maps[parent].items():
-                    changed = {"variant": np.full(len(rows), child, np.int32), "vector": to_lists(matrix @ weights - shift)}
-                    yield pa.record_batch(columns | changed)
+                    variant, vector = np.full(len(rows), child, np.int32), to_lists(matrix @ weights - shift)
+                    yield pa.record_batch(columns | {"variant": variant, "vector": vector})
 
         return only_variants(table, maps).mapInArrow(project, table.schema.toNullable())
 

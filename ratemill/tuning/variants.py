@@ -103,7 +103,11 @@ def prepare_folds(
     folded = stratified_folds(only_variants(points, variants), POINT_ROLES, folds, by=["variant"])
     folded = materialize(spread(folded, points.count(), ROWS_PER_TASK // len(left_out)))
     copies = folded.selectExpr("*", f"explode(sequence(0, {len(left_out) - 1})) AS copy").selectExpr(
-        f"variant * {len(left_out)} + copy AS variant", "id", "label", "vector", "IF(copy = fold_no, 'validation', 'train') AS split"
+        f"variant * {len(left_out)} + copy AS variant",
+        "id",
+        "label",
+        "vector",
+        "IF(copy = fold_no, 'validation', 'train') AS split",
     )
-    starts = {(variant, fold): variant * len(left_out) + copy for variant in variants for copy, fold in enumerate(left_out)}
+    starts = {(own, fold): own * len(left_out) + copy for own in variants for copy, fold in enumerate(left_out)}
     return prepare(copies, dict.fromkeys(starts, steps), starts, seed, recall)

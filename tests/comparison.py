@@ -20,7 +20,9 @@ def run_sql(folder: str, sql: str) -> pd.DataFrame:
 def _comparable(column: pd.Series) -> pd.Series:
     if isinstance(column.dtype, pd.DatetimeTZDtype):
         return column.dt.tz_convert("UTC").map(str)
-    return column if column.dtype.kind in "fi" else column.map(lambda v: repr(v.tolist() if isinstance(v, np.ndarray) else v))
+    if column.dtype.kind in "fi":
+        return column
+    return column.map(lambda value: repr(value.tolist() if isinstance(value, np.ndarray) else value))
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
@@ -28,7 +30,7 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
     assert list(actual.columns) == list(expected.columns)
     assert len(actual) == len(expected)
     exact = [name for name in actual if actual[name].dtype.kind != "f"]
-    actual, expected = (table.apply(_comparable).sort_values(exact).reset_index(drop=True) for table in (actual, expected))
+    actual, expected = (table.apply(_comparable).sort_values(exact, ignore_index=True) for table in (actual, expected))
     for name in actual:
         if name in exact:
             np.testing.assert_array_equal(actual[name], expected[name], err_msg=name)

@@ -12,7 +12,8 @@ NAN = float("nan")
 
 
 def _raw(rows: list[dict], first_id: int) -> list[dict]:
-    changes = [{}, {}, dict.fromkeys(NUMERIC), {"x4": NAN, "x6": -0.0, "x10": 0.0}, {"x30": "o'k \\ é"}, {"x8": 1e9, "x9": None}]
+    changes = [{}, {}, dict.fromkeys(NUMERIC), {"x4": NAN, "x6": -0.0, "x10": 0.0}]
+    changes += [{"x30": "o'k \\ é"}, {"x8": 1e9, "x9": None}]
     return [rows[0] | change | {"id": first_id + at} for at, change in enumerate(changes)]
 
 
@@ -46,7 +47,8 @@ def _csv_lines() -> list[dict]:
 
 
 def _score_logs() -> list[dict]:
-    texts = ["", "\n", "a\r b  c　\r\r+1e-1\r\r.5\r", "a\nb\n\n0.5d\n\nNaN\n\n", "only a name", "a\r\n\r\n\r\n1\r\n\r\n2\r\n"]
+    texts = ["", "\n", "only a name", "a\nb\n\n0.5d\n\nNaN\n\n", "a\r\n\r\n\r\n1\r\n\r\n2\r\n"]
+    texts += ["a\r b  c　\r\r+1e-1\r\r.5\r"]
     return [{"log_name": f"made {at}", "log_text": text} for at, text in enumerate(texts)]
 
 

@@ -16,7 +16,8 @@ def labelled(spark, rows, labels=None, ids=None) -> tuple[DataFrame, Roles]:
     rows = np.array(rows, float).reshape(len(rows), -1)
     roles = Roles(tuple(f"f{at}" for at in range(rows.shape[1])))
     schema = "id bigint, label string, " + ", ".join(f"{name} double" for name in roles.features)
-    columns = (range(len(rows)) if ids is None else ids, "A" * len(rows) if labels is None else map(str, labels), *rows.T)
+    labels = "A" * len(rows) if labels is None else map(str, labels)
+    columns = (range(len(rows)) if ids is None else ids, labels, *rows.T)
     return small_table(spark, zip(*columns), schema), roles
 
 
@@ -75,8 +76,10 @@ def exact_svm(kernel: np.ndarray, sides: np.ndarray, c: float = 1.0) -> tuple[np
         free, tied = np.linalg.solve(system, np.column_stack([residual, sides])).T
         bias_move = sides @ (free + dual) / (sides @ tied)
         move = free - bias_move * tied
-        floor_move, ceiling_move = (barrier - floor * move) / dual - floor, (barrier + ceiling * move) / (c - dual) - ceiling
-        step = 0.99 / np.max([-move / dual, move / (c - dual), -floor_move / floor, -ceiling_move / ceiling], initial=0.99)
+        floor_move = (barrier - floor * move) / dual - floor
+        ceiling_move = (barrier + ceiling * move) / (c - dual) - ceiling
+        strains = [-move / dual, move / (c - dual), -floor_move / floor, -ceiling_move / ceiling]
+        step = 0.99 / np.max(strains, initial=0.99)
         dual, bias = dual + step * move, bias + step * bias_move
         floor, ceiling = floor + step * floor_move, ceiling + step * ceiling_move
     return dual * sides, bias

@@ -33,16 +33,19 @@ def test_blocks_are_merged_in_a_tree_and_outlive_the_cache(spark, monkeypatch):
     rows = blobs()[0]
     with blocks.BlockTable(to_points(*labelled(spark, rows)).repartition(7)) as table:
         for _ in range(2):
-            np.testing.assert_allclose(table.total(lambda block: [("sum", block.vector.sum(axis=0))])["sum"], rows.sum(axis=0))
+            totals = table.total(lambda block: [("sum", block.vector.sum(axis=0))])
+            np.testing.assert_allclose(totals["sum"], rows.sum(axis=0))
             spark.catalog.clearCache()
 
 
 def test_moments_do_not_depend_on_the_partitioning(spark):
     rows = blobs()[0] + 1e6
     df, roles = labelled(spark, rows)
-    np.testing.assert_allclose(column_moments(df.repartition(9), roles.features).scatter, np.cov(rows.T) * (len(rows) - 1))
+    moments = column_moments(df.repartition(9), roles.features)
+    np.testing.assert_allclose(moments.scatter, np.cov(rows.T) * (len(rows) - 1))
     rows[np.random.default_rng(0).random(rows.shape) < 0.5] = np.nan
-    pairs = fetch(correlation_matrix(labelled(spark, rows)[0].repartition(30), roles.features), "feature_a", "feature_b")
+    scattered = labelled(spark, rows)[0].repartition(30)
+    pairs = fetch(correlation_matrix(scattered, roles.features), "feature_a", "feature_b")
     np.testing.assert_allclose(pairs.correlation, pd.DataFrame(rows - 1e6).corr().to_numpy().ravel(), atol=1e-8)
 
 

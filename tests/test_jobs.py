@@ -64,7 +64,8 @@ def test_forest_beats_the_majority_rating(spark, medium_tables, tmp_path, job, f
 
 
 def test_inlier_fills_follow_from_the_flags(spark, odd_tables):
-    result, given = fetch(transforms.impute_from_inliers(spark, odd_tables), "dataset", "id"), coded_records(spark, odd_tables)
+    result = fetch(transforms.impute_from_inliers(spark, odd_tables), "dataset", "id")
+    given = coded_records(spark, odd_tables)
     values, train = given[list(FEATURES)].astype(float), given.dataset == "train"
     values[list(SKEWED)] = values[list(SKEWED)].where(values >= 0) ** 0.5
     complete = train & values.notna().all(axis=1)
@@ -75,7 +76,8 @@ def test_inlier_fills_follow_from_the_flags(spark, odd_tables):
 
 
 def test_approximate_donors_are_nearly_the_nearest(spark, odd_tables, tmp_path):
-    gaps, given = fetch(transforms.approx_impute_knn(spark, odd_tables, str(tmp_path))), coded_records(spark, odd_tables)
+    gaps = fetch(transforms.approx_impute_knn(spark, odd_tables, str(tmp_path)))
+    given = coded_records(spark, odd_tables)
     values = given.set_index(["dataset", "id"])[list(FEATURES)].astype(float)
     low, high = values.loc["train"].min(), values.loc["train"].max()
     scaled, close = (values - low) / (high - low).replace(0, 1), []
@@ -84,7 +86,8 @@ def test_approximate_donors_are_nearly_the_nearest(spark, odd_tables, tmp_path):
         donors = scaled.loc["train"].dropna(subset=gap.feature)
         (away,) = distances(scaled.loc[[(gap.dataset, gap.id)]].to_numpy(), donors.to_numpy(), "shared_euclidean")
         close.append(away[donors.index.isin(gap.donor_ids)].sum() <= 1.1 * np.sort(away)[:4].sum())
-        assert len(set(gap.donor_ids)) == 4 and gap.filled_value == pytest.approx(donors[gap.feature][gap.donor_ids].mean())
+        assert len(set(gap.donor_ids)) == 4
+        assert gap.filled_value == pytest.approx(donors[gap.feature][gap.donor_ids].mean())
     assert np.mean(close) > 0.9
     assert pd.read_parquet(tmp_path / "test").notna().all(axis=None)
 
@@ -100,7 +103,8 @@ def test_selected_tables_are_written_without_gaps(spark, odd_tables, tmp_path):
 def test_imputer_sweep_matches_brute_force(spark, odd_tables):
     result, given = fetch(sweeps.knn_imputer_sweep(spark, odd_tables), "imputer_k"), coded_records(spark, odd_tables)
     given = given[given.dataset == "train"]
-    values, truth, known = given[list(FEATURES)].to_numpy(float), pd.get_dummies(given.rate).to_numpy(), len(given) * 7 // 10
+    values, truth = given[list(FEATURES)].to_numpy(float), pd.get_dummies(given.rate).to_numpy()
+    known = len(given) * 7 // 10
     low, high = np.nanmin(values[:known], axis=0), np.nanmax(values[:known], axis=0)
     scaled = (values - low) / np.where(high > low, high - low, 1)
     donors = np.argsort(distances(scaled, scaled[:known], "shared_euclidean"), kind="stable")
@@ -113,7 +117,8 @@ def test_imputer_sweep_matches_brute_force(spark, odd_tables):
             offered = scaled[donors[row], column]
             filled[row, column] = offered[~np.isnan(offered)][: own.imputer_k].mean()
         away = np.where(folds[:, None] == folds[:known], np.inf, distances(filled, filled[:known], own.best_metric))
-        right = truth[np.argsort(away, kind="stable")[:, : own.best_k]].sum(axis=1).argmax(axis=1) == truth.argmax(axis=1)
+        votes = truth[np.argsort(away, kind="stable")[:, : own.best_k]].sum(axis=1)
+        right = votes.argmax(axis=1) == truth.argmax(axis=1)
         assert own.cv_accuracy == pytest.approx(np.mean([right[folds == fold].mean() for fold in range(5)]))
         assert own.holdout_accuracy == pytest.approx(right[known:].mean())
 
@@ -130,7 +135,8 @@ def test_search_scores_follow_from_the_stored_predictions(spark, odd_tables, tmp
     (best,) = trials.trial_number[trials.is_best]
     assert best == trials.fitness.argmax() == read_report(tmp_path)["best_trial"]
     written = read_csv_folder(tmp_path / "submissions" / f"{job.__name__}__{best}").sort_values("ID")
-    assert written.RATE.tolist() == stored.query(f"trial_number == {best} and split == 'test'").sort_values("id").predicted.tolist()
+    submitted = stored.query(f"trial_number == {best} and split == 'test'").sort_values("id")
+    assert written.RATE.tolist() == submitted.predicted.tolist()
 
 
 def test_replay_skips_invalid_files_and_writes_the_others(spark, odd_tables, tmp_path):

@@ -43,7 +43,8 @@ def test_logistic_fits_in_shared_scans_all_reach_their_optimum(spark):
         errors = ((1 / (1 + np.exp(-logits)) if own.one_vs_rest else softmax(logits)) - truth) * weight[:, None]
         l1, l2 = (own.l1_ratio / own.c, (1 - own.l1_ratio) / own.c) if own.c else (0, 0)
         slope = errors.T @ rows[used] + l2 * rule.weights
-        np.testing.assert_allclose(slope, np.where(rule.weights, -l1 * np.sign(rule.weights), slope.clip(-l1, l1)), atol=2e-3)
+        balanced_by_l1 = np.where(rule.weights, -l1 * np.sign(rule.weights), slope.clip(-l1, l1))
+        np.testing.assert_allclose(slope, balanced_by_l1, atol=2e-3)
         np.testing.assert_allclose(errors.sum(axis=0) if own.intercept else rule.intercepts, 0, atol=1e-4)
 
 
@@ -98,7 +99,8 @@ def test_elimination_matches_refitting_from_scratch(spark):
 
 def test_machines_agree_with_the_exact_solver(spark):
     df, roles = labelled(spark, ROWS, LABELS)
-    candidates = [Svm(), Svm(one_vs_rest=True), Svm(kernel=Kernel("rbf", 0.05)), Svm(kernel=Kernel("poly", 0.05, 3, 1.0))]
+    kernels = [Kernel(), Kernel("rbf", 0.05), Kernel("poly", 0.05, 3, 1.0)]
+    candidates = [Svm(one_vs_rest=True), *(Svm(kernel=kernel) for kernel in kernels)]
     models = fit_svms(df, roles, candidates, Effort(100, PRECISE.rounding, PRECISE.scans))
     for own, model in zip(candidates, models):
         kernel, margins = ROWS @ ROWS.T if own.kernel.name == "linear" else own.kernel.between(ROWS, ROWS), []
@@ -116,7 +118,8 @@ def test_only_a_kernel_separates_rings(spark):
     angles, outer = np.linspace(0, 6.28, 200), np.arange(200) % 2
     rows = np.column_stack([np.cos(angles), np.sin(angles)]) * (1 + 2 * outer[:, None])
     candidates = [Svm(), Svm(kernel=Kernel("rbf", 0.5)), Svm(kernel=Kernel("sigmoid", 1e4, offset=9.0))]
-    linear, curved, saturated = (model.rule.choose(rows) for model in fit_svms(*labelled(spark, rows, outer), candidates))
+    models = fit_svms(*labelled(spark, rows, outer), candidates)
+    linear, curved, saturated = (model.rule.choose(rows) for model in models)
     assert (linear == outer).mean() < 0.75 and (curved == outer).all() and set(saturated) <= {0, 1}
 
 

@@ -61,7 +61,8 @@ def test_mixed_smote_keeps_categories_valid(spark):
     df, roles = labelled(spark, rows, LABELS)
     new = new_rows(fetch(oversample.smote_mixed(df, roles, ["f4", "f5"])), rows, roles.features)
     penalty = np.array([np.median(ROWS[LABELS == label].std(axis=0)) for label in LABELS])[:, None]
-    mates = nearest_others(distances(ROWS, ROWS) ** 2 + penalty**2 * (codes[:, None] != codes).sum(axis=2), 5, SAME_CLASS)
+    mismatches = (codes[:, None] != codes).sum(axis=2)
+    mates = nearest_others(distances(ROWS, ROWS) ** 2 + penalty**2 * mismatches, 5, SAME_CLASS)
     assert_interpolated(new, ROWS, roles.features[:4], mates)
     usual = [[np.bincount(seen).argmax() for seen in codes[mates[parent]].T] for parent in new.parent_id]
     assert new[["f4", "f5"]].values.tolist() == usual
@@ -90,7 +91,8 @@ def test_smote_tomek_removes_both_ends_of_each_link(spark):
 
 def test_partial_rebalancing_meets_counts_and_shares(spark):
     df, roles = labelled(spark, ROWS, LABELS)
-    result = fetch(undersample.over_under_sample(df, roles, over={"B": 10, "C": 5}, under={"D": Fraction(1, 3), "A": 9}))
+    over, under = {"B": 10, "C": 5}, {"D": Fraction(1, 3), "A": 9}
+    result = fetch(undersample.over_under_sample(df, roles, over, under))
     assert result[result.kept].label.value_counts().to_dict() == {"A": 1, "B": 10, "C": 20, "D": 23}
     assert len(result) == len(ROWS) + 7
 
@@ -99,4 +101,5 @@ def test_appended_rows_get_consecutive_ids(spark):
     df, _ = labelled(spark, [1, 2], ids=[7, 3])
     new = labelled(spark, [9, 8])[0].drop("id")
     appended = fetch(oversample.append_synthetic(df, new, "id", ["f0"]))
-    assert appended[["id", "f0", "is_synthetic"]].values.tolist() == [[3, 2, False], [7, 1, False], [8, 8, True], [9, 9, True]]
+    assert appended[["id", "f0"]].values.tolist() == [[3, 2], [7, 1], [8, 8], [9, 9]]
+    assert appended.is_synthetic.tolist() == [False, False, True, True]

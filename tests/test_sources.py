@@ -41,7 +41,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 
 def test_ingesting_again_adds_only_new_deliveries(spark, odd_tables, tmp_path):
-    deliveries = pd.read_parquet(f"{odd_tables}/csv_lines.parquet").sort_values("line_no").groupby("file_name").line_text
+    all_lines = pd.read_parquet(f"{odd_tables}/csv_lines.parquet").sort_values("line_no")
+    deliveries = all_lines.groupby("file_name").line_text
     for wanted in ("made/", ""):
         for name, lines in deliveries:
             if name.startswith(wanted):

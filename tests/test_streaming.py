@@ -38,7 +38,9 @@ def test_scoring_resumes_with_the_saved_model(spark, odd_tables, tmp_path):
         pytest.param(live.stream_trial_accuracy, "trial_predictions", live_sql.STREAM_TRIAL_ACCURACY, id="accuracy"),
     ],
 )
-def test_a_batch_that_fails_after_writing_is_replayed_harmlessly(spark, odd_tables, tmp_path, monkeypatch, job, name, sql):
+def test_a_batch_that_fails_after_writing_is_replayed_harmlessly(
+    spark, odd_tables, tmp_path, monkeypatch, job, name, sql
+):
     upsert = UpsertTable.upsert
 
     def fail_after_writing(table, changed, batch):

@@ -100,7 +100,8 @@ def test_bins_become_indicators(spark):
     one_hot = fit_one_hot(bins.transform(train), roles.features)
     names = one_hot.features_after(roles.features)
     assert names == ["f0_0", "f0_1", "f0_2", "f0_11"]
-    assert matrix(one_hot.transform(bins.transform(test)), names).tolist() == [[1, 0, 0, 0], [0] * 4, [0, 0, 0, 1], [0] * 4]
+    flags = matrix(one_hot.transform(bins.transform(test)), names)
+    assert flags.tolist() == [[1, 0, 0, 0], [0] * 4, [0, 0, 0, 1], [0] * 4]
 
 
 def test_smallest_mode_fills_and_an_empty_column_fails(spark):

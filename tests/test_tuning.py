@@ -62,7 +62,8 @@ def test_batched_steps_give_what_the_single_table_operators_give(spark):
         own_rows = f"variant = {prepared.variants[name]}"
 
         def compare_training_rows(train, own):
-            np.testing.assert_allclose(np.stack(fetch(prepared.fitting.where(own_rows)).vector), matrix(train, own.features))
+            batched = np.stack(fetch(prepared.fitting.where(own_rows)).vector)
+            np.testing.assert_allclose(batched, matrix(train, own.features))
             return train
 
         recipe = fit_recipe(df.where("split = 'train'"), roles, [*own_stages, compare_training_rows])
@@ -102,8 +103,10 @@ def test_a_study_outlives_failed_trials_and_a_stop(spark, tmp_path):
         seen.append(list(params))
         if len(seen) == 2:
             raise KeyboardInterrupt
-        table = df.selectExpr("*", SPLIT)
-        return recipe_trials(table, roles, lambda own: [on_features(fit_scaler, own["method"]), fit_gaussian_nb])(params)
+        return recipe_trials(df.selectExpr("*", SPLIT), roles, build)(params)
+
+    def build(params):
+        return [on_features(fit_scaler, params["method"]), fit_gaussian_nb]
 
     with pytest.raises(KeyboardInterrupt):
         Study(spark, outputs, 1, {"rows": 130}).run(space, evaluate, "fitness", trials=4, wave=2)
