@@ -79,7 +79,7 @@ def supply_library(spark: SparkSession) -> None:
                     archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
             path = f"{fresh_folder(spark, 'library')}.zip"
             files.write_bytes(spark, path, content.getvalue())
-            context.addPyFile(path)
+            context.addPyFile(files.qualified(spark, path))
         _supplied_contexts.add(context)
 
 

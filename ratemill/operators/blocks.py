@@ -19,7 +19,7 @@ from ratemill.cluster import materialize, supply_library
 from ratemill.functions.arrays import positions_by_value, to_matrix
 
 # The most partial results that one merging task, or the final collect, takes in.
-FAN_IN = 16
+FAN_IN = 8
 PAYLOAD = StructType().add("payload", BinaryType())
 
 

@@ -7,6 +7,7 @@ cells with the nearest centres, and measures how many it takes on a sample that
 Adjacent cells share a shard, so a query is shuffled once per shard that it touches, not once per cell.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import replace
 
@@ -28,6 +29,8 @@ from ratemill.operators.statistics import aggregate
 
 CALIBRATION_QUERIES = 512
 MIN_PROBES = 2
+# A query probes enough cells to meet about this many candidates per neighbour. Fewer would save no time.
+MIN_CANDIDATES_PER_NEIGHBOR = 32
 
 # The Euclidean radius of a ball that holds all points within a query's k-th distance so far.
 _RADIUS = """CASE
@@ -90,7 +93,7 @@ def _search_exactly(queries: DataFrame, placed: DataFrame, cells: dict[int, Cell
 
 
 def _calibrate(
-    queries: DataFrame, placed: DataFrame, cells: dict[int, Cells], request: Request, asking: list[int], recall: float
+    queries: DataFrame, placed: DataFrame, cells: dict[int, Cells], request: Request, sizes: Sizes, recall: float
 ) -> dict[int, int]:
     """Per group, the least number of probes that finds the share ``recall`` of a sample's true neighbours."""
 
@@ -98,14 +101,20 @@ def _calibrate(
         ranks = cells[variant].ranks(to_matrix(rows["vector"]), rows["_cell"].to_numpy())
         yield rows.append_column("needed", pa.array(ranks))
 
-    chances = [(variant, CALIBRATION_QUERIES / count) for variant, count in enumerate(asking)]
+    chances = [(variant, CALIBRATION_QUERIES / own.queries) for variant, own in enumerate(sizes.values())]
     draw = uniform(DEFAULT_SEED, "calibration", *(quote(name) for name in queries.columns if name != "vector"))
     sample = attach(queries, ["variant"], chances, {"_chance": "double"}).where(draw < F.col("_chance"))
     answered = search_tiles(sample.selectExpr("*", "vector AS _point"), placed, replace(request, carry=("_cell",)))
-    pairs = answered.selectExpr("variant", "_point AS vector", "explode(neighbors._cell) AS _cell")
+    # Copies are always found, so counting them would flatter the recall of all other rows.
+    others = "neighbors" if request.having else "filter(neighbors, one -> one.distance > 0)"
+    pairs = answered.selectExpr("variant", "_point AS vector", f"explode({others}._cell) AS _cell")
     counted = _extended(pairs, count_probes, "needed bigint")
-    enough = aggregate(counted, ["variant"], f"percentile_approx(needed, {recall})")
-    return {variant: probes for (variant,), (probes,) in enough.items()}
+    measured = aggregate(counted, ["variant"], f"percentile_approx(needed, {recall})")
+    probes = {}
+    for variant, own in enumerate(sizes.values()):
+        fewest = math.ceil(MIN_CANDIDATES_PER_NEIGHBOR * own.k * len(cells[variant].centres) / own.candidates)
+        probes[variant] = max([fewest, *measured.get((variant,), ())])
+    return probes
 
 
 def _topped_up(found: DataFrame, queries: DataFrame, placed: DataFrame, request: Request) -> DataFrame:
@@ -133,8 +142,8 @@ def search_cells(
         .withColumnRenamed("_group", "variant")
         for side in (queries, candidates)
     )
-    request, asking = replace(request, by=("variant",)), [own.queries for own in sizes.values()]
-    queries = spread(queries, sum(asking), ROWS_PER_TASK)
+    request = replace(request, by=("variant",))
+    queries = spread(queries, sum(own.queries for own in sizes.values()), ROWS_PER_TASK)
 
     # Only the first k + 1 copies of a point can be neighbours, and the rest would crowd one cell.
     copies = ["_digest", "variant", "vector", *filter(None, [request.outside])]
@@ -145,6 +154,6 @@ def search_cells(
     if recall is None:
         found = _search_exactly(queries, placed, cells, request)
     else:
-        routed = _to_closest(queries, cells, _calibrate(queries, placed, cells, request, asking, recall))
+        routed = _to_closest(queries, cells, _calibrate(queries, placed, cells, request, sizes, recall))
         found = _topped_up(materialize(search_tiles(routed, placed, request)), queries, placed, request)
     return found.drop("variant").withColumnRenamed("_variant", "variant")

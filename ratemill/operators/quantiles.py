@@ -135,6 +135,12 @@ def even_shares(parts: int) -> list[Fraction]:
     return [Fraction(step, max(parts, 1)) for step in range(parts + 1)]
 
 
+def _place(share: Fraction, size: int) -> tuple[int, int, float]:
+    """The ranks on either side of a quantile, and how far it lies from the lower towards the upper."""
+    below, rest = divmod(share.numerator * (size - 1), share.denominator)
+    return below, below + (rest > 0), rest / share.denominator
+
+
 def quantiles(
     values: DataFrame, by: Sequence[str], shares: Sequence[Fraction] | Callable[[tuple], Sequence[Fraction]]
 ) -> dict[tuple, list[float]]:
@@ -142,18 +148,14 @@ def quantiles(
 
     ``shares`` is one list for all groups, or a function that gives a group's own list.
     """
-    ranked = RankedValues(values, by)
-    positions = {
-        group: [share * (size - 1) for share in (shares(group) if callable(shares) else shares)]
-        for group, size in ranked.sizes.items()
+    ranked, places = RankedValues(values, by), {}
+    for group, size in ranked.sizes.items():
+        places[group] = [_place(share, size) for share in (shares(group) if callable(shares) else shares)]
+    found = ranked.at({group: [rank for *ranks, _ in own for rank in ranks] for group, own in places.items()})
+    return {
+        group: [at[below] + (at[above] - at[below]) * progress for below, above, progress in places[group]]
+        for group, at in found.items()
     }
-    found = ranked.at({group: [*map(math.floor, own), *map(math.ceil, own)] for group, own in positions.items()})
-
-    def interpolate(group: tuple, position: Fraction) -> float:
-        low, high = found[group][math.floor(position)], found[group][math.ceil(position)]
-        return low + (high - low) * float(position % 1)
-
-    return {group: [interpolate(group, position) for position in own] for group, own in positions.items()}
 
 
 def column_quantiles(

@@ -10,6 +10,11 @@ QUERY_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a join's hot keys even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams keep one entry per key for ever, which is too much for the default store on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 DEFAULTS = QUERY_SETTINGS | {

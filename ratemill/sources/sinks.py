@@ -5,6 +5,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ratemill.cluster import concurrently, fresh_folder
@@ -34,6 +35,11 @@ def as_submission(predictions: DataFrame, label_header: str, id_col: str = "id",
     return predictions.selectExpr(f"{quote(id_col)} AS ID", f"predicted AS {quote(label_header)}", *keep)
 
 
+def write_predictions(model: Transformer, df: DataFrame, path: str, label_header: str, id_col: str = "id") -> None:
+    """Rate a table and write the result to a new folder as a submission."""
+    write_csv(as_submission(model.transform(df), label_header, id_col), path)
+
+
 class Outputs:
     """The named outputs of one job, each in a subfolder of its own.
 

@@ -1,9 +1,10 @@
 """Prepare a table in many ways at once, doing shared beginnings only once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cached_property, partial
 from itertools import count, zip_longest
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from ratemill.functions.draws import DEFAULT_SEED
 from ratemill.operators.points import POINT_ROLES, only_variants
 from ratemill.operators.relational import union_all
 from ratemill.operators.split import stratified_folds
+from ratemill.operators.statistics import aggregate
 from ratemill.tuning.steps import Context, Impute, Scale, Step
 
 # The fold_no that the validation rows of a variant get in ``Prepared.for_validation``.
@@ -20,6 +22,8 @@ VALIDATION_FOLD = 1
 PROJECTING_STEPS = {Scale, Impute}
 ROWS_PER_TASK = 8_192
 
+type Recipes[Key] = Mapping[Key, Sequence[Step | None]]
+
 
 @dataclass(frozen=True)
 class Prepared[Key]:
@@ -46,43 +50,64 @@ class Prepared[Key]:
         return used.selectExpr("variant", "id", "label", "vector", f"IF(fits, 0, {VALIDATION_FOLD}) AS fold_no")
 
 
-def prepare[Key](
-    points: DataFrame,
-    recipes: dict[Key, Sequence[Step | None]],
-    starts: dict[Key, int] | None = None,
-    seed: int = DEFAULT_SEED,
-    recall: float | None = None,
-) -> Prepared[Key]:
-    """Take recipes through their steps, each fitted on the rows whose ``split`` is ``train``.
+class _Stage(NamedTuple):
+    """A table, with the variant that each beginning of a recipe, ``(start, *steps so far)``, has led to."""
 
-    A recipe begins at its variant in ``starts``, or else at variant 0, and ``None`` skips a position.
-    Position by position, all steps of one kind run as one Spark job, and the result is checkpointed.
+    table: DataFrame
+    variants: dict[tuple, int]
+    failures: dict[tuple, str]
+
+
+class Preparer:
+    """Takes recipes through their steps, each fitted on the rows of ``points`` whose ``split`` is ``train``.
+
+    Position by position, all steps of one kind run as one Spark job. A call also reuses the stages of
+    the call before it, for as long as they hold the beginnings of all its recipes.
     """
-    spark, context = points.sparkSession, Context(seed, recall)
-    table = points.selectExpr("*", "split = 'train' AS fits")
-    variants, failures = dict(starts or dict.fromkeys(recipes, 0)), {}
-    unused, first_variants = count(max(variants.values(), default=0) + 1), len(set(variants.values()))
-    rows_per_variant = cache(lambda: points.count() // first_variants)
-    for position in zip_longest(*recipes.values()):
-        steps = {key: step for key, step in zip(recipes, position) if step and key in variants}
-        if not steps:
-            continue
-        children = dict(zip(dict.fromkeys((variants[key], step) for key, step in steps.items()), unused))
+
+    def __init__(self, points: DataFrame, seed: int = DEFAULT_SEED, recall: float | None = None):
+        self._table = points.selectExpr("*", "split = 'train' AS fits")
+        self._seed, self._recall = seed, recall
+        self._stages: dict[int, _Stage] = {}
+
+    @cached_property
+    def _rows_per_variant(self) -> int:
+        return max(aggregate(self._table, ["variant"], "count(*)").values(), default=(0,))[0]
+
+    def prepare[Key](self, recipes: Recipes[Key], starts: Mapping[Key, int] | None = None) -> Prepared[Key]:
+        """A recipe begins at its variant in ``starts``, or else at variant 0, and ``None`` skips a position."""
+        paths, failures = {key: (starts[key] if starts else 0,) for key in recipes}, {}
+        stage = _Stage(self._table, {path: path[0] for path in paths.values()}, {})
+        for position, steps in enumerate(zip_longest(*recipes.values())):
+            paths = {key: (*paths[key], step) for key, step in zip(recipes, steps) if key in paths}
+            if position not in self._stages or not self._stages[position].variants.keys() >= set(paths.values()):
+                self._stages[position] = self._advance(stage, dict.fromkeys(paths.values()))
+            stage = self._stages[position]
+            failures |= {key: stage.failures[path] for key, path in paths.items() if path in stage.failures}
+            paths = {key: path for key, path in paths.items() if key not in failures}
+        variants = {key: stage.variants[path] for key, path in paths.items()}
+        return Prepared(only_variants(stage.table, set(variants.values())), variants, failures)
+
+    def _advance(self, stage: _Stage, paths: Iterable[tuple]) -> _Stage:
+        """Apply the last step of each path to the variant that the rest of it has led to."""
+        unused = count(max(stage.variants.values(), default=0) + 1)
+        unchanged = {path: stage.variants[path[:-1]] for path in paths if path[-1] is None}
+        children = {path: next(unused) for path in paths if path[-1] is not None}
         kinds: dict[type, dict] = {}
-        for branch, child in children.items():
-            kinds.setdefault(type(branch[1]), {})[child] = branch
-        parts = concurrently(spark, *(partial(kind.apply, table, own, context) for kind, own in kinds.items()))
-        if unchanged := {variant for key, variant in variants.items() if key not in steps}:
-            parts.append(only_variants(table, unchanged))
-        table = union_all(parts)
+        for path, child in children.items():
+            kinds.setdefault(type(path[-1]), {})[child] = stage.variants[path[:-1]], path[-1]
+
+        context = Context(self._seed, self._recall)
+        applying = (partial(kind.apply, stage.table, branches, context) for kind, branches in kinds.items())
+        parts = concurrently(stage.table.sparkSession, *applying)
+        if unchanged or not parts:
+            parts.append(only_variants(stage.table, unchanged.values()))
+        table, made = union_all(parts), len(children) + len(unchanged)
         if len(parts) > 1 or not kinds.keys() <= PROJECTING_STEPS:
-            made = len(children) + len(unchanged)
-            table = materialize(spread(table, rows_per_variant() * made, ROWS_PER_TASK, "variant", made))
-        for key, step in steps.items():
-            variants[key] = children[variants[key], step]
-            if variants[key] in context.failures:
-                failures[key] = context.failures[variants.pop(key)]
-    return Prepared(table, variants, failures)
+            table = materialize(spread(table, self._rows_per_variant * made, ROWS_PER_TASK, "variant", made))
+        failures = {path: context.failures[child] for path, child in children.items() if child in context.failures}
+        succeeded = {path: child for path, child in children.items() if path not in failures}
+        return _Stage(table, unchanged | succeeded, failures)
 
 
 def prepare_folds(
@@ -110,4 +135,4 @@ def prepare_folds(
         "IF(copy = fold_no, 'validation', 'train') AS split",
     )
     starts = {(own, fold): own * len(left_out) + copy for own in variants for copy, fold in enumerate(left_out)}
-    return prepare(copies, dict.fromkeys(starts, steps), starts, seed, recall)
+    return Preparer(copies, seed, recall).prepare(dict.fromkeys(starts, steps), starts)

@@ -1,15 +1,23 @@
+"""The session and the tables. Tests of whole jobs name their job, and those jobs run side by side."""
+
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
+import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 
 from ratemill.session import build_session
 from tests.odd_tables import write_odd_tables
+from tests.support import Job
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"})
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -29,3 +37,38 @@ def odd_tables(small_tables, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd_tables")
     write_odd_tables(Path(small_tables), folder)
     return str(folder)
+
+
+class Run(NamedTuple):
+    """A finished job: its result, the result's rows, its input folder and its output folder."""
+
+    result: DataFrame
+    rows: pd.DataFrame
+    tables: str
+    output: Path
+
+    def table(self, name: str) -> pd.DataFrame:
+        return pd.read_parquet(Path(self.tables, f"{name}.parquet"))
+
+
+@pytest.fixture(scope="module")
+def started_jobs(request, spark, odd_tables, medium_tables, tmp_path_factory):
+    """On tables this small a job mostly waits for Spark to plan, so the module's selected jobs start together."""
+
+    def finish(job: Job, output: Path) -> Run:
+        tables, options = medium_tables if job.medium else odd_tables, dict(job.options)
+        if "output_dir" in inspect.signature(job.function).parameters:
+            options["output_dir"] = str(output)
+        result = job.function(spark, tables, **options)
+        return Run(result, result.toArrow().to_pandas(), tables, output)
+
+    own = (item for item in request.session.items if item.module is request.module and "run" in item.fixturenames)
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in own)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {job: pool.submit(finish, job, tmp_path_factory.mktemp("output")) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(started_jobs, job) -> Run:
+    return started_jobs[job].result()

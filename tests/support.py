@@ -1,16 +1,30 @@
 """Small made-up tables, and brute-force versions of the algorithms to check results against."""
 
 import json
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import DataFrame
 
 from ratemill import Roles
 from ratemill.functions.arrays import small_table
 
 
+class Job:
+    """A job for the ``run`` fixture, on the small tables with odd rows or on the ``medium`` ones."""
+
+    def __init__(self, function: Callable, medium: bool = False, **options):
+        self.function, self.medium, self.options, self.__name__ = function, medium, options, function.__name__
+
+
+def running(*functions: Callable, **settings):
+    """Parametrize a test by the jobs that it checks."""
+    return pytest.mark.parametrize("job", [Job(function, **settings) for function in functions])
+
+
 def labelled(spark, rows, labels=None, ids=None) -> tuple[DataFrame, Roles]:
     """A table with ``id``, ``label`` and the features ``f0``, ``f1``, ..."""
     rows = np.array(rows, float).reshape(len(rows), -1)

@@ -1,4 +1,4 @@
-"""Whole jobs that have no restatement in SQL: their held-out accuracy and the files that they write."""
+"""Whole jobs that have no restatement in SQL: their results, their held-out accuracy and the files they write."""
 
 import json
 import math
@@ -7,42 +7,79 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ratemill.plans import classifiers, preparation, replay, searches, spaces, submissions, sweeps, transforms
-from ratemill.plans.records import FEATURES, SKEWED, coded_tables, stack
+from ratemill.plans import (
+    classifiers,
+    exploration,
+    features,
+    neighborhoods,
+    neighborhoods_sql,
+    preparation,
+    replay,
+    sampling,
+    searches,
+    spaces,
+    submissions,
+    sweeps,
+    transforms,
+)
+from ratemill.plans.records import FEATURES, SKEWED
+from ratemill.plans.records_sql import CODED, PREPARED
 from ratemill.tuning.study import propose
-from tests.support import distances, fetch, read_csv_folder, read_report
+from tests.comparison import run_sql
+from tests.support import Job, distances, fetch, read_csv_folder, read_report, running
+
+X = list(FEATURES)
 
 
 def lead_over_majority(rated: pd.DataFrame) -> float:
     return (rated.predicted == rated.rate).mean() - rated.rate.value_counts(normalize=True).max()
 
 
-def coded_records(spark, folder: str) -> pd.DataFrame:
-    return fetch(stack(*coded_tables(spark, folder)), "dataset", "id")
+def records(run, sql: str = CODED) -> pd.DataFrame:
+    return run_sql(run.tables, f"FROM {sql} ORDER BY dataset, id")
+
+
+@running(searches.tree_search, trials=2)
+def test_tree_search_keeps_each_trials_tables(run):
+    history = read_csv_folder(run.output / "history", sep=";")
+    assert sorted(history.params) == sorted(run.rows.params) and len(history) == 2
+    for trial in run.rows.itertuples():
+        folder = run.output / "trials" / f"trial_number={trial.trial_number}"
+        train, held_out = (pd.read_parquet(folder / f"table={name}") for name in ("train", "held_out"))
+        rated = held_out.merge(read_csv_folder(folder / "table=predictions"), left_on="id", right_on="ID")
+        assert len(rated) == len(run.table("train_raw")) * 3 // 10 < len(train)
+        assert trial.accuracy == pytest.approx((rated.RATE == rated.rate).mean())
+        assert trial.is_best == (read_report(run.output)["best_folder"] == str(folder))
+
+
+@running(classifiers.adaboost, classifiers.bagging, classifiers.subspace_forest, medium=True)
+def test_ensemble_of_a_hundred_trees_beats_the_majority_rating(run):
+    assert run.rows.held_out.sum() == len(run.table("train_prepared")) * 3 // 10
+    assert lead_over_majority(run.rows[run.rows.held_out]) > 0.15
+    assert len(read_report(run.output)["trees"]) == 100
 
 
 @pytest.mark.parametrize(
-    ("job", "options", "share", "header", "lead"),
+    ("job", "share", "header", "lead"),
     [
-        (submissions.naive_bayes_submission, {}, 20, "RATE", 0.1),
-        (submissions.knn_submission, {}, 30, "TARGET", 0.15),
-        (submissions.svm_smote_pairwise_submission, {}, 30, "TARGET", 0.15),
-        (submissions.svm_smote_one_vs_rest_submission, {}, 30, "TARGET", 0.15),
-        (submissions.svm_grid_submission, {}, 10, "TARGET", 0.15),
-        (submissions.svm_search_submission, {"trials": 12}, 30, "TARGET", 0.15),
-        (submissions.svm_adasyn_submission, {"trials": 12}, 30, "TARGET", 0.1),
-        (submissions.logistic_submission, {}, 25, "RATE", 0.15),
-        (submissions.logistic_smote_tomek_submission, {"trials": 12}, 25, "RATE", 0.15),
+        (Job(submissions.naive_bayes_submission, medium=True), 20, "RATE", 0.1),
+        (Job(submissions.knn_submission, medium=True), 30, "TARGET", 0.15),
+        (Job(submissions.svm_smote_pairwise_submission, medium=True), 30, "TARGET", 0.15),
+        (Job(submissions.svm_smote_one_vs_rest_submission, medium=True), 30, "TARGET", 0.15),
+        (Job(submissions.svm_grid_submission, medium=True), 10, "TARGET", 0.15),
+        (Job(submissions.svm_search_submission, medium=True, trials=12), 30, "TARGET", 0.15),
+        (Job(submissions.svm_adasyn_submission, medium=True, trials=12), 30, "TARGET", 0.1),
+        (Job(submissions.logistic_submission, medium=True), 25, "RATE", 0.15),
+        (Job(submissions.logistic_smote_tomek_submission, medium=True, trials=12), 25, "RATE", 0.15),
     ],
 )
-def test_submission_beats_the_majority_rating(spark, medium_tables, tmp_path, job, options, share, header, lead):
-    rated = fetch(job(spark, medium_tables, str(tmp_path), **options))
-    held_out, test = rated[rated.held_out], rated[rated.dataset == "test"]
-    assert len(held_out) == math.ceil((len(rated) - len(test)) * share / 100)
+def test_submission_beats_the_majority_rating(run, share, header, lead):
+    held_out, test = run.rows[run.rows.held_out], run.rows[run.rows.dataset == "test"].sort_values("id")
+    assert len(held_out) == math.ceil((len(run.rows) - len(test)) * share / 100)
     assert lead_over_majority(held_out) > lead
-    written = read_csv_folder(tmp_path / "submission").sort_values("ID")
+    written = read_csv_folder(run.output / "submission").sort_values("ID")
     assert written.to_dict("list") == {"ID": test.id.tolist(), header: test.predicted.tolist()}
-    (reported,) = (scores["accuracy"] for scores in read_report(tmp_path)["scores"] if scores["held_out"])
+    (reported,) = (scores["accuracy"] for scores in read_report(run.output)["scores"] if scores["held_out"])
     assert reported == pytest.approx((held_out.predicted == held_out.rate).mean())
 
 
@@ -55,63 +92,44 @@ def test_a_submission_is_compared_with_the_previous_one(spark, odd_tables, tmp_p
     assert lead_over_majority(rated[rated.dataset == "train"]) > 0.1
 
 
-@pytest.mark.parametrize(("job", "features"), [(classifiers.bagging, 39), (classifiers.subspace_forest, 7)])
-def test_forest_beats_the_majority_rating(spark, medium_tables, tmp_path, job, features):
-    rated = fetch(job(spark, medium_tables, str(tmp_path)))
-    assert lead_over_majority(rated[rated.held_out]) > 0.15
-    assert rated.vote_count.between(25, 100).all()
-    assert [len(tree["features"]) for tree in read_report(tmp_path)["trees"]] == [features] * 100
-
-
-def test_inlier_fills_follow_from_the_flags(spark, odd_tables):
-    result = fetch(transforms.impute_from_inliers(spark, odd_tables), "dataset", "id")
-    given = coded_records(spark, odd_tables)
-    values, train = given[list(FEATURES)].astype(float), given.dataset == "train"
-    values[list(SKEWED)] = values[list(SKEWED)].where(values >= 0) ** 0.5
-    complete = train & values.notna().all(axis=1)
-    assert result.is_outlier.sum() == result.is_outlier[complete].sum() == math.ceil((complete.sum() - 1) / 10)
-    filled = values.fillna(values[train & ~result.is_outlier].median())
-    expected = (filled - filled[train].mean()) / filled[train].std(ddof=0).replace(0, 1)
-    np.testing.assert_allclose(result[list(FEATURES)], expected, atol=1e-8)
-
-
-def test_approximate_donors_are_nearly_the_nearest(spark, odd_tables, tmp_path):
-    gaps = fetch(transforms.approx_impute_knn(spark, odd_tables, str(tmp_path)))
-    given = coded_records(spark, odd_tables)
-    values = given.set_index(["dataset", "id"])[list(FEATURES)].astype(float)
-    low, high = values.loc["train"].min(), values.loc["train"].max()
-    scaled, close = (values - low) / (high - low).replace(0, 1), []
-    assert len(gaps) == scaled.isna().to_numpy().sum()
-    for gap in gaps.itertuples():
-        donors = scaled.loc["train"].dropna(subset=gap.feature)
-        (away,) = distances(scaled.loc[[(gap.dataset, gap.id)]].to_numpy(), donors.to_numpy(), "shared_euclidean")
-        close.append(away[donors.index.isin(gap.donor_ids)].sum() <= 1.1 * np.sort(away)[:4].sum())
-        assert len(set(gap.donor_ids)) == 4
-        assert gap.filled_value == pytest.approx(donors[gap.feature][gap.donor_ids].mean())
-    assert np.mean(close) > 0.9
-    assert pd.read_parquet(tmp_path / "test").notna().all(axis=None)
+@running(sweeps.svm_preparation_sweep)
+def test_every_preparation_is_scored_on_the_same_records(run):
+    lines = run.rows[run.rows.report_line == "weighted avg"]
+    assert len(lines.drop_duplicates(["scaler", "imputer_k", "drop_outliers", "smote"])) == len(lines) == 24
+    assert set(lines.support) == {math.ceil(len(run.table("train_raw")) * 3 / 10)}
+    assert lines.recall_score.median() > run.table("train_raw").rate.value_counts(normalize=True).max()
 
 
-def test_selected_tables_are_written_without_gaps(spark, odd_tables, tmp_path):
-    result = fetch(preparation.prepare_robust_knn_selected(spark, odd_tables, str(tmp_path)))
-    kept, written = read_report(tmp_path)["kept_features"], read_csv_folder(tmp_path / "train").sort_values("id")
-    assert list(written) == ["id", *kept, "rate"] and kept == [name for name in FEATURES if name in kept]
-    wide = result[result.dataset == "train"].pivot(index="id", columns="feature", values="feature_value")
-    np.testing.assert_allclose(written[kept], wide[kept], equal_nan=False)
+@running(searches.naive_bayes_search, searches.knn_search, searches.logistic_preparation_search, trials=12)
+def test_search_scores_follow_from_the_stored_predictions(run, job):
+    trials, stored = run.rows.set_index("trial_number").sort_index(), pd.read_parquet(run.output / "predictions")
+    metric = trials.columns[1]
+    assert trials.index.tolist() == sorted(set(stored.trial_number)) == list(range(12))
+    for number, own in stored[stored.split == "validation"].groupby("trial_number"):
+        true, named = (np.equal.outer(own[side].to_numpy(), list("ABCD")) for side in ("label", "predicted"))
+        f1 = np.ma.divide(2 * (true & named).sum(axis=0), true.sum(axis=0) + named.sum(axis=0))
+        fitness, weighted = ((own.label == own.predicted).mean() + f1.mean()) / 2, f1.filled(0) @ true.mean(axis=0)
+        assert trials[metric][number] == pytest.approx(fitness if metric == "fitness" else weighted)
+    (best,) = trials.index[trials.is_best]
+    assert best == trials[metric].argmax() == read_report(run.output)["best_trial"]
+    if metric == "fitness":
+        assert set(stored.split) == {"train", "validation", "test"}
+        written = read_csv_folder(run.output / "submissions" / f"{job.__name__}__{best}").sort_values("ID")
+        submitted = stored.query(f"trial_number == {best} and split == 'test'").sort_values("id")
+        assert written.RATE.tolist() == submitted.predicted.tolist()
 
 
-def test_imputer_sweep_matches_brute_force(spark, odd_tables):
-    result, given = fetch(sweeps.knn_imputer_sweep(spark, odd_tables), "imputer_k"), coded_records(spark, odd_tables)
-    given = given[given.dataset == "train"]
-    values, truth = given[list(FEATURES)].to_numpy(float), pd.get_dummies(given.rate).to_numpy()
-    known = len(given) * 7 // 10
+@running(sweeps.knn_imputer_sweep)
+def test_imputer_sweep_matches_brute_force(run):
+    given = records(run).query("dataset == 'train'")
+    values, truth, known = given[X].to_numpy(), pd.get_dummies(given.rate).to_numpy(), len(given) * 7 // 10
     low, high = np.nanmin(values[:known], axis=0), np.nanmax(values[:known], axis=0)
     scaled = (values - low) / np.where(high > low, high - low, 1)
     donors = np.argsort(distances(scaled, scaled[:known], "shared_euclidean"), kind="stable")
     folds = np.full(len(given), -1)
     folds[:known] = ((truth[:known].cumsum(axis=0) - 1) * 5 // truth[:known].sum(axis=0))[truth[:known]]
-    assert result.imputer_k.tolist() == list(range(1, 20))
-    for own in result.itertuples():
+    assert sorted(run.rows.imputer_k) == list(range(1, 20))
+    for own in run.rows.itertuples():
         filled = scaled.copy()
         for row, column in np.argwhere(np.isnan(scaled)):
             offered = scaled[donors[row], column]
@@ -123,27 +141,12 @@ def test_imputer_sweep_matches_brute_force(spark, odd_tables):
         assert own.holdout_accuracy == pytest.approx(right[known:].mean())
 
 
-@pytest.mark.parametrize("job", [searches.naive_bayes_search, searches.knn_search])
-def test_search_scores_follow_from_the_stored_predictions(spark, odd_tables, tmp_path, job):
-    trials = fetch(job(spark, odd_tables, str(tmp_path), trials=12), "trial_number")
-    stored = pd.read_parquet(tmp_path / "predictions")
-    assert trials.trial_number.tolist() == list(range(12)) and set(stored.split) == {"train", "validation", "test"}
-    for number, own in stored[stored.split == "validation"].groupby("trial_number"):
-        sides = [(own.label == label, own.predicted == label) for label in {*own.label, *own.predicted}]
-        macro_f1 = np.mean([2 * (true & named).sum() / (true.sum() + named.sum()) for true, named in sides])
-        assert trials.fitness[number] == pytest.approx(((own.label == own.predicted).mean() + macro_f1) / 2)
-    (best,) = trials.trial_number[trials.is_best]
-    assert best == trials.fitness.argmax() == read_report(tmp_path)["best_trial"]
-    written = read_csv_folder(tmp_path / "submissions" / f"{job.__name__}__{best}").sort_values("ID")
-    submitted = stored.query(f"trial_number == {best} and split == 'test'").sort_values("id")
-    assert written.RATE.tolist() == submitted.predicted.tolist()
-
-
-def test_replay_skips_invalid_files_and_writes_the_others(spark, odd_tables, tmp_path):
-    rated, report = fetch(replay.tree_config_replay(spark, odd_tables, str(tmp_path))), read_report(tmp_path)
-    given, files = coded_records(spark, odd_tables), pd.read_parquet(f"{odd_tables}/param_files.parquet")
-    assert report["invalid_files"] and set(files.file_name) - set(report["invalid_files"]) == set(rated.file_name)
-    for name, own in rated.merge(given).groupby("file_name"):
+@running(replay.tree_config_replay)
+def test_replay_skips_invalid_files_and_writes_the_others(run):
+    report, given = read_report(run.output), records(run)
+    assert report["invalid_files"]
+    assert set(run.table("param_files").file_name) - set(report["invalid_files"]) == set(run.rows.file_name)
+    for name, own in run.rows.merge(given).groupby("file_name"):
         assert len(own) == len(given) and lead_over_majority(own[own.dataset == "train"]) > 0
         test, submission = (read_csv_folder(f"{report['folders'][name]}/{table}") for table in ("test", "submission"))
         assert sorted(test.id) == sorted(submission.ID) and test.notna().all(axis=None)
@@ -161,3 +164,119 @@ def test_parameter_files_are_data(text, capsys):
     with pytest.raises(ValueError):
         replay.parse_params(text)
     assert not capsys.readouterr().out
+
+
+@running(transforms.impute_from_inliers)
+def test_inlier_fills_follow_from_the_flags(run):
+    result, given = run.rows.sort_values(["dataset", "id"], ignore_index=True), records(run)
+    values, train = given[X].copy(), given.dataset == "train"
+    values[list(SKEWED)] = values[list(SKEWED)].where(values >= 0) ** 0.5
+    complete = train & values.notna().all(axis=1)
+    assert result.is_outlier.sum() == result.is_outlier[complete].sum() == math.ceil((complete.sum() - 1) / 10)
+    filled = values.fillna(values[train & ~result.is_outlier].median())
+    expected = (filled - filled[train].mean()) / filled[train].std(ddof=0).replace(0, 1)
+    np.testing.assert_allclose(result[X], expected, atol=1e-8)
+
+
+@running(transforms.approx_impute_knn)
+def test_approximate_donors_are_nearly_the_nearest(run):
+    values = records(run).set_index(["dataset", "id"])[X]
+    low, high = values.loc["train"].min(), values.loc["train"].max()
+    scaled, close = (values - low) / (high - low).replace(0, 1), []
+    assert len(run.rows) == scaled.isna().to_numpy().sum()
+    for gap in run.rows.itertuples():
+        donors = scaled.loc["train"].dropna(subset=gap.feature)
+        (away,) = distances(scaled.loc[[(gap.dataset, gap.id)]].to_numpy(), donors.to_numpy(), "shared_euclidean")
+        close.append(away[donors.index.isin(gap.donor_ids)].sum() <= 1.1 * np.sort(away)[:4].sum())
+        assert len(set(gap.donor_ids)) == 4
+        assert gap.filled_value == pytest.approx(donors[gap.feature][gap.donor_ids].mean())
+    assert np.mean(close) > 0.9
+    assert pd.read_parquet(run.output / "test").notna().all(axis=None)
+
+
+@running(neighborhoods.approx_knn_join, medium=True)
+def test_approximate_neighbors_are_mostly_the_true_ones(run):
+    train, test = run.table("train_prepared"), run.table("test_prepared").set_index("id")
+    fifth = pd.Series(np.sort(distances(test[X].to_numpy(), train[X].to_numpy()))[:, 4], test.index)
+    assert len(run.rows) == 5 * len(test)
+    assert (run.rows.distance <= run.rows.id.map(fifth)).mean() > 0.9
+
+
+@running(neighborhoods.approx_lof_filter)
+def test_approximate_factors_are_mostly_the_true_ones(run):
+    both = run.rows.merge(run_sql(run.tables, neighborhoods_sql.LOF_FILTER), on="id", suffixes=("", "_exact"))
+    assert np.isclose(both.lof, both.lof_exact, rtol=0.05).mean() > 0.95
+
+
+@running(preparation.prepare_robust_knn_selected, preparation.prepare_robust_median_selected)
+def test_selected_tables_are_scaled_and_written_without_gaps(run):
+    kept, written = read_report(run.output)["kept_features"], read_csv_folder(run.output / "train").sort_values("id")
+    assert list(written) == ["id", *kept, "rate"] and kept == [name for name in X if name in kept]
+    wide = run.rows[run.rows.dataset == "train"].pivot(index="id", columns="feature", values="feature_value")
+    np.testing.assert_allclose(written[kept], wide[kept], equal_nan=False)
+    given = records(run).query("dataset == 'train'").set_index("id")[kept]
+    scaled = (given - given.median()) / (given.quantile(0.75) - given.quantile(0.25)).replace(0, 1)
+    np.testing.assert_allclose(wide[kept].where(given.notna()), scaled, atol=1e-9)
+
+
+@running(features.feature_elimination_curve)
+def test_only_the_best_count_lists_its_features(run):
+    curve = run.rows.set_index("feature_count").sort_index()
+    assert curve.index.tolist() == list(range(1, 40)) and curve.is_best.equals(curve.selected.notna())
+    assert [len(selected) for selected in curve.selected.dropna()] == [curve.mean_accuracy.idxmax()]
+
+
+@running(exploration.pca_project)
+def test_projection_is_centred_and_uncorrelated(run):
+    complete = records(run).query("dataset == 'train'")[X].dropna()
+    variances = np.linalg.eigvalsh((complete / (complete.max() - complete.min()).replace(0, 1)).cov())[::-1]
+    np.testing.assert_allclose(run.rows[["pc1", "pc2"]].cov(), np.diag(variances[:2]), atol=1e-9)
+    np.testing.assert_allclose(run.rows[["pc1", "pc2"]].mean(), 0, atol=1e-9)
+    np.testing.assert_allclose(run.rows.variance_share2, variances[1] / variances.sum())
+
+
+@running(features.pca_by_variance, medium=True)
+def test_kept_components_just_reach_their_share(run):
+    train = run.rows[run.rows.dataset == "train"].groupby("component_no")
+    shares = train.variance_share.first()
+    assert shares[:-1].sum() < 0.8 <= shares.sum()
+    np.testing.assert_allclose(train.score.var() / run.table("train_prepared")[X].var().sum(), shares)
+
+
+@running(sampling.smote, sampling.smote_mixed, sampling.smote_nominal, sampling.smote_tomek)
+def test_oversampling_balances_and_keeps_the_originals(run):
+    given, rows = run.table("train_prepared").sort_values("id"), run.rows.sort_values("id")
+    assert set(rows.rate.value_counts()) == {given.rate.value_counts().max()}
+    np.testing.assert_array_equal(rows[~rows.is_synthetic][X], given[X])
+    assert (rows[rows.is_synthetic].id - given.id.max()).tolist() == list(range(1, len(rows) - len(given) + 1))
+
+
+@running(
+    classifiers.logistic_multinomial,
+    classifiers.logistic_elastic_net,
+    classifiers.logistic_one_vs_rest,
+)
+def test_each_test_record_gets_a_distribution_over_the_ratings(run):
+    chances = run.rows.pivot(index="id", columns="class_label", values="probability")
+    assert chances.shape == (len(run.table("test_prepared")), 4)
+    np.testing.assert_allclose(chances.sum(axis=1), 1)
+    assert run.rows[run.rows.is_predicted].sort_values("id").class_label.tolist() == chances.idxmax(axis=1).tolist()
+
+
+@running(classifiers.cross_validate_logistic, classifiers.repeated_cross_validate_logistic, medium=True)
+def test_every_fold_beats_the_majority_rating(run):
+    assert set(run.rows.fold_no) == set(range(5))
+    assert run.rows.accuracy.min() > run.table("train_prepared").rate.value_counts(normalize=True).max() + 0.15
+
+
+@running(classifiers.svm_kernel, medium=True)
+def test_every_kernel_beats_the_majority_rating(run):
+    kernels = run.rows.merge(records(run, PREPARED).query("dataset == 'train'")).groupby("kernel")
+    assert [lead_over_majority(own) > 0.15 for _, own in kernels] == [True] * 3
+
+
+@running(classifiers.decision_tree, medium=True)
+def test_every_tree_beats_the_majority_rating(run):
+    leads = {variant: lead_over_majority(own) for variant, own in run.rows[run.rows.held_out].groupby("variant")}
+    assert len(leads) == 3 and min(leads.values()) > 0 and leads["gini"] > 0.1
+    assert run.rows.leaf_no.between(0, 15).all()

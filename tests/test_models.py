@@ -4,6 +4,8 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 
 from ratemill.models.elimination import eliminate_features
 from ratemill.models.kernels import Kernel
@@ -58,6 +60,14 @@ def test_probabilities_add_up_even_for_far_outliers(spark, one_vs_rest):
     assert rated.predicted.tolist() == CLASSES[found.argmax(axis=1)].tolist()
 
 
+def test_elastic_net_agrees_with_mllib(spark):
+    df, roles = labelled(spark, ROWS, LABELS)
+    assembled = VectorAssembler(inputCols=list(roles.features), outputCol="features").transform(df)
+    solver = LogisticRegression(regParam=1 / (0.1 * len(ROWS)), elasticNetParam=0.5, standardization=False, tol=1e-9)
+    expected = solver.fit(assembled.selectExpr("features", "ascii(label) - ascii('A') AS label")).coefficientMatrix
+    np.testing.assert_allclose(fit_logistic(df, roles, Logistic(0.1, 0.5)).rule.weights, expected.toArray(), atol=1e-3)
+
+
 def test_separable_rows_and_missing_classes_do_no_harm(spark):
     points = to_points(*labelled(spark, [0, 1, 5, 6, 9], "BBCCA")).selectExpr("*", "int(label = 'A') AS fold_no")
     with TrainingRows(points) as table:

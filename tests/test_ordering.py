@@ -43,7 +43,9 @@ def test_quantiles_interpolate_and_ignore_missing_values(spark):
     assert found["f0"] == pytest.approx(np.nanquantile(rows[:, 0], np.linspace(0, 1, 17)))
     assert found["f1"] is None
     sketched = column_quantiles(df, ["f0"], QUARTILES, relative_error=0.01)["f0"]
-    assert sketched == pytest.approx(found["f0"][4:13:4], rel=0.1)
+    present = np.sort(rows[~np.isnan(rows)])
+    ranks = np.searchsorted(present, sketched, side="right")
+    assert ranks == pytest.approx([float(share * len(present)) for share in QUARTILES], abs=0.01 * len(present) + 1)
 
 
 def test_rows_are_numbered_across_partitions(spark):

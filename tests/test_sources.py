@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from ratemill.functions.arrays import small_table
+from ratemill.models.naive_bayes import fit_gaussian_nb
 from ratemill.plans import ingestion, tracking
 from ratemill.sources.delimited import read_csv, read_lines
-from ratemill.sources.sinks import write_csv
-from tests.support import fetch, read_csv_folder
+from ratemill.sources.sinks import write_csv, write_predictions
+from tests.support import fetch, labelled, read_csv_folder
 
 
 def test_null_tokens_and_inferred_types(spark, tmp_path):
@@ -29,6 +30,12 @@ def test_awkward_text_survives_a_round_trip(spark, tmp_path):
         write_csv(df, target)
 
 
+def test_predictions_are_written_as_a_submission(spark, tmp_path):
+    df, roles = labelled(spark, [0, 1, 8, 9], "AABB")
+    write_predictions(fit_gaussian_nb(df, roles), df, str(tmp_path / "out"), "TARGET")
+    assert read_csv_folder(tmp_path / "out").to_dict("list") == {"ID": [0, 1, 2, 3], "TARGET": list("AABB")}
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name, count in (("long", 3000), ("short", 2)):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(count)))

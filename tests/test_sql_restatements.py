@@ -1,6 +1,5 @@
 """Every job that has a restatement in SQL returns the same rows, and has a plan that scales."""
 
-import sys
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -8,6 +7,7 @@ import pytest
 
 from ratemill.__main__ import jobs
 from tests.comparison import assert_same_rows, run_sql
+from tests.support import Job
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -16,13 +16,12 @@ def restated_jobs():
     for name, job in jobs().items():
         module = f"{job.__module__}_sql"
         if find_spec(module) and hasattr(import_module(module), name.upper()):
-            yield pytest.param(job, getattr(sys.modules[module], name.upper()), id=name)
+            yield pytest.param(Job(job), getattr(import_module(module), name.upper()), id=name)
 
 
 @pytest.mark.parametrize(("job", "sql"), list(restated_jobs()))
-def test_job_matches_its_sql(spark, odd_tables, capsys, job, sql):
-    result = job(spark, odd_tables)
-    assert_same_rows(result.toArrow().to_pandas(), run_sql(odd_tables, sql))
-    result.explain()
+def test_job_matches_its_sql(run, sql, capsys):
+    assert_same_rows(run.rows, run_sql(run.tables, sql))
+    run.result.explain()
     plan = capsys.readouterr().out
     assert not [name for name in UNSCALABLE_OPERATORS if name in plan]

@@ -89,6 +89,8 @@ def test_power_transform_finds_the_most_likely_exponent(spark):
     assert not found[6].any()
     assert found[7].std() == pytest.approx(1)
     assert np.mean(found[7] ** 3) < 1
+    logs = fetch(fit_power_transform(df, ["f0"], {"f0": 0.0}).transform(df)).f0
+    assert np.corrcoef(logs, np.log1p(skewed))[0, 1] == pytest.approx(1)
 
 
 def test_bins_become_indicators(spark):

@@ -16,7 +16,7 @@ from ratemill.sources.sinks import Outputs
 from ratemill.tuning import steps
 from ratemill.tuning.recipe import fit_recipe, grid, grid_search, on_features
 from ratemill.tuning.study import Study, recipe_trials
-from ratemill.tuning.variants import prepare, prepare_folds
+from ratemill.tuning.variants import Preparer, prepare_folds
 from tests.support import blobs, fetch, labelled, matrix
 
 ROWS, LABELS = blobs((20, 70, 40), width=5, spread=0.8)
@@ -56,7 +56,7 @@ def test_batched_steps_give_what_the_single_table_operators_give(spark):
             lambda train, own: undersample.near_miss(train, own, 2),
         ],
     }
-    prepared = prepare(to_points(df, roles, "split"), recipes)
+    prepared = Preparer(to_points(df, roles, "split")).prepare(recipes)
     assert list(prepared.failures) == ["empty"]
     for name, own_stages in stages.items():
         own_rows = f"variant = {prepared.variants[name]}"
@@ -71,6 +71,14 @@ def test_batched_steps_give_what_the_single_table_operators_give(spark):
         np.testing.assert_allclose(np.stack(fetch(prepared.real.where(own_rows)).vector), expected)
 
 
+def test_a_later_call_reuses_a_shared_beginning(spark, monkeypatch):
+    preparer = Preparer(to_points(*labelled(spark, [0, 0, 4, np.nan])).selectExpr("*", "'train' AS split"))
+    first = preparer.prepare({0: [steps.Scale("minmax"), steps.Impute("mean")]})
+    monkeypatch.delattr(steps.Scale, "apply")
+    second = preparer.prepare({1: [steps.Scale("minmax"), steps.Impute("median")]})
+    assert [fetch(prepared.real).vector[3][0] for prepared in (first, second)] == [1 / 3, 0]
+
+
 def test_no_fold_helps_to_prepare_itself(spark):
     prepared = prepare_folds(to_points(*labelled(spark, [0, 2, 10, 50])), 2, [steps.Scale("minmax")], whole=True)
     scaled = fetch(prepared.real.selectExpr("variant", "id", "vector[0] AS x")).groupby("variant").x.apply(list)
@@ -113,7 +121,7 @@ def test_a_study_outlives_failed_trials_and_a_stop(spark, tmp_path):
     study = Study(spark, outputs, 1, {"rows": 130})
     study.run(space, evaluate, "fitness", trials=4, wave=3)
     trials = fetch(study.trials, "trial_number")
-    assert seen == [[0, 1], [2, 3], [2, 3]]
+    assert seen == [[1, 2], [3, 0], [3, 0], [3], [0]]
     assert trials.state.tolist() == ["FAIL"] + ["COMPLETE"] * 3
     assert trials.score[0] == -1 and "unheard of" in trials.error[0]
     assert study.best().trial_number == 1 and study.predictions.count() == 3 * len(ROWS)
