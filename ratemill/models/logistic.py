@@ -27,6 +27,8 @@ MAX_SCANS = 60
 TOLERANCE = 1e-7
 # Models that differ only a little in their penalty share a Hessian, up to this many.
 FAMILY_SIZE = 64
+# ADMM ends when its squared change is this small next to the squared length of the whole step.
+SPLITTING_TOLERANCE = 1e-4
 MAX_SPLITTING_STEPS = 400
 
 
@@ -145,7 +147,7 @@ def _sparse_targets(hessian: np.ndarray, gradients: np.ndarray, models: np.ndarr
         sparse = np.sign(shifted) * np.maximum(np.abs(shifted) * stiffness - l1, 0) / (stiffness + l2)
         dual = shifted - sparse
         unrest = (np.square(smooth - sparse) + np.square(sparse - previous)) @ stiffness
-        if (unrest <= 1e-5 * (np.square(sparse - models) @ stiffness)).all():
+        if (unrest <= SPLITTING_TOLERANCE * (np.square(sparse - models) @ stiffness)).all():
             break
     return sparse
 

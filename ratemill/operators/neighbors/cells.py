@@ -9,19 +9,22 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.cluster import spread
+from ratemill.cluster import materialize, spread
 from ratemill.functions.draws import DEFAULT_SEED, uniform
-from ratemill.operators.blocks import Block, BlockTable
+from ratemill.operators.blocks import Block, BlockTable, total_once
 from ratemill.operators.relational import attach, collect_summary
 from ratemill.operators.statistics import aggregate
 
 # The centres of all groups are sent to every task.
 MAX_CELLS = 65_536
+SAMPLE_PER_CELL = 64
 CLUSTERING_SCANS = 3
 BOX_AXES = 8
 ROUTING_PAIRS = 1 << 18
 ROWS_PER_TASK = 4_096
 
+type Centres = dict[int, np.ndarray]
+
 
 def _chunks(points: np.ndarray, cells: int) -> list[np.ndarray]:
     return np.array_split(points, math.ceil(len(points) * cells / ROUTING_PAIRS))
@@ -38,7 +41,7 @@ def _remoteness(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]
         yield (norms if present.all() else present @ squares.T) - 2 * np.nan_to_num(chunk) @ centres.T
 
 
-def _home_cells(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def home_cells(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([scores.argmin(axis=1) for scores in _remoteness(points, centres)])
 
 
@@ -55,9 +58,6 @@ class Cells:
     low: np.ndarray
     high: np.ndarray
 
-    def homes(self, points: np.ndarray) -> np.ndarray:
-        return _home_cells(points, self.centres)
-
     def ranks(self, points: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """How many cells each point must probe to reach its given cell."""
         pairs = zip(_remoteness(points, self.centres), _chunks(cells[:, None], len(self.centres)))
@@ -77,23 +77,22 @@ class Cells:
             yield ~(gaps > np.square(chunk[:, :1]))
 
 
-def _cell_sums(centres: dict[int, np.ndarray], block: Block) -> Iterator:
+def _cell_sums(centres: Centres, block: Block) -> Iterator:
     cells, width = centres[block.variant].shape
-    slots = (_home_cells(block.vector, centres[block.variant])[:, None] * width + np.arange(width)).ravel()
+    slots = (home_cells(block.vector, centres[block.variant])[:, None] * width + np.arange(width)).ravel()
     parts = (np.nan_to_num(block.vector), ~np.isnan(block.vector))
     yield block.variant, tuple(np.bincount(slots, part.ravel(), cells * width).reshape(cells, width) for part in parts)
 
 
-def _cell_extents(centres: dict[int, np.ndarray], axes: dict[int, np.ndarray], block: Block) -> Iterator:
+def _cell_extents(centres: Centres, axes: dict[int, np.ndarray], block: Block) -> Iterator:
     cells, along = len(centres[block.variant]), block.vector @ axes[block.variant]
-    home = _home_cells(block.vector, centres[block.variant])
     low, high = np.full((cells, along.shape[1]), np.inf), np.full((cells, along.shape[1]), -np.inf)
-    np.fmin.at(low, home, along)
-    np.fmax.at(high, home, along)
-    yield block.variant, (np.bincount(home, minlength=cells), low, high)
+    np.fmin.at(low, block.cell, along)
+    np.fmax.at(high, block.cell, along)
+    yield block.variant, (np.bincount(block.cell, minlength=cells), low, high)
 
 
-def _merge_extents(left: tuple, right: tuple) -> tuple:
+def _merge(left: tuple, right: tuple) -> tuple:
     return left[0] + right[0], np.minimum(left[1], right[1]), np.maximum(left[2], right[2])
 
 
@@ -110,30 +109,36 @@ def _pack(centres: np.ndarray, sizes: np.ndarray, shard_rows: int) -> np.ndarray
     return shards
 
 
-def _seed_centres(points: DataFrame, groups: dict[tuple, tuple[int, int]]) -> dict[int, np.ndarray]:
-    chances = [(*group, min(n**0.5, MAX_CELLS / len(groups)) / n, first) for group, (n, first) in groups.items()]
-    with_chance = attach(points, ["variant"], chances, {"chance": "double", "first_id": "bigint"})
-    drawn = with_chance.where((uniform(DEFAULT_SEED, "centres", "id") < F.col("chance")) | F.expr("id = first_id"))
-    seeds: dict[int, list] = {}
-    for variant, point in collect_summary(drawn.select("variant", "vector")):
-        seeds.setdefault(variant, []).append(point)
-    known = {variant: np.ma.masked_invalid(np.array(own, float)) for variant, own in seeds.items()}
-    filled = {variant: np.where(own.mask, np.ma.median(own, axis=0).filled(0), own) for variant, own in known.items()}
-    return {variant: np.unique(own, axis=0) for variant, own in filled.items()}
+def _first_centres(seeds: list[list[float | None]]) -> np.ndarray:
+    known = np.ma.masked_invalid(np.array(seeds, float))
+    return np.unique(np.where(known.mask, np.ma.median(known, axis=0).filled(0), known), axis=0)
 
 
-def build_cells(points: DataFrame, shard_rows: int) -> dict[int, Cells]:
-    """Cluster each variant's n points into about sqrt(n) cells, by a few steps of Lloyd's algorithm."""
+def fit_centres(points: DataFrame) -> Centres:
+    """About sqrt(n) centres for each variant's n points, from a few steps of Lloyd's algorithm on a sample."""
     groups = aggregate(points, ["variant"], "count(*)", "min(id)")
-    centres, rows = _seed_centres(points, groups), sum(size for size, _ in groups.values())
-    with BlockTable(spread(points.select("variant", "vector"), rows, ROWS_PER_TASK)) as blocks:
+    chances = [(*group, min(n**0.5, MAX_CELLS / len(groups)) / n, first) for group, (n, first) in groups.items()]
+    drawn = attach(points, ["variant"], chances, {"chance": "double", "first_id": "bigint"})
+    # About one row per cell has a draw below 1, and at least one does.
+    draw = F.when(F.expr("id = first_id"), 0.0).otherwise(uniform(DEFAULT_SEED, "centres", "id") / F.col("chance"))
+    sample = materialize(drawn.select("variant", "vector", draw.alias("draw")).where(f"draw < {SAMPLE_PER_CELL}"))
+
+    seeds: dict[int, list] = {}
+    for variant, point in collect_summary(sample.where("draw < 1").drop("draw")):
+        seeds.setdefault(variant, []).append(point)
+    centres = {variant: _first_centres(own) for variant, own in seeds.items()}
+    with BlockTable(spread(sample, SAMPLE_PER_CELL * sum(map(len, seeds.values())), ROWS_PER_TASK)) as blocks:
         for _ in range(CLUSTERING_SCANS):
             for variant, (sums, counts) in blocks.total(partial(_cell_sums, centres)).items():
                 np.divide(sums, counts, out=centres[variant], where=counts > 0)
-        centred = {variant: own - own.mean(axis=0) for variant, own in centres.items()}
-        axes = {variant: np.linalg.eigh(own.T @ own)[1][:, -BOX_AXES:] for variant, own in centred.items()}
-        extents = blocks.total(partial(_cell_extents, centres, axes), _merge_extents)
+    return centres
+
+
+def describe_cells(placed: DataFrame, centres: Centres, shard_rows: int) -> dict[int, Cells]:
+    """Measure the cells of points that carry their ``cell``, and pack adjacent ones into shards."""
+    centred = {variant: own - own.mean(axis=0) for variant, own in centres.items()}
+    axes = {variant: np.linalg.eigh(own.T @ own)[1][:, -BOX_AXES:] for variant, own in centred.items()}
     return {
         variant: Cells(centres[variant], _pack(centres[variant], sizes, shard_rows), axes[variant], low, high)
-        for variant, (sizes, low, high) in extents.items()
+        for variant, (sizes, low, high) in total_once(placed, partial(_cell_extents, centres, axes), _merge).items()
     }

@@ -12,8 +12,8 @@ from ratemill.operators.neighbors.tiles import BLOCK_ROWS, Request, group_sizes,
 from ratemill.operators.points import to_points
 from ratemill.roles import Roles
 
-# From this many blocks on both sides, skipping far cells saves more than clustering costs.
-PRUNING_BLOCKS = 12
+# Clustering and routing have a cost of their own, so exact searches use them only beyond this many blocks a side.
+PRUNING_BLOCKS = 32
 
 
 def nearest(

@@ -21,7 +21,7 @@ from ratemill.functions.arrays import declarations, to_matrix
 from ratemill.functions.draws import DEFAULT_SEED, uniform
 from ratemill.functions.sql import quote
 from ratemill.operators.blocks import split_by_variant
-from ratemill.operators.neighbors.cells import ROWS_PER_TASK, Cells, build_cells
+from ratemill.operators.neighbors.cells import ROWS_PER_TASK, Cells, describe_cells, fit_centres, home_cells
 from ratemill.operators.neighbors.tiles import Request, Sizes, search_tiles
 from ratemill.operators.ordering import top_rows
 from ratemill.operators.relational import attach
@@ -50,12 +50,17 @@ def _extended(df: DataFrame, extend: Callable[[int, pa.RecordBatch], Iterator],
     return df.mapInArrow(extend_batches, ", ".join([*declarations(df, df.columns), columns]))
 
 
-def _placed(candidates: DataFrame, cells: dict[int, Cells]) -> DataFrame:
-    def place(variant: int, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        home = cells[variant].homes(to_matrix(rows["vector"]))
-        yield rows.append_column("_shard", pa.array(cells[variant].shards[home])).append_column("_cell", pa.array(home))
+def _index(candidates: DataFrame, rows: int, shard_rows: int) -> tuple[DataFrame, dict[int, Cells]]:
+    """The candidates with their ``_cell`` and ``_shard``, and each group's cells."""
+    centres = fit_centres(candidates)
 
-    return materialize(_extended(candidates, place, "_shard int, _cell bigint"))
+    def place(variant: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield batch.append_column("_cell", pa.array(home_cells(to_matrix(batch["vector"]), centres[variant])))
+
+    placed = materialize(_extended(spread(candidates, rows, ROWS_PER_TASK), place, "_cell bigint"))
+    cells = describe_cells(placed.selectExpr("variant", "vector", "_cell AS cell"), centres, shard_rows)
+    shards = [(variant, *entry) for variant, own in cells.items() for entry in enumerate(own.shards.tolist())]
+    return attach(placed, ["variant", "_cell"], shards, {"_shard": "int"}), cells
 
 
 def _routed(queries: DataFrame, cells: dict[int, Cells], probing: Probing) -> DataFrame:
@@ -149,8 +154,7 @@ def search_cells(
     copies = ["_digest", "variant", "vector", *filter(None, [request.outside])]
     digested, most = candidates.selectExpr("*", "xxhash64(vector) AS _digest"), max(own.k for own in sizes.values())
     candidates = materialize(top_rows(digested, copies, ["id"], most + 1, "_copy").drop("_digest", "_copy"))
-    cells = build_cells(candidates, request.block_rows)
-    placed = _placed(candidates, cells)
+    placed, cells = _index(candidates, sum(own.candidates for own in sizes.values()), request.block_rows)
     if recall is None:
         found = _search_exactly(queries, placed, cells, request)
     else:

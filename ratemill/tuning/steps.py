@@ -248,9 +248,12 @@ class Reduce:
 class Eliminate:
     """Keep the features that cross-validated recursive elimination chooses."""
 
+    # Rough coefficients rank the features well enough, and take about one scan per dropped feature.
+    TOLERANCE = 1e-3
+
     @staticmethod
     def apply(table: DataFrame, branches: Branches, context: Context) -> DataFrame:
-        results = eliminate_points(_fitting(table, branches))
+        results = eliminate_points(_fitting(table, branches), tolerance=Eliminate.TOLERANCE)
         values = {child: (results[parent].chosen,) for child, (parent, _) in branches.items()}
         narrowed = "transform(_chosen, at -> vector[at])"
         return _rewrite_vectors(fan_out(table, branches), values, {"_chosen": "array<int>"}, narrowed)

@@ -49,7 +49,7 @@ def test_rough_screening_never_loses_a_neighbor(seed, k, metric, offset, outlier
         assert found[found >= 0].tolist() == expected
 
 
-@pytest.mark.parametrize("block_rows", [100, 24], ids=["all tiles", "pruned by cells"])
+@pytest.mark.parametrize("block_rows", [100, 10], ids=["all tiles", "pruned by cells"])
 def test_self_join_over_many_blocks_is_exact(spark, block_rows):
     points = crowded(330)
     df, roles = labelled(spark, points)
