@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 
 
 def quote(name: str) -> str:
+    """A column name as an identifier, whatever characters it has."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def string(value: str) -> str:
+    """A string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -32,6 +34,7 @@ def constant(value: object, kind: str) -> str:
 
 
 def array_of(values: Iterable, kind: str = "double") -> str:
+    """A constant array."""
     return constant(list(values), f"array<{kind}>")
 
 
@@ -50,6 +53,7 @@ def total(terms: Iterable[str]) -> str:
 
 
 def dot_product(cols: Iterable[str], weights: Iterable[float]) -> str:
+    """The weighted sum of some columns. Those with weight 0 are not read."""
     return total(f"{quote(name)} * {double(weight)}" for name, weight in zip(cols, weights) if weight)
 
 

@@ -30,10 +30,12 @@ def as_decimal(text: str) -> str:
 
 
 def trimmed(text: str) -> str:
+    """A text without the Unicode white space at its ends."""
     return f"btrim({text}, {string(WHITE_SPACE)})"
 
 
 def without_carriage_return(line: str) -> str:
+    """A line without the one carriage return that may end it."""
     return f"IF(endswith({line}, '\\r'), left({line}, length({line}) - 1), {line})"
 
 

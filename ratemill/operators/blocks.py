@@ -37,6 +37,7 @@ def add(left, right):
 
 
 def split_by_variant(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each batch as one piece per variant, so that all vectors of a piece are equally wide."""
     for batch in batches:
         for variant, positions in positions_by_value(batch["variant"].to_numpy()):
             contiguous = positions[-1] - positions[0] + 1 == len(positions)

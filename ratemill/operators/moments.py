@@ -53,10 +53,12 @@ class Moments(NamedTuple):
 
 
 def pooled(per_class: dict[object, Moments]) -> Moments:
+    """The moments of all classes together."""
     return reduce(Moments.merge, per_class.values())
 
 
 def as_class_summary(per_class: dict[object, Moments]) -> ClassSummary:
+    """The per-feature part of some class moments."""
     rows = [
         (np.full(len(own.mean), own.size), own.low, own.high, own.mean, np.diag(own.scatter) / own.size)
         for own in per_class.values()

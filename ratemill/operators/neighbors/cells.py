@@ -42,6 +42,7 @@ def _remoteness(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]
 
 
 def home_cells(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of each point's nearest centre."""
     return np.concatenate([scores.argmin(axis=1) for scores in _remoteness(points, centres)])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.sql import quote
 from ratemill.operators.neighbors.metrics import metric_named
 from ratemill.operators.neighbors.routing import search_cells
+from ratemill.operators.neighbors.shells import search_shells
 from ratemill.operators.neighbors.tiles import BLOCK_ROWS, Request, group_sizes, search_tiles
 from ratemill.operators.points import to_points
 from ratemill.roles import Roles
@@ -16,6 +17,21 @@ from ratemill.roles import Roles
 PRUNING_BLOCKS = 32
 
 
+def _search(
+    queries: DataFrame, candidates: DataFrame, request: Request, metric: str | Column, recall: float | None
+) -> DataFrame:
+    """Search by the cheapest means that suits the request and the sizes of the groups."""
+    sizes = group_sizes(queries, candidates, request.by)
+    if sizes and all(own.candidates for own in sizes.values()):
+        blocks = max(min(own.queries, own.candidates) for own in sizes.values()) / request.block_rows
+        if request.farthest and blocks > 1 and isinstance(metric, str) and metric == "euclidean":
+            return search_shells(queries, candidates, request, sizes)
+        # Bounding boxes say nothing about distances over shared features only.
+        if recall or (blocks > PRUNING_BLOCKS and not request.farthest and not request.having):
+            return search_cells(queries, candidates, request, sizes, recall)
+    return search_tiles(queries, candidates, request, sizes)
+
+
 def nearest(
     queries: DataFrame,
     candidates: DataFrame,
@@ -57,14 +73,7 @@ def nearest(
     queries = queries.withColumns({"_k": F.lit(k).cast("int"), "_metric": F.lit(metric)})
     needed = dict.fromkeys([*request.by, "id", "vector", *carry, *filter(None, [outside])])
     candidates = candidates.select(*map(quote, needed))
-    sizes = group_sizes(queries, candidates, request.by)
-    # Bounding boxes say nothing about distances over shared features only.
-    prunable = not (farthest or having)
-    is_large = any(min(own.queries, own.candidates) > PRUNING_BLOCKS * block_rows for own in sizes.values())
-    if sizes and all(own.candidates for own in sizes.values()) and (recall or (prunable and is_large)):
-        found = search_cells(queries, candidates, request, sizes, recall)
-    else:
-        found = search_tiles(queries, candidates, request, sizes)
+    found = _search(queries, candidates, request, metric, recall)
     if farthest:
         restored = F.transform("neighbors", lambda one: one.withField("distance", F.abs(one["distance"])))
         found = found.withColumn("neighbors", restored)

@@ -102,6 +102,7 @@ def profile_metric(classes: int) -> str:
 
 
 def metric_named(name: str) -> Metric:
+    """One of :data:`METRICS`, or the metric that :func:`profile_metric` names."""
     kind, _, run = name.partition("/")
     if kind == "profile":
         return Metric(partial(_sweep_screen, np.add, int(run)), partial(_profile_score, int(run)))

@@ -6,20 +6,21 @@ only the k best of each query. The tiles' lists are then merged in a tree.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ratemill.cluster import supply_library
 from ratemill.functions.arrays import declarations, positions_by_value, to_matrix
 from ratemill.functions.sql import quote
 from ratemill.operators.neighbors.kernel import k_best
-from ratemill.operators.neighbors.metrics import metric_named
+from ratemill.operators.neighbors.metrics import Metric, metric_named
 from ratemill.operators.relational import attach
 from ratemill.operators.statistics import aggregate
 
@@ -34,6 +35,8 @@ MERGE_FAN_IN = 64
 
 
 class GroupSize(NamedTuple):
+    """A group's rows on each side, and the largest k that its queries ask for."""
+
     queries: int
     candidates: int
     k: int
@@ -65,43 +68,61 @@ def _probe_matrix(queries: pa.Table, cell_numbers: np.ndarray) -> np.ndarray:
     return probes
 
 
-def _search_tile(request: Request, queries: pa.Table, candidates: pa.Table) -> pa.ListArray:
-    """The neighbour list of each query. When the farthest are wanted, distances are negated."""
-    probing = "_cells" in queries.column_names
-    candidates = candidates.sort_by([(name, "ascending") for name in (["_cell", "id"] if probing else ["id"])])
-    points, others, ids = to_matrix(queries["vector"]), to_matrix(candidates["vector"]), candidates["id"].to_numpy()
-    if probing:
-        cell_numbers, cells = np.unique(candidates["_cell"].to_numpy(), return_inverse=True)
-        probes = _probe_matrix(queries, cell_numbers)
-    wanted = queries["_k"].to_numpy()
-    k = int(wanted.max()) + request.exclude_self
-    positions, distances = np.full((len(queries), k), -1), np.zeros((len(queries), k))
+def _alike_queries(
+    request: Request, queries: pa.Table, candidates: pa.Table, vectors: np.ndarray
+) -> Iterator[tuple[Metric, np.ndarray, np.ndarray]]:
+    """Each metric, with the positions of some queries that use it and of the candidates that these may have."""
     metrics = queries["_metric"].combine_chunks().dictionary_encode()
     condition = request.outside or request.having
     conditions = queries[condition].to_numpy() if condition else np.zeros(len(queries), int)
-    for code, same_metric in positions_by_value(metrics.indices.to_numpy()) if len(candidates) else ():
-        metric = metric_named(metrics.dictionary[code].as_py())
+    for code, same_metric in positions_by_value(metrics.indices.to_numpy()):
         for value, subset in positions_by_value(conditions[same_metric]):
-            rows, usable = same_metric[subset], np.arange(len(candidates))
+            usable = np.ones(len(candidates), bool)
             if request.outside:
-                usable = usable[candidates[request.outside].to_numpy() != value]
+                usable = candidates[request.outside].to_numpy() != value
             elif request.having:
-                usable = usable[~np.isnan(others[:, value])]
-            if probing:
-                usable = usable[probes[rows].any(axis=0)[cells[usable]]]
-            reach = (cells[usable], probes[rows]) if probing else ()
-            sides = points[rows], others[usable], ids[usable]
-            found, distances[rows] = k_best(*sides, k, metric, request.farthest, *reach)
-            positions[rows] = np.append(usable, -1)[found]
+                usable = ~np.isnan(vectors[:, value])
+            yield metric_named(metrics.dictionary[code].as_py()), same_metric[subset], np.flatnonzero(usable)
+
+
+def _best_candidates(
+    request: Request, queries: pa.Table, candidates: pa.Table, vectors: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each query, the positions of its k best candidates, padded with -1, and their distances."""
+    positions, distances = np.full((len(queries), k), -1), np.zeros((len(queries), k))
+    if not len(candidates):
+        return positions, distances
+    points, ids, probes = to_matrix(queries["vector"]), candidates["id"].to_numpy(), None
+    if "_cells" in queries.column_names:
+        cell_numbers, cells = np.unique(candidates["_cell"].to_numpy(), return_inverse=True)
+        probes = _probe_matrix(queries, cell_numbers)
+    for metric, rows, usable in _alike_queries(request, queries, candidates, vectors):
+        reach = ()
+        if probes is not None:
+            usable = usable[probes[rows].any(axis=0)[cells[usable]]]
+            reach = cells[usable], probes[rows]
+        found, distances[rows] = k_best(points[rows], vectors[usable], ids[usable], k, metric, request.farthest, *reach)
+        positions[rows] = np.append(usable, -1)[found]
+    return positions, distances
+
+
+def _search_tile(request: Request, queries: pa.Table, candidates: pa.Table) -> pa.ListArray:
+    """The neighbour list of each query. When the farthest are wanted, distances are negated."""
+    order = ["_cell", "id"] if "_cells" in queries.column_names else ["id"]
+    candidates = candidates.sort_by([(name, "ascending") for name in order])
+    vectors, wanted = to_matrix(candidates["vector"]), queries["_k"].to_numpy()
+    k = int(wanted.max()) + request.exclude_self
+    positions, distances = _best_candidates(request, queries, candidates, vectors, k)
 
     keep = positions >= 0
     if request.exclude_self and len(candidates):
-        keep &= ids[positions] != queries["id"].to_numpy()[:, None]
+        keep &= candidates["id"].to_numpy()[positions] != queries["id"].to_numpy()[:, None]
     keep &= keep.cumsum(axis=1) <= wanted[:, None]
     fields = {"distance": pa.array(-distances[keep] if request.farthest else distances[keep])}
     fields |= {name: candidates[name].combine_chunks().take(positions[keep]) for name in ("id", *request.carry)}
     if request.having:
-        fields["value"] = pa.array(others[positions[keep], conditions[np.nonzero(keep)[0]]], pa.float64())
+        features = queries[request.having].to_numpy()[np.nonzero(keep)[0]]
+        fields["value"] = pa.array(vectors[positions[keep], features], pa.float64())
     offsets = np.concatenate([[0], keep.sum(axis=1).cumsum()]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
@@ -131,6 +152,16 @@ def _lay_out(sizes: Sizes, sharded: bool, block_rows: int, cores: int) -> tuple[
     return layout, max(1, tiles if tiles < 2 * tasks else tasks)
 
 
+def _merged(lists: DataFrame, identity: list[str], parts: int) -> DataFrame:
+    """One list per query, from up to ``parts`` lists per query and shard."""
+    best = F.expr("slice(sort_array(flatten(collect_list(neighbors))), 1, _k) AS neighbors")
+    while parts > MERGE_FAN_IN:
+        parts = math.ceil(parts / MERGE_FAN_IN)
+        branch = F.expr(f"pmod(xxhash64(get(neighbors, 0).id, {parts}), {parts}) AS _branch")
+        lists = lists.groupBy(*identity, branch).agg(best).drop("_branch")
+    return lists.groupBy(*identity).agg(best)
+
+
 def search_tiles(queries: DataFrame, candidates: DataFrame, request: Request, sizes: Sizes | None = None) -> DataFrame:
     """Replace each query's ``vector`` by its ``neighbors``, as its ``_k`` and ``_metric`` ask.
 
@@ -145,12 +176,15 @@ def search_tiles(queries: DataFrame, candidates: DataFrame, request: Request, si
     sizes = sizes or group_sizes(queries, candidates, by)
     layout, tasks = _lay_out(sizes, sharded, request.block_rows, spark.sparkContext.defaultParallelism)
 
-    def tiled(side: DataFrame, first: str, count: str, stride: str):
+    def tiled(side: DataFrame, first: str, count: str, stride: str) -> GroupedData:
+        """Send each row to ``count`` of its group's tiles, which lie ``stride`` apart from the ``first`` on."""
         placed = attach(side, by, layout, dict.fromkeys(["_first", "_lines", "_columns"], "bigint"))
         tiles = f"explode(sequence(_first + {first}, _first + {first} + ({count} - 1) * {stride}, {stride})) AS _tile"
         copies = placed.selectExpr(*map(quote, side.columns), tiles).selectExpr("*", f"int(_tile % {tasks}) AS _task")
+        # Fresh column identities let both sides come from one table.
         return copies.toDF(*copies.columns).repartitionById(tasks, "_task").groupBy("_task", "_tile")
 
+    # A group's tiles form a grid. A query goes to one line of it, and a candidate to one column.
     asking = tiled(queries, f"pmod(xxhash64({', '.join(identity)}), _lines) * _columns", "_columns", "1L")
     offered = tiled(candidates, "pmod(xxhash64(id), _columns)", "_lines", "_columns")
 
@@ -163,12 +197,5 @@ def search_tiles(queries: DataFrame, candidates: DataFrame, request: Request, si
     fields += ["value double"] if request.having else []
     schema = ", ".join([*declarations(queries, kept), f"neighbors array<struct<{', '.join(fields)}>>"])
     lists = asking.cogroup(offered).applyInArrow(search, schema)
-
-    best = F.expr("slice(sort_array(flatten(collect_list(neighbors))), 1, _k) AS neighbors")
     parts = max((columns for *_, columns in layout), default=1)
-    must_merge = sharded or parts > 1
-    while parts > MERGE_FAN_IN:
-        parts = math.ceil(parts / MERGE_FAN_IN)
-        branch = F.expr(f"pmod(xxhash64(get(neighbors, 0).id, {parts}), {parts}) AS _branch")
-        lists = lists.groupBy(*identity, branch).agg(best).drop("_branch")
-    return lists.groupBy(*identity).agg(best) if must_merge else lists
+    return _merged(lists, identity, parts) if sharded or parts > 1 else lists

@@ -5,6 +5,7 @@ run on from the variant's largest id, class by class in label order. The other f
 whole table with named columns, in which ``is_synthetic`` marks the new rows.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import groupby
@@ -106,42 +107,55 @@ def smote_points(
     seed: int = DEFAULT_SEED,
     recall: float | None = None,
 ) -> DataFrame:
+    """The new rows of :func:`smote`, for each variant."""
     members, new = _draw_parents(points.select(*CLASS_KEY, "id", "vector"), targets, seed)
     return _interpolate(new, members, _classmates(members, k, recall), seed)
 
 
+def _children_by_hardness(rows: Mapping[tuple[object, int], int]) -> dict[tuple[object, int], int]:
+    """How many children a row gets, given the number of rows with each ``(label, hardness)``."""
+    sizes, summed = Counter(), Counter()
+    for (label, hardness), count in rows.items():
+        sizes[label] += count
+        summed[label] += count * hardness
+    largest = max(sizes.values())
+    return {
+        (label, hardness): round(Fraction((largest - sizes[label]) * hardness, summed[label]))
+        for label, hardness in rows
+        if summed[label] and 1 < sizes[label] < largest
+    }
+
+
 def adasyn_points(
     points: DataFrame, k: PerVariant = DEFAULT_NEIGHBORS, seed: int = DEFAULT_SEED, recall: float | None = None
 ) -> DataFrame:
+    """The new rows of :func:`adasyn`, for each variant."""
     points = points.select(*CLASS_KEY, "id", "vector")
     around = nearest(points, points, per_variant(k), carry=["label"], exclude_self=True, recall=recall)
     strangers = "size(filter(neighbors.label, other -> other != label)) AS hardness"
     rated = materialize(around.selectExpr(*CLASS_KEY, "id", strangers))
-    tallies = aggregate(rated, [*CLASS_KEY, "hardness"], "count(*)", "max(id)")
-
-    quotas, first_row = [], 0
-    for variant, keys in groupby(sorted(tallies), key=lambda key: key[0]):
-        classes = {label: {key[2]: tallies[key] for key in own} for label, own in groupby(keys, lambda key: key[1])}
-        sizes = {label: sum(rows for rows, _ in levels.values()) for label, levels in classes.items()}
-        id_shift = max(last for levels in classes.values() for _, last in levels.values()) + 1 - first_row
-        for label, levels in classes.items():
-            missing = max(sizes.values()) - sizes[label]
-            weight = sum(hardness * rows for hardness, (rows, _) in levels.items())
-            for hardness, (rows, _) in levels.items() if missing and weight and sizes[label] > 1 else ():
-                children = round(Fraction(missing * hardness, weight))
-                quotas.append((variant, label, hardness, children, id_shift))
-                first_row += rows * children
+    tallies = sorted(aggregate(rated, [*CLASS_KEY, "hardness"], "count(*)", "max(id)").items())
+
+    # All variants' children are numbered together, and a shift turns a child's number into its id.
+    quotas, earlier_children = [], 0
+    for variant, members in groupby(tallies, key=lambda item: item[0][0]):
+        own = {key[1:]: tally for key, tally in members}
+        id_shift = max(last_id for _, last_id in own.values()) + 1 - earlier_children
+        for key, children in _children_by_hardness({key: rows for key, (rows, _) in own.items()}).items():
+            quotas.append((variant, *key, children, id_shift))
+            earlier_children += children * own[key][0]
 
     parents = attach(rated, [*CLASS_KEY, "hardness"], quotas, {"children": "bigint", "id_shift": "bigint"})
     numbered = number_rows(repeat_rows(parents, "children", "child_no"), [*CLASS_KEY, "id", "child_no"])
     new = numbered.selectExpr(*CLASS_KEY, "row_no + id_shift AS id", "id AS parent_id")
-    members = attach(points, CLASS_KEY, sorted({(*quota[:2], True) for quota in quotas}), {"grows": "boolean"})
-    return _interpolate(new, members, _classmates(members, k, recall), seed)
+    growing = attach(points, CLASS_KEY, sorted({(*quota[:2], True) for quota in quotas}), {"grows": "boolean"})
+    return _interpolate(new, growing, _classmates(growing, k, recall), seed)
 
 
 def smote_nominal_points(
     points: DataFrame, k: PerVariant = DEFAULT_NEIGHBORS, seed: int = DEFAULT_SEED, recall: float | None = None
 ) -> DataFrame:
+    """The new rows of :func:`smote_nominal`, for each variant."""
     members, new = _draw_parents(points.select(*CLASS_KEY, "id", "vector"), None, seed)
     labels = list(class_sizes(points, "label"))
     tallies = {f"n{code}": ("sum", f"int(label = {code})") for code in range(max(len(labels), 1))}

@@ -38,6 +38,7 @@ def per_variant(setting: PerVariant) -> Column:
 
 
 def only_variants(points: DataFrame, variants: Iterable[int]) -> DataFrame:
+    """The rows of the given variants."""
     return points.where(f"variant IN ({', '.join(map(str, sorted(variants))) or 'NULL'})")
 
 

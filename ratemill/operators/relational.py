@@ -10,10 +10,12 @@ from ratemill.functions.arrays import declarations, small_table
 from ratemill.functions.sql import constant, observed, quote, with_expressions
 
 # Statistics are kept per feature, class or trial. A summary with more rows than this is keyed by
-# something that grows with the data, and is refused instead of being collected or broadcast.
+# something that grows with the data, and is refused instead of being collected.
 MAX_SUMMARY_ROWS = 1_000_000
+# Limits for lookup tables, whose size is judged by their length as text.
 MAX_INLINED_ROWS = 48
 MAX_INLINED_CHARACTERS = 4_000
+MAX_BROADCAST_CHARACTERS = 100_000_000
 
 
 def select_columns(
@@ -50,6 +52,7 @@ def is_complete(df: DataFrame, cols: Iterable[str]) -> str:
 
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Keep the rows that have a value in every one of the columns."""
     return df.where(is_complete(df, cols))
 
 
@@ -135,16 +138,17 @@ def collect_summary(summary: DataFrame, limit: int = MAX_SUMMARY_ROWS) -> list[R
 
 
 def attach(df: DataFrame, by: Sequence[str], rows: Sequence[Sequence], columns: Mapping[str, str]) -> DataFrame:
-    """Look up per-group values for every row of ``df``, without shuffling it.
+    """Look up per-group values for every row of ``df``.
 
     ``rows`` holds one ``(*by values, *new values)`` per group, and ``columns`` the names and types of
-    the new values. Rows of other groups are dropped. A few groups become a constant of the plan.
+    the new values. Rows of other groups are dropped. A few groups become a constant of the plan, and more
+    are broadcast, so ``df`` is shuffled only for a very large lookup.
     """
-    if len(rows) > MAX_SUMMARY_ROWS:
-        raise ValueError(f"{len(rows)} rows are too many to broadcast")
     keys, values = declarations(df, by), [f"{quote(name)} {kind}" for name, kind in columns.items()]
-    if len(rows) * len(by) ** 2 > MAX_INLINED_ROWS or len(repr(rows)) > MAX_INLINED_CHARACTERS:
-        return df.join(F.broadcast(small_table(df.sparkSession, rows, ", ".join(keys + values))), list(by))
+    size = len(repr(rows))
+    if len(rows) * len(by) ** 2 > MAX_INLINED_ROWS or size > MAX_INLINED_CHARACTERS:
+        table = small_table(df.sparkSession, rows, ", ".join(keys + values))
+        return df.join(F.broadcast(table), list(by)) if size <= MAX_BROADCAST_CHARACTERS else skew_join(df, table, by)
     entries = [{"key": dict(zip(by, row)), "value": [dict(zip(columns, row[len(by) :]))]} for row in rows]
     table = constant(entries, f"array<struct<key struct<{', '.join(keys)}>, value array<struct<{', '.join(values)}>>>>")
     known, own = (f"{table}.key", f"struct({', '.join(map(quote, by))})")

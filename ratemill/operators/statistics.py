@@ -64,6 +64,7 @@ def summaries(values: DataFrame, by: Sequence[str]) -> dict[tuple, Summary]:
 
 
 def column_summaries(df: DataFrame, cols: Sequence[str]) -> dict[str, Summary | None]:
+    """The :class:`Summary` of each numeric column, or None for one without values."""
     return by_column(cols, summaries(cells(df, cols), ["feature"]))
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ratemill.functions.sql import observed, string
 from ratemill.operators.metrics import overall_scores
 from ratemill.operators.ordering import number_rows, top_rows
+from ratemill.operators.relational import with_group_totals
+
+SUBMISSIONS_PER_PART = 4_096
 
 
 def trial_states(log: DataFrame) -> DataFrame:
@@ -66,11 +69,11 @@ def score_summary(scores: DataFrame, series: str, number: str, kinds: Mapping[st
     slots = ", ".join(f"{string(kind)}, {observed(col)}" for own, col in kinds.items() for kind in (own, "both"))
     long = scores.selectExpr(series, number, f"stack({2 * len(kinds)}, {slots}) AS (score_kind, score)")
     key = [series, "score_kind"]
-    totals = long.groupBy(*key).agg(
-        F.expr("count(score) AS score_count"), F.expr("avg(score) AS mean_score"), F.expr("max(score) AS max_score")
-    )
-    peaks = long.join(totals.withColumnRenamed("max_score", "score"), [*key, "score"], "left_semi")
-    best = peaks.groupBy(*key).agg(F.expr(f"sort_array(collect_set({number})) AS best"))
-    return totals.join(best, key, "left").selectExpr(
-        "* EXCEPT (best)", "best[0] AS first_best", "coalesce(best, array()) AS best_submissions"
+    marked = with_group_totals(long, key, f"{number} DIV {SUBMISSIONS_PER_PART}", {"max_score": ("max", "score")})
+    totals = marked.groupBy(*key).agg(
+        F.expr("count(score) AS score_count"),
+        F.expr("avg(score) AS mean_score"),
+        F.expr("max(score) AS max_score"),
+        F.expr(f"sort_array(collect_set(IF(score = max_score, {number}, NULL))) AS best"),
     )
+    return totals.selectExpr("* EXCEPT (best)", "get(best, 0) AS first_best", "best AS best_submissions")

@@ -72,15 +72,18 @@ def encode(raw: DataFrame) -> DataFrame:
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The labelled records and the records to score, as they are stored."""
     return read_table(spark, data_dir, "train_raw"), read_table(spark, data_dir, "test_raw")
 
 
 def coded_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The raw tables with numeric features, gaps still open."""
     train, test = raw_tables(spark, data_dir)
     return encode(train), encode(test)
 
 
 def prepared_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The training and test tables that come already coded, filled and roughly standardised."""
     return read_table(spark, data_dir, "train_prepared"), read_table(spark, data_dir, "test_prepared")
 
 

@@ -27,6 +27,7 @@ LARGE_SVM_GRID = grid(
 
 
 def vote_grid(weightings: tuple[str, ...] = WEIGHTINGS) -> list[Vote]:
+    """Three metrics with every odd k up to 31, in the order in which ties are decided."""
     return [Vote(**own) for own in grid(metric=METRICS, k=range(1, 32, 2), weighting=weightings)]
 
 
@@ -44,6 +45,7 @@ def _draw_resampler(trial: Trial, most_neighbors: int) -> None:
 
 
 def naive_bayes_space(trial: Trial) -> None:
+    """A scaler, then optional outlier removal, filters, components and resampling, then the kind of model."""
     trial.choice("scaler", NAIVE_BAYES_SCALERS)
     if trial.switch("drop_outliers"):
         trial.integer("outlier_neighbors", 10, 30)
@@ -64,6 +66,7 @@ def naive_bayes_model(params: dict) -> NaiveBayes:
 
 
 def knn_space(trial: Trial) -> None:
+    """Optional filters and resampling, then the vote."""
     _draw_filters(trial)
     _draw_resampler(trial, 31)
     trial.integer("n_neighbors", 1, 33)
@@ -92,6 +95,7 @@ def filter_steps(params: dict) -> list:
 
 
 def logistic_space(trial: Trial) -> None:
+    """The form of a logistic model and its penalty."""
     trial.choice("multi_class", ("softmax", "one_vs_rest"))
     trial.switch("balanced")
     trial.switch("intercept")
@@ -107,6 +111,7 @@ def logistic_model(params: dict) -> Logistic:
 
 
 def logistic_preparation_space(trial: Trial) -> None:
+    """A scaler, an imputer, optional feature elimination and a resampler, then the model."""
     trial.choice("scaler", ("minmax", "robust", "standard"))
     if trial.choice("imputer", ("neighbors", *STRATEGIES)) == "neighbors":
         trial.integer("imputer_neighbors", 3, 15)
@@ -127,6 +132,7 @@ def logistic_preparation_steps(params: dict) -> list:
 
 
 def svm_space(trial: Trial) -> None:
+    """A kernel with its parameters, the cost of errors, and whether the classes are balanced."""
     trial.log_uniform("C", 0.001, 10_000)
     trial.log_uniform("gamma", 0.001, 10_000)
     trial.choice("kernel", KERNELS)
@@ -136,6 +142,7 @@ def svm_space(trial: Trial) -> None:
 
 
 def svm_selection_space(trial: Trial) -> None:
+    """How many of the most telling features to keep, then the model."""
     trial.integer("top_k", 1, len(FEATURES))
     svm_space(trial)
 

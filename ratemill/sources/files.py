@@ -21,6 +21,7 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a file, and any folders that lead to it."""
     system, location = _locate(spark, path)
     stream = system.create(location)
     try:
@@ -30,6 +31,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a UTF-8 file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:

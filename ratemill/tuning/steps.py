@@ -46,6 +46,8 @@ class Context:
 
 
 class Step(Protocol):
+    """The hashable settings of a step. Its class knows how to apply many of them together."""
+
     @staticmethod
     def apply(table: DataFrame, branches: Branches, context: Context) -> DataFrame: ...
 
@@ -134,6 +136,8 @@ class Impute:
 
 @dataclass(frozen=True)
 class ImputeFromNeighbors:
+    """Fill each gap with the mean of the k nearest training rows that have the feature."""
+
     k: int
 
     @staticmethod
@@ -169,6 +173,8 @@ def _selecting(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class TopFeatures:
+    """The k features with the highest ANOVA F."""
+
     k: int
 
     def linear_map(self, moments: PerClass) -> tuple[np.ndarray, np.ndarray]:
@@ -177,6 +183,8 @@ class TopFeatures:
 
 @dataclass(frozen=True)
 class TopPercent:
+    """The top percent of the features by ANOVA F."""
+
     percent: int
 
     def linear_map(self, moments: PerClass) -> tuple[np.ndarray, np.ndarray]:
@@ -185,6 +193,8 @@ class TopPercent:
 
 @dataclass(frozen=True)
 class DropCollinear:
+    """The features whose correlation with every earlier one stays below the threshold."""
+
     threshold: float
 
     def linear_map(self, moments: PerClass) -> tuple[np.ndarray, np.ndarray]:
@@ -261,6 +271,8 @@ class Eliminate:
 
 @dataclass(frozen=True)
 class Smote:
+    """Raise every class to the largest with rows between classmates."""
+
     k: int = oversample.DEFAULT_NEIGHBORS
     synthesize = staticmethod(oversample.smote_points)
 
@@ -272,10 +284,14 @@ class Smote:
 
 
 class NominalSmote(Smote):
+    """Raise every class to the largest, taking every feature as a category."""
+
     synthesize = staticmethod(oversample.smote_nominal_points)
 
 
 class Adasyn(Smote):
+    """Oversample the smaller classes most where they border others."""
+
     synthesize = staticmethod(oversample.adasyn_points)
 
 
@@ -303,6 +319,8 @@ class OverUnder:
 
 @dataclass(frozen=True)
 class NearMiss:
+    """Stop learning from all but as many of each class's rows as the smallest class has."""
+
     k: int = 3
 
     @staticmethod
@@ -314,6 +332,8 @@ class NearMiss:
 
 @dataclass(frozen=True)
 class Tomek:
+    """Stop learning from rows in Tomek links, by default except those of the smallest class."""
+
     spare_minority: bool = True
 
     @staticmethod

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from ratemill.models.knn import NeighborClassifier, Vote
 from ratemill.operators.impute import fit_neighbor_imputer
-from ratemill.operators.neighbors import knn_join, nearest, tiles
+from ratemill.operators.neighbors import knn_join, nearest, shells, tiles
 from ratemill.operators.neighbors.kernel import k_best
 from ratemill.operators.neighbors.metrics import metric_named
 from ratemill.operators.points import to_points
@@ -68,6 +68,14 @@ def test_lists_are_merged_in_a_tree(spark, monkeypatch):
     assert neighbor_ids(found) == np.argsort(-distances(points[:9], points), kind="stable")[:, :3].tolist()
 
 
+def test_skipping_inner_candidates_loses_none_of_the_farthest(spark, monkeypatch):
+    monkeypatch.setattr(shells, "OUTERMOST", 6)
+    points = crowded(400)
+    table = to_points(*labelled(spark, points))
+    found = nearest(table, table, 3, farthest=True, block_rows=100)
+    assert neighbor_ids(found) == np.argsort(-distances(points, points), kind="stable")[:, :3].tolist()
+
+
 @pytest.mark.parametrize("recall", [None, 1.0])
 def test_groups_smaller_than_k_give_what_they_have(spark, recall):
     points, labels = blobs((1, 3, 40))
