@@ -16,9 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.functions.sql import array_of, double
+from ratemill.functions.sql import array_of, double, quote
 from ratemill.operators.relational import attach
-from ratemill.operators.statistics import aggregate, by_column, cells
+from ratemill.operators.statistics import Summary, aggregate, by_column, cells
 
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 
@@ -32,6 +32,8 @@ LOG_SPAN = 64
 # Well below the logarithm of the smallest double.
 LEAST_LOG = -800
 
+type Summaries = Mapping[tuple, Summary]
+
 
 class _Range(NamedTuple):
     """The ``size`` values of a group from ``low`` to ``high``, which have ``before`` values below them."""
@@ -57,14 +59,22 @@ def _with_passed(df: DataFrame, edges: str, longest: int) -> DataFrame:
 
 
 class RankedValues:
-    """The non-null numeric ``value`` column of a table, to be looked up by rank within ``by`` groups."""
+    """The non-null numeric ``value`` column of a table, to be looked up by rank within ``by`` groups.
+
+    A caller that already has the groups' ``summaries`` saves a scan by passing them.
+    """
 
-    def __init__(self, values: DataFrame, by: Sequence[str], sort_limit: int = SORT_LIMIT):
+    def __init__(
+        self, values: DataFrame, by: Sequence[str], summaries: Summaries | None = None, sort_limit: int = SORT_LIMIT
+    ):
         self._values = values.select(*by, "value")
         self._by = list(by)
         self._kind = dict(values.dtypes)["value"]
         self._sort_limit = sort_limit
-        self._extents = aggregate(self._values, by, "count(*)", "min(value)", "max(value)")
+        if summaries is None:
+            self._extents = aggregate(self._values, by, "count(*)", "min(value)", "max(value)")
+        else:
+            self._extents = {group: (own.size, own.low, own.high) for group, own in summaries.items()}
 
     @property
     def sizes(self) -> dict[tuple, int]:
@@ -130,6 +140,21 @@ class RankedValues:
         return [(ranges[no], values) for no, values in rows]
 
 
+def among_highest(df: DataFrame, score: str, key: str, count: int) -> str:
+    """A condition that holds for exactly the ``count`` highest scores, with ties going to the smaller integer key."""
+
+    def value_at(rank: int, value: str, condition: str) -> float:
+        values = df.where(condition).selectExpr("0 AS whole", f"{value} AS value")
+        return RankedValues(values, ["whole"]).at({(0,): [rank]})[0,][rank]
+
+    if count <= 0:
+        return "false"
+    score, key = quote(score), quote(key)
+    cutoff = double(-value_at(count - 1, f"-{score}", f"{score} IS NOT NULL"))
+    last_key = value_at(count - 1 - df.where(f"{score} > {cutoff}").count(), key, f"{score} = {cutoff}")
+    return f"coalesce({score} > {cutoff} OR {score} = {cutoff} AND {key} <= {last_key}, false)"
+
+
 def even_shares(parts: int) -> list[Fraction]:
     """0, 1/parts, ..., 1."""
     return [Fraction(step, max(parts, 1)) for step in range(parts + 1)]
@@ -142,13 +167,16 @@ def _place(share: Fraction, size: int) -> tuple[int, int, float]:
 
 
 def quantiles(
-    values: DataFrame, by: Sequence[str], shares: Sequence[Fraction] | Callable[[tuple], Sequence[Fraction]]
+    values: DataFrame,
+    by: Sequence[str],
+    shares: Sequence[Fraction] | Callable[[tuple], Sequence[Fraction]],
+    summaries: Summaries | None = None,
 ) -> dict[tuple, list[float]]:
     """Quantiles of ``value`` per group, interpolated linearly at the zero-based position ``share * (n - 1)``.
 
     ``shares`` is one list for all groups, or a function that gives a group's own list.
     """
-    ranked, places = RankedValues(values, by), {}
+    ranked, places = RankedValues(values, by, summaries), {}
     for group, size in ranked.sizes.items():
         places[group] = [_place(share, size) for share in (shares(group) if callable(shares) else shares)]
     found = ranked.at({group: [rank for *ranks, _ in own for rank in ranks] for group, own in places.items()})

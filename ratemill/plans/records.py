@@ -126,9 +126,9 @@ def fill_from_inliers(records: DataFrame, fit_imputer: Stage, seed: int) -> Data
 
     No row is dropped. ``is_outlier`` marks those that an isolation forest kept from shaping the fills.
     """
-    rooted = materialize(sqrt_transform(records, SKEWED))
+    rooted = sqrt_transform(records, SKEWED)
     others = rooted.where(f"NOT {_is_fitting(records)}").selectExpr("*", "false AS is_outlier")
-    flagged = materialize(union_all([flag_anomalies(fitting_rows(rooted), ROLES, seed=seed), others]))
-    imputer = fit_imputer(fitting_rows(flagged).where("NOT is_outlier"), ROLES)
-    filled = materialize(imputer.transform(flagged)) if imputer.shuffles else imputer.transform(flagged)
+    flagged = flag_anomalies(fitting_rows(rooted), ROLES, seed=seed)
+    imputer = fit_imputer(flagged.where("NOT is_outlier"), ROLES)
+    filled = materialize(imputer.transform(union_all([flagged, others])))
     return fit_scaler(fitting_rows(filled), FEATURES, "standard").transform(filled)

@@ -102,7 +102,7 @@ def knn_submission(
 ) -> DataFrame:
     """Submit the nearest-neighbour vote that does best over ten partly rebalanced folds of inlier-filled records."""
     split = _random_holdout(*tables.coded_tables(spark, data_dir), 0.3, seed)
-    records = materialize(tables.fill_from_inliers(split, partial(fit_neighbor_imputer, k=5, recall=recall), seed))
+    records = tables.fill_from_inliers(split, partial(fit_neighbor_imputer, k=5, recall=recall), seed)
 
     rebalance = steps.OverUnder(tables.RAISED_SHARE, tables.CUT_SHARE, tables.RAISING_NEIGHBORS)
     points = to_points(fitting_rows(records), ROLES)
@@ -164,7 +164,7 @@ def svm_smote_one_vs_rest_submission(
 
 def _inlier_filled(spark: SparkSession, data_dir: str, share: float, seed: int) -> DataFrame:
     split = _random_holdout(*tables.coded_tables(spark, data_dir), share, seed)
-    return materialize(tables.fill_from_inliers(split, MEDIAN_FILL, seed))
+    return tables.fill_from_inliers(split, MEDIAN_FILL, seed)
 
 
 def _submit_best_svm(

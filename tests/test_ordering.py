@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from ratemill.functions.arrays import small_table
 from ratemill.operators import ordering, split
-from ratemill.operators.quantiles import QUARTILES, RankedValues, column_quantiles, even_shares
+from ratemill.operators.quantiles import QUARTILES, RankedValues, among_highest, column_quantiles, even_shares
 from tests.support import blobs, fetch, labelled
 
 RANDOM = np.random.default_rng(1)
@@ -48,6 +48,12 @@ def test_quantiles_interpolate_and_ignore_missing_values(spark):
     assert ranks == pytest.approx([float(share * len(present)) for share in QUARTILES], abs=0.01 * len(present) + 1)
 
 
+@pytest.mark.parametrize(("count", "expected"), [(0, []), (1, [4]), (3, [1, 3, 4]), (5, [0, 1, 3, 4, 5])])
+def test_tied_scores_are_cut_by_id(spark, count, expected):
+    df, _ = labelled(spark, [1, 2, np.nan, 2, 3, 2])
+    assert fetch(df.where(among_highest(df, "f0", "id", count))).id.tolist() == expected
+
+
 def test_rows_are_numbered_across_partitions(spark):
     df = spark.range(3000, numPartitions=5).selectExpr("id * 7 AS id", "IF(id % 3 = 0, id % 5, 2) AS lead")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
