@@ -17,8 +17,8 @@ def quote(name: str) -> str:
 
 
 def string(value: str) -> str:
-    """A string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. Dollar signs are escaped too, or Spark would substitute ``${name}`` in the text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\044") + "'"
 
 
 def double(value: float | None) -> str:

@@ -1,5 +1,6 @@
 """The entry points of neighbour search."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from ratemill.operators.neighbors.tiles import BLOCK_ROWS, Request, group_sizes,
 from ratemill.operators.points import to_points
 from ratemill.roles import Roles
 
+log = logging.getLogger("ratemill")
+
 # Clustering and routing have a cost of their own, so exact searches use them only beyond this many blocks a side.
 PRUNING_BLOCKS = 32
 
@@ -26,6 +29,8 @@ def _search(
         blocks = max(min(own.queries, own.candidates) for own in sizes.values()) / request.block_rows
         if request.farthest and blocks > 1 and isinstance(metric, str) and metric == "euclidean":
             return search_shells(queries, candidates, request, sizes)
+        if blocks > PRUNING_BLOCKS and not recall:
+            log.warning("an exact neighbour search on this many rows is slow; give a recall to approximate it")
         # Bounding boxes say nothing about distances over shared features only.
         if recall or (blocks > PRUNING_BLOCKS and not request.farthest and not request.having):
             return search_cells(queries, candidates, request, sizes, recall)

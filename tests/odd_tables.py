@@ -13,7 +13,7 @@ NAN = float("nan")
 
 def _raw(rows: list[dict], first_id: int) -> list[dict]:
     changes = [{}, {}, dict.fromkeys(NUMERIC), {"x4": NAN, "x6": -0.0, "x10": 0.0}]
-    changes += [{"x30": "o'k \\ é"}, {"x8": 1e9, "x9": None}]
+    changes += [{"x30": "o'k \\ é ${env:HOME}"}, {"x8": 1e9, "x9": None}]
     return [rows[0] | change | {"id": first_id + at} for at, change in enumerate(changes)]
 
 
