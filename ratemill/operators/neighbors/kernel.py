@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,6 +16,20 @@ LANES = 256
 SINGLE = np.finfo(np.float32)
 
 
+class Eligibility(NamedTuple):
+    """Query i may only have the candidates that row ``kinds[i]`` of ``allowed`` marks."""
+
+    kinds: np.ndarray
+    allowed: np.ndarray
+
+
+class Probes(NamedTuple):
+    """The ascending cell number of each candidate, and for each query a mask of the cells that it looks in."""
+
+    cells: np.ndarray
+    wanted: np.ndarray
+
+
 def _as_bytes(matrix: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(matrix).view(f"V{matrix.itemsize * matrix.shape[1]}").ravel()
 
@@ -60,7 +75,11 @@ def _probing_visits(cells: np.ndarray, probes: np.ndarray) -> Iterator[list]:
 class _Shortlister:
     """Finds the pairs whose rough score is within rounding error of their query's k-th best, or better."""
 
-    def __init__(self, queries: np.ndarray, candidates: np.ndarray, k: int, metric: Metric, farthest: bool):
+    def __init__(
+        self, queries: np.ndarray, candidates: np.ndarray, k: int, metric: Metric, farthest: bool, rule: Eligibility
+    ):
+        self._kinds = rule.kinds
+        self._bars = None if rule.allowed.all() else np.where(rule.allowed, 0, np.nan).astype(SINGLE.dtype, "C")
         sample = np.sort(candidates[:: len(candidates) // 64 + 1], axis=0)
         centre = np.nan_to_num(sample[np.isfinite(sample).sum(axis=0) // 2, np.arange(sample.shape[1])])
         queries, candidates = queries - centre, candidates - centre
@@ -87,6 +106,8 @@ class _Shortlister:
         self._screen(rows, span, rough)
         if self._farthest:
             np.negative(rough, out=rough)
+        if self._bars is not None:
+            rough += self._bars[self._kinds[rows], span]
         close = rough <= self._ceiling[rows, None]
         if crowded := 16 * np.count_nonzero(close) > close.size:
             # The k-th least of the minima of some lanes bounds the k-th least score, at less cost.
@@ -118,25 +139,29 @@ def k_best(
     k: int,
     metric: Metric,
     farthest: bool = False,
-    cells: np.ndarray | None = None,
-    probes: np.ndarray | None = None,
+    rule: Eligibility | None = None,
+    probes: Probes | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each query's best candidates by exact distance, then id: their positions (-1 if too few) and distances.
 
-    Candidates come in order of id or, with ``cells``, of cell and id. ``probes[query, cell]`` then says
-    which cells a query looks in. Copies among the queries are answered once.
+    Candidates come in order of id or, with ``probes``, of cell and id. Copies among the queries are
+    answered once.
     """
-    _, distinct, copy_of = np.unique(_as_bytes(queries), return_index=True, return_inverse=True)
+    kinds, allowed = rule or (np.zeros(len(queries), int), np.ones((1, len(candidates)), bool))
+    asked = _as_bytes(np.column_stack([kinds, queries]))
+    _, distinct, copy_of = np.unique(asked, return_index=True, return_inverse=True)
     positions, distances = np.full((len(distinct), k), -1), np.full((len(distinct), k), np.nan)
-    if not len(candidates):
+    useful = _first_copies(np.column_stack([candidates, np.packbits(allowed, axis=0).T]), k)
+    useful = useful[allowed.any(axis=0)[useful]]
+    if not len(useful):
         return positions[copy_of], distances[copy_of]
-    useful = _first_copies(candidates, k)
-    queries, candidates = queries[distinct], candidates[useful]
-    shortlister = _Shortlister(queries, candidates, k, metric, farthest)
+
+    queries, candidates, rule = queries[distinct], candidates[useful], Eligibility(kinds[distinct], allowed[:, useful])
+    shortlister = _Shortlister(queries, candidates, k, metric, farthest, rule)
     if probes is None:
         chunks = _all_visits(len(queries), len(candidates), metric.span)
     else:
-        chunks = _probing_visits(cells[useful], probes[distinct])
+        chunks = _probing_visits(probes.cells[useful], probes.wanted[distinct])
     for query, candidate in map(shortlister.pairs, filter(None, chunks)):
         score = np.empty(len(query))
         for part in (slice(start, start + RESCORING_CHUNK) for start in range(0, len(query), RESCORING_CHUNK)):

@@ -6,7 +6,6 @@ only the k best of each query. The tiles' lists are then merged in a tree.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,8 +18,8 @@ from pyspark.sql import functions as F
 from ratemill.cluster import supply_library
 from ratemill.functions.arrays import declarations, positions_by_value, to_matrix
 from ratemill.functions.sql import quote
-from ratemill.operators.neighbors.kernel import k_best
-from ratemill.operators.neighbors.metrics import Metric, metric_named
+from ratemill.operators.neighbors.kernel import Eligibility, Probes, k_best
+from ratemill.operators.neighbors.metrics import metric_named
 from ratemill.operators.relational import attach
 from ratemill.operators.statistics import aggregate
 
@@ -58,31 +57,25 @@ class Request:
     block_rows: int
 
 
-def _probe_matrix(queries: pa.Table, cell_numbers: np.ndarray) -> np.ndarray:
-    """Whether each query looks in each of the tile's cells."""
+def _probes(queries: pa.Table, candidates: pa.Table) -> Probes | None:
+    if "_cells" not in queries.column_names:
+        return None
+    numbers, cells = np.unique(candidates["_cell"].to_numpy(), return_inverse=True)
     lists = queries["_cells"].combine_chunks()
-    wanted, owner = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
-    present = np.isin(wanted, cell_numbers)
-    probes = np.zeros((len(queries), len(cell_numbers)), bool)
-    probes[owner[present], np.searchsorted(cell_numbers, wanted[present])] = True
-    return probes
-
-
-def _alike_queries(
-    request: Request, queries: pa.Table, candidates: pa.Table, vectors: np.ndarray
-) -> Iterator[tuple[Metric, np.ndarray, np.ndarray]]:
-    """Each metric, with the positions of some queries that use it and of the candidates that these may have."""
-    metrics = queries["_metric"].combine_chunks().dictionary_encode()
-    condition = request.outside or request.having
-    conditions = queries[condition].to_numpy() if condition else np.zeros(len(queries), int)
-    for code, same_metric in positions_by_value(metrics.indices.to_numpy()):
-        for value, subset in positions_by_value(conditions[same_metric]):
-            usable = np.ones(len(candidates), bool)
-            if request.outside:
-                usable = candidates[request.outside].to_numpy() != value
-            elif request.having:
-                usable = ~np.isnan(vectors[:, value])
-            yield metric_named(metrics.dictionary[code].as_py()), same_metric[subset], np.flatnonzero(usable)
+    listed, owner = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+    present, wanted = np.isin(listed, numbers), np.zeros((len(queries), len(numbers)), bool)
+    wanted[owner[present], np.searchsorted(numbers, listed[present])] = True
+    return Probes(cells, wanted)
+
+
+def _eligibility(request: Request, queries: pa.Table, candidates: pa.Table, vectors: np.ndarray) -> Eligibility | None:
+    if request.outside:
+        folds, kinds = np.unique(queries[request.outside].to_numpy(), return_inverse=True)
+        return Eligibility(kinds, folds[:, None] != candidates[request.outside].to_numpy())
+    if request.having:
+        features, kinds = np.unique(queries[request.having].to_numpy(), return_inverse=True)
+        return Eligibility(kinds, ~np.isnan(vectors.T[features]))
+    return None
 
 
 def _best_candidates(
@@ -92,17 +85,11 @@ def _best_candidates(
     positions, distances = np.full((len(queries), k), -1), np.zeros((len(queries), k))
     if not len(candidates):
         return positions, distances
-    points, ids, probes = to_matrix(queries["vector"]), candidates["id"].to_numpy(), None
-    if "_cells" in queries.column_names:
-        cell_numbers, cells = np.unique(candidates["_cell"].to_numpy(), return_inverse=True)
-        probes = _probe_matrix(queries, cell_numbers)
-    for metric, rows, usable in _alike_queries(request, queries, candidates, vectors):
-        reach = ()
-        if probes is not None:
-            usable = usable[probes[rows].any(axis=0)[cells[usable]]]
-            reach = cells[usable], probes[rows]
-        found, distances[rows] = k_best(points[rows], vectors[usable], ids[usable], k, metric, request.farthest, *reach)
-        positions[rows] = np.append(usable, -1)[found]
+    ids, metrics = candidates["id"].to_numpy(), queries["_metric"].combine_chunks().dictionary_encode()
+    for code, rows in positions_by_value(metrics.indices.to_numpy()):
+        own, metric = queries.take(rows), metric_named(metrics.dictionary[code].as_py())
+        limits = request.farthest, _eligibility(request, own, candidates, vectors), _probes(own, candidates)
+        positions[rows], distances[rows] = k_best(to_matrix(own["vector"]), vectors, ids, k, metric, *limits)
     return positions, distances
 
 

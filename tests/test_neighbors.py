@@ -84,6 +84,13 @@ def test_groups_smaller_than_k_give_what_they_have(spark, recall):
     assert neighbor_ids(found) == nearest_others(distances(points, points), 5, labels[:, None] == labels)
 
 
+def test_copies_in_the_own_fold_do_not_hide_those_in_other_folds(spark):
+    points, folds = crowded(90), np.arange(90) // 30
+    table = to_points(*labelled(spark, points)).selectExpr("*", "int(id DIV 30) AS fold_no")
+    found = nearest(table, table, 3, outside="fold_no")
+    assert neighbor_ids(found) == nearest_others(distances(points, points), 3, folds[:, None] != folds)
+
+
 def test_empty_sides(spark):
     table = to_points(*labelled(spark, [1, 2]))
     assert neighbor_ids(nearest(table, table.where("id < 0"), 3)) == [[], []]
