@@ -19,6 +19,8 @@ from ratemill.sources import files
 
 # From this many rows per core on, the input's own splits keep every core busy.
 SELF_SPLITTING_ROWS = 500_000
+# Even the smallest table is split, so that small runs merge partial results just as large ones do.
+MIN_TASKS = 2
 
 _supplied_contexts: WeakSet = WeakSet()
 _supply_lock = Lock()
@@ -57,7 +59,7 @@ def spread(df: DataFrame, rows: int, rows_per_task: int, group: str | None = Non
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if rows < cores * SELF_SPLITTING_ROWS:
-        tasks = max(1, min(cores, math.ceil(rows / rows_per_task)))
+        tasks = max(MIN_TASKS, min(cores, math.ceil(rows / rows_per_task)))
         pieces = max(1, tasks // groups)
         placed = df.selectExpr("*", f"int({group or 0} * {pieces} + pmod(xxhash64(*), {pieces})) AS _task")
         df = placed.repartitionById(tasks, "_task").drop("_task")

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ratemill.cluster import supply_library
+from ratemill.cluster import MIN_TASKS, supply_library
 from ratemill.functions.arrays import declarations, positions_by_value, to_matrix
 from ratemill.functions.sql import quote
 from ratemill.operators.neighbors.kernel import Eligibility, Probes, k_best
@@ -128,7 +128,7 @@ def _lay_out(sizes: Sizes, sharded: bool, block_rows: int, cores: int) -> tuple[
     rows = sum(own.queries + own.candidates for own in sizes.values())
     # One task per core as soon as that pays, a few per core once tasks are long, then one per full tile.
     work = pairs // SHARD_THINNING if sharded else pairs
-    tasks = max(1, min(cores, work // MIN_TASK_PAIRS), min(3 * cores, work // LONG_TASK_PAIRS))
+    tasks = max(MIN_TASKS, min(cores, work // MIN_TASK_PAIRS), min(3 * cores, work // LONG_TASK_PAIRS))
     tasks = min(max(tasks, work // block_rows**2, rows // (8 * block_rows)), MAX_TASKS_PER_CORE * cores)
     layout, tiles = [], 0
     for group, (asking, offered, _) in sorted(sizes.items(), key=lambda item: -item[1].queries * item[1].candidates):

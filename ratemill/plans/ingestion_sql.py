@@ -1,7 +1,7 @@
 """The ingestion jobs, restated in DuckDB's SQL."""
 
 from ratemill.plans.records import LEVELS, RATES, RAW_TYPES
-from ratemill.plans.records_sql import RAW, each
+from ratemill.plans.records_sql import RAW, each, without_nan
 from ratemill.sources.delimited import NULL_TOKENS
 
 _TYPES = RAW_TYPES | {"rate": "string"}
@@ -73,4 +73,4 @@ FROM records
 """
 
 _DOUBLES = [name for name, kind in RAW_TYPES.items() if kind == "double"]
-EXPORT_RAW_CSV = f"SELECT * REPLACE ({each('if(isnan(@), NULL, @) AS @', _DOUBLES)}) FROM {RAW}"
+EXPORT_RAW_CSV = f"SELECT * REPLACE ({each(without_nan('@') + ' AS @', _DOUBLES)}) FROM {RAW}"

@@ -11,7 +11,8 @@ def each(template: str, cols: Sequence[str] = FEATURES, separator: str = ", ") -
 
 
 def without_nan(value: str) -> str:
-    return f"if(isnan({value}), NULL, {value})"
+    """NULL for NaN. This tests the text, because DuckDB may rule ``isnan`` out from Parquet statistics."""
+    return f"if({value}::VARCHAR LIKE '%nan', NULL, {value})"
 
 
 def long(source: str, cols: Sequence[str] = FEATURES) -> str:

@@ -1,5 +1,7 @@
 """The jobs on stored trials, votes and scores, restated in DuckDB's SQL."""
 
+from ratemill.plans.records_sql import without_nan
+
 TRIAL_TABLES = """
 states AS (
     SELECT *, min(logged_at) FILTER (trial_state = 'RUNNING') OVER (PARTITION BY trial_id) AS started_at
@@ -84,9 +86,9 @@ FROM pairs JOIN tested ON tested.trial_id IN (pairs.trial_id, previous_trial_id)
 GROUP BY study_name, pairs.trial_id, previous_trial_id, id HAVING previous_label IS DISTINCT FROM new_label
 """
 
-ENSEMBLE_VOTE = """
+ENSEMBLE_VOTE = f"""
 WITH tallies AS (
-    SELECT ensemble_id, id, vote AS predicted, sum(if(NOT isnan(member_weight), member_weight, 1)) AS vote_weight,
+    SELECT ensemble_id, id, vote AS predicted, sum(coalesce({without_nan("member_weight")}, 1)) AS vote_weight,
            count(*) AS vote_count
     FROM (SELECT DISTINCT * FROM member_votes) WHERE vote IS NOT NULL GROUP BY ALL)
 SELECT *, (sum(vote_count) OVER (PARTITION BY ensemble_id, id))::BIGINT AS member_count
@@ -100,13 +102,13 @@ SELECT *, avg(accuracy) OVER (PARTITION BY ensemble_id) AS ensemble_accuracy FRO
     WHERE NOT in_bag AND vote IS NOT NULL GROUP BY ALL)
 """
 
-LEADERBOARD_SUMMARY = """
+LEADERBOARD_SUMMARY = f"""
 WITH scores AS (
     SELECT series_name, submission_no, unnest(['public', 'both', 'private', 'both']) AS score_kind,
            unnest([public_score, public_score, private_score, private_score]) AS given
     FROM (SELECT DISTINCT * FROM leaderboard_scores)),
 marked AS (
-    SELECT *, if(isnan(given), NULL, given) AS score,
+    SELECT *, {without_nan("given")} AS score,
            score = max(score) OVER (PARTITION BY series_name, score_kind) AS is_best
     FROM scores)
 SELECT series_name, score_kind, count(score) AS score_count, avg(score) AS mean_score, max(score) AS max_score,
@@ -115,7 +117,7 @@ SELECT series_name, score_kind, count(score) AS score_count, avg(score) AS mean_
 FROM marked GROUP BY ALL
 """
 
-BEST_PUBLIC_SUBMISSIONS = """
-FROM leaderboard_scores WHERE NOT isnan(public_score)
+BEST_PUBLIC_SUBMISSIONS = f"""
+FROM leaderboard_scores WHERE {without_nan("public_score")} IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY series_name ORDER BY public_score DESC, submission_no) = 1
 """
