@@ -49,13 +49,13 @@ def positions_by_value(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def matrix_function(
     df: DataFrame, cols: Sequence[str], function: Callable[[np.ndarray], np.ndarray], returns: str
 ) -> Column:
-    """A column of ``df`` that ``function`` computes from batches of the named columns."""
+    """A column of ``df`` that ``function`` computes from batches of the named columns. NaN stands for NULL."""
     supply_library(df.sparkSession)
 
     @F.arrow_udf(returns)
     def apply_to_batch(vectors: pa.Array) -> pa.Array:
         result = function(to_matrix(vectors))
-        return to_lists(result) if result.ndim == 2 else pa.array(result)
+        return to_lists(result) if result.ndim == 2 else pa.array(result, from_pandas=True)
 
     return apply_to_batch(F.expr(vector(cols)))
 

@@ -52,7 +52,8 @@ def matrix(df: DataFrame, cols) -> np.ndarray:
 
 
 def read_csv_folder(folder, **options) -> pd.DataFrame:
-    return pd.concat([pd.read_csv(part, **options) for part in sorted(Path(folder).glob("*.csv"))], ignore_index=True)
+    parts = (pd.read_csv(part, **options) for part in sorted(Path(folder).glob("*.csv")))
+    return pd.concat([part for part in parts if len(part)], ignore_index=True)
 
 
 def read_report(folder) -> dict:
