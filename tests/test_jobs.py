@@ -2,6 +2,7 @@
 
 import json
 import math
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -280,3 +281,95 @@ def test_every_tree_beats_the_majority_rating(run):
     leads = {variant: lead_over_majority(own) for variant, own in run.rows[run.rows.held_out].groupby("variant")}
     assert len(leads) == 3 and min(leads.values()) > 0 and leads["gini"] > 0.1
     assert run.rows.leaf_no.between(0, 15).all()
+
+
+@running(classifiers.svm_linear_one_vs_one, classifiers.svm_linear_one_vs_rest)
+def test_ratings_follow_from_the_margins(run):
+    standings = margins = np.stack(run.rows.margins)
+    if margins.shape[1] > 4:
+        sides = np.array([np.eye(4)[first] - np.eye(4)[second] for first, second in combinations(range(4), 2)])
+        votes = np.where(margins >= 0, 1, -1) @ sides
+        standings = np.where(votes == votes.max(axis=1, keepdims=True), margins @ sides, -np.inf)
+    assert run.rows.predicted.tolist() == ["ABCD"[best] for best in standings.argmax(axis=1)]
+    assert sorted(run.rows.id) == sorted(run.table("test_prepared").id)
+
+
+@running(classifiers.compare_naive_bayes_models, medium=True)
+def test_both_naive_bayes_models_beat_the_majority_rating(run):
+    majority = 100 * run.table("train_prepared").rate.value_counts(normalize=True).max()
+    assert sorted(run.rows.model) == ["categorical", "gaussian"]
+    assert (run.rows[["train_percent", "validation_percent"]] > majority + 10).all(axis=None)
+
+
+@running(sampling.split_random)
+def test_the_first_quarter_of_the_shuffle_is_held_out(run):
+    rows = run.rows.sort_values("shuffle_pos")
+    assert rows.shuffle_pos.tolist() == list(range(len(run.table("train_raw"))))
+    assert rows.held_out.equals(rows.shuffle_pos < math.ceil(len(rows) / 4))
+    assert abs(rows.shuffle_pos.corr(rows.id.rank())) < 0.25
+
+
+@running(sampling.split_stratified)
+def test_each_rating_holds_out_its_quota(run):
+    rates = run.rows.groupby("rate")
+    assert rates.held_out.sum().tolist() == rates.class_quota.first().tolist()
+    assert run.rows.held_out.sum() == len(run.table("train_raw")) * 3 // 10
+
+
+@running(sampling.repeated_folds)
+def test_every_repeat_has_even_folds_of_all_records(run):
+    sizes = run.rows.groupby(["repeat_no", "rate", "fold_no"]).size().unstack(fill_value=0)
+    assert sizes.shape == (40, 5) and (sizes.max(axis=1) - sizes.min(axis=1)).max() <= 1
+    assert set(run.rows.id.value_counts()) == {10}
+
+
+@running(sampling.undersample_majority, sampling.over_under_sample, medium=True)
+def test_partial_rebalancing_reaches_its_shares(run):
+    given = run.rows[~run.rows.is_synthetic] if "is_synthetic" in run.rows else run.rows
+    expected = given.rate.value_counts().to_dict() | {"B": 200 * len(given) // 633}
+    if "is_synthetic" in run.rows:
+        expected["A"] = 110 * len(given) // 633
+    assert run.rows[run.rows.kept].rate.value_counts().to_dict() == expected
+
+
+@running(sampling.adasyn)
+def test_adaptive_children_lie_between_their_parents(run):
+    rows = run.rows.set_index("id").sort_index()
+    new = rows[rows.is_synthetic]
+    start, finish = (rows.loc[new[end].astype(int), X].to_numpy() for end in ("parent_id", "neighbor_id"))
+    np.testing.assert_allclose(new[X], start + new[["gap"]].to_numpy() * (finish - start))
+    assert len(new) and new.equals(new.sort_values(["rate", "parent_id"], kind="stable"))
+
+
+@running(neighborhoods.isolation_forest)
+def test_copies_score_equally_and_a_far_value_scores_higher(run):
+    scored = run.rows.merge(run.table("train_prepared"))
+    assert scored.is_outlier.equals(scored.anomaly_score > scored.anomaly_score.quantile(0.9))
+    assert scored.groupby(X).anomaly_score.nunique().max() == 1
+    twins = scored[scored.x2 == scored.x2[scored.x1.idxmax()]]
+    assert twins.anomaly_score.idxmax() == scored.x1.idxmax()
+
+
+@running(transforms.power_transform, medium=True)
+def test_powered_features_are_standardised_and_keep_their_order(run):
+    train = run.rows[run.rows.dataset == "train"].sort_values("id")[X]
+    given = run.table("train_prepared").sort_values("id")[X]
+    np.testing.assert_allclose([train.mean(), train.std(ddof=0)], [[0] * len(X), given.nunique() > 1], atol=1e-9)
+    np.testing.assert_array_equal(train.rank(), given.rank())
+
+
+@running(features.pca_explained_variance)
+def test_variance_shares_are_those_of_the_covariance_matrix(run):
+    variances = np.linalg.eigvalsh(run.table("train_prepared")[X].cov())[::-1]
+    shares = run.rows.sort_values("component_no")
+    np.testing.assert_allclose(shares.variance_share, variances / variances.sum(), atol=1e-12)
+    assert shares.cumulative_share.iloc[-1] == pytest.approx(1)
+
+
+@running(exploration.approx_feature_profile)
+def test_sketched_profile_has_exact_counts_and_ranges(run):
+    profile = run.rows.set_index("feature")
+    given = run.table("train_raw")[profile.index]
+    assert len(profile) == 36
+    np.testing.assert_array_equal(profile.iloc[:, :3].T, given.agg(["count", "min", "max"]))
+    np.testing.assert_allclose(profile.distinct_estimate, given.nunique(), atol=2)
