@@ -1,15 +1,11 @@
 """Run a job from the command line: ``python -m ratemill JOB DATA_DIR [options]``."""
 
-import argparse
-import inspect
-import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
-from typing import get_args
 
 from ratemill import plans
-from ratemill.session import build_session
+from ratemill.command_line import run_job
 
 
 def jobs() -> dict[str, Callable]:
@@ -18,31 +14,8 @@ def jobs() -> dict[str, Callable]:
     return {name: getattr(module, name) for module in modules for name in getattr(module, "__all__", ())}
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ratemill", description="Prepare and classify rated records with Spark.")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in sorted(jobs().items()):
-        purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
-        command.add_argument("data_dir", help="the folder that holds the Parquet tables")
-        command.add_argument("--result", help="a new folder to write the result to, instead of showing its first rows")
-        for option in list(inspect.signature(job).parameters.values())[2:]:
-            kind = (get_args(option.annotation) or [option.annotation])[0]
-            flag = "--" + option.name.replace("_", "-")
-            command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
-    return parser
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    job, target = jobs()[options.pop("job")], options.pop("result")
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("ratemill").setLevel(logging.INFO)
-    result = job(build_session(), **options)
-    if target:
-        result.write.parquet(target)
-    else:
-        result.show(truncate=False)
+    run_job("ratemill", "Prepare and classify rated records with Spark.", jobs(), arguments)
 
 
 if __name__ == "__main__":

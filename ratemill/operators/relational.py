@@ -91,14 +91,15 @@ def shuffle_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str
     return left.join(right.hint("merge"), list(on), how)
 
 
-def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Like :func:`shuffle_join`, where a few keys may hold a large share of the left rows.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle. Joining on a
     digest of the key as well ensures that, whatever partitioning the sides already have.
     """
     digest = f"xxhash64({', '.join(map(quote, on))}) AS _digest"
-    return shuffle_join(left.selectExpr("*", digest), right.selectExpr("*", digest), ["_digest", *on]).drop("_digest")
+    left, right = left.selectExpr("*", digest), right.selectExpr("*", digest)
+    return shuffle_join(left, right, ["_digest", *on], how).drop("_digest")
 
 
 def with_group_totals(df: DataFrame, by: Sequence[str], salt: str, totals: Mapping[str, tuple[str, str]]) -> DataFrame:

@@ -33,8 +33,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def apply_query_settings(spark: SparkSession) -> None:
-    """Apply :data:`QUERY_SETTINGS` to a session that was built elsewhere, unless it sets them itself."""
-    for name, value in QUERY_SETTINGS.items():
+def apply_query_settings(spark: SparkSession, settings: Mapping[str, str] = QUERY_SETTINGS) -> None:
+    """Apply the settings to a session that was built elsewhere, unless it sets them itself."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

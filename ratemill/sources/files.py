@@ -47,3 +47,12 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _locate(spark, path)
     if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(path)
+
+
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the part files that Spark has just written to a folder, since its writers fix the suffix."""
+    system, location = _locate(spark, folder)
+    for status in system.listStatus(location):
+        path = status.getPath().toString()
+        if path.endswith(old) and not system.rename(status.getPath(), _locate(spark, path.removesuffix(old) + new)[1]):
+            raise OSError(f"could not rename {path}")
