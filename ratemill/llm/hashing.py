@@ -33,7 +33,7 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     while covered < width:
         step = min(covered, width - covered)
         hashes, covered = extend(hashes[:-step], hashes[step:]), covered + step
-    return scramble(hashes)
+    return scramble(hashes ^ np.uint64(width))
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
