@@ -14,7 +14,8 @@ _LETTER = regex.compile(r"\p{L}")
 _WORD_CHARACTERS = regex.compile(r"[\p{L}\p{M}]+")
 
 
-def _code_points(text: str) -> np.ndarray:
+def code_points(text: str) -> np.ndarray:
+    """The text's characters as they are."""
     return np.frombuffer(text.encode("utf-32-le"), "<i4")
 
 
@@ -35,7 +36,7 @@ def letters(text: str) -> np.ndarray:
     """
     if not _LETTER.search(text):
         return np.empty(0, np.int32)
-    folded = _folding().take(_code_points(f" {unicodedata.normalize('NFC', text)} "))
+    folded = _folding().take(code_points(f" {unicodedata.normalize('NFC', text)} "))
     in_word = folded != SPACE
     return folded[1:][in_word[1:] | in_word[:-1]]
 
