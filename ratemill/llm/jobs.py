@@ -15,9 +15,13 @@ from ratemill.cluster import fresh_folder
 from ratemill.llm import bpe
 from ratemill.llm.batches import batch_column
 from ratemill.llm.exact_dedup import duplicate_groups
+from ratemill.llm.jaccard import JaccardJoin
 from ratemill.llm.language import fit_language_identifier
+from ratemill.llm.line_dedup import dedup_lines
 from ratemill.llm.mixing import Mix, plan_mix
 from ratemill.llm.revisits import DIGEST_LABEL, deduplicate_records, page_records, resolve_revisits
+from ratemill.llm.similar_vectors import nearest_by_cosine
+from ratemill.llm.substring_dedup import remove_repeats
 from ratemill.llm.toxicity import fit_toxicity_scorer
 from ratemill.llm.warc_format import read_archives, write_archives
 from ratemill.session import apply_query_settings
@@ -26,7 +30,11 @@ __all__ = [
     "bpe_round_trip",
     "exact_dedup",
     "language_id",
+    "line_dedup",
+    "near_duplicates",
+    "nearest_embeddings",
     "source_mix",
+    "substring_dedup",
     "toxicity",
     "warc_revisits",
 ]
@@ -71,7 +79,12 @@ def warc_revisits(spark: SparkSession, data_dir: str, output_dir: str | None = N
     write_archives(deduplicate_records(page_records(read_table(spark, data_dir, "pages"))), folder)
     digest = f"substring(digest, {len(DIGEST_LABEL) + 1}) AS payload_digest"
     resolved = resolve_revisits(read_archives(spark, folder))
-    return resolved.selectExpr("page_id", "payload_bytes", digest, "record_type", "refers_to", "record_id")
+    return resolved.selectExpr("page_id", "payload_bytes", digest, "record_type", "refers_to")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are connected by a Jaccard similarity of at least 0.8 on five-word shingles."""
+    return JaccardJoin(read_table(spark, data_dir, "documents")).groups()
 
 
 def _id_digests(ids: pa.ListArray) -> pa.Array:
@@ -95,6 +108,17 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 200 bytes that occur twice in the corpus, and report what each document loses and keeps."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "bigint(octet_length(nvl(text, ''))) AS n_bytes",
+        "n_bytes - octet_length(kept_bytes) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
 def toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Score every document for toxicity, holding a third of the labels out of training."""
     docs, held_out = read_table(spark, data_dir, "documents"), _held_out(3, 1)
@@ -108,3 +132,14 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), _held_out(4, 2)
     scored = fit_language_identifier(docs.where(~held_out)).transform(docs)
     return scored.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five nearest embeddings, by cosine, of every row whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_by_cosine(embeddings.where("vec_id % 50 = 0"), embeddings, k=5)
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take out of every document the lines that repeat an earlier line, exactly or up to one edit."""
+    return dedup_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text", "lines_removed")

@@ -36,32 +36,33 @@ RESULT = "lang_pred string, score double, cross_entropy double, n_symbols bigint
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The models, and for each language the usual cross-entropy of its unseen texts and their spread about it."""
+    """The models, and for each language the usual cross-entropy of its unseen texts and the excess that it tolerates."""
 
     languages: tuple[str, ...]
     models: KneserNey
     usual: np.ndarray
-    spread: np.ndarray
+    tolerance: np.ndarray
 
-    def transform(self, docs: DataFrame, text_col: str = "text", false_rejections: float = 0.005) -> DataFrame:
-        """Add ``lang_pred``, its posterior ``score``, ``cross_entropy`` in nats, ``n_symbols`` and ``rejected``.
-
-        By Cantelli's inequality, at most the share ``false_rejections`` of texts like those of the calibration is
-        rejected, whatever their distribution. In practice it is far fewer.
-        """
+    def transform(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
+        """Add ``lang_pred``, its posterior ``score``, ``cross_entropy`` in nats, ``n_symbols`` and ``rejected``."""
         result = unused_name(docs, "language")
-        scored = docs.withColumn(result, self._column(docs, text_col, np.sqrt(1 / false_rejections - 1)))
-        return scored.withColumns({name: F.col(result)[name] for name in scored.schema[result].dataType.names}).drop(result)
+        scored = docs.withColumn(result, self._result(docs, text_col))
+        names = scored.schema[result].dataType.names
+        return scored.withColumns({name: F.col(result)[name] for name in names}).drop(result)
+
+    def accepted(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
+        """The rows that aren't rejected, as they are."""
+        return docs.where(~self._result(docs, text_col)["rejected"])
 
-    def _column(self, docs: DataFrame, text_col: str, deviations: float) -> Column:
+    def _result(self, docs: DataFrame, text_col: str) -> Column:
         shared = docs.sparkSession.sparkContext.broadcast(self)
-        return batch_column(docs, lambda texts: shared.value._identify(texts, deviations), RESULT, text_of(text_col))
+        return batch_column(docs, lambda texts: shared.value._identify(texts), RESULT, text_of(text_col))
 
-    def _identify(self, texts: pa.Array, deviations: float) -> pa.StructArray:
+    def _identify(self, texts: pa.Array) -> pa.StructArray:
         likelihoods, symbols = self.models.log_likelihoods(texts)
         best, highest, length = likelihoods.argmax(axis=1), likelihoods.max(axis=1), np.maximum(symbols, 1)
         known = (symbols > 0) & bool(self.languages)
-        limit = self.usual[best] + deviations * self.spread[best] * np.sqrt(1 / length + 1 / TOPIC_LENGTH)
+        limit = self.usual[best] + self.tolerance[best] * np.sqrt(1 / length + 1 / TOPIC_LENGTH)
         return struct_array(
             lang_pred=pa.array([UNDETERMINED, *self.languages]).take(np.where(known, best + 1, 0)),
             score=known / np.exp(likelihoods - highest[:, None]).sum(axis=1),
@@ -76,13 +77,15 @@ def fit_language_identifier(
     text_col: str = "text",
     lang_col: str = "lang",
     order: int = 4,
+    false_rejections: float = 0.005,
     max_ngrams: int = MAX_NGRAMS,
     seed: int = DEFAULT_SEED,
 ) -> LanguageIdentifier:
     """Learn from every whole text that has a letter and a language that isn't NULL.
 
     An eighth of the texts calibrates the rejection, and the models count all others. The draw is a hash of the
-    text, so copies fall on the same side. ``max_ngrams`` bounds what is collected and broadcast.
+    text, so copies fall on the same side. By Cantelli's inequality, at most the share ``false_rejections`` of texts
+    like those is rejected, whatever their distribution. ``max_ngrams`` bounds what is collected and broadcast.
     """
     held = uniform(seed, "language", column(text_col)) < CALIBRATION_SHARE
     rows = docs.select(column(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"), held.alias("held"))
@@ -98,18 +101,18 @@ def fit_language_identifier(
         counts.append(continuation_counts(counts[-1]))
     models = estimate(union_all(counts), letters, order, labels, max_ngrams)
     lenient = LanguageIdentifier(languages, models, np.zeros(labels), np.full(labels, np.inf))
-    return _calibrated(lenient, rows.where(calibrates))
+    return _calibrated(lenient, rows.where(calibrates), deviations=np.sqrt(1 / false_rejections - 1))
 
 
-def _calibrated(identifier: LanguageIdentifier, unseen: DataFrame) -> LanguageIdentifier:
+def _calibrated(identifier: LanguageIdentifier, unseen: DataFrame, deviations: float) -> LanguageIdentifier:
     """Measure each language on the unseen texts that it recognises, weighted by the precision of their length."""
     recognised = identifier.transform(unseen).where("lang_pred = lang")
     weighted = recognised.selectExpr("label", "cross_entropy AS x", f"1 / (1 / n_symbols + 1 / {TOPIC_LENGTH}) AS w")
     # Copies of a text say nothing about the spread.
     sums = weighted.distinct().groupBy("label").agg(*map(F.expr, ("count(*)", "sum(w)", "sum(w * x)", "sum(w * x * x)")))
-    usual, spread = identifier.usual.copy(), identifier.spread.copy()
+    usual, tolerance = identifier.usual.copy(), identifier.tolerance.copy()
     for label, texts, weight, first, second in collect_summary(sums, MAX_LANGUAGES):
         if texts >= MIN_CALIBRATION_TEXTS:
             usual[label] = first / weight
-            spread[label] = np.sqrt(max(second - first * usual[label], 0) / (texts - 1))
-    return replace(identifier, usual=usual, spread=spread)
+            tolerance[label] = deviations * np.sqrt(max(second - first * usual[label], 0) / (texts - 1))
+    return replace(identifier, usual=usual, tolerance=tolerance)
