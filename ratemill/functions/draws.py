@@ -4,10 +4,14 @@ Unlike ``rand``, they don't depend on partitioning, so a retried task draws the
 ``purpose`` separates the streams of draws that share a seed.
 """
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
+# The increment and the two multipliers of SplitMix64.
+GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
+MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
 def shuffle_key(seed: int, purpose: str, *keys: Column | str) -> Column:
@@ -23,3 +27,13 @@ def uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
 def below(bound: Column, seed: int, purpose: str, *keys: Column | str) -> Column:
     """An integer in [0, bound)."""
     return F.pmod(shuffle_key(seed, purpose, *keys), bound)
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one, pseudo-random 64-bit image of each integer of an array."""
+    mixed = values.astype(np.uint64, copy=False) + GOLDEN_GAMMA
+    for shift, multiplier in zip((30, 27), MULTIPLIERS):
+        mixed ^= mixed >> shift
+        mixed *= multiplier
+    mixed ^= mixed >> 31
+    return mixed

@@ -16,6 +16,10 @@ MAX_SUMMARY_ROWS = 1_000_000
 MAX_INLINED_ROWS = 48
 MAX_INLINED_CHARACTERS = 4_000
 MAX_BROADCAST_CHARACTERS = 100_000_000
+# A salted join cuts its hottest keys into parts of about this many rows. It judges them on every 64th row.
+ROWS_PER_PART = 65_536
+MAX_HOT_KEYS = 10_000
+HOT_KEY_THINNING = 64
 
 
 def select_columns(
@@ -102,6 +106,33 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     return shuffle_join(left, right, ["_digest", *on], how).drop("_digest")
 
 
+def salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], salt_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like :func:`skew_join`, but hot keys are split whether or not adaptive execution is on.
+
+    The left rows of a hot key are dealt into parts by their ``salt_by`` columns, and its right rows go to every
+    part. Finding the hot keys takes one more pass over ``left``, which should therefore be cheap to read.
+    """
+    key, draw = (f"xxhash64({', '.join(map(quote, names))})" for names in (on, salt_by))
+    parts = F.expr(f"count(*) * {HOT_KEY_THINNING} DIV {ROWS_PER_PART} + 1 AS _parts")
+    counted = left.where(f"{draw} % {HOT_KEY_THINNING} = 0").groupBy(F.expr(f"{key} AS _key")).agg(parts)
+    hot = F.broadcast(counted.where("_parts > 1").orderBy(F.desc("_parts"), "_key").limit(MAX_HOT_KEYS))
+
+    def in_parts(side: DataFrame, part: str) -> DataFrame:
+        marked = side.selectExpr("*", f"{key} AS _key").join(hot, "_key", "left")
+        return marked.selectExpr(*map(quote, side.columns), f"{part} AS _part")
+
+    left = in_parts(left, f"pmod({draw} DIV {HOT_KEY_THINNING}, nvl(_parts, 1))")
+    right = in_parts(right, "explode(sequence(0, nvl(_parts, 1) - 1))")
+    return shuffle_join(left, right, [*on, "_part"], how).drop("_part")
+
+
+def with_aggregates(df: DataFrame, by: Sequence[str], salt_by: Sequence[str], *aggregates: str) -> DataFrame:
+    """Add to each row some aggregates of its whole group. They are combined map-side, and joined back salted."""
+    return salted_join(df, df.groupBy(*map(quote, by)).agg(*map(F.expr, aggregates)), by, salt_by)
+
+
 def with_group_totals(df: DataFrame, by: Sequence[str], salt: str, totals: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Add to each row some totals of its whole group, each given as ``("sum", "min" or "max", expression)``.
 
