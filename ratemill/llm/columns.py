@@ -9,8 +9,6 @@ from ratemill.functions.sql import quote
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-# The number of parts into which a group is cut before its rows meet their group's totals.
-SALTS = 4096
 
 
 def column(name: str) -> Column:
@@ -40,8 +38,3 @@ def lower_ascii(text: Column) -> Column:
     """The text with A-Z in lower case and all other characters as they are. ``lower`` is faster where it agrees."""
     is_ascii = F.octet_length(text) == F.char_length(text)
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
-
-
-def salt_of(*names: str) -> str:
-    """SQL that deals rows out over the parts of their group, by some columns that tell them apart."""
-    return f"pmod(xxhash64({', '.join(map(quote, names))}), {SALTS})"

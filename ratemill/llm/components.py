@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.cluster import materialize
-from ratemill.operators.relational import skew_join
+from ratemill.operators.relational import salted_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,13 +25,13 @@ def _least_neighbors(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to its least one."""
-    hooked = skew_join(links, _least_neighbors(links, "low"), ["low"], "left")
+    hooked = salted_join(links, _least_neighbors(links, "low"), ["low"], ["high"], "left")
     return hooked.selectExpr("high", "coalesce(least, low) AS low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Each node hands itself and its smaller neighbours to its least one."""
-    hooked = skew_join(links, _least_neighbors(links, "high"), ["high"])
+    hooked = salted_join(links, _least_neighbors(links, "high"), ["high"], ["low"])
     return hooked.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
 
 

@@ -5,8 +5,9 @@ from os.path import commonprefix
 
 import numpy as np
 
+from ratemill.functions.draws import scramble
 from ratemill.llm.batches import run_starts
-from ratemill.llm.hashing import extend, scramble
+from ratemill.llm.hashing import extend
 from ratemill.llm.symbols import code_points
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ratemill.cluster import materialize
 from ratemill.llm.bloom import MAX_WORDS, BloomFilter
-from ratemill.llm.columns import column, lower_ascii, salt_of, text_of, unused_name
-from ratemill.operators.relational import with_group_totals
+from ratemill.llm.columns import column, lower_ascii, text_of, unused_name
+from ratemill.operators.relational import with_aggregates
 
 
 def text_digest(text_col: str) -> Column:
@@ -32,9 +32,9 @@ def duplicate_groups(
     row_no = F.monotonically_increasing_id().alias("row_no")
     hashed = materialize(docs.select(column(id_col).alias("id"), row_no, text_digest(text_col).alias("digest")))
     suspects, unique = BloomFilter.of_repeats(hashed, "digest", max_filter_words).split(hashed, "digest")
-    totals = {"keeper": ("max", "struct(id, row_no)"), "group_size": ("sum", "1L")}
-    grouped = with_group_totals(suspects, ["digest"], salt_of("row_no"), totals)
-    alone = unique.selectExpr("*", *(f"{own} AS {name}" for name, (_, own) in totals.items()))
+    keeper = "struct(id, row_no)"
+    grouped = with_aggregates(suspects, ["digest"], ["row_no"], f"max({keeper}) AS keeper", "count(*) AS group_size")
+    alone = unique.selectExpr("*", f"{keeper} AS keeper", "1L AS group_size")
     return grouped.unionByName(alone).select(
         F.col("id").alias(id_col),
         F.col("keeper.id").alias("keep_id"),

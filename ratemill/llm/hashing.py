@@ -2,19 +2,7 @@
 
 import numpy as np
 
-# The increment and the two multipliers of SplitMix64.
-GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
-MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one, pseudo-random image of each integer."""
-    mixed = values.astype(np.uint64, copy=False) + GOLDEN_GAMMA
-    for shift, multiplier in zip((30, 27), MULTIPLIERS):
-        mixed ^= mixed >> shift
-        mixed *= multiplier
-    mixed ^= mixed >> 31
-    return mixed
+from ratemill.functions.draws import GOLDEN_GAMMA, MULTIPLIERS, scramble
 
 
 def extend(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:

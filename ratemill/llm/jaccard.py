@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from ratemill.cluster import materialize
 from ratemill.llm.batches import batch_column, list_array
 from ratemill.llm.bloom import BloomFilter, look_up, without_singletons
-from ratemill.llm.columns import column, salt_of, text_of, unused_name
+from ratemill.llm.columns import column, text_of, unused_name
 from ratemill.llm.components import connected_components
 from ratemill.llm.prefixes import SIGNATURE, PrefixScheme, frequency_grades, shingle_sets
-from ratemill.operators.relational import shuffle_join, skew_join, with_group_totals
+from ratemill.operators.relational import salted_join, shuffle_join, skew_join, with_aggregates
 
 
 class JaccardJoin:
@@ -53,7 +53,7 @@ class JaccardJoin:
         self._signed = materialize(self._texts.select("id", signature.alias("signature")).select("id", "signature.*"))
 
         linkable = self._signed.where("size > 0 AND id IS NOT NULL")
-        equal = with_group_totals(linkable.select("id", "digest"), ["digest"], salt_of("id"), {"value": ("min", "id")})
+        equal = with_aggregates(linkable.select("id", "digest"), ["digest"], ["id"], "min(id) AS value")
         copies = materialize(equal.where("id > value").selectExpr("struct(id, digest) AS key", "value").distinct())
         self._copy_links = copies.selectExpr("key.id AS high", "value AS low")
         representatives = look_up(linkable, F.struct("id", "digest"), copies, "original").where("original IS NULL")
@@ -106,12 +106,11 @@ class JaccardJoin:
         matches = "least(one.matches, other.matches)"
         possible = f"least(least(one.rest, other.rest) + {matches} - 1, one.size, other.size)"
         useful = meetings.where(f"one.id != other.id AND {possible} >= {self._overlap('one.size', 'other.size')}")
-        ends = F.expr("greatest(one.id, other.id) AS high"), F.expr("least(one.id, other.id) AS low")
-        return useful.groupBy(*ends).agg(F.expr(f"count(*) >= min({matches}) AS enough")).where("enough").drop("enough")
+        pairs = useful.groupBy(F.col("one.id").alias("one"), F.col("other.id").alias("other"))
+        return pairs.agg(F.expr(f"count(*) >= min({matches}) AS enough")).where("enough").drop("enough")
 
     def _pairs_with_hubs(self) -> DataFrame:
-        hubs = self._postings.groupBy("shingle").agg(F.min("one").alias("other"))
-        return self._candidates(skew_join(self._postings, hubs, ["shingle"]))
+        return self._candidates(with_aggregates(self._postings, ["shingle"], ["one"], "min(one) AS other"))
 
     def _pairs_between(self, postings: DataFrame) -> DataFrame:
         """All candidates whose documents lie in different ``part``s.
@@ -125,24 +124,26 @@ class JaccardJoin:
         bounds = F.expr("min(other.size) AS least_size"), F.expr(f"max({room('other')}) AS most_room")
         summaries = index.groupBy("shingle", "other_part").agg(*bounds)
         reachable = f"least({room('one')}, most_room) >= {self._overlap('one.size', 'least_size')}"
-        probes = skew_join(postings, summaries, ["shingle"])
+        probes = salted_join(postings, summaries, ["shingle"], ["one"])
         probes = probes.where(f"part != other_part AND least_size <= one.size AND {reachable}")
-        meetings = skew_join(probes, index, ["shingle", "other_part"])
+        meetings = salted_join(index, probes, ["shingle", "other_part"], ["other"])
         return self._candidates(meetings.where("(other.size, other.id) < (one.size, one.id)"))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates that link, judged on their whole sets. Only their own texts are shingled again."""
-        pairs = candidates = materialize(candidates)
-        if candidates.isEmpty():
-            return candidates
+        candidates = materialize(candidates)
+        ends = "greatest(one, other) AS high", "least(one, other) AS low"
+        if not candidates.count():
+            return candidates.selectExpr(*ends)
         width = self._width
 
         def whole_sets(texts: pa.Array) -> pa.ListArray:
             return list_array(list(shingle_sets(texts, width)), np.int64)
 
-        for end in ("low", "high"):
+        def sets_at(end: str) -> DataFrame:
             texts = BloomFilter.of(candidates, end).passed(self._texts, "id")
-            sets = texts.select("id", batch_column(texts, whole_sets, "array<bigint>", "text")).toDF(end, f"{end}_set")
-            pairs = skew_join(pairs, sets, [end])
-        needed = self._overlap("size(low_set)", "size(high_set)")
-        return pairs.where(f"size(array_intersect(low_set, high_set)) >= {needed}").select("high", "low")
+            return texts.select("id", batch_column(texts, whole_sets, "array<bigint>", "text")).toDF(end, f"{end}_set")
+
+        pairs = skew_join(salted_join(candidates, sets_at("other"), ["other"], ["one"]), sets_at("one"), ["one"])
+        needed = self._overlap("size(one_set)", "size(other_set)")
+        return pairs.where(f"size(array_intersect(one_set, other_set)) >= {needed}").selectExpr(*ends)

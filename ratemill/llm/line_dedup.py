@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from ratemill.cluster import materialize
 from ratemill.llm.batches import batch_column, prepare_workers
 from ratemill.llm.bloom import BloomFilter, look_up, without_singletons
-from ratemill.llm.columns import WORD, column, salt_of, unused_name
+from ratemill.llm.columns import WORD, column, unused_name
 from ratemill.llm.edits import neighbourhood, within_edits
 from ratemill.operators.ordering import number_rows
-from ratemill.operators.relational import keep_rows, skew_join, with_group_totals
+from ratemill.operators.relational import keep_rows, salted_join, skew_join, with_aggregates
 
 VARIANTS_PER_BATCH = 1 << 18
 
@@ -47,7 +47,7 @@ def dedup_lines(
     index = materialize(lines.selectExpr("place", "unhex(md5(line)) AS digest", segments))
 
     repeated = without_singletons(index.select("place", "digest"), "digest")
-    copies = with_group_totals(repeated, ["digest"], salt_of("place"), {"first": ("min", "place")}).where("place > first")
+    copies = with_aggregates(repeated, ["digest"], ["place"], "min(place) AS first").where("place > first")
     variants = _later_variants(_suspects(lines, index), max_edits)
     removed = copies.select("place.*").union(variants.select("place.*"))
     by_document = removed.groupBy(F.struct("id", "text").alias("key")).agg(F.collect_set("no").alias("value"))
@@ -121,8 +121,9 @@ def _later_variants(suspects: DataFrame, edits: int) -> DataFrame:
     variants = suspects.select("rank", "line").mapInArrow(emit, "rank bigint, variant bigint, gaps bigint")
     shared = materialize(without_singletons(variants, "variant"))
     earliest = shared.groupBy("variant", "gaps").agg(F.min("rank").alias("earlier")).drop("gaps")
-    pairs = skew_join(shared, earliest, ["variant"]).where("earlier < rank").select("rank", "earlier").distinct()
-    pairs = skew_join(pairs, suspects.selectExpr("rank AS earlier", "line AS other"), ["earlier"])
+    meetings = salted_join(shared, earliest, ["variant"], ["rank"]).where("earlier < rank")
+    pairs = materialize(meetings.select("rank", "earlier").distinct())
+    pairs = salted_join(pairs, suspects.selectExpr("rank AS earlier", "line AS other"), ["earlier"], ["rank"])
     pairs = skew_join(pairs, suspects, ["rank"])
     return pairs.where(batch_column(pairs, verify, "boolean", "line", "other")).select("place")
 

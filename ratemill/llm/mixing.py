@@ -24,7 +24,7 @@ from ratemill.llm.batches import prepare_workers
 from ratemill.llm.columns import column, text_of, word_count
 from ratemill.llm.knapsack import fit_budget
 from ratemill.operators.ordering import number_rows
-from ratemill.operators.relational import shuffle_join, skew_join
+from ratemill.operators.relational import salted_join, shuffle_join
 
 
 @dataclass(frozen=True)
@@ -95,7 +95,8 @@ def _plan(docs: DataFrame, mix: Mix, document: Column, text_col: str) -> DataFra
 
     schema = histograms.selectExpr("*", "0L AS passes", "0L AS quota").schema.toNullable()
     quotas = histograms.groupBy("source").applyInArrow(fit_source, schema)
-    return skew_join(ranked, quotas, ["source", "size"]).selectExpr("*", "passes + int(row_no - first < quota) AS copies")
+    with_quotas = salted_join(ranked, quotas, ["source", "size"], ["row_no"])
+    return with_quotas.selectExpr("*", "passes + int(row_no - first < quota) AS copies")
 
 
 def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ratemill.cluster import materialize
 from ratemill.llm.bloom import look_up
-from ratemill.llm.columns import column, salt_of, text_of
+from ratemill.llm.columns import column, text_of
 from ratemill.llm.warc_format import FIELDS, escape_url
-from ratemill.operators.relational import with_group_totals
+from ratemill.operators.relational import with_aggregates
 
 # Values that the WARC 1.1 standard prescribes.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -60,9 +60,9 @@ def _record_id() -> Column:
 
 def _with_originals(headers: DataFrame, original: str) -> DataFrame:
     """Add the least value of the struct ``original`` among the responses with the same digest."""
-    first = {"original": ("min", f"IF(record_type = 'response', {original}, NULL)")}
+    first = f"min(IF(record_type = 'response', {original}, NULL)) AS original"
     keyed = materialize(headers).withColumn("payload_key", F.coalesce("digest", "record_id", F.lit("")))
-    return with_group_totals(keyed, ["payload_key"], salt_of("record_id"), first)
+    return with_aggregates(keyed, ["payload_key"], ["record_id"], first)
 
 
 def deduplicate_records(records: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:

@@ -23,8 +23,8 @@ from ratemill.llm.anchors import SEGMENT, SEGMENTS, anchored_segments
 from ratemill.llm.batches import batch_column, list_array, run_starts, struct_array
 from ratemill.llm.bloom import BloomFilter, look_up
 from ratemill.llm.burrows_wheeler import repeated_spans
-from ratemill.llm.columns import salt_of, text_of, unused_name
-from ratemill.operators.relational import shuffle_join, skew_join, with_group_totals
+from ratemill.llm.columns import text_of, unused_name
+from ratemill.operators.relational import salted_join, shuffle_join, with_aggregates
 
 ANCHOR_LENGTH = 32
 # A block takes whole anchors until it has this many bytes, so that its arrays stay in the processor's cache.
@@ -66,13 +66,13 @@ def _repeated(texts: DataFrame, window: int, anchor_length: int, max_anchor_byte
     cuts = materialize(texts.select("key", "copies", batch_column(texts, cut, SEGMENTS, "content").alias("segments")))
     segments = cuts.selectExpr("key", "copies", "inline(segments)")
     shared = segments.groupBy("anchor").agg(F.expr("sum(copies * places) AS n")).where("n > 1").select("anchor")
-    candidates = BloomFilter.of(materialize(shared), "anchor").passed(segments, "anchor")
+    candidates = materialize(BloomFilter.of(materialize(shared), "anchor").passed(segments, "anchor"))
 
     example = F.min(F.struct("key", "start", "length", "places")).alias("example")
     distinct = candidates.groupBy("anchor", "digest").agg(F.sum("copies").alias("copies"), example)
     distinct = materialize(distinct.select("anchor", "digest", "copies", "example.*"))
-    totals = {"anchor_places": ("sum", "copies * places"), "anchor_bytes": ("sum", "length")}
-    distinct = with_group_totals(distinct, ["anchor"], salt_of("digest"), totals).where("anchor_places > 1")
+    totals = "sum(copies * places) AS anchor_places", "sum(length) AS anchor_bytes"
+    distinct = with_aggregates(distinct, ["anchor"], ["digest"], *totals).where("anchor_places > 1")
     crowded = (F.col("anchor_bytes") > max_anchor_bytes) & F.lit(anchor_length < window)
     wanted = F.collect_list(F.struct("anchor", "digest", "copies", "start", "length")).alias("wanted")
     requests = materialize(distinct.groupBy("key", crowded.alias("crowded")).agg(wanted))
@@ -83,7 +83,8 @@ def _repeated(texts: DataFrame, window: int, anchor_length: int, max_anchor_byte
         pieces = materialize(_fetch(texts, requests.where("crowded")))
         pieces = pieces.selectExpr("struct(anchor, digest) AS key", "content", "copies")
         spans = spans.union(_repeated(pieces, window, window, max_anchor_bytes).select("key.*", "start", "stop"))
-    placed = skew_join(candidates.selectExpr("anchor", "digest", "key", "start AS base"), spans, ["anchor", "digest"])
+    occurrences = candidates.selectExpr("anchor", "digest", "key", "start AS base").distinct()
+    placed = salted_join(occurrences, spans, ["anchor", "digest"], ["key", "base"])
     return placed.selectExpr("key", "int(base + start) AS start", "int(base + stop) AS stop")
 
 

@@ -7,7 +7,8 @@ from functools import cache
 import numpy as np
 import regex
 
-from ratemill.llm.hashing import extend, scramble
+from ratemill.functions.draws import scramble
+from ratemill.llm.hashing import extend
 
 SPACE = ord(" ")
 _LETTER = regex.compile(r"\p{L}")
