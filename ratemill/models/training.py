@@ -1,10 +1,12 @@
 """Training many models in shared scans.
 
-A learner is a generator. It yields a function of a block of rows, is sent that function's sum over
+A learner is a generator. It yields a picklable function of a block of rows, is sent that function's sum over
 all blocks of its variant, and finally returns a model. One scan answers every unfinished learner, so
 a thousand folds, trials or trees cost as many scans as the slowest of them alone.
 """
 
+import pickle
+from collections import deque
 from collections.abc import Callable, Generator, Iterator, Sequence
 from functools import partial
 from typing import Any, NamedTuple, Self
@@ -13,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from ratemill.cluster import spread
+from ratemill.functions.arrays import positions_by_value
 from ratemill.models.classifier import Rule
 from ratemill.operators.blocks import Block, BlockTable
 from ratemill.operators.points import with_label_codes
@@ -31,8 +34,17 @@ class Fit[Settings](NamedTuple):
     fold: int | None = None
 
 
-def _answer(questions: dict[int, list], block: Block) -> Iterator:
-    return ((number, ask(block)) for number, ask in questions.get(block.variant, ()))
+class _Questions(dict[int, list]):
+    """The numbered questions of one scan, by variant. A task unpacks only those of the variants that it holds."""
+
+    def __init__(self, by_variant: dict[int, list]):
+        self._packed = {variant: pickle.dumps(own, pickle.HIGHEST_PROTOCOL) for variant, own in by_variant.items()}
+
+    def __missing__(self, variant: int) -> list:
+        return self.setdefault(variant, pickle.loads(self._packed[variant]) if variant in self._packed else [])
+
+    def __call__(self, block: Block) -> Iterator:
+        return ((number, ask(block)) for number, ask in self[block.variant])
 
 
 def ask_once(question: Callable[[Block], Any]) -> Learner:
@@ -84,11 +96,16 @@ class TrainingRows:
         sizes = [sizes for number, sizes in self.fold_sizes[variant].items() if number != fold]
         return sum(sizes, np.zeros(len(self.labels), int))
 
-    def run[T](self, learners: Sequence[tuple[int, Learner[T]]]) -> list[T]:
-        """Take ``(variant, learner)`` pairs to their ends and return their results in order."""
+    def run[T](self, learners: Sequence[tuple[int, Learner[T]]], turns: Sequence[int] | None = None) -> list[T]:
+        """Take ``(variant, learner)`` pairs to their ends and return their results in order.
+
+        With ``turns``, learners join in a scan at a time in that order, which spreads out their heavy first steps.
+        """
         results: list = [None] * len(learners)
-        answers = dict.fromkeys(range(len(learners)))
-        while True:
+        joining = deque(positions_by_value(np.zeros(len(learners), int) if turns is None else np.asarray(turns)))
+        answers: dict[int, Any] = {}
+        while answers or joining:
+            answers |= dict.fromkeys(joining.popleft()[1].tolist() if joining else ())
             questions: dict[int, list] = {}
             for number, answer in answers.items():
                 variant, learner = learners[number]
@@ -98,9 +115,8 @@ class TrainingRows:
                     results[number] = finished.value
                 else:
                     questions.setdefault(variant, []).append((number, question))
-            if not questions:
-                return results
-            answers = self.blocks.total(partial(_answer, questions))
+            answers = self.blocks.total(_Questions(questions)) if questions else {}
+        return results
 
     def fold_accuracies(self, fits: Sequence[Fit], rules: Sequence[Rule]) -> np.ndarray:
         """The accuracy of each rule on the fold that its fit left out."""

@@ -12,6 +12,7 @@ from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructType
 
@@ -118,6 +119,11 @@ class BlockTable:
         """Merge, by key, the ``(key, statistic)`` pairs that ``measure`` gives for each block."""
         return _collect(_per_task(self._packed, _load, measure, merge), self._partitions, merge)
 
+    def scattered_variants(self) -> set[int]:
+        """The variants whose totals have to be merged across tasks."""
+        homes = self.total(lambda block: [(block.variant, {TaskContext.get().partitionId()})], set.union)
+        return {variant for variant, partitions in homes.items() if len(partitions) > 1}
+
     def update(self, change: Callable[[Block], Block | None]) -> None:
         """Replace every block by ``change(block)``, or drop it where that is ``None``."""
         previous = self._packed
