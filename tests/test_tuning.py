@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml.feature import Imputer
 
 from ratemill.functions.arrays import small_table
@@ -127,3 +128,37 @@ def test_a_study_outlives_failed_trials_and_a_stop(spark, tmp_path):
     assert study.best().trial_number == 1 and study.predictions.count() == 3 * len(ROWS)
     with pytest.raises(ValueError, match="other data"):
         Study(spark, outputs, 1, {"rows": 131})
+
+
+def perfect(spark, params: dict):
+    rows = [(number, "validation", 0, "A", "A") for number in params]
+    return small_table(spark, rows, "trial_number bigint, split string, id bigint, label string, predicted string")
+
+
+def test_many_bad_trials_in_a_row_do_not_end_a_study(spark, tmp_path):
+    def evaluate(params):
+        if any(own["kind"] == "bad" for own in params.values()):
+            raise ValueError("bad settings")
+        return perfect(spark, params), {}
+
+    study = Study(spark, Outputs(spark, "study", str(tmp_path)), 1, {})
+    study.run(lambda trial: trial.choice("kind", ["bad" if trial.number < 17 else "good"]), evaluate, "accuracy", 18, 18)
+    assert fetch(study.trials, "trial_number").score.tolist() == [-1] * 17 + [1]
+
+
+def test_a_fault_in_a_worker_stops_the_study_and_is_retried_but_a_bad_value_is_not(spark, tmp_path):
+    errors = {0: ValueError, 1: MemoryError}
+
+    def evaluate(params):
+        predictions, error = perfect(spark, params), errors.pop(min(params), None)
+
+        def fail(batches):
+            raise error("made up for the test")
+
+        return predictions.mapInArrow(fail, predictions.schema) if error else predictions, {}
+
+    study = Study(spark, Outputs(spark, "study", str(tmp_path)), 1, {})
+    with pytest.raises(PythonException, match="MemoryError"):
+        study.run(lambda trial: None, evaluate, "accuracy", trials=2, wave=1)
+    study.run(lambda trial: None, evaluate, "accuracy", trials=2, wave=1)
+    assert fetch(study.trials, "trial_number").state.tolist() == ["FAIL", "COMPLETE"]
