@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
+from ratemill.convergence import warn_unfinished
 from ratemill.functions.sql import dot_product, double, with_expressions
 from ratemill.models.classifier import Classifier, with_probabilities
 from ratemill.models.training import Fit, Learner, TrainingRows, class_weights
@@ -161,14 +162,18 @@ def penalties(loss: Loss, family: Sequence[Logistic]) -> tuple[np.ndarray, np.nd
 
 
 def newton(
-    loss: Loss, family: Sequence[Logistic], start: np.ndarray | None = None, tolerance: float = TOLERANCE
+    loss: Loss,
+    family: Sequence[Logistic],
+    start: np.ndarray | None = None,
+    tolerance: float = TOLERANCE,
+    max_scans: int = MAX_SCANS,
 ) -> Learner[tuple[np.ndarray, np.ndarray]]:
     """Learn the coefficients of models that share a loss. Also returns the loss's last Hessian."""
     l1, l2 = penalties(loss, family)
     models = np.zeros_like(l1) if start is None else start.reshape(l1.shape).copy()
     moves, objectives = np.zeros_like(models), np.full(len(models), np.inf)
     open_models = np.arange(len(models))
-    for _ in range(MAX_SCANS):
+    for _ in range(max_scans):
         tried = models[open_models] + moves[open_models]
         losses, gradients, parts = yield partial(loss.measure, tried)
         values = losses + (l1[open_models] * np.abs(tried) + l2[open_models] * np.square(tried) / 2).sum(axis=1)
@@ -191,11 +196,12 @@ def newton(
         open_models = np.setdiff1d(open_models, finished)
         if not len(open_models):
             break
+    warn_unfinished(len(open_models), "logistic models", max_scans)
     return models.reshape(len(models), *loss.shape), hessian
 
 
 def train_logistic(
-    rows: TrainingRows, fits: Sequence[Fit[Logistic]], tolerance: float = TOLERANCE
+    rows: TrainingRows, fits: Sequence[Fit[Logistic]], tolerance: float = TOLERANCE, max_scans: int = MAX_SCANS
 ) -> list[LogisticRule]:
     """Train all fits in shared scans. Equal fits are trained once."""
     alike: dict[tuple, list] = {}
@@ -205,9 +211,8 @@ def train_logistic(
         kind = fit.variant, fit.fold, own.one_vs_rest, own.intercept, own.balanced, strength
         alike.setdefault(kind, []).append(fit)
     families = [(Loss.of(rows, part[0]), part) for members in alike.values() for part in batched(members, FAMILY_SIZE)]
-    learned = rows.run(
-        [(part[0].variant, newton(loss, [fit.settings for fit in part], None, tolerance)) for loss, part in families]
-    )
+    learn = partial(newton, tolerance=tolerance, max_scans=max_scans)
+    learned = rows.run([(part[0].variant, learn(loss, [fit.settings for fit in part])) for loss, part in families])
     rules = {
         fit: loss.rule(coefficients, rows.widths[fit.variant])
         for (loss, part), (models, _) in zip(families, learned)
@@ -216,8 +221,10 @@ def train_logistic(
     return [rules[fit] for fit in fits]
 
 
-def fit_logistic(train: DataFrame, roles: Roles, settings: Logistic = Logistic()) -> Classifier:
+def fit_logistic(
+    train: DataFrame, roles: Roles, settings: Logistic = Logistic(), max_scans: int = MAX_SCANS
+) -> Classifier:
     """Fit one model, which adds ``predicted`` and ``probabilities`` in label order."""
     with TrainingRows(to_points(train, roles)) as rows:
-        (rule,) = train_logistic(rows, [Fit(settings)], TOLERANCE / 100)
+        (rule,) = train_logistic(rows, [Fit(settings)], TOLERANCE / 100, max_scans)
     return Classifier(roles.features, rows.labels, rule)

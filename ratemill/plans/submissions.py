@@ -1,4 +1,9 @@
-"""Whole recipes, from the tables to a validated submission file."""
+"""Whole recipes, from the tables to a validated submission file.
+
+The support-vector recipes train every fit on all its rows until it converges. While settings are ranked, kernels
+are expanded against ``landmarks`` sampled rows; narrow kernels gain from more. The winner is refitted at full
+precision, with at least 512. The report counts the fits that needed more than ``max_scans``.
+"""
 
 from collections.abc import Sequence
 from dataclasses import asdict, replace
@@ -16,6 +21,7 @@ from ratemill.models.elimination import eliminate_features
 from ratemill.models.knn import NeighborClassifier, vote_accuracies
 from ratemill.models.logistic import Logistic, fit_logistic
 from ratemill.models.naive_bayes import fit_categorical_nb
+from ratemill.models.svm import RANKING, Effort, ranking_effort
 from ratemill.operators import metrics
 from ratemill.operators.bins import fit_uniform_bins
 from ratemill.operators.impute import fit_neighbor_imputer, fit_simple_imputer
@@ -119,13 +125,13 @@ def knn_submission(
 
 
 def _submit_tuned_machines(
-    outputs: Outputs, data: tuple, one_vs_rest: bool, seed: int, recall: float | None
+    outputs: Outputs, data: tuple, one_vs_rest: bool, seed: int, recall: float | None, effort: Effort
 ) -> DataFrame:
     split = stack(split_ordered(data[0], "id", 0.3), data[1])
     records = _prepared_by(split, on_features(fit_scaler, "minmax"), MEDIAN_FILL)
     candidates = [replace(spaces.svm_model(own), one_vs_rest=one_vs_rest) for own in spaces.SMALL_SVM_GRID]
     with _five_folds(records, seed, [steps.Smote()], recall) as folds:
-        rule, choices = folds.best_svm_per_machine(candidates)
+        rule, choices = folds.best_svm_per_machine(candidates, effort)
     machines = [
         {
             "for": folds.labels[machine.positive],
@@ -135,7 +141,8 @@ def _submit_tuned_machines(
         }
         for machine, (best, accuracy) in zip(rule.machines, choices)
     ]
-    return _submit(outputs, Classifier(FEATURES, folds.labels, rule), records, "TARGET", machines=machines)
+    model = Classifier(FEATURES, folds.labels, rule)
+    return _submit(outputs, model, records, "TARGET", machines=machines, unconverged_fits=folds.unconverged_fits)
 
 
 def svm_smote_pairwise_submission(
@@ -144,10 +151,12 @@ def svm_smote_pairwise_submission(
     output_dir: str | None = None,
     seed: int = DEFAULT_SEED,
     recall: float | None = None,
+    landmarks: int = RANKING.landmarks,
+    max_scans: int = RANKING.max_scans,
 ) -> DataFrame:
     """Submit the vote of support-vector machines on oversampled records, each tuned for its own pair of ratings."""
-    outputs = Outputs(spark, "svm_smote_pairwise_submission", output_dir)
-    return _submit_tuned_machines(outputs, tables.coded_tables(spark, data_dir), False, seed, recall)
+    outputs, effort = Outputs(spark, "svm_smote_pairwise_submission", output_dir), ranking_effort(landmarks, max_scans)
+    return _submit_tuned_machines(outputs, tables.coded_tables(spark, data_dir), False, seed, recall, effort)
 
 
 def svm_smote_one_vs_rest_submission(
@@ -156,10 +165,13 @@ def svm_smote_one_vs_rest_submission(
     output_dir: str | None = None,
     seed: int = DEFAULT_SEED,
     recall: float | None = None,
+    landmarks: int = RANKING.landmarks,
+    max_scans: int = RANKING.max_scans,
 ) -> DataFrame:
     """Submit the most confident of support-vector machines on oversampled records, each tuned for its own rating."""
     outputs = Outputs(spark, "svm_smote_one_vs_rest_submission", output_dir)
-    return _submit_tuned_machines(outputs, tables.coded_tables(spark, data_dir), True, seed, recall)
+    effort = ranking_effort(landmarks, max_scans)
+    return _submit_tuned_machines(outputs, tables.coded_tables(spark, data_dir), True, seed, recall, effort)
 
 
 def _inlier_filled(spark: SparkSession, data_dir: str, share: float, seed: int) -> DataFrame:
@@ -168,33 +180,46 @@ def _inlier_filled(spark: SparkSession, data_dir: str, share: float, seed: int)
 
 
 def _submit_best_svm(
-    outputs: Outputs, records: DataFrame, folds: Folds, params: Sequence[dict], candidates: Sequence
+    outputs: Outputs, records: DataFrame, folds: Folds, params: Sequence[dict], candidates: Sequence, effort: Effort
 ) -> DataFrame:
     with folds:
-        choice = folds.best_svm(candidates)[0]
+        choice = folds.best_svm(candidates, effort)[0]
     findings = {"settings": params[choice.position], "cv_accuracy": choice.accuracy}
-    return _submit(outputs, choice.classifier(FEATURES), records, "TARGET", **findings)
+    model = choice.classifier(FEATURES)
+    return _submit(outputs, model, records, "TARGET", **findings, unconverged_fits=folds.unconverged_fits)
 
 
 def svm_grid_submission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    landmarks: int = RANKING.landmarks,
+    max_scans: int = RANKING.max_scans,
 ) -> DataFrame:
     """Submit the best of 240 support-vector settings on square-rooted, inlier-filled, standardised records."""
     records, params = _inlier_filled(spark, data_dir, 0.1, seed), spaces.LARGE_SVM_GRID
-    outputs = Outputs(spark, "svm_grid_submission", output_dir)
-    return _submit_best_svm(outputs, records, _five_folds(records, seed), params, list(map(spaces.svm_model, params)))
+    outputs, effort = Outputs(spark, "svm_grid_submission", output_dir), ranking_effort(landmarks, max_scans)
+    candidates = list(map(spaces.svm_model, params))
+    return _submit_best_svm(outputs, records, _five_folds(records, seed), params, candidates, effort)
 
 
 def svm_search_submission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trials: int = 100, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trials: int = 100,
+    seed: int = DEFAULT_SEED,
+    landmarks: int = RANKING.landmarks,
+    max_scans: int = RANKING.max_scans,
 ) -> DataFrame:
     """Search the number of features and the support-vector settings together, and submit the refitted best."""
     records = _inlier_filled(spark, data_dir, 0.3, seed)
     scores = anova_f(fitting_rows(records), ROLES)
     params = [propose(spaces.svm_selection_space, seed, number) for number in range(trials)]
     candidates = [spaces.svm_model(own, tuple(np.flatnonzero(in_top_k(scores, own["top_k"])))) for own in params]
-    outputs = Outputs(spark, "svm_search_submission", output_dir)
-    return _submit_best_svm(outputs, records, _five_folds(records, seed), params, candidates)
+    outputs, effort = Outputs(spark, "svm_search_submission", output_dir), ranking_effort(landmarks, max_scans)
+    return _submit_best_svm(outputs, records, _five_folds(records, seed), params, candidates, effort)
 
 
 def svm_adasyn_submission(
@@ -204,13 +229,15 @@ def svm_adasyn_submission(
     trials: int = 100,
     seed: int = DEFAULT_SEED,
     recall: float | None = None,
+    landmarks: int = RANKING.landmarks,
+    max_scans: int = RANKING.max_scans,
 ) -> DataFrame:
     """Search support-vector settings with adaptive oversampling inside every fit, and submit the refitted best."""
     records = _inlier_filled(spark, data_dir, 0.3, seed)
     params = [propose(spaces.svm_space, seed, number) for number in range(trials)]
     folds = _five_folds(records, seed, [steps.Adasyn()], recall)
-    outputs = Outputs(spark, "svm_adasyn_submission", output_dir)
-    return _submit_best_svm(outputs, records, folds, params, list(map(spaces.svm_model, params)))
+    outputs, effort = Outputs(spark, "svm_adasyn_submission", output_dir), ranking_effort(landmarks, max_scans)
+    return _submit_best_svm(outputs, records, folds, params, list(map(spaces.svm_model, params)), effort)
 
 
 def logistic_submission(

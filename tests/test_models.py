@@ -1,5 +1,6 @@
 """Logistic, support-vector and naive Bayes models, checked against optimality conditions and exact solvers."""
 
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -7,13 +8,18 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
+from ratemill.convergence import ConvergenceWarning
 from ratemill.models.elimination import eliminate_features
 from ratemill.models.kernels import Kernel
 from ratemill.models.logistic import Logistic, fit_logistic, train_logistic
 from ratemill.models.naive_bayes import NaiveBayes, fit_categorical_nb, fit_gaussian_nb, train_naive_bayes
-from ratemill.models.svm import PRECISE, Effort, Svm, fit_svms
+from ratemill.models.svm import PRECISE, Svm, fit_svms
 from ratemill.models.training import Fit, TrainingRows
 from ratemill.operators.points import to_points
+from ratemill.operators.power import fit_power_transform
+from ratemill.tuning import steps
+from ratemill.tuning.folds import Folds
+from ratemill.tuning.variants import Preparer
 from tests.support import blobs, exact_svm, fetch, labelled
 
 ROWS, LABELS = blobs((40, 160, 100), width=5, spread=0.8)
@@ -105,13 +111,16 @@ def test_elimination_matches_refitting_from_scratch(spark):
             elif len(columns) == max(result.curve, key=lambda point: point[1])[0]:
                 assert result.chosen == columns
             del columns[np.square(weights[:-1]).sum(axis=1).argmin()]
+    points = to_points(*labelled(spark, rows, LABELS)).selectExpr("*", "'train' AS split")
+    narrowed = np.stack(fetch(Preparer(points).prepare({0: [steps.Eliminate()]}).real).vector)
+    np.testing.assert_array_equal(narrowed, rows[:, eliminate_features(*labelled(spark, rows, LABELS)).chosen])
 
 
 def test_machines_agree_with_the_exact_solver(spark):
     df, roles = labelled(spark, ROWS, LABELS)
     kernels = [Kernel(), Kernel("rbf", 0.05), Kernel("poly", 0.05, 3, 1.0)]
     candidates = [Svm(one_vs_rest=True), *(Svm(kernel=kernel) for kernel in kernels)]
-    models = fit_svms(df, roles, candidates, Effort(100, PRECISE.rounding, PRECISE.scans))
+    models = fit_svms(df, roles, candidates, replace(PRECISE, landmarks=100))
     for own, model in zip(candidates, models):
         kernel, margins = ROWS @ ROWS.T if own.kernel.name == "linear" else own.kernel.between(ROWS, ROWS), []
         for positive, negative in zip("ABC", ["ABC"] * 3) if own.one_vs_rest else combinations("ABC", 2):
@@ -124,6 +133,44 @@ def test_machines_agree_with_the_exact_solver(spark):
         assert (rated.predicted == CLASSES[model.rule.decide(np.transpose(margins))]).mean() > 0.96
 
 
+def exact_pair_margins(settings: Svm, fitting: np.ndarray) -> np.ndarray:
+    kernel, margins = ROWS @ ROWS.T if settings.kernel.name == "linear" else settings.kernel.between(ROWS, ROWS), []
+    for positive, negative in combinations("ABC", 2):
+        used = fitting & np.isin(LABELS, [positive, negative])
+        dual, bias = exact_svm(kernel[used][:, used], np.where(LABELS[used] == positive, 1.0, -1.0), settings.c)
+        margins.append(kernel[:, used] @ dual + bias)
+    return np.transpose(margins)
+
+
+def test_a_search_ranks_and_refits_hard_margins_as_the_exact_solver_does(spark):
+    candidates = [Svm(c, kernel) for c in (0.01, 100, 1000) for kernel in (Kernel("rbf", 0.1), Kernel("rbf", 0.01))]
+    with Folds(to_points(*labelled(spark, ROWS, LABELS)), 3) as folds:
+        ranked, choice = folds.svm_accuracies(candidates)[0][:, :, -1].mean(axis=1), folds.best_svm(candidates)[0]
+    truth = LABELS[:, None] == CLASSES
+    numbers = ((truth.cumsum(axis=0) - 1) * 3 // truth.sum(axis=0))[truth]
+
+    def exact_accuracy(settings: Svm, fold: int) -> float:
+        right = CLASSES[choice.rule.decide(exact_pair_margins(settings, numbers != fold))] == LABELS
+        return right[numbers == fold].mean()
+
+    exact = np.mean([[exact_accuracy(own, fold) for fold in range(3)] for own in candidates], axis=1)
+    np.testing.assert_allclose(ranked, exact, atol=0.03)
+    assert exact[choice.position] >= exact.max() - 0.015 and candidates[choice.position].c >= 100
+    refitted = choice.rule.decide(exact_pair_margins(candidates[choice.position], numbers >= 0))
+    assert (choice.rule.choose(ROWS) == refitted).mean() > 0.97
+    assert folds.unconverged_fits == 0 and len(choice.rule.machines[0].basis.landmarks) == len(ROWS)
+
+
+def test_solvers_that_run_out_of_scans_say_so(spark):
+    df, roles = labelled(spark, np.exp(ROWS), LABELS)
+    with pytest.warns(ConvergenceWarning, match="3 support-vector machines"):
+        assert not fit_svms(df, roles, [Svm(c=1000)], replace(PRECISE, max_scans=2))[0].rule.converged
+    with pytest.warns(ConvergenceWarning, match="1 logistic"):
+        fit_logistic(df, roles, max_scans=1)
+    with pytest.warns(ConvergenceWarning, match="5 power"):
+        fit_power_transform(df, roles.features, max_scans=1)
+
+
 def test_only_a_kernel_separates_rings(spark):
     angles, outer = np.linspace(0, 6.28, 200), np.arange(200) % 2
     rows = np.column_stack([np.cos(angles), np.sin(angles)]) * (1 + 2 * outer[:, None])
