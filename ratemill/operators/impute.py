@@ -47,11 +47,10 @@ def fit_simple_imputer(train: DataFrame, cols: Sequence[str], strategy: str = "m
 def nearest_donors(points: DataFrame, donors: DataFrame, k: PerVariant, recall: float | None = None) -> DataFrame:
     """One row per missing ``feature`` of each point, with the k nearest ``neighbors`` that have it.
 
-    Every gap is a query of its own, since a near row that lacks the same feature can't fill it.
+    An incomplete point is one query, however many gaps it has.
     """
-    missing = "filter(sequence(0, size(vector) - 1), at -> vector[at] IS NULL)"
-    gaps = points.selectExpr("*", f"explode({missing}) AS feature")
-    return nearest(gaps, donors, per_variant(k), "shared_euclidean", having="feature", recall=recall)
+    incomplete = points.where("exists(vector, x -> x IS NULL)")
+    return nearest(incomplete, donors, per_variant(k), "shared_euclidean", having="feature", recall=recall)
 
 
 def donated_values(gaps: DataFrame, key: Sequence[str], summary: str = "neighbors.value") -> DataFrame:
@@ -63,7 +62,8 @@ def donated_values(gaps: DataFrame, key: Sequence[str], summary: str = "neighbor
 class NeighborImputer(Fitted):
     """Fills each gap with the mean of the k nearest training rows that have the feature.
 
-    A row that shares no feature with any donor gets the feature's value in ``fallback``.
+    A row that shares no feature with any donor gets the feature's value in ``fallback``. Features come back as
+    doubles, except those in ``integers``, which keep their exact values and get their fills truncated toward zero.
     """
 
     donors: DataFrame
@@ -71,6 +71,7 @@ class NeighborImputer(Fitted):
     k: int
     fallback: dict[str, float | None]
     recall: float | None = None
+    integers: Sequence[str] = ()
     shuffles = True
 
     def gaps(self, df: DataFrame) -> DataFrame:
@@ -81,16 +82,18 @@ class NeighborImputer(Fitted):
     def fill(self, df: DataFrame, gaps: DataFrame) -> DataFrame:
         key = self.roles.row_key(df)
         means = donated_values(gaps.withColumnRenamed("id", self.roles.id), key, mean_of("neighbors.value"))
-        filled = {
-            name: f"coalesce({observed(name)}, donated[{at}], {double(self.fallback[name])})"
-            for at, name in enumerate(self.roles.features)
-        }
+        filled, types = {}, dict(df.dtypes)
+        for at, name in enumerate(self.roles.features):
+            own, kind = (quote(name), types[name]) if name in self.integers else (observed(name), "double")
+            filled[name] = f"coalesce({own}, CAST(coalesce(donated[{at}], {double(self.fallback[name])}) AS {kind}))"
         return with_expressions(shuffle_join(df, means, key, "left"), filled).selectExpr(*map(quote, df.columns))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.fill(dataset, self.gaps(dataset))
 
 
-def fit_neighbor_imputer(train: DataFrame, roles: Roles, k: int = 4, recall: float | None = None) -> NeighborImputer:
+def fit_neighbor_imputer(
+    train: DataFrame, roles: Roles, k: int = 4, recall: float | None = None, integers: Sequence[str] = ()
+) -> NeighborImputer:
     """Distances are taken in the columns' own units, so scale first if those differ widely."""
-    return NeighborImputer(train, roles, k, column_fill_values(train, roles.features, "mean"), recall)
+    return NeighborImputer(train, roles, k, column_fill_values(train, roles.features, "mean"), recall, integers)

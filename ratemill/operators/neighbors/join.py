@@ -59,8 +59,9 @@ def nearest(
     columns of a query are kept and must tell it from all other queries.
 
     ``k`` and ``metric`` may be columns, to differ from query to query. A candidate must equal the query
-    in the ``by`` columns, and differ from it in the integer column ``outside``. If ``having`` names a
-    query column with a feature's position, candidates must have that feature, and bring its ``value``.
+    in the ``by`` columns, and differ from it in the integer column ``outside``. With ``having``, a query gets
+    a row for each feature that it lacks, whose position goes in a column of that name. The row's candidates
+    must have that feature, and bring its ``value``.
 
     The search is exact unless ``recall`` gives the share of the true neighbours that is enough. A large
     exact search skips the regions that can't hold a neighbour, but in many dimensions those are few and

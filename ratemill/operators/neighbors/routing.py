@@ -127,9 +127,13 @@ def _topped_up(found: DataFrame, queries: DataFrame, placed: DataFrame, request:
     short = found.where("size(neighbors) < _k").drop("neighbors")
     if short.isEmpty():
         return found
-    same = [F.expr(f"asked.{quote(name)} <=> short.{quote(name)}") for name in short.columns]
-    again = queries.alias("asked").join(short.alias("short").hint("merge"), same, "left_semi")
-    return found.where("size(neighbors) >= _k").unionByName(search_tiles(again, placed, request))
+
+    def among_short(df: DataFrame) -> DataFrame:
+        same = [F.expr(f"own.{quote(name)} <=> short.{quote(name)}") for name in short.columns if name in df.columns]
+        return df.alias("own").join(short.alias("short").hint("merge"), same, "left_semi")
+
+    again = search_tiles(among_short(queries), placed, request)
+    return found.where("size(neighbors) >= _k").unionByName(among_short(again) if request.having else again)
 
 
 def search_cells(

@@ -31,6 +31,7 @@ LONG_TASK_PAIRS = 300_000_000
 SHARD_THINNING = 16
 MAX_TASKS_PER_CORE = 256
 MERGE_FAN_IN = 64
+SPARE_DONORS = 8
 
 
 class GroupSize(NamedTuple):
@@ -72,7 +73,7 @@ def _eligibility(request: Request, queries: pa.Table, candidates: pa.Table, vect
     if request.outside:
         folds, kinds = np.unique(queries[request.outside].to_numpy(), return_inverse=True)
         return Eligibility(kinds, folds[:, None] != candidates[request.outside].to_numpy())
-    if request.having:
+    if request.having in queries.column_names:
         features, kinds = np.unique(queries[request.having].to_numpy(), return_inverse=True)
         return Eligibility(kinds, ~np.isnan(vectors.T[features]))
     return None
@@ -93,25 +94,48 @@ def _best_candidates(
     return positions, distances
 
 
-def _search_tile(request: Request, queries: pa.Table, candidates: pa.Table) -> pa.ListArray:
-    """The neighbour list of each query. When the farthest are wanted, distances are negated."""
+def _best_donors(
+    request: Request, queries: pa.Table, candidates: pa.Table, vectors: np.ndarray, k: int
+) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """One query for each gap, with its best candidates that have the feature, and -1 in place of any others.
+
+    A point is compared once, for a longer list. Only a gap that too few of those can fill is searched by itself.
+    """
+    positions, distances = _best_candidates(request, queries, candidates, vectors, 2 * k + SPARE_DONORS)
+    rows, features = np.nonzero(np.isnan(to_matrix(queries["vector"])))
+    gaps = queries.take(rows).append_column(request.having, pa.array(features, pa.int32()))
+    positions, distances = positions[rows], distances[rows]
+    if len(candidates):
+        exhausted = positions[:, -1] < 0
+        positions[np.isnan(vectors[positions, features[:, None]])] = -1
+        short = np.flatnonzero(~exhausted & ((positions >= 0).sum(axis=1) < k))
+        positions[short] = -1
+        positions[short, :k], distances[short, :k] = _best_candidates(request, gaps.take(short), candidates, vectors, k)
+    return gaps, positions, distances
+
+
+def _search_tile(request: Request, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+    """The queries, or their gaps, with their ``neighbors``. When the farthest are wanted, distances are negated."""
     order = ["_cell", "id"] if "_cells" in queries.column_names else ["id"]
     candidates = candidates.sort_by([(name, "ascending") for name in order])
-    vectors, wanted = to_matrix(candidates["vector"]), queries["_k"].to_numpy()
-    k = int(wanted.max()) + request.exclude_self
-    positions, distances = _best_candidates(request, queries, candidates, vectors, k)
+    vectors, k = to_matrix(candidates["vector"]), pc.max(queries["_k"]).as_py() + request.exclude_self
+    if request.having:
+        queries, positions, distances = _best_donors(request, queries, candidates, vectors, k)
+    else:
+        positions, distances = _best_candidates(request, queries, candidates, vectors, k)
 
     keep = positions >= 0
     if request.exclude_self and len(candidates):
         keep &= candidates["id"].to_numpy()[positions] != queries["id"].to_numpy()[:, None]
-    keep &= keep.cumsum(axis=1) <= wanted[:, None]
+    keep &= keep.cumsum(axis=1) <= queries["_k"].to_numpy()[:, None]
     fields = {"distance": pa.array(-distances[keep] if request.farthest else distances[keep])}
     fields |= {name: candidates[name].combine_chunks().take(positions[keep]) for name in ("id", *request.carry)}
     if request.having:
         features = queries[request.having].to_numpy()[np.nonzero(keep)[0]]
         fields["value"] = pa.array(vectors[positions[keep], features], pa.float64())
     offsets = np.concatenate([[0], keep.sum(axis=1).cumsum()]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+    neighbors = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return queries.append_column("neighbors", pa.ListArray.from_arrays(offsets, neighbors))
 
 
 def group_sizes(queries: DataFrame, candidates: DataFrame, by: tuple[str, ...]) -> Sizes:
@@ -159,7 +183,7 @@ def search_tiles(queries: DataFrame, candidates: DataFrame, request: Request, si
     sharded = "_shard" in queries.columns
     by = (*request.by, "_shard") if sharded else request.by
     kept = [name for name in queries.columns if name not in ("vector", "_shard", "_cells")]
-    identity = list(map(quote, kept))
+    identity, gap = list(map(quote, kept)), [request.having] if request.having else []
     sizes = sizes or group_sizes(queries, candidates, by)
     layout, tasks = _lay_out(sizes, sharded, request.block_rows, spark.sparkContext.defaultParallelism)
 
@@ -178,11 +202,12 @@ def search_tiles(queries: DataFrame, candidates: DataFrame, request: Request, si
     def search(own: pa.Table, others: pa.Table) -> pa.Table:
         if not len(own):
             return pa.table({})
-        return own.select(kept).append_column("neighbors", _search_tile(request, own, others))
+        return _search_tile(request, own, others).select([*kept, *gap, "neighbors"])
 
     fields = ["distance double", *declarations(candidates, ["id", *request.carry])]
     fields += ["value double"] if request.having else []
-    schema = ", ".join([*declarations(queries, kept), f"neighbors array<struct<{', '.join(fields)}>>"])
+    columns = [*declarations(queries, kept), *(f"{quote(name)} int" for name in gap)]
+    schema = ", ".join([*columns, f"neighbors array<struct<{', '.join(fields)}>>"])
     lists = asking.cogroup(offered).applyInArrow(search, schema)
     parts = max((columns for *_, columns in layout), default=1)
-    return _merged(lists, identity, parts) if sharded or parts > 1 else lists
+    return _merged(lists, [*identity, *map(quote, gap)], parts) if sharded or parts > 1 else lists

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratemill.models.knn import NeighborClassifier, Vote
-from ratemill.operators.impute import fit_neighbor_imputer
+from ratemill.operators.impute import fit_neighbor_imputer, nearest_donors
 from ratemill.operators.neighbors import knn_join, nearest, shells, tiles
 from ratemill.operators.neighbors.kernel import k_best
 from ratemill.operators.neighbors.metrics import metric_named
@@ -116,6 +116,25 @@ def test_each_gap_has_its_own_donors(spark):
     assert filled.tolist() == [[1, 1, 15], [1, 2, 15], [2, 1.5, 10], [3, 3, 20], [9, 9, 90], [3.2, 3.75, 40]]
 
 
+@pytest.mark.parametrize("recall", [None, 1.0])
+def test_an_incomplete_row_is_one_query_and_rare_features_still_get_their_nearest_donors(spark, monkeypatch, recall):
+    points = np.random.default_rng(4).integers(0, 50, (300, 5)).astype(float)
+    points[np.random.default_rng(5).random(points.shape) < [0, 0.1, 0.3, 0.9, 0.99]] = np.nan
+    table, asked = to_points(*labelled(spark, points)), []
+
+    def counting(*arguments):
+        asked.append(tiles.group_sizes(*arguments))
+        return asked[-1]
+
+    monkeypatch.setattr("ratemill.operators.neighbors.join.group_sizes", counting)
+    gaps = fetch(nearest_donors(table, table, 3, recall).selectExpr("id", "feature", "neighbors.id AS ids"), "id", "feature")
+    assert asked[0][0,].queries == np.isnan(points).any(axis=1).sum()
+    assert gaps[["id", "feature"]].to_numpy().tolist() == np.argwhere(np.isnan(points)).tolist()
+    order = np.argsort(distances(points, points, "shared_euclidean").round(9), kind="stable")
+    for row, feature, ids in gaps.itertuples(index=False):
+        assert list(ids) == [at for at in order[row] if not np.isnan(points[at, feature])][:3]
+
+
 @pytest.mark.parametrize(("weighting", "expected"), [("uniform", "AAA"), ("distance", "BBA")])
 def test_votes_favour_exact_matches_and_the_smallest_label(spark, weighting, expected):
     train, roles = labelled(spark, [0, 1, 1.1, 9], "BAAB")
