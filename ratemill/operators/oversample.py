@@ -22,8 +22,15 @@ from ratemill.operators.encode import fit_one_hot
 from ratemill.operators.neighbors import nearest
 from ratemill.operators.neighbors.metrics import profile_metric
 from ratemill.operators.ordering import number_rows, repeat_rows
-from ratemill.operators.points import POINT_KEY, PerVariant, per_variant, to_points, with_label_codes
-from ratemill.operators.relational import attach, shuffle_join, skew_join, union_all, with_group_totals
+from ratemill.operators.points import (
+    POINT_KEY,
+    PerVariant,
+    per_variant,
+    to_points,
+    variant_class_sizes,
+    with_label_codes,
+)
+from ratemill.operators.relational import attach, keep_rows, shuffle_join, skew_join, union_all, with_group_totals
 from ratemill.operators.statistics import aggregate, class_sizes, class_summary, vector_cells
 from ratemill.roles import Roles
 
@@ -64,13 +71,17 @@ def _draw_parents(points: DataFrame, targets: Mapping | None, seed: int) -> tupl
     new = new.selectExpr("*", "first_id + new_no AS id")
     drawn = new.withColumn("row_no", F.col("first_row") + below(F.col("size"), seed, "parent", "id"))
     parents = members.selectExpr("row_no", "id AS parent_id")
-    return members.drop("row_no"), skew_join(drawn, parents, ["row_no"]).select(*CLASS_KEY, "id", "parent_id")
+    new = skew_join(drawn, parents, ["row_no"]).select(*CLASS_KEY, "id", "parent_id")
+    return members.drop("row_no"), materialize(new)
 
 
-def _classmates(members: DataFrame, k: PerVariant, recall: float | None, metric: str = "euclidean") -> DataFrame:
-    """For each row as ``parent_id``, the ids of its k nearest other rows of the same class, as ``mates``."""
+def _classmates(
+    members: DataFrame, new: DataFrame, k: PerVariant, recall: float | None, metric: str = "euclidean"
+) -> DataFrame:
+    """For each ``parent_id`` of the new rows, the ids of its k nearest other rows of the same class, as ``mates``."""
     own = members.select(*CLASS_KEY, "id", "vector")
-    graph = nearest(own, own, per_variant(k), metric, by=["label"], exclude_self=True, recall=recall)
+    parents = keep_rows(own, new.selectExpr("variant", "parent_id AS id"), POINT_KEY)
+    graph = nearest(parents, own, per_variant(k), metric, by=["label"], exclude_self=True, recall=recall)
     return graph.selectExpr("variant", "id AS parent_id", "neighbors.id AS mates")
 
 
@@ -109,7 +120,7 @@ def smote_points(
 ) -> DataFrame:
     """The new rows of :func:`smote`, for each variant."""
     members, new = _draw_parents(points.select(*CLASS_KEY, "id", "vector"), targets, seed)
-    return _interpolate(new, members, _classmates(members, k, recall), seed)
+    return _interpolate(new, members, _classmates(members, new, k, recall), seed)
 
 
 def _children_by_hardness(rows: Mapping[tuple[object, int], int]) -> dict[tuple[object, int], int]:
@@ -131,9 +142,13 @@ def adasyn_points(
 ) -> DataFrame:
     """The new rows of :func:`adasyn`, for each variant."""
     points = points.select(*CLASS_KEY, "id", "vector")
-    around = nearest(points, points, per_variant(k), carry=["label"], exclude_self=True, recall=recall)
+    classes = variant_class_sizes(points).items()
+    smaller = [(variant, label, sizes[label] < max(sizes.values())) for variant, sizes in classes for label in sizes]
+    marked = attach(points, CLASS_KEY, smaller, {"grows": "boolean"})
+    around = nearest(marked.where("grows"), points, per_variant(k), carry=["label"], exclude_self=True, recall=recall)
     strangers = "size(filter(neighbors.label, other -> other != label)) AS hardness"
-    rated = materialize(around.selectExpr(*CLASS_KEY, "id", strangers))
+    childless = marked.where("NOT grows").selectExpr(*CLASS_KEY, "id", "0 AS hardness")
+    rated = materialize(around.selectExpr(*CLASS_KEY, "id", strangers).union(childless))
     tallies = sorted(aggregate(rated, [*CLASS_KEY, "hardness"], "count(*)", "max(id)").items())
 
     # All variants' children are numbered together, and a shift turns a child's number into its id.
@@ -149,7 +164,7 @@ def adasyn_points(
     numbered = number_rows(repeat_rows(parents, "children", "child_no"), [*CLASS_KEY, "id", "child_no"])
     new = numbered.selectExpr(*CLASS_KEY, "row_no + id_shift AS id", "id AS parent_id")
     growing = attach(points, CLASS_KEY, sorted({(*quota[:2], True) for quota in quotas}), {"grows": "boolean"})
-    return _interpolate(new, growing, _classmates(growing, k, recall), seed)
+    return _interpolate(new, growing, _classmates(growing, new, k, recall), seed)
 
 
 def smote_nominal_points(
@@ -166,14 +181,13 @@ def smote_nominal_points(
         F.expr(f"flatten(sort_array(collect_list(struct(feature, {profile}))).profile) AS vector")
     )
     embedded = shuffle_join(members.drop("vector"), profiles, POINT_KEY)
-    classmates = _classmates(materialize(embedded), k, recall, profile_metric(len(labels)))
+    classmates = _classmates(materialize(embedded), new, k, recall, profile_metric(len(labels)))
     return skew_join(new, _usual_values(classmates, members, "vector"), ["variant", "parent_id"])
 
 
 def _with_new_rows(df: DataFrame, new: DataFrame, roles: Roles) -> DataFrame:
-    originals = with_expressions(df, {"is_synthetic": "false", **{name: observed(name) for name in roles.features}})
     named = unpack(new.drop("variant"), roles.features).withColumnsRenamed({"id": roles.id, "label": roles.label})
-    return union_all([originals, named.selectExpr("*", "true AS is_synthetic")])
+    return append_synthetic(with_expressions(df, {name: observed(name) for name in roles.features}), named, roles.id)
 
 
 def smote(
@@ -231,7 +245,7 @@ def smote_mixed(
     heights = zip(summary.labels, np.median(np.sqrt(summary.variance), axis=1) / np.sqrt(2))
     located = attach(members, ["label"], list(heights), {"height": "double"})
     located = with_expressions(located, {"vector": "concat(vector, transform(flags, flag -> flag * height))"})
-    classmates = materialize(_classmates(located, k, recall))
+    classmates = materialize(_classmates(located, new, k, recall))
 
     usual = _usual_values(classmates, members, "categories")
     new = skew_join(_interpolate(new, members, classmates, seed), usual, ["variant", "parent_id"])
@@ -240,10 +254,14 @@ def smote_mixed(
 
 
 def append_synthetic(
-    df: DataFrame, new: DataFrame, id_col: str, order: Sequence[str], start: int | None = None
+    df: DataFrame, new: DataFrame, id_col: str, order: Sequence[str] = (), start: int | None = None
 ) -> DataFrame:
-    """Append rows that were made elsewhere, under consecutive ids from ``start`` or after the largest one."""
-    if start is None:
-        start = df.selectExpr(f"coalesce(max({quote(id_col)}) + 1, 0)").first()[0]
-    numbered = with_expressions(number_rows(new, order), {id_col: f"row_no + {start}", "is_synthetic": "true"})
-    return union_all([df.selectExpr("*", "false AS is_synthetic"), numbered.drop("row_no")])
+    """Append generated rows, marked by ``is_synthetic``.
+
+    With an ``order`` they are numbered consecutively, from ``start`` or after the largest id. Without one they
+    keep the ids that they bring, as the oversamplers' rows do, whose draws depend on them.
+    """
+    if order:
+        start = df.selectExpr(f"coalesce(max({quote(id_col)}) + 1, 0)").first()[0] if start is None else start
+        new = with_expressions(number_rows(new, order), {id_col: f"row_no + {start}"}).drop("row_no")
+    return union_all([with_expressions(df, {"is_synthetic": "false"}), with_expressions(new, {"is_synthetic": "true"})])
