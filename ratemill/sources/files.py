@@ -20,6 +20,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a file, and any folders that lead to it."""
     system, location = _locate(spark, path)

@@ -1,5 +1,6 @@
 """Parquet tables as the source and the target of streams."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ratemill.functions.arrays import small_table
 from ratemill.functions.sql import quote
+from ratemill.operators.relational import union_all
 from ratemill.sources import files
 
+MERGE_FAN_IN = 8
+
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a Parquet table, which may be one file or a folder into which files keep arriving."""
@@ -29,25 +34,53 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
 class UpsertTable:
     """A keyed Parquet table in which each micro-batch stores the rows it changed, and the latest version counts.
 
-    A batch that is replayed after a stop overwrites its own partition, so nothing is lost or doubled.
+    A batch that is replayed after a stop overwrites its own folders, so nothing is lost or doubled. Every
+    eight batches are merged into one segment, every eight of those into a larger one, and so on. A read
+    thus opens a logarithmic number of folders. Those that a merged one covers are no longer needed once the stream
+    has committed its batch, and are left for the owner to expire.
     """
 
     def __init__(self, path: str, schema: StructType, key: Sequence[str]):
         self._path, self._schema, self._key = path, schema, list(key)
 
+    def _segment(self, first: int, last: int) -> str:
+        return f"{self._path}/batch={last}" if first == last else f"{self._path}/merged={first}-{last}"
+
     def upsert(self, changed: DataFrame, batch: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{self._path}/batch={batch}")
+        changed.write.mode("overwrite").parquet(self._segment(batch, batch))
+        if (first := batch + 1 - _spans(batch)[0]) < batch:
+            merged = self._latest(changed.sparkSession, first, batch, skip=self._segment(first, batch))
+            merged.sortWithinPartitions(*self._key).write.mode("overwrite").parquet(self._segment(first, batch))
 
-    def versions(self, spark: SparkSession) -> DataFrame:
-        versioned = StructType(list(self._schema)).add("batch", "long")
-        if not files.exists(spark, self._path):
-            return spark.createDataFrame([], versioned)
-        return spark.read.schema(versioned).parquet(self._path)
+    def changes(self, spark: SparkSession, batch: int) -> DataFrame:
+        """The rows that one batch stored."""
+        return spark.read.schema(self._schema).parquet(self._segment(batch, batch))
 
-    def latest(self, versions: DataFrame) -> DataFrame:
+    def read(self, spark: SparkSession, batch: int | None = None) -> DataFrame:
+        """The table as it was after the given batch, or after the last one that is stored."""
+        if batch is None:
+            stored = files.matching(spark, f"{self._path}/*/_SUCCESS")
+            batch = max((int(re.search(r"(\d+)/_SUCCESS$", path)[1]) for path in stored), default=-1)
+        return self._latest(spark, 0, batch)
+
+    def _latest(self, spark: SparkSession, first: int, last: int, skip: str | None = None) -> DataFrame:
+        parts = []
+        while last >= first:
+            options = {span: self._segment(last + 1 - span, last) for span in _spans(last)}
+            complete = (span for span, path in options.items() if path != skip and files.exists(spark, f"{path}/_SUCCESS"))
+            span = next(complete, 1)
+            parts.append(spark.read.schema(self._schema).parquet(options[span]).withColumn("_batch", F.lit(last)))
+            last -= span
+        if len(parts) < 2:
+            return parts[0].drop("_batch") if parts else small_table(spark, [], self._schema.toNullable().toDDL())
         values = ", ".join(quote(name) for name in self._schema.names if name not in self._key)
-        newest = versions.groupBy(*self._key).agg(F.expr(f"max_by(struct({values}), batch) AS newest"))
+        newest = union_all(parts).groupBy(*self._key).agg(F.expr(f"max_by(struct({values}), _batch) AS newest"))
         return newest.select(*self._key, "newest.*")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self.latest(self.versions(spark))
+
+def _spans(last: int) -> list[int]:
+    """The numbers of batches that a segment ending with this one can cover, the largest first."""
+    spans = [1]
+    while (last + 1) % (spans[0] * MERGE_FAN_IN) == 0:
+        spans.insert(0, spans[0] * MERGE_FAN_IN)
+    return spans

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ratemill.operators.trials import latest_predictions, trial_states
+from ratemill.cluster import materialize
+from ratemill.operators.relational import align_join, keep_rows
+from ratemill.operators.trials import trial_states
 from ratemill.streaming.tables import UpsertTable, start
 
 ACCURACY_SCHEMA = "trial_id bigint, row_count bigint, correct_count bigint, accuracy double, last_scored_at timestamp"
-# A list of trials lets Parquet skip the other trials' verdicts. A batch that touches more sums all trials.
-MAX_LISTED_TRIALS = 1_000
 
 
 def track_trial_states(log: DataFrame, folder: str, every: str | None = None) -> tuple[StreamingQuery, UpsertTable]:
@@ -24,33 +24,60 @@ def track_trial_states(log: DataFrame, folder: str, every: str | None = None) ->
     return start(writer, f"{folder}/checkpoint", every), table
 
 
+def _verdict_changes(predictions: DataFrame, truths: DataFrame) -> DataFrame:
+    """For each trial and record whose latest prediction changes: its verdict, and the one that this replaces.
+
+    ``is_correct`` and ``scored_at`` are NULL for a prediction that doesn't count, and so are ``was_correct`` and
+    ``was_scored_at``. The state keeps a record's predictions with the time of the batch that brought them, which
+    is the same when a batch is replayed.
+    """
+    arrivals = predictions.selectExpr("trial_id", "id", "struct(scored_at, split_name, predicted) AS row", "now() AS at")
+    seen = arrivals.groupBy("trial_id", "id").agg(F.expr("collect_set(struct(row, at)) AS seen"))
+    latest = "array_max(seen.row) AS new", "array_max(filter(seen, one -> one.at != now()).row) AS old"
+    changed = seen.selectExpr("trial_id", "id", *latest).where("NOT new <=> old").join(truths, "id")
+
+    def verdict(side: str, correct: str, time: str) -> tuple[str, str]:
+        used = f"{side}.split_name = 'validation' AND {side}.predicted IS NOT NULL"
+        return f"IF({used}, {side}.predicted = truth, NULL) AS {correct}", f"IF({used}, {side}.scored_at, NULL) AS {time}"
+
+    new, old = verdict("new", "is_correct", "scored_at"), verdict("old", "was_correct", "was_scored_at")
+    return changed.selectExpr("trial_id", "id", *new, *old).where("nvl(is_correct, was_correct) IS NOT NULL")
+
+
 def track_trial_accuracy(
     predictions: DataFrame, truths: DataFrame, folder: str, every: str | None = None
 ) -> tuple[StreamingQuery, UpsertTable]:
     """Upsert each trial's validation accuracy against ``(id, truth)`` rows into the table ``scores``.
 
-    A newer prediction withdraws the one before it, which a running sum can't undo. So each batch stores
-    its verdicts, and sums again the latest ones of only the trials that it touched. A trial that is left
-    without a counted prediction has a ``row_count`` of 0.
+    A batch adds its new verdicts to the stored totals and subtracts those that they replace. Earlier verdicts are
+    read only for a trial whose very latest counted prediction is withdrawn, to find the time of the one before. A
+    trial that is left without a counted prediction has a ``row_count`` of 0.
     """
-    used = "split_name = 'validation' AND predicted IS NOT NULL"
-    verdict = (f"IF({used}, predicted = truth, NULL) AS is_correct", f"IF({used}, scored_at, NULL) AS scored_at")
-    judged = latest_predictions(predictions).join(truths, "id").selectExpr("trial_id", "id", *verdict)
+    judged = _verdict_changes(predictions, truths)
     verdicts = UpsertTable(f"{folder}/verdicts", judged.schema, ["trial_id", "id"])
     scores = UpsertTable(f"{folder}/scores", StructType.fromDDL(ACCURACY_SCHEMA), ["trial_id"])
 
     def update(changed: DataFrame, batch: int) -> None:
-        verdicts.upsert(changed.sortWithinPartitions("trial_id"), batch)
-        stored = verdicts.versions(changed.sparkSession)
-        touched = stored.where(f"batch = {batch}").select("trial_id").distinct().take(MAX_LISTED_TRIALS + 1)
-        if len(touched) <= MAX_LISTED_TRIALS:
-            stored = stored.where(f"trial_id IN ({', '.join(str(trial) for (trial,) in touched) or 'NULL'})")
-        totals = verdicts.latest(stored).groupBy("trial_id").agg(
-            F.expr("count(is_correct) AS row_count"),
-            F.expr("count_if(is_correct) AS correct_count"),
-            F.expr("try_divide(count_if(is_correct), count(is_correct)) AS accuracy"),
-            F.expr("max(scored_at) AS last_scored_at"),
+        spark = changed.sparkSession
+        verdicts.upsert(changed, batch)
+        deltas = verdicts.changes(spark, batch).groupBy("trial_id").agg(
+            F.expr("count(is_correct) - count(was_correct) AS more_rows"),
+            F.expr("count_if(is_correct) - count_if(was_correct) AS more_correct"),
+            F.expr("max(scored_at) AS added_at"),
+            F.expr("max(was_scored_at) AS withdrawn_at"),
+        )
+        totals = align_join([deltas, scores.read(spark, batch - 1)], ["trial_id"], "left").selectExpr(
+            "trial_id",
+            "nvl(row_count, 0) + more_rows AS row_count",
+            "nvl(correct_count, 0) + more_correct AS correct_count",
+            "nullif(greatest(last_scored_at, added_at), withdrawn_at) AS last_scored_at",
         )
-        scores.upsert(totals, batch)
+        totals = materialize(totals)
+        if (undated := totals.where("row_count > 0 AND last_scored_at IS NULL")).count():
+            remaining = keep_rows(verdicts.read(spark, batch), undated, ["trial_id"])
+            times = remaining.groupBy("trial_id").agg(F.max("scored_at").alias("found_at"))
+            dated = align_join([totals, times], ["trial_id"], "left")
+            totals = dated.withColumn("last_scored_at", F.coalesce("last_scored_at", "found_at")).drop("found_at")
+        scores.upsert(totals.selectExpr("*", "try_divide(correct_count, row_count) AS accuracy"), batch)
 
     return start(judged.writeStream.outputMode("update").foreachBatch(update), f"{folder}/checkpoint", every), scores

@@ -1,14 +1,20 @@
 """Streams end with the batch answer, whatever the arrival order, the batch sizes and the restarts."""
 
 import shutil
+from datetime import UTC, datetime
+from uuid import uuid4
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ratemill.plans import live, live_sql
+from ratemill.plans.records import SCHEMAS
+from ratemill.streaming import tables
 from ratemill.streaming.tables import UpsertTable
+from ratemill.streaming.trials import track_trial_accuracy
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -56,3 +62,29 @@ def test_a_batch_that_fails_after_writing_is_replayed_harmlessly(
     deliver(odd_tables, tmp_path, name, range(2, 4))
     result = job(spark, str(tmp_path), str(tmp_path / "out"))
     assert_same_rows(result.toArrow().to_pandas(), run_sql(odd_tables, sql))
+
+
+def test_accuracy_is_kept_without_reading_earlier_verdicts_unless_the_latest_is_withdrawn(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FAN_IN", 2)
+    read, reads = UpsertTable.read, []
+
+    def recording(table, session, batch=None):
+        result = read(table, session, batch)
+        reads.append(("id" in result.columns, len({path.rpartition("/")[0] for path in result.inputFiles()})))
+        return result
+
+    def arrive(*rows: tuple) -> tuple:
+        (tmp_path / "in").mkdir(exist_ok=True)
+        for key, predicted, day in rows:
+            row = {"trial_id": 1, "id": key, "split_name": "validation", "scored_at": datetime(2024, 1, day, tzinfo=UTC)}
+            table = pa.Table.from_pylist([row]).append_column("predicted", pa.array([predicted], pa.string()))
+            pq.write_table(table, tmp_path / "in" / f"{uuid4()}.parquet")
+        stream = tables.read_stream(spark, str(tmp_path / "in"), SCHEMAS["trial_predictions"], 1)
+        query, scores = track_trial_accuracy(stream, spark.range(9).selectExpr("id", "'A' AS truth"), str(tmp_path / "out"))
+        query.awaitTermination()
+        return tuple(scores.read(spark).selectExpr("row_count", "correct_count", "day(last_scored_at)").first())
+
+    monkeypatch.setattr(UpsertTable, "read", recording)
+    assert arrive((1, "A", 2), (2, "B", 3), (1, "A", 2), (2, "A", 5), (1, "B", 1), (3, "B", 4)) == (3, 2, 5)
+    assert not any(verdicts for verdicts, _ in reads) and max(folders for _, folders in reads) == 2
+    assert arrive((2, None, 6)) == (2, 1, 4)
