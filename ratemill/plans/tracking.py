@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratemill.cluster import materialize
 from ratemill.operators import metrics, trials, votes
 from ratemill.operators.ordering import best_rows
+from ratemill.operators.relational import salted_join
 from ratemill.plans.records import read_table
 from ratemill.sources.sinks import Outputs, as_submission
 from ratemill.tuning.study import FAILED_SCORE
@@ -84,7 +85,7 @@ def best_trial_submissions(spark: SparkSession, data_dir: str, output_dir: str |
     judged = _with_truth(spark, data_dir, counted.where("split_name = 'validation'"))
     winners = trials.rank_trials(_states(spark, data_dir), judged, "rate", 1)
     named = winners.selectExpr("study_name", "concat(study_name, '__', trial_number) AS submission", "trial_id")
-    submitted = named.join(counted.where("split_name = 'test'"), "trial_id")
+    submitted = salted_join(counted.where("split_name = 'test'"), named, ["trial_id"], ["id"])
     submitted = materialize(submitted.select(*named.columns, "id", "predicted"))
     files = as_submission(submitted, "RATE", keep=["submission"])
     Outputs(spark, "best_trial_submissions", output_dir).csv("submissions", files, partition_by=["submission"])
@@ -96,8 +97,9 @@ def prediction_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = materialize(_counted(spark, data_dir, "test").select("trial_id", "id", "predicted"))
     complete = _states(spark, data_dir).where("trial_state = 'COMPLETE'")
     pairs = trials.consecutive_trials(complete.join(rated.select("trial_id").distinct(), "trial_id"))
-    previous = pairs.join(rated.withColumnRenamed("trial_id", "previous_trial_id"), "previous_trial_id")
-    return metrics.prediction_diff(previous, pairs.join(rated, "trial_id"), [*pairs.columns, "id"])
+    keys = ("previous_trial_id", "trial_id")
+    sides = (salted_join(rated.withColumnRenamed("trial_id", key), pairs, [key], ["id"]) for key in keys)
+    return metrics.prediction_diff(*sides, [*pairs.columns, "id"])
 
 
 def ensemble_vote(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from ratemill.functions.arrays import small_table
-from ratemill.operators import ordering, split
+from ratemill.operators import ordering, relational, split
 from ratemill.operators.quantiles import QUARTILES, RankedValues, among_highest, column_quantiles, even_shares
 from tests.support import blobs, fetch, labelled
 
@@ -126,3 +126,15 @@ def test_repeated_folds_are_even_and_independent(spark):
     assert (sizes.max(axis=1) - sizes.min(axis=1)).max() == 1
     folds = rows.fold_no.to_numpy().reshape(3, -1)
     assert 0.12 < (folds[0] == folds[1]).mean() < 0.28
+
+
+def test_a_salted_join_splits_a_hot_key_and_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_PART", 256)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    left = session.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    right = session.range(0, 30_000, 2).union(session.range(1)).selectExpr("id AS key", "-id AS value")
+    joined = relational.salted_join(left, right, ["key"], ["id"], "left")
+    assert sorted(joined.collect()) == sorted(left.join(right, "key", "left").collect())
+    sizes = joined.selectExpr("key", "spark_partition_id() AS task").where("key = 0").groupBy("task").count().collect()
+    assert len(sizes) == 8 and max(size for _, size in sizes) < 7_000
