@@ -1,6 +1,7 @@
 """What jobs need from the cluster: shared storage, reliable checkpoints and the library's code."""
 
 import io
+import logging
 import math
 import re
 import tempfile
@@ -21,7 +22,10 @@ from ratemill.sources import files
 SELF_SPLITTING_ROWS = 500_000
 # Even the smallest table is split, so that small runs merge partial results just as large ones do.
 MIN_TASKS = 2
+CHECKPOINT_CLEANER = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
+log = logging.getLogger("ratemill")
+_inspected_contexts: WeakSet = WeakSet()
 _supplied_contexts: WeakSet = WeakSet()
 _supply_lock = Lock()
 
@@ -37,6 +41,10 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="ratemill-")
     if current is None:
         context.setCheckpointDir(folder)
+    if context not in _inspected_contexts:
+        _inspected_contexts.add(context)
+        if context.getConf().get(CHECKPOINT_CLEANER, "false").lower() != "true":
+            log.warning("checkpoints will stay in %s, because %s is not set", folder, CHECKPOINT_CLEANER)
     return folder.rstrip("/")
 
 

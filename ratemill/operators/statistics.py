@@ -4,7 +4,7 @@ Turning a row into ``(feature, value)`` cells lets one small, map-side combined
 number of columns, classes or trials. Results are dictionaries keyed by the tuple of ``by`` values.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -29,6 +29,17 @@ class Summary(NamedTuple):
     mean: float
     variance: float
 
+    @classmethod
+    def of_all(cls, parts: Iterable["Summary"]) -> "Summary":
+        """The summary of the parts' values taken together."""
+        if not (parts := [part for part in parts if part.size]):
+            return cls(0, np.inf, -np.inf, 0.0, 0.0)
+        sizes, lows, highs, means, variances = zip(*parts)
+        size, low, high = sum(sizes), min(lows), max(highs)
+        mean = low if low == high else float(np.average(means, weights=sizes))
+        variance = np.average(variances + np.square(np.subtract(means, mean)), weights=sizes)
+        return cls(size, low, high, mean, float(variance))
+
 
 def vector_cells(df: DataFrame, *keep: str, source: str = "vector") -> DataFrame:
     """One row per non-missing entry of an array: its position ``feature`` and its ``value``."""
@@ -112,6 +123,6 @@ def class_summary(df: DataFrame, roles: Roles) -> ClassSummary:
     labelled = df.withColumn("_class", F.col(quote(roles.label)))
     found = summaries(cells(labelled, roles.features, "_class"), ["_class", "feature"])
     labels = sorted({label for label, _ in found})
-    absent = Summary(0, np.inf, -np.inf, 0.0, 0.0)
+    absent = Summary.of_all([])
     table = [found.get((label, at), absent) for label in labels for at in range(len(roles.features))]
     return ClassSummary(labels, *np.transpose(table).reshape(len(absent), len(labels), len(roles.features)))

@@ -1,7 +1,6 @@
 """Rate records with one model at fixed settings."""
 
 import math
-import statistics
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,27 +9,25 @@ from ratemill.cluster import concurrently, materialize
 from ratemill.functions.arrays import small_table
 from ratemill.functions.draws import DEFAULT_SEED
 from ratemill.functions.sql import with_expressions
-from ratemill.models.classifier import Classifier, predict_points
+from ratemill.models.classifier import Classifier
 from ratemill.models.ensembles import Bagging, Boosting, SingleTree, TreeModel, fit_tree_models, fit_trees
 from ratemill.models.kernels import Kernel
 from ratemill.models.knn import NeighborClassifier, winning_label
 from ratemill.models.logistic import TOLERANCE, Logistic, fit_logistic, train_logistic
-from ratemill.models.naive_bayes import GaussianRule, fit_categorical_nb, fit_gaussian_nb
+from ratemill.models.naive_bayes import fit_categorical_nb, fit_gaussian_nb
 from ratemill.models.svm import Svm, fit_svm, fit_svms
 from ratemill.models.training import Fit, TrainingRows
 from ratemill.models.trees import Growth
 from ratemill.operators.bins import fit_uniform_bins
 from ratemill.operators.metrics import SCORES, class_scores
-from ratemill.operators.moments import as_class_summary, class_moments
 from ratemill.operators.points import to_points
 from ratemill.operators.relational import union_tagged
 from ratemill.operators.split import repeated_folds, split_stratified
 from ratemill.plans.records import FEATURES, ROLES, encode, fitting_rows, prepared_tables, read_table, stack
 from ratemill.sources.sinks import Outputs
+from ratemill.tuning.baseline import baseline_predictions
 from ratemill.tuning.folds import Folds
 from ratemill.tuning.recipe import compare_models, fit_recipe, on_features
-from ratemill.tuning.steps import Impute, Scale
-from ratemill.tuning.variants import prepare_folds
 
 __all__ = [
     "baseline_class_report",
@@ -58,12 +55,7 @@ def baseline_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Medians, scales and the model are all fitted without the fold that they are applied to.
     """
-    points = to_points(encode(read_table(spark, data_dir, "train_raw")), ROLES)
-    prepared = prepare_folds(points, 5, [Impute("median"), Scale("standard")])
-    moments = class_moments(prepared.fitting)
-    labels = sorted({label for own in moments.values() for label in own})
-    models = {variant: (variant, GaussianRule.of(as_class_summary(own), labels)) for variant, own in moments.items()}
-    predictions = predict_points(prepared.real.where("split = 'validation'"), models, labels, "fold")
+    predictions = baseline_predictions(to_points(encode(read_table(spark, data_dir, "train_raw")), ROLES))
     return class_scores(predictions, "label").selectExpr("label AS rate", "support", "predicted_count", *SCORES)
 
 
@@ -191,10 +183,9 @@ def _tree_ensemble(spark: SparkSession, data_dir: str, settings: TreeModel, seed
 
 def _bagged(outputs: Outputs, model: Classifier, rated: DataFrame) -> DataFrame:
     members = model.rule.members
-    accuracies = [member.holdout_accuracy for member in members if member.holdout_accuracy is not None]
     outputs.report(
         trees=[{"features": [FEATURES[at] for at in own.columns], "accuracy": own.holdout_accuracy} for own in members],
-        mean_accuracy=statistics.fmean(accuracies) if accuracies else None,
+        mean_accuracy=model.rule.left_out_accuracy,
     )
     return rated.selectExpr("* EXCEPT (vote_weight)", "int(vote_weight) AS vote_count")
 
