@@ -17,8 +17,7 @@ from ratemill.tuning.study import Trial
 
 METRICS = ("euclidean", "manhattan", "chebyshev")
 NAIVE_BAYES_SCALERS = ("standard", "unit_norm", "quantile", "power")
-# Boosting is sequential, so long ensembles are tried late: 100 more trees are allowed every this many trials.
-TRIALS_PER_TREE_STEP = 10
+ROOT_OFFSETS = (-2, -1, 0, 1, 2)
 
 SMALL_SVM_GRID = grid(C=(0.1, 1, 10, 100, 1000), gamma=(0.1, 1, 10, 100, 1000), kernel=("linear", "rbf", "sigmoid"))
 LARGE_SVM_GRID = grid(
@@ -152,8 +151,7 @@ def svm_model(params: dict, columns: tuple[int, ...] | None = None) -> Svm:
     return Svm(params["C"], kernel, params.get("balanced", False), columns=columns)
 
 
-def tree_space(trial: Trial) -> None:
-    """Draws params in the layout of a saved parameter file, so that any trial can be replayed."""
+def _draw_tree_preparation(trial: Trial) -> None:
     if trial.choice("imputer_type", ("KNN", "SI")) == "KNN":
         trial.integer("n_neighbors", 2, 10)
     else:
@@ -168,11 +166,29 @@ def tree_space(trial: Trial) -> None:
             trial.integer("k", 2, width)
         else:
             trial.integer("percentile", 10, 90, step=10)
-    trial.integer("n_trees", 100, min(1000, 100 * (1 + trial.number // TRIALS_PER_TREE_STEP)), step=100)
+
+
+def tree_space(trial: Trial) -> None:
+    """A preparation and boosted trees, in the layout of a saved parameter file, so that any trial can be replayed."""
+    _draw_tree_preparation(trial)
+    trial.integer("n_trees", 100, 1000, step=100)
     trial.integer("depth", 2, 6)
     trial.params |= {"model": "BOOSTING", "criterion": "gini", "splitter": "best", "balance_weights": None}
 
 
+def tree_family_space(trial: Trial) -> None:
+    """Like :func:`tree_space`, with one tree, bagging, or a forest on about the square root of the features."""
+    _draw_tree_preparation(trial)
+    if trial.choice("model", ("SIMPLE", "BAGGING", "RF")) != "SIMPLE":
+        trial.integer("n_trees", 100, 1000, step=100)
+    if trial.params["model"] == "RF":
+        trial.choice("features_from_root", ROOT_OFFSETS)
+    trial.integer("depth", 2, 6)
+    trial.choice("criterion", ("gini", "entropy"))
+    trial.choice("splitter", SPLITTERS)
+    trial.choice("balance_weights", ("balanced", None))
+
+
 class _Checked:
     """Reads saved params, with a ValueError for a missing key or a value that isn't allowed."""
 
@@ -228,4 +244,6 @@ def tree_model(params: dict) -> TreeModel:
         return SingleTree(growth)
     if kind == "BOOSTING":
         return Boosting(growth, read.count("n_trees"))
+    if kind == "RF" and "features_from_root" in params:
+        return Bagging(growth, read.count("n_trees"), read.choice("features_from_root", ROOT_OFFSETS), from_root=True)
     return Bagging(growth, read.count("n_trees"), read.count("n_features") if kind == "RF" else None)

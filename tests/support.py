@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -73,6 +74,35 @@ def nearest_others(table: np.ndarray, k: int, allowed: np.ndarray | bool = True)
     return [[at for at in np.argsort(row, kind="stable")[:k] if row[at] < np.inf] for row in table]
 
 
+def distances_in_parts(queries: np.ndarray, candidates: np.ndarray, metric: str = "euclidean") -> np.ndarray:
+    return np.vstack([distances(part, candidates, metric) for part in np.array_split(queries, len(queries) // 8 + 1)])
+
+
+def ordered_folds(truth: np.ndarray, folds: int) -> np.ndarray:
+    """Unshuffled stratified folds of rows that are sorted by id, given a flag for each class."""
+    return ((truth.cumsum(axis=0) - 1) * folds // truth.sum(axis=0))[truth]
+
+
+def vote(away: np.ndarray, ballots: np.ndarray, weighting: str) -> np.ndarray:
+    """Each row's winning class, from its neighbours' ascending distances and their flags for each class."""
+    closeness = np.where(away[:, :1] == 0, away == 0, 1 / np.where(away, away, 1))
+    return (ballots * (closeness[..., None] if weighting == "distance" else 1)).sum(axis=1).argmax(axis=1)
+
+
+def vote_scores(train: pd.DataFrame) -> dict[tuple, float]:
+    """The mean accuracy over ten folds of each metric, odd k up to 31 and weighting."""
+    train, scores = train.sort_values("id"), {}
+    rows, truth = train.drop(columns=["id", "rate"]).to_numpy(), pd.get_dummies(train.rate).to_numpy()
+    folds = ordered_folds(truth, 10)
+    for metric in ("euclidean", "manhattan", "chebyshev"):
+        away = np.where(folds[:, None] == folds, np.inf, distances_in_parts(rows, rows, metric))
+        near = np.argsort(away, kind="stable")
+        for k, weighting in product(range(1, 32, 2), ("uniform", "distance")):
+            winners = vote(np.take_along_axis(away, near[:, :k], axis=1), truth[near[:, :k]], weighting)
+            scores[metric, k, weighting] = pd.Series(winners == truth.argmax(axis=1)).groupby(folds).mean().mean()
+    return scores
+
+
 def outlier_factors(rows: np.ndarray, k: int) -> np.ndarray:
     table = distances(rows, rows)
     near = np.array(nearest_others(table, k))

@@ -2,12 +2,14 @@
 
 import json
 import math
-from itertools import combinations
+from itertools import combinations, product
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from ratemill.models.knn import predict_by_votes
 from ratemill.plans import (
     classifiers,
     exploration,
@@ -25,9 +27,9 @@ from ratemill.plans import (
 )
 from ratemill.plans.records import FEATURES, SKEWED
 from ratemill.plans.records_sql import CODED, PREPARED
-from ratemill.tuning.study import propose
-from tests.comparison import run_sql
-from tests.support import Job, distances, fetch, read_csv_folder, read_report, running
+from ratemill.tuning.study import MAX_WAVE_TRIALS, propose
+from tests.comparison import assert_same_rows, run_sql
+from tests.support import Job, distances, fetch, ordered_folds, read_csv_folder, read_report, running, vote_scores
 
 X = list(FEATURES)
 
@@ -40,17 +42,29 @@ def records(run, sql: str = CODED) -> pd.DataFrame:
     return run_sql(run.tables, f"FROM {sql} ORDER BY dataset, id")
 
 
-@running(searches.tree_search, trials=2)
-def test_tree_search_keeps_each_trials_tables(run):
-    history = read_csv_folder(run.output / "history", sep=";")
-    assert sorted(history.params) == sorted(run.rows.params) and len(history) == 2
+# The seeds draw short ensembles, and for the family search one trial of each model.
+@pytest.mark.parametrize(
+    ("job", "lead"),
+    [
+        (Job(searches.tree_search, medium=True, trials=2, seed=285), 0.1),
+        (Job(searches.tree_family_search, medium=True, trials=3, seed=124), 0.15),
+    ],
+)
+def test_tree_search_keeps_each_trials_tables(run, job, lead):
+    history, report = read_csv_folder(run.output / "history", sep=";"), read_report(run.output)
+    assert sorted(history.params) == sorted(run.rows.params) and len(history) == job.options["trials"]
+    assert run.rows.accuracy.max() > run.table("train_raw").rate.value_counts(normalize=True).max() + lead
+    bagged = run.rows[run.rows.params.str.contains('"BAGGING"|"RF"')]
+    assert sorted(own["trial_number"] for own in report["ensembles"]) == sorted(bagged.trial_number)
+    assert all(0.25 < own["left_out_accuracy"] < 1 for own in report["ensembles"])
+    assert "model" not in run.rows or sorted(run.rows.model) == ["BAGGING", "RF", "SIMPLE"]
     for trial in run.rows.itertuples():
         folder = run.output / "trials" / f"trial_number={trial.trial_number}"
         train, held_out = (pd.read_parquet(folder / f"table={name}") for name in ("train", "held_out"))
         rated = held_out.merge(read_csv_folder(folder / "table=predictions"), left_on="id", right_on="ID")
         assert len(rated) == len(run.table("train_raw")) * 3 // 10 < len(train)
         assert trial.accuracy == pytest.approx((rated.RATE == rated.rate).mean())
-        assert trial.is_best == (read_report(run.output)["best_folder"] == str(folder))
+        assert trial.is_best == (report["best_folder"] == str(folder))
 
 
 @running(classifiers.adaboost, classifiers.bagging, classifiers.subspace_forest, medium=True)
@@ -82,6 +96,28 @@ def test_submission_beats_the_majority_rating(run, share, header, lead):
     assert written.to_dict("list") == {"ID": test.id.tolist(), header: test.predicted.tolist()}
     (reported,) = (scores["accuracy"] for scores in read_report(run.output)["scores"] if scores["held_out"])
     assert reported == pytest.approx((held_out.predicted == held_out.rate).mean())
+    assert not read_report(run.output).get("unconverged_fits")
+
+
+@running(submissions.naive_bayes_submission, medium=True)
+def test_naive_bayes_submission_follows_from_its_split(run):
+    rows = records(run, PREPARED).merge(run.rows[["dataset", "id", "held_out", "predicted"]])
+    fitting, levels = (rows.dataset == "train") & ~rows.held_out, np.linspace(0, 1, 600)
+
+    def uniform(values: pd.Series) -> np.ndarray:
+        marks = np.quantile(values[fitting], levels)
+        middle = (np.interp(values, marks, levels) - np.interp(-values, -marks[::-1], -levels[::-1])) / 2
+        return np.where(values <= marks[0], 0, np.where(values >= marks[-1], 1, middle))
+
+    mapped = rows[X].apply(uniform)
+    means = mapped[fitting].groupby(rows.rate).transform("mean")
+    codes = (mapped[(means.var() / (mapped[fitting] - means).var()).nlargest(13).index] * 16).clip(upper=15).astype(int)
+    scores = {
+        rate: np.log(len(own))
+        + sum(np.log((np.bincount(own[name], minlength=16) + 1) / (len(own) + 16))[codes[name]] for name in codes)
+        for rate, own in codes[fitting].groupby(rows.rate)
+    }
+    assert rows.predicted.tolist() == pd.DataFrame(scores).idxmax(axis=1).tolist()
 
 
 def test_a_submission_is_compared_with_the_previous_one(spark, odd_tables, tmp_path):
@@ -93,10 +129,14 @@ def test_a_submission_is_compared_with_the_previous_one(spark, odd_tables, tmp_p
     assert lead_over_majority(rated[rated.dataset == "train"]) > 0.1
 
 
-@running(sweeps.svm_preparation_sweep)
+@running(sweeps.svm_preparation_sweep, landmarks=16)
 def test_every_preparation_is_scored_on_the_same_records(run):
     lines = run.rows[run.rows.report_line == "weighted avg"]
-    assert len(lines.drop_duplicates(["scaler", "imputer_k", "drop_outliers", "smote"])) == len(lines) == 24
+    treatments = [("minmax", False, False), ("standard", False, False), ("minmax", True, False), ("minmax", False, True)]
+    listed = zip(zip(lines.scaler, lines.drop_outliers, lines.smote), lines.imputer_k.fillna(0))
+    assert sorted(listed) == sorted(product(treatments, range(20)))
+    confusions = pd.DataFrame(read_report(run.output)["held_out_confusion"])
+    assert confusions.groupby("preparation_no").row_count.sum().tolist() == lines.support.tolist()
     assert set(lines.support) == {math.ceil(len(run.table("train_raw")) * 3 / 10)}
     assert lines.recall_score.median() > run.table("train_raw").rate.value_counts(normalize=True).max()
 
@@ -120,6 +160,72 @@ def test_search_scores_follow_from_the_stored_predictions(run, job):
         assert written.RATE.tolist() == submitted.predicted.tolist()
 
 
+@running(searches.naive_bayes_search, searches.knn_search, medium=True, trials=4)
+def test_the_best_trial_has_a_fitness_of_at_least_a_half(run):
+    assert run.rows.fitness[run.rows.is_best].item() >= 0.5
+
+
+def test_a_stopped_search_keeps_the_trials_of_its_finished_waves(spark, odd_tables, tmp_path, monkeypatch):
+    def stop_at_second_wave(*arguments):
+        monkeypatch.setattr(searches, "predict_by_votes", Mock(side_effect=KeyboardInterrupt))
+        return predict_by_votes(*arguments)
+
+    monkeypatch.setattr(searches, "predict_by_votes", stop_at_second_wave)
+    monkeypatch.setattr(spaces, "filter_steps", lambda params: [])
+    with pytest.raises(KeyboardInterrupt):
+        searches.knn_search(spark, odd_tables, str(tmp_path))
+    assert pd.read_parquet(tmp_path / "trial_results").state.tolist() == ["COMPLETE"] * MAX_WAVE_TRIALS
+
+
+@running(neighborhoods.lof_filter, sampling.near_miss, sampling.tomek_links)
+def test_the_kept_records_are_written_whole(run):
+    given, written = run.table("train_prepared").set_index("id"), pd.read_parquet(run.output / "kept").set_index("id")
+    assert 0 < len(written) < len(given)
+    pd.testing.assert_frame_equal(written.sort_index(), given.loc[sorted(run.rows.id[run.rows.kept])])
+
+
+@running(preparation.prepare_shared_tables, preparation.prepare_outlier_free_tables)
+def test_both_prepared_tables_are_written(run):
+    for name, columns in (("train", ["id", *X, "rate"]), ("test", ["id", *X])):
+        returned, written = run.rows[run.rows.dataset == name][columns], read_csv_folder(run.output / name)
+        assert len(written) and written.notna().all(axis=None)
+        assert_same_rows(returned, written)
+
+
+@running(features.drop_collinear)
+def test_both_tables_are_written_without_the_collinear_features(run):
+    kept = [name for name in X if name in set(run.rows.feature[~run.rows.dropped])]
+    assert len(kept) < len(X)
+    for name, columns in (("train", ["id", *kept, "rate"]), ("test", ["id", *kept])):
+        assert_same_rows(pd.read_parquet(run.output / name), run.table(f"{name}_prepared")[columns])
+
+
+@running(sweeps.knn_grid_search)
+def test_every_vote_is_scored_as_by_brute_force(run):
+    expected = vote_scores(run.table("train_prepared"))
+    assert len(run.rows) == len(expected) == 96
+    for own in run.rows.itertuples():
+        assert own.mean_accuracy == pytest.approx(expected[own.metric, own.k, own.weighting])
+    assert run.rows.mean_accuracy[run.rows.is_best].item() == pytest.approx(max(expected.values()))
+
+
+@running(classifiers.cross_validate_logistic, medium=True)
+def test_fold_accuracies_are_those_of_the_exact_optimum(run):
+    train = run.table("train_prepared").sort_values("id")
+    design, truth = np.column_stack([train[X], np.ones(len(train))]), pd.get_dummies(train.rate).to_numpy()
+    folds, penalised = ordered_folds(truth, 5), np.tile(np.append(np.ones(len(X)), 1e-9), 4)
+    for own in run.rows.itertuples():
+        rows, weights = design[folds != own.fold_no], np.zeros((4, design.shape[1]))
+        for damping in [0.3] * 10 + [1] * 10:
+            logits = rows @ weights.T
+            chances = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
+            slope = ((chances - truth[folds != own.fold_no]).T @ rows).ravel() + penalised * weights.ravel()
+            blocks = [[(rows.T * chances[:, a] * ((a == b) - chances[:, b])) @ rows for b in range(4)] for a in range(4)]
+            weights -= damping * np.linalg.solve(np.block(blocks) + np.diag(penalised), slope).reshape(weights.shape)
+        right = (design @ weights.T).argmax(axis=1) == truth.argmax(axis=1)
+        assert own.accuracy == pytest.approx(right[folds == own.fold_no].mean())
+
+
 @running(sweeps.knn_imputer_sweep)
 def test_imputer_sweep_matches_brute_force(run):
     given = records(run).query("dataset == 'train'")
@@ -128,7 +234,7 @@ def test_imputer_sweep_matches_brute_force(run):
     scaled = (values - low) / np.where(high > low, high - low, 1)
     donors = np.argsort(distances(scaled, scaled[:known], "shared_euclidean"), kind="stable")
     folds = np.full(len(given), -1)
-    folds[:known] = ((truth[:known].cumsum(axis=0) - 1) * 5 // truth[:known].sum(axis=0))[truth[:known]]
+    folds[:known] = ordered_folds(truth[:known], 5)
     assert sorted(run.rows.imputer_k) == list(range(1, 20))
     for own in run.rows.itertuples():
         filled = scaled.copy()
@@ -153,10 +259,12 @@ def test_replay_skips_invalid_files_and_writes_the_others(run):
         assert sorted(test.id) == sorted(submission.ID) and test.notna().all(axis=None)
 
 
-def test_every_tree_trial_can_be_replayed():
-    trials = [propose(spaces.tree_space, 1, number) for number in range(200)]
+@pytest.mark.parametrize("space", [spaces.tree_space, spaces.tree_family_space])
+def test_every_tree_trial_can_be_replayed(space):
+    trials = [propose(space, 1, number) for number in range(200)]
     assert all(replay.parse_params(json.dumps(own)) == replay.parse_params(repr(own)) == own for own in trials)
-    assert {own["n_trees"] for own in trials} == set(range(100, 1001, 100))
+    assert {own.get("n_trees", 100) for own in trials} == set(range(100, 1001, 100))
+    assert max(own.get("n_trees", 100) for own in trials[:10]) > 500
 
 
 # These texts are made up: code, a wrong type, and a dictionary that lacks keys.
