@@ -1,0 +1,4 @@
+import os
+
+# Jobs run side by side here, and NumPy's own threads would only fight Spark's for the cores.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

@@ -114,7 +114,7 @@ def folder(small_tables, tmp_path_factory) -> str:
     ],
 )
 def test_job_gives_the_known_answer(spark, folder, job, expected):
-    assert sorted(map(tuple, job(spark, folder).collect())) == list(map(pytest.approx, expected))
+    assert sorted(job(spark, folder).collect()) == [tuple(map(pytest.approx, row)) for row in expected]
 
 
 def test_known_box_plot(spark, folder):
