@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.cluster import materialize
+from ratemill.llm.checkpoints import compact
 from ratemill.llm.columns import column, unused_name
 from ratemill.operators.relational import shuffle_join
 
@@ -67,8 +68,8 @@ class BloomFilter:
         hashes = df.select(F.xxhash64(key).alias("hashed"))
         counters = hashes.groupBy(F.expr(f"hashed & {words - 1}L AS word")).agg(F.count("*").alias("keys"), *sums)
         names = [f"lane{lane}" for lane in range(LANES)]
-        above_one = "IF(keys > {limit}, -1L, {0} >> 1 | {0} >> 2 | {0} >> 3) & {lowest}L AS {0}"
-        twice = counters.selectExpr("word", *(above_one.format(n, limit=COUNTER_LIMIT, lowest=LOWEST_BITS) for n in names))
+        above_one = {own: f"IF(keys > {COUNTER_LIMIT}, -1L, {own} >> 1 | {own} >> 2 | {own} >> 3)" for own in names}
+        twice = counters.selectExpr("word", *(f"{bits} & {LOWEST_BITS}L AS {name}" for name, bits in above_one.items()))
         useful = twice.where(F.least(*names) > 0).selectExpr("word", f"{_interleaved(names)} AS bits")
         return cls._folded(useful, words, max_words)
 
@@ -78,14 +79,14 @@ class BloomFilter:
         placed = bits.selectExpr(f"word & {words - 1}L AS word", "bits")
         unions = ", ".join(f"bit_or(IF(word % {WORDS_PER_ROW} = {at}, bits, 0L))" for at in range(WORDS_PER_ROW))
         rows = placed.groupBy(F.expr(f"word div {WORDS_PER_ROW} AS row")).agg(F.expr(f"array({unions}) AS words"))
-        return cls(materialize(rows), words)
+        return cls(materialize(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)), words)
 
     def split(self, df: DataFrame, key: Column | str) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key is not. Neither is shuffled."""
         hashed, row, words = (unused_name(df, stem) for stem in ("hashed", "row", "words"))
         word = f"({hashed} & {self.words - 1}L)"
-        probes = df.withColumn(hashed, F.xxhash64(key))
-        found = probes.join(F.broadcast(self.rows.toDF(row, words)), F.expr(f"{word} div {WORDS_PER_ROW} = {row}"), "left")
+        probes, bits = df.withColumn(hashed, F.xxhash64(key)), F.broadcast(self.rows.toDF(row, words))
+        found = probes.join(bits, F.expr(f"{word} div {WORDS_PER_ROW} = {row}"), "left")
         missing_bits = F.expr(f"{_mask(hashed)} & ~coalesce({words}[int({word} % {WORDS_PER_ROW})], 0L)")
         return tuple(found.where(test).drop(hashed, row, words) for test in (missing_bits == 0, missing_bits != 0))
 
@@ -96,7 +97,7 @@ class BloomFilter:
 
 def without_singletons(df: DataFrame, key: str) -> DataFrame:
     """All rows whose key occurs more than once, and a few others. Only the keys are shuffled."""
-    repeated = materialize(df.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key))
+    repeated = compact(df.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key))
     return BloomFilter.of(repeated, key).passed(df, key)
 
 

@@ -1,24 +1,58 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by local contraction, then large-star and small-star steps (Kiveris et al., 2014)."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.cluster import materialize
+from ratemill.llm.batches import prepare_workers
+from ratemill.llm.checkpoints import compact
 from ratemill.operators.relational import salted_join
 
+LINKS_PER_BLOCK = 1 << 18
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """Turn links between ``high`` and a smaller ``low`` into one link from each node to its component's least.
 
-    The least node itself has no row. Every step is a map-side combined minimum and a join whose hot keys are split,
-    and a path of n nodes takes about log2(n) of them.
+    The least node itself has no row. Bounded blocks of links are first reduced to stars without a shuffle. Each
+    further step is a map-side combined minimum and a salted join, and a path of n nodes takes about log2(n) of them.
     """
-    links = materialize(links.select("high", "low").distinct())
+
+    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = []
+        for batch in batches:
+            block.append(batch)
+            if sum(map(len, block)) >= links_per_block:
+                yield _as_stars(pa.concat_batches(block))
+                block = []
+        if block:
+            yield _as_stars(pa.concat_batches(block))
+
+    prepare_workers(links.sparkSession)
+    links = materialize(links.select("high", "low"))
+    links = compact(links.coalesce(links.count() // links_per_block + 1).mapInArrow(contract, links.schema))
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = compact(_small_star(compact(_large_star(links))))
     return links
 
 
+def _as_stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    """Hook each tree to the least tree that it touches and flatten the trees, until no link joins two of them."""
+    nodes, ends = np.unique([end.to_numpy(zero_copy_only=False) for end in links.columns], return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != (higher := roots[roots])).any():
+            roots = higher
+        ends = roots[ends]
+    leaves = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.record_batch([nodes[leaves], nodes[roots[leaves]]], schema=links.schema)
+
+
 def _least_neighbors(links: DataFrame, name: str) -> DataFrame:
     return links.groupBy("high").agg(F.min("low")).toDF(name, "least")
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ratemill.cluster import materialize
 from ratemill.llm.batches import batch_column, list_array
 from ratemill.llm.bloom import BloomFilter, look_up, without_singletons
+from ratemill.llm.checkpoints import compact
 from ratemill.llm.columns import column, text_of, unused_name
 from ratemill.llm.components import connected_components
 from ratemill.llm.prefixes import SIGNATURE, PrefixScheme, frequency_grades, shingle_sets
@@ -54,13 +55,13 @@ class JaccardJoin:
 
         linkable = self._signed.where("size > 0 AND id IS NOT NULL")
         equal = with_aggregates(linkable.select("id", "digest"), ["digest"], ["id"], "min(id) AS value")
-        copies = materialize(equal.where("id > value").selectExpr("struct(id, digest) AS key", "value").distinct())
+        copies = compact(equal.where("id > value").selectExpr("struct(id, digest) AS key", "value").distinct())
         self._copy_links = copies.selectExpr("key.id AS high", "value AS low")
         representatives = look_up(linkable, F.struct("id", "digest"), copies, "original").where("original IS NULL")
         postings = representatives.selectExpr("id", "size", "rarity", "matches", "posexplode(prefix) AS (at, shingle)")
         # ``rest`` counts the shingles from this one to the end of the set, which bounds the overlap still to come.
         postings = postings.selectExpr("shingle", "struct(rarity, id, size, matches, size - at AS rest) AS one")
-        self._postings = materialize(without_singletons(postings, "shingle"))
+        self._postings = compact(without_singletons(postings, "shingle"))
 
     def copies(self) -> DataFrame:
         """Each document ``high`` whose set equals that of its representative ``low``."""
@@ -78,8 +79,8 @@ class JaccardJoin:
         """
         first = connected_components(self._verified(self._pairs_with_hubs()).union(self._copy_links))
         parts = skew_join(self._postings.selectExpr("*", "one.id AS high"), first, ["high"], "left")
-        further = self._verified(self._pairs_between(materialize(parts.selectExpr("shingle", "one", "nvl(low, high) part"))))
-        roots = connected_components(first.union(further))
+        parts = compact(parts.selectExpr("shingle", "one", "nvl(low, high) AS part"))
+        roots = connected_components(first.union(self._verified(self._pairs_between(parts))))
         return shuffle_join(self._signed.selectExpr("id AS high", "size"), roots, ["high"], "left").select(
             F.col("high").alias(self._id_col),
             F.col("size").alias("n_shingles"),
@@ -91,7 +92,7 @@ class JaccardJoin:
         groups = self.groups().toDF("key", "size", "root").where("key IS NOT NULL")
         verdicts = groups.groupBy("key").agg(F.expr("min(root) = key AS value"), F.count("*").alias("rows"))
         leads, own_id = unused_name(self._docs, "leads"), column(self._id_col)
-        marked = look_up(self._docs, own_id, materialize(verdicts.where("NOT value OR rows > 1")), leads)
+        marked = look_up(self._docs, own_id, compact(verdicts.where("NOT value OR rows > 1")), leads)
         row = F.max_by(F.struct(*map(column, self._docs.columns)), text_of(self._text_col))
         repeated = marked.where(leads).groupBy(own_id.alias("id")).agg(row.alias("row")).select("row.*")
         return marked.where(f"{leads} IS NULL").drop(leads).union(repeated)
@@ -131,7 +132,7 @@ class JaccardJoin:
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates that link, judged on their whole sets. Only their own texts are shingled again."""
-        candidates = materialize(candidates)
+        candidates = compact(candidates)
         ends = "greatest(one, other) AS high", "least(one, other) AS low"
         if not candidates.count():
             return candidates.selectExpr(*ends)

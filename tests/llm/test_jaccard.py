@@ -87,10 +87,11 @@ def test_links_and_copies_lose_no_pair_at_another_width_and_threshold(spark, row
     assert set(map(tuple, join.copies().collect())) == copies
 
 
-def test_components_of_a_long_shuffled_path_and_a_star(spark):
+@pytest.mark.parametrize("links_per_block", [100, 1000])
+def test_components_of_a_long_shuffled_path_and_a_star(spark, links_per_block):
     path = random.Random(1).sample(range(200), 200)
     links = {(max(pair), min(pair)) for pair in zip(path, path[1:])} | {(999, leaf) for leaf in range(500, 600)}
-    found = connected_components(small_table(spark, links, "high bigint, low bigint")).collect()
+    found = connected_components(small_table(spark, links, "high bigint, low bigint"), links_per_block).collect()
     assert sorted(found) == sorted((node, root) for node, root in least_reachable(links).items() if node != root)
 
 
