@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ratemill.cluster import materialize
 from ratemill.llm.batches import batch_column, prepare_workers
 from ratemill.llm.bloom import BloomFilter, look_up, without_singletons
+from ratemill.llm.checkpoints import compact
 from ratemill.llm.columns import WORD, column, unused_name
 from ratemill.llm.edits import neighbourhood, within_edits
 from ratemill.operators.ordering import number_rows
@@ -40,7 +41,9 @@ def dedup_lines(
     All other columns are kept. A line of n characters has about ``n ** max_edits`` variants.
     """
     document = F.struct(column(id_col).alias("id"), F.xxhash64(column(text_col)).alias("text"))
-    lines = docs.select(document.alias("document"), F.posexplode_outer(F.split(column(text_col), "\n")).alias("no", "line"))
+    split = F.split(column(text_col), "\n")
+    lines = docs.select(document.alias("document"), split.alias("lines"))
+    lines = lines.selectExpr("document", "posexplode_outer(lines) AS (no, line)")
     lines = lines.where(F.col("document.id").isNotNull() & F.col("line").rlike(WORD))
     lines = lines.selectExpr("struct(document.id, document.text, no) AS place", "line", "char_length(line) AS length")
     segments = f"IF(length >= {min_length}, {_segment_keys(max_edits)}, NULL) AS segments"
@@ -53,8 +56,8 @@ def dedup_lines(
     by_document = removed.groupBy(F.struct("id", "text").alias("key")).agg(F.collect_set("no").alias("value"))
 
     gone, parts = unused_name(docs, "gone"), unused_name(docs, "lines")
-    marked = look_up(docs, document, materialize(by_document), gone)
-    marked = marked.withColumn(parts, F.when(F.col(gone).isNotNull(), F.split(column(text_col), "\n")))
+    marked = look_up(docs, document, compact(by_document), gone)
+    marked = marked.withColumn(parts, F.when(F.col(gone).isNotNull(), split))
     rest = F.expr(f"transform(array_except(sequence(0, size({parts}) - 1), {gone}), {gone}_ -> {parts}[{gone}_])")
     changes = {
         text_col: F.when(F.col(gone).isNull(), column(text_col)).otherwise(F.array_join(rest, "\n")),
@@ -87,9 +90,9 @@ def _suspects(lines: DataFrame, index: DataFrame) -> DataFrame:
     """
     segments = index.selectExpr("place", "digest", "explode(segments) AS segment")
     differ = F.expr("min(xxhash64(digest)) != max(xxhash64(digest)) AS differ")
-    shared = materialize(segments.groupBy("segment").agg(differ).where("differ").select("segment"))
+    shared = compact(segments.groupBy("segment").agg(differ).where("differ").select("segment"))
     sharing = keep_rows(BloomFilter.of(shared, "segment").passed(segments, "segment"), shared, ["segment"])
-    places = materialize(sharing.groupBy("digest").agg(F.min("place").alias("place")).select("place"))
+    places = compact(sharing.groupBy("digest").agg(F.min("place").alias("place")).select("place"))
     texts = keep_rows(BloomFilter.of(places, "place").passed(lines, "place"), places, ["place"])
     return number_rows(texts.select("place", "line").distinct(), ["place"], "rank")
 
@@ -116,13 +119,14 @@ def _later_variants(suspects: DataFrame, edits: int) -> DataFrame:
             yield _variant_batch(waiting)
 
     def verify(lines: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array([within_edits(one.as_py(), other.as_py(), edits) for one, other in zip(lines, others)], pa.bool_())
+        texts = zip(lines.to_pylist(), others.to_pylist())
+        return pa.array([within_edits(one, other, edits) for one, other in texts], pa.bool_())
 
     variants = suspects.select("rank", "line").mapInArrow(emit, "rank bigint, variant bigint, gaps bigint")
-    shared = materialize(without_singletons(variants, "variant"))
+    shared = compact(without_singletons(variants, "variant"))
     earliest = shared.groupBy("variant", "gaps").agg(F.min("rank").alias("earlier")).drop("gaps")
     meetings = salted_join(shared, earliest, ["variant"], ["rank"]).where("earlier < rank")
-    pairs = materialize(meetings.select("rank", "earlier").distinct())
+    pairs = compact(meetings.select("rank", "earlier").distinct())
     pairs = salted_join(pairs, suspects.selectExpr("rank AS earlier", "line AS other"), ["earlier"], ["rank"])
     pairs = skew_join(pairs, suspects, ["rank"])
     return pairs.where(batch_column(pairs, verify, "boolean", "line", "other")).select("place")
