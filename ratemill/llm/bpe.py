@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding, with the ids that ``tiktoken`` gives for the same ranks and pattern.
 
 Both are projections without a shuffle. The vocabulary is broadcast, and its size is that of its file. A pre-token
-of n bytes takes O(n log n) steps, so a megabyte without a space is no obstacle.
+of n bytes takes O(n log n) steps, so a megabyte without a space is no obstacle. What counts as a letter or digit
+follows the Unicode version of the installed ``regex`` package.
 
 A NULL text is encoded as the empty one, and NULL ids decode to no bytes. Every row is treated alone, so repeated
 rows and empty tables need no rule. All columns are kept, except one that has the name of the new column.

@@ -64,7 +64,8 @@ def repeated_spans(content: np.ndarray, lengths: np.ndarray, copies: np.ndarray,
     ``content`` holds the bytes of pieces of the given lengths, and each piece stands for so many ``copies``.
     """
     firsts = np.cumsum(lengths + 1) - lengths - 1
-    symbols = np.append(np.insert(content.astype(np.uint16) + FIRST_BYTE, np.cumsum(lengths), SEPARATOR), np.uint16(END))
+    separated = np.insert(content.astype(np.uint16) + FIRST_BYTE, np.cumsum(lengths), SEPARATOR)
+    symbols = np.append(separated, np.uint16(END))
     windows, weights = np.maximum(lengths - window + 1, 0), np.zeros(len(symbols), np.int32)
     weights[ranges(firsts, windows)] = np.repeat(np.minimum(copies, 2), windows)
 

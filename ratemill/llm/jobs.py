@@ -1,6 +1,11 @@
 """The corpus operators applied to stored tables, with the settings used in production.
 
-A data folder holds ``<table>.parquet`` for each of :data:`SCHEMAS`. Every job reads its whole table.
+Every job reads the whole of its tables, which need at least these columns:
+
+- ``documents``: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``;
+- ``labels``: ``doc_id`` and ``toxic``, for some of the documents;
+- ``pages``: ``page_id``, ``url`` and ``html``;
+- ``embeddings``: ``vec_id`` and ``embedding``.
 """
 
 import hashlib
@@ -39,20 +44,14 @@ __all__ = [
     "warc_revisits",
 ]
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, toxic int",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>",
-}
 TRAINING_MIX = Mix(weights=(5, 2, 1), budget_share=1.5, max_repeats=2)
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet file or folder ``<name>.parquet`` against its declared schema."""
+    """Read the Parquet file or folder ``<name>.parquet``."""
     apply_query_settings(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:

@@ -8,7 +8,9 @@ import numpy as np
 EXACT_BUDGET = 1 << 17
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int, exact: int = EXACT_BUDGET) -> np.ndarray:
+def fit_budget(
+    lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int, exact: int = EXACT_BUDGET
+) -> np.ndarray:
     """How many to take of the ``counts`` documents of each of the ascending ``lengths``.
 
     All but ``exact`` tokens of a large budget are spread over the lengths in proportion to their counts, which

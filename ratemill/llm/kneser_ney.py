@@ -79,8 +79,8 @@ def count_ngrams(labelled: DataFrame, tokenize: Tokenizer, order: int) -> DataFr
         for batch in batches:
             for label, rows in positions_by_value(batch["label"].to_numpy()):
                 for block in ngram_blocks(batch["text"].take(rows), tokenize, order):
-                    labels = np.full(len(block.grams), label, np.int32)
-                    yield pa.record_batch({"label": labels, "gram": to_lists(block.grams), "n": np.bincount(block.picks)})
+                    labels, times = np.full(len(block.grams), label, np.int32), np.bincount(block.picks)
+                    yield pa.record_batch({"label": labels, "gram": to_lists(block.grams), "n": times})
 
     counts = labelled.select("label", "text").mapInArrow(count, "label int, gram array<int>, n bigint")
     return counts.groupBy("label", "gram").agg(F.sum("n").alias("n"))
@@ -158,7 +158,9 @@ class KneserNey:
         return totals, symbols
 
 
-def estimate(counts: DataFrame, tokenize: Tokenizer, order: int, labels: int, max_ngrams: int = MAX_NGRAMS) -> KneserNey:
+def estimate(
+    counts: DataFrame, tokenize: Tokenizer, order: int, labels: int, max_ngrams: int = MAX_NGRAMS
+) -> KneserNey:
     """The models for the counts of all orders up to ``order``.
 
     If there are more than ``max_ngrams`` counts, the rarest n-grams hand their whole mass to their context's

@@ -36,7 +36,7 @@ RESULT = "lang_pred string, score double, cross_entropy double, n_symbols bigint
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The models, and for each language the usual cross-entropy of its unseen texts and the excess that it tolerates."""
+    """The models, with each language's usual cross-entropy on unseen texts and the excess that it tolerates."""
 
     languages: tuple[str, ...]
     models: KneserNey
@@ -88,7 +88,7 @@ def fit_language_identifier(
     like those is rejected, whatever their distribution. ``max_ngrams`` bounds what is collected and broadcast.
     """
     held = uniform(seed, "language", column(text_col)) < CALIBRATION_SHARE
-    rows = docs.select(column(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"), held.alias("held"))
+    rows = docs.select(column(lang_col).cast("string"), text_of(text_col), held).toDF("lang", "text", "held")
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     enough = f"least(count_if(held), count_if(NOT held)) >= {MIN_CALIBRATION_TEXTS}"
     calibrated = dict(sorted(collect_summary(rows.groupBy("lang").agg(F.expr(enough)), MAX_LANGUAGES)))
@@ -108,8 +108,9 @@ def _calibrated(identifier: LanguageIdentifier, unseen: DataFrame, deviations: f
     """Measure each language on the unseen texts that it recognises, weighted by the precision of their length."""
     recognised = identifier.transform(unseen).where("lang_pred = lang")
     weighted = recognised.selectExpr("label", "cross_entropy AS x", f"1 / (1 / n_symbols + 1 / {TOPIC_LENGTH}) AS w")
+    moments = map(F.expr, ("count(*)", "sum(w)", "sum(w * x)", "sum(w * x * x)"))
     # Copies of a text say nothing about the spread.
-    sums = weighted.distinct().groupBy("label").agg(*map(F.expr, ("count(*)", "sum(w)", "sum(w * x)", "sum(w * x * x)")))
+    sums = weighted.distinct().groupBy("label").agg(*moments)
     usual, tolerance = identifier.usual.copy(), identifier.tolerance.copy()
     for label, texts, weight, first, second in collect_summary(sums, MAX_LANGUAGES):
         if texts >= MIN_CALIBRATION_TEXTS:

@@ -77,7 +77,7 @@ def deduplicate_records(records: DataFrame, min_bytes: int = MIN_REVISIT_BYTES)
     headers = records.where(eligible).select("record_type", "record_id", "digest", "page_id", "url", "date")
     resolved = _with_originals(headers, "struct(page_id IS NULL, page_id, record_id, url, date)")
     capture = F.struct("record_id", "digest")
-    later = resolved.where("record_id != original.record_id").select(capture.alias("key"), F.col("original").alias("value"))
+    later = resolved.where("record_id != original.record_id").select(capture, "original").toDF("key", "value")
     marked = look_up(records, capture, materialize(later.distinct()), "original")
 
     def if_later(value: Column, name: str) -> Column:

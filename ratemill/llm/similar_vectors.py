@@ -124,18 +124,20 @@ class _Search:
                 rows, ranks = np.nonzero(probed == homes[first : first + len(probed), [table]])
                 np.minimum.at(needed, first + rows, ranks + 1)
             if (enough := int(np.quantile(needed, recall, method="inverted_cdf"))) <= count:
-                log.info("%d probes of %d buckets reach a recall of %.3f", enough, 1 << self.family.bits, np.mean(needed <= enough))
+                log.info("probing %d of %d buckets in each table", enough, 1 << self.family.bits)
                 return enough
             count *= 4
 
-    def _brute_force(self, own_ids: np.ndarray, units: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _brute_force(
+        self, own_ids: np.ndarray, units: np.ndarray, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         for batch in batches if len(units) else ():
             ids, scores = batch["id"].to_numpy(), units @ Vectors.of(batch["vector"], self.dimension).units.T
             scores[own_ids[:, None] == ids] = -np.inf
             rows = np.array([best_positions(own, ids, self.k) for own in scores])
             queries, rows = np.arange(len(rows)).repeat(rows.shape[1]), rows.ravel()
-            found = {"query": queries, "id": ids[rows], "score": scores[queries, rows], "buckets": batch["buckets"].take(rows)}
-            yield pa.record_batch(found).filter(np.isfinite(found["score"]))
+            found = {"query": queries, "id": ids[rows], "score": scores[queries, rows]}
+            yield pa.record_batch(found | {"buckets": batch["buckets"].take(rows)}).filter(np.isfinite(found["score"]))
 
     def run(self, index: DataFrame, queries: DataFrame, probes: int) -> DataFrame:
         """Every query's best candidates in each tile that it probes."""

@@ -94,9 +94,9 @@ def _fetch(texts: DataFrame, requests: DataFrame) -> DataFrame:
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, wanted = batch["content"].to_pylist(), pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
-            places = (values.to_pylist() for values in (pc.list_parent_indices(batch["wanted"]), wanted["start"], wanted["length"]))
-            pieces = pa.array([contents[row][start : start + length] for row, start, length in zip(*places)], pa.binary())
-            yield wanted.select(["anchor", "digest", "copies"]).append_column("content", pieces)
+            places = pc.list_parent_indices(batch["wanted"]), wanted["start"], pc.add(wanted["start"], wanted["length"])
+            pieces = [contents[row][start:stop] for row, start, stop in zip(*(own.to_pylist() for own in places))]
+            yield wanted.select(["anchor", "digest", "copies"]).append_column("content", pa.array(pieces, pa.binary()))
 
     sources = BloomFilter.of(requests, "key").passed(texts, "key").select("key", "content").dropDuplicates(["key"])
     joined = shuffle_join(sources, requests, ["key"]).select("content", "wanted")

@@ -53,7 +53,8 @@ class ToxicityScorer:
     def transform(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add each whole text's ``score`` between 0 and 1 and its ``margin`` in nats per symbol."""
         shared, result = docs.sparkSession.sparkContext.broadcast(self), unused_name(docs, "toxicity")
-        scored = docs.withColumn(result, batch_column(docs, lambda x: shared.value._score(x), RESULT, text_of(text_col)))
+        scores = batch_column(docs, lambda texts: shared.value._score(texts), RESULT, text_of(text_col))
+        scored = docs.withColumn(result, scores)
         return scored.withColumns({name: F.col(result)[name] for name in ("score", "margin")}).drop(result)
 
     def _score(self, texts: pa.Array) -> pa.StructArray:
@@ -83,7 +84,8 @@ def fit_toxicity_scorer(
     known = known.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
     texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
     known, draw = known.join(texts, "id", "left_semi"), shuffle_key(seed, "toxicity", "id")
-    drawn = union_all(known.where(known.label == label).orderBy(draw).limit(rows_per_class) for label in (ORDINARY, TOXIC))
+    classes = (known.where(known.label == label) for label in (ORDINARY, TOXIC))
+    drawn = union_all(rows.orderBy(draw).limit(rows_per_class) for rows in classes)
     sample = texts.join(F.broadcast(drawn), "id").groupBy("id", "label").agg(F.max("text").alias("text"))
     sample = materialize(sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "id"))
 

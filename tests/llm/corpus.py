@@ -12,7 +12,7 @@ from ratemill.functions.arrays import small_table
 
 ODD_TEXTS = [None, "", " \t\n", "one", "One", "É é ß İ 😀 漢字", "nul\0inside", "a\x0bb\x0cc\rd\x1ce\x85f\xa0g"]
 # Names that the operators use for their own working columns, and one that needs quoting.
-AWKWARD_NAMES = ["key", "value", "id", "row", "_row", "_hashed", "_words", "_digest", "_spans", "_gone", "_lines", "a.b"]
+AWKWARD_NAMES = "key value id row _row _hashed _words _digest _spans _gone _lines a.b".split()
 
 
 def words(rng: random.Random, count: int, syllables: Sequence[str] = tuple("bcdfghklmnprst")) -> list[str]:

@@ -15,7 +15,8 @@ from tests.llm.corpus import ODD_TEXTS, assert_extras_kept, fetch, prose, table
 
 def library_encoder(vocabulary):
     ranks = dict(vocabulary.ranks)
-    return tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")

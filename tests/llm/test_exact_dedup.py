@@ -18,7 +18,8 @@ def digest(text):
 def rows():
     rng = random.Random(5)
     long = prose(rng, 300_000)
-    texts = [*ODD_TEXTS, "École", "ÉCOLE", "école", long, long.upper(), long + ".", *(prose(rng, 5) for _ in range(300))]
+    texts = [*ODD_TEXTS, "École", "ÉCOLE", "école", long, long.upper(), long + "."]
+    texts += [prose(rng, 5) for _ in range(300)]
     texts += [f"copied {times} times" for times in (2, 15, 16, 17, 256) for _ in range(times)]
     numbered = list(zip(rng.sample(range(-100, 5000), len(texts)), texts))
     return [*numbered, (7000, "twice"), (7000, "twice"), (None, "TWICE"), (None, "no id"), (7000, "same id")]
@@ -29,7 +30,7 @@ def groups(rows):
     ids = defaultdict(list)
     for key, text in rows:
         ids[digest(text)].append(key)
-    return {name: (max((key for key in keys if key is not None), default=None), len(keys)) for name, keys in ids.items()}
+    return {name: (max(set(keys) - {None}, default=None), len(keys)) for name, keys in ids.items()}
 
 
 @pytest.mark.parametrize("max_words", [MAX_WORDS, 1])
@@ -45,7 +46,8 @@ def test_groups_match_brute_force_even_if_the_filter_is_full(spark, rows, groups
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark, rows, groups):
     kept = fetch(drop_exact_duplicates(table(spark, rows)))
-    assert Counter((digest(row["text"]), row["doc_id"]) for row in kept) == Counter((n, g[0]) for n, g in groups.items())
+    expected = sorted((name, keeper) for name, (keeper, _) in groups.items())
+    assert sorted((digest(row["text"]), row["doc_id"]) for row in kept) == expected
     assert_extras_kept(kept)
 
 

@@ -24,10 +24,11 @@ from tests.llm.test_substring_dedup import brute_force
 def folder(medium_tables, tmp_path_factory):
     """The stored tables, plus odd documents and repeated pages."""
     folder = tmp_path_factory.mktemp("corpus")
-    tables = {name: stored(medium_tables, name) for name in jobs.SCHEMAS}
+    tables = {name: stored(medium_tables, name) for name in ("documents", "labels", "pages", "embeddings")}
     odd = tables["documents"].head(len(ODD_TEXTS)).assign(text=ODD_TEXTS, lang=None, source=None)
     tables["documents"] = pd.concat([tables["documents"], odd.assign(doc_id=-1 - odd.doc_id)])
-    tables["pages"] = pd.concat([tables["pages"], tables["pages"][::3].assign(page_id=lambda pages: -1 - pages.page_id)])
+    again = tables["pages"][::3]
+    tables["pages"] = pd.concat([tables["pages"], again.assign(page_id=-1 - again.page_id)])
     for name, rows in tables.items():
         rows.to_parquet(folder / f"{name}.parquet", index=False)
     return str(folder)
@@ -97,7 +98,8 @@ def test_nearest_embeddings(results, folder):
     rows, found = stored(folder, "embeddings").sort_values("vec_id"), results["nearest_embeddings"]
     ids, vectors = rows.vec_id.to_numpy(), np.stack(rows.embedding).astype(float)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    truth = {(key, other) for key, unit in zip(ids, units) if key % 50 == 0 for other in ids[np.argsort(-units @ unit)[1:6]]}
+    queries = zip(ids[ids % 50 == 0], units[ids % 50 == 0])
+    truth = {(key, other) for key, unit in queries for other in ids[np.argsort(-units @ unit)[1:6]]}
     assert len(found) == len(truth) and len(truth & set(zip(found.query_id, found.vec_id))) >= 0.9 * len(truth)
 
 
@@ -113,8 +115,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_tables, tmp_path)
     longest = documents.text[documents.n_chars.idxmax()]
     # Made up for the test: an untaught language, a copy, and a copy with other line breaks.
     foreign, original = prose(random.Random(1), 200, "дежзик"), " ".join(reversed(longest.split()))
-    planted = {-1: None, -2: foreign, 10_001: original, 10_002: original, 10_003: original.replace(" ", "\n", 1) + " or so"}
-    extra = pd.DataFrame({"doc_id": planted.keys(), "text": planted.values(), "lang": None, "source": None, "n_chars": 0})
+    reflowed = original.replace(" ", "\n", 1) + " or so"
+    planted = {-1: None, -2: foreign, 10_001: original, 10_002: original, 10_003: reflowed}
+    extra = pd.DataFrame(planted.items(), columns=["doc_id", "text"]).assign(lang=None, source=None, n_chars=0)
     pd.concat([documents, extra]).to_parquet(tmp_path / "documents.parquet", index=False)
 
     final = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).toArrow().to_pandas()
@@ -131,7 +134,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_tables, tmp_path)
 
 @pytest.mark.parametrize("rows", [[], [(key, text, "en", None, None) for key in (None, 1) for text in ODD_TEXTS * 2]])
 def test_stages_take_odd_rows_extra_columns_and_empty_tables(spark, rows):
-    docs = table(spark, rows, jobs.SCHEMAS["documents"]).selectExpr("*", "0 AS score", "0 AS lines_removed")
+    docs = table(spark, rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    docs = docs.selectExpr("*", "0 AS score", "0 AS lines_removed")
 
     def finish(stage):
         return stage(spark, docs, "").toArrow()

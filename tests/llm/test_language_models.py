@@ -13,7 +13,7 @@ from ratemill.llm.toxicity import fit_toxicity_scorer
 from tests.llm.corpus import assert_extras_kept, fetch, prose, table, words
 
 # Made up for the test: three languages, one that is never taught, and the stems of invented insults.
-SYLLABLES = {"aa": ["ka", "lo", "mi", "ne", "tu"], "bb": ["ak", "ol", "im", "ne", "ütz"], "cc": ["да", "не", "ко", "ли"]}
+SYLLABLES = {"aa": "ka lo mi ne tu".split(), "bb": "ak ol im ne ütz".split(), "cc": "да не ко ли".split()}
 UNTAUGHT = ["wry", "zzq", "ph", "ka"]
 INSULTS = ["grobz", "snarf"]
 NO_LETTERS = [None, "", " \n", "12 + 3 = 15 😀", "́"]
@@ -53,7 +53,8 @@ def test_likelihoods_match_the_textbook_formula(training_texts, counts):
         orders[order], seen = (seen, once / (once + 2 * twice)), Counter(gram[1:] for gram in seen)
     texts, alphabet = [training_texts[0], "Neim, akütz: unseen!", ""], len(orders[1][0]) + 1
     expected = [sum(math.log(textbook_probability(orders, g, alphabet)) for g in trigrams(text)) for text in texts]
-    np.testing.assert_allclose(estimate(counts, letters, 3, 1).log_likelihoods(pa.array(texts))[0][:, 0], expected, 1e-6)
+    likelihoods, _ = estimate(counts, letters, 3, 1).log_likelihoods(pa.array(texts))
+    np.testing.assert_allclose(likelihoods[:, 0], expected, rtol=1e-6)
 
 
 def test_a_pruned_model_keeps_its_bound_and_adds_up_to_one(counts):

@@ -34,7 +34,8 @@ def reshared_targets(sizes, weights, budget, repeats):
 def rows():
     rng = random.Random(1)
     sources = ["B", "a", "a", "a", "é", "￿", "😀", "", None]
-    docs = [(text, "B") for text in ODD_TEXTS] + [(prose(rng, rng.randint(1, 60)), rng.choice(sources)) for _ in range(700)]
+    docs = [(text, "B") for text in ODD_TEXTS]
+    docs += [(prose(rng, rng.randint(1, 60)), rng.choice(sources)) for _ in range(700)]
     docs += [(prose(rng, 30_000), "a"), (None, "blank"), *[("same three words", "é")] * 200]
     return [*((at, *doc) for at, doc in enumerate(docs)), (20, *docs[20]), (None, *docs[21]), (22, *docs[23])]
 

@@ -36,7 +36,7 @@ def expected_records(pages):
 
 def read_back(spark, folder):
     resolved = resolve_revisits(read_archives(spark, str(folder)))
-    return Counter(map(tuple, resolved.select("page_id", "payload_bytes", "digest", "record_type", "refers_to").collect()))
+    return Counter(resolved.select("page_id", "payload_bytes", "digest", "record_type", "refers_to").collect())
 
 
 @pytest.fixture(scope="module")
