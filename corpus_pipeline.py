@@ -43,8 +43,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and ``n_tokens``. ``round_trip`` says that they decode to the text."""
     vocabulary, decoded = load_vocabulary(), unused_name(docs, "decoded")
     coded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary, output=decoded)
-    results = {"n_tokens": F.expr("bigint(size(token_ids))"), "round_trip": F.expr(f"{decoded} = binary(nvl(text, ''))")}
-    return coded.withColumns(results).drop("text", decoded)
+    results = {"n_tokens": "bigint(size(token_ids))", "round_trip": f"{decoded} = binary(nvl(text, ''))"}
+    return coded.withColumns({name: F.expr(text) for name, text in results.items()}).drop("text", decoded)
 
 
 STAGES = [
