@@ -67,8 +67,8 @@ class UpsertTable:
         parts = []
         while last >= first:
             options = {span: self._segment(last + 1 - span, last) for span in _spans(last)}
-            complete = (span for span, path in options.items() if path != skip and files.exists(spark, f"{path}/_SUCCESS"))
-            span = next(complete, 1)
+            usable = (span for span, path in options.items() if path != skip)
+            span = next((span for span in usable if files.exists(spark, f"{options[span]}/_SUCCESS")), 1)
             parts.append(spark.read.schema(self._schema).parquet(options[span]).withColumn("_batch", F.lit(last)))
             last -= span
         if len(parts) < 2:

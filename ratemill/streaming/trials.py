@@ -31,14 +31,15 @@ def _verdict_changes(predictions: DataFrame, truths: DataFrame) -> DataFrame:
     ``was_scored_at``. The state keeps a record's predictions with the time of the batch that brought them, which
     is the same when a batch is replayed.
     """
-    arrivals = predictions.selectExpr("trial_id", "id", "struct(scored_at, split_name, predicted) AS row", "now() AS at")
+    arrivals = predictions.selectExpr("*", "struct(scored_at, split_name, predicted) AS row", "now() AS at")
     seen = arrivals.groupBy("trial_id", "id").agg(F.expr("collect_set(struct(row, at)) AS seen"))
     latest = "array_max(seen.row) AS new", "array_max(filter(seen, one -> one.at != now()).row) AS old"
     changed = seen.selectExpr("trial_id", "id", *latest).where("NOT new <=> old").join(truths, "id")
 
-    def verdict(side: str, correct: str, time: str) -> tuple[str, str]:
+    def verdict(side: str, correct: str, time: str) -> list[str]:
         used = f"{side}.split_name = 'validation' AND {side}.predicted IS NOT NULL"
-        return f"IF({used}, {side}.predicted = truth, NULL) AS {correct}", f"IF({used}, {side}.scored_at, NULL) AS {time}"
+        values = {correct: f"{side}.predicted = truth", time: f"{side}.scored_at"}
+        return [f"IF({used}, {value}, NULL) AS {name}" for name, value in values.items()]
 
     new, old = verdict("new", "is_correct", "scored_at"), verdict("old", "was_correct", "was_scored_at")
     return changed.selectExpr("trial_id", "id", *new, *old).where("nvl(is_correct, was_correct) IS NOT NULL")

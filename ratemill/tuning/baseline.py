@@ -69,7 +69,7 @@ def baseline_predictions(points: DataFrame, folds: int = 5) -> DataFrame:
     by_fold = summaries(values, ["fold_no", "label", "feature"])
 
     extents = {(fold, *key): own for fold in numbers for key, own in _without_fold(by_fold, fold, slice(2, 3)).items()}
-    others = values.selectExpr(f"explode(array_remove({array_of(numbers, 'int')}, fold_no)) AS fold", "feature", "value")
+    others = values.selectExpr("*", f"explode(array_remove({array_of(numbers, 'int')}, fold_no)) AS fold")
     medians = quantiles(others, ["fold", "feature"], [Fraction(1, 2)], extents)
     width = max((width for _, width in census.values()), default=0)
     if len(medians) < len(numbers) * width:

@@ -132,7 +132,7 @@ def test_a_submission_is_compared_with_the_previous_one(spark, odd_tables, tmp_p
 @running(sweeps.svm_preparation_sweep, landmarks=16)
 def test_every_preparation_is_scored_on_the_same_records(run):
     lines = run.rows[run.rows.report_line == "weighted avg"]
-    treatments = [("minmax", False, False), ("standard", False, False), ("minmax", True, False), ("minmax", False, True)]
+    treatments = [("minmax", 0, 0), ("standard", 0, 0), ("minmax", 1, 0), ("minmax", 0, 1)]
     listed = zip(zip(lines.scaler, lines.drop_outliers, lines.smote), lines.imputer_k.fillna(0))
     assert sorted(listed) == sorted(product(treatments, range(20)))
     confusions = pd.DataFrame(read_report(run.output)["held_out_confusion"])
@@ -220,7 +220,7 @@ def test_fold_accuracies_are_those_of_the_exact_optimum(run):
             logits = rows @ weights.T
             chances = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
             slope = ((chances - truth[folds != own.fold_no]).T @ rows).ravel() + penalised * weights.ravel()
-            blocks = [[(rows.T * chances[:, a] * ((a == b) - chances[:, b])) @ rows for b in range(4)] for a in range(4)]
+            blocks = [[rows.T * chances[:, a] * ((a == b) - chances[:, b]) @ rows for b in range(4)] for a in range(4)]
             weights -= damping * np.linalg.solve(np.block(blocks) + np.diag(penalised), slope).reshape(weights.shape)
         right = (design @ weights.T).argmax(axis=1) == truth.argmax(axis=1)
         assert own.accuracy == pytest.approx(right[folds == own.fold_no].mean())

@@ -127,7 +127,8 @@ def test_an_incomplete_row_is_one_query_and_rare_features_still_get_their_neares
         return asked[-1]
 
     monkeypatch.setattr("ratemill.operators.neighbors.join.group_sizes", counting)
-    gaps = fetch(nearest_donors(table, table, 3, recall).selectExpr("id", "feature", "neighbors.id AS ids"), "id", "feature")
+    gaps = nearest_donors(table, table, 3, recall).selectExpr("id", "feature", "neighbors.id AS ids")
+    gaps = fetch(gaps, "id", "feature")
     assert asked[0][0,].queries == np.isnan(points).any(axis=1).sum()
     assert gaps[["id", "feature"]].to_numpy().tolist() == np.argwhere(np.isnan(points)).tolist()
     order = np.argsort(distances(points, points, "shared_euclidean").round(9), kind="stable")

@@ -76,11 +76,13 @@ def test_accuracy_is_kept_without_reading_earlier_verdicts_unless_the_latest_is_
     def arrive(*rows: tuple) -> tuple:
         (tmp_path / "in").mkdir(exist_ok=True)
         for key, predicted, day in rows:
-            row = {"trial_id": 1, "id": key, "split_name": "validation", "scored_at": datetime(2024, 1, day, tzinfo=UTC)}
+            time = datetime(2024, 1, day, tzinfo=UTC)
+            row = {"trial_id": 1, "id": key, "split_name": "validation", "scored_at": time}
             table = pa.Table.from_pylist([row]).append_column("predicted", pa.array([predicted], pa.string()))
             pq.write_table(table, tmp_path / "in" / f"{uuid4()}.parquet")
         stream = tables.read_stream(spark, str(tmp_path / "in"), SCHEMAS["trial_predictions"], 1)
-        query, scores = track_trial_accuracy(stream, spark.range(9).selectExpr("id", "'A' AS truth"), str(tmp_path / "out"))
+        truths = spark.range(9).selectExpr("id", "'A' AS truth")
+        query, scores = track_trial_accuracy(stream, truths, str(tmp_path / "out"))
         query.awaitTermination()
         return tuple(scores.read(spark).selectExpr("row_count", "correct_count", "day(last_scored_at)").first())
 

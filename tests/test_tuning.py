@@ -136,13 +136,15 @@ def perfect(spark, params: dict):
 
 
 def test_many_bad_trials_in_a_row_do_not_end_a_study(spark, tmp_path):
+    kinds = ["bad"] * 17 + ["good"]
+
     def evaluate(params):
         if any(own["kind"] == "bad" for own in params.values()):
             raise ValueError("bad settings")
         return perfect(spark, params), {}
 
     study = Study(spark, Outputs(spark, "study", str(tmp_path)), 1, {})
-    study.run(lambda trial: trial.choice("kind", ["bad" if trial.number < 17 else "good"]), evaluate, "accuracy", 18, 18)
+    study.run(lambda trial: trial.choice("kind", [kinds[trial.number]]), evaluate, "accuracy", trials=18, wave=18)
     assert fetch(study.trials, "trial_number").score.tolist() == [-1] * 17 + [1]
 
 
