@@ -10,19 +10,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from ratemill.llm.batches import list_array, prepare_workers, run_starts, struct_array
 from ratemill.llm.hashing import window_hashes
 
-SKETCH_SLICES = 64
+# The tasks' sketches are added up slice by slice, first in branches of so many tasks.
+SKETCH_SLICES, MERGE_FAN_IN = 256, 1024
 # A cell of the sketch stands out if it exceeds the typical cell by so many deviations.
 NOISE_DEVIATIONS = 4
 # The cost model, in units of one joined row: the documents expected to share a shingle that doesn't stand out,
 # and the cost of verifying one shingle of a candidate.
 RARE_PARTNERS, VERIFICATION_COST = 0.25, 0.02
 MAX_MATCHES = 32
+SLICE_ROW = "branch bigint, slice bigint, cells binary"
 SIGNATURE = "size bigint, digest binary, rarity float, matches int, prefix array<bigint>"
 _EMPTY_WORD = xxh3_64_intdigest(b"")
 
@@ -46,35 +49,49 @@ def frequency_grades(texts: DataFrame, width: int, bits: int) -> np.ndarray:
     It has one byte for each value of a shingle's lowest ``bits`` bits, whatever the size of the corpus.
     """
     prepare_workers(texts.sparkSession)
+    slices = min(SKETCH_SLICES, 1 << bits // 2)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bits, np.uint32)
         for batch in batches:
             shingles = np.concatenate([np.empty(0, np.int64), *shingle_sets(batch["text"], width)])
             np.add.at(counts, shingles & len(counts) - 1, np.uint32(1))
-        for number, part in enumerate(np.split(counts, SKETCH_SLICES)):
+        for number, part in enumerate(np.split(counts, slices)):
             if part.any():
-                yield pa.record_batch({"slice": [number], "cells": [part.tobytes()]})
+                yield _slice_row(TaskContext.get().partitionId() // MERGE_FAN_IN, number, part)
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, counts in _summed_slices(batches):
+            yield _slice_row(0, number, np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32))
 
     def grade(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(lambda: np.zeros((1 << bits) // SKETCH_SLICES, np.int64))
-        for batch in batches:
-            for number, cells in zip(batch["slice"].to_pylist(), batch["cells"]):
-                totals[number] += np.frombuffer(cells.as_buffer(), np.uint32)
-        for number, counts in totals.items():
+        for number, counts in _summed_slices(batches):
             typical, one_deviation_up = np.quantile(counts, [0.5, 0.84])
             excess = np.maximum(counts - typical, 1)
             grades = np.log2(excess) * (excess > NOISE_DEVIATIONS * (one_deviation_up - typical))
-            yield pa.record_batch({"slice": [number], "cells": [grades.astype(np.uint8).tobytes()]})
+            yield _slice_row(0, number, grades.astype(np.uint8))
 
-    schema = "slice bigint, cells binary"
-    slices = texts.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(grade, schema)
-    sketch = np.zeros((SKETCH_SLICES, (1 << bits) // SKETCH_SLICES), np.uint8)
-    for number, cells in slices.collect():
+    rows = texts.select("text").mapInArrow(count, SLICE_ROW)
+    for merge in (add_up, grade):
+        rows = rows.repartition("branch", "slice").mapInArrow(merge, SLICE_ROW)
+    sketch = np.zeros((slices, (1 << bits) // slices), np.uint8)
+    for _, number, cells in rows.collect():
         sketch[number] = np.frombuffer(cells, np.uint8)
     return sketch.ravel()
 
 
+def _slice_row(branch: int, number: int, cells: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"branch": [branch], "slice": [number], "cells": [cells.tobytes()]})
+
+
+def _summed_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    totals = defaultdict(int)
+    for batch in batches:
+        for number, cells in zip(batch["slice"].to_pylist(), batch["cells"]):
+            totals[number] += np.frombuffer(cells.as_buffer(), np.uint32).astype(np.int64)
+    return iter(totals.items())
+
+
 @dataclass(frozen=True)
 class PrefixScheme:
     """Orders shingles by grade and then by hash. Any fixed order is exact; this one keeps candidates few."""
