@@ -27,7 +27,7 @@ from ratemill.operators.relational import collect_summary, union_all
 UNDETERMINED = "und"
 MAX_LANGUAGES = 4096
 CALIBRATION_SHARE = 0.125
-# A language with fewer calibration texts learns from them instead, and rejects nothing.
+# A language with fewer calibration texts learns from them instead. It rejects only what it predicts worse than chance.
 MIN_CALIBRATION_TEXTS = 8
 # The mean cross-entropy of n characters varies as 1/n by chance, and by topic about as that of so many characters.
 TOPIC_LENGTH = 200
@@ -100,7 +100,7 @@ def fit_language_identifier(
     for _ in range(order - 1):
         counts.append(continuation_counts(counts[-1]))
     models = estimate(union_all(counts), letters, order, labels, max_ngrams)
-    lenient = LanguageIdentifier(languages, models, np.zeros(labels), np.full(labels, np.inf))
+    lenient = LanguageIdentifier(languages, models, np.full(labels, np.log(models.alphabet)), np.zeros(labels))
     return _calibrated(lenient, rows.where(calibrates), deviations=np.sqrt(1 / false_rejections - 1))
 
 
