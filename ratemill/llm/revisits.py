@@ -24,7 +24,7 @@ HTTP_RESPONSE = "application/http; msgtype=response"
 DIGEST_LABEL = "sha256:"
 HTML_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 UNKNOWN_URL, UNKNOWN_DATE = "about:blank", "1970-01-01T00:00:00Z"
-# A smaller payload takes less room than the reference to it would.
+# A smaller payload takes less room than the fields that would name its original.
 MIN_REVISIT_BYTES = 100
 
 

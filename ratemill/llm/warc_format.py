@@ -69,9 +69,9 @@ def write_archives(records: DataFrame, folder: str, compression_level: int = 1)
 def _gzip_line(record: bytes, level: int) -> bytes:
     """A record in gzip, without the final zero byte, which the text writer adds as its line separator.
 
-    That byte is the highest of the member's length, so a record of 16 MiB or more gets a short closing member.
+    That byte is the highest of the member's length, so a record of 16 MiB or more is followed by an empty member.
     """
-    parts = [record] if len(record) < 1 << 24 else [record[: -len(BLANK_LINE)], BLANK_LINE]
+    parts = [record] if len(record) < 1 << 24 else [record, b""]
     return b"".join(zlib.compress(part, level, GZIP_FORMAT) for part in parts)[:-1]
 
 

@@ -65,7 +65,7 @@ def test_round_trip_resolves_every_revisit(spark, pages, archive):
 
 def test_files_hold_one_well_formed_record_per_gzip_member(pages, archive):
     records = {}
-    for member in (members := list(gzip_members(archive))):
+    for member in (members := list(filter(None, gzip_members(archive)))):
         header, _, rest = member.partition(b"\r\n\r\n")
         version, *lines = header.decode().split("\r\n")
         fields = dict(line.split(": ", 1) for line in lines)
