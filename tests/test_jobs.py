@@ -79,11 +79,11 @@ def test_ensemble_of_a_hundred_trees_beats_the_majority_rating(run):
     [
         (Job(submissions.naive_bayes_submission, medium=True), 20, "RATE", 0.1),
         (Job(submissions.knn_submission, medium=True), 30, "TARGET", 0.15),
-        (Job(submissions.svm_smote_pairwise_submission, medium=True), 30, "TARGET", 0.15),
-        (Job(submissions.svm_smote_one_vs_rest_submission, medium=True), 30, "TARGET", 0.15),
-        (Job(submissions.svm_grid_submission, medium=True), 10, "TARGET", 0.15),
-        (Job(submissions.svm_search_submission, medium=True, trials=12), 30, "TARGET", 0.15),
-        (Job(submissions.svm_adasyn_submission, medium=True, trials=12), 30, "TARGET", 0.1),
+        (Job(submissions.svm_smote_pairwise_submission, medium=True, landmarks=96), 30, "TARGET", 0.15),
+        (Job(submissions.svm_smote_one_vs_rest_submission, medium=True, landmarks=96), 30, "TARGET", 0.15),
+        (Job(submissions.svm_grid_submission, medium=True, landmarks=96), 10, "TARGET", 0.15),
+        (Job(submissions.svm_search_submission, medium=True, trials=12, landmarks=96), 30, "TARGET", 0.15),
+        (Job(submissions.svm_adasyn_submission, medium=True, trials=12, landmarks=96), 30, "TARGET", 0.1),
         (Job(submissions.logistic_submission, medium=True), 25, "RATE", 0.15),
         (Job(submissions.logistic_smote_tomek_submission, medium=True, trials=12), 25, "RATE", 0.15),
     ],
