@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -50,7 +51,8 @@ def home_cells(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 class Cells:
     """One group's cell centres, the shard that each cell is stored in, and each cell's bounding box.
 
-    The boxes span ``low`` to ``high`` along orthonormal ``axes``, the main directions of the centres.
+    The boxes span ``low`` to ``high`` along orthonormal ``axes``, the main directions of the centres, and then
+    along each feature.
     """
 
     centres: np.ndarray
@@ -69,13 +71,19 @@ class Cells:
         last = min(count, len(self.centres)) - 1
         return (scores <= np.partition(scores, last, axis=1)[:, [last]] for scores in _remoteness(points, self.centres))
 
-    def within(self, points: np.ndarray, radii: np.ndarray) -> Iterator[np.ndarray]:
-        """For successive chunks of points, a mask of the cells whose box comes within the Euclidean radius."""
-        reach = radii + 1e-9 * (radii + np.abs(points).sum(axis=1))
-        for chunk in _chunks(np.column_stack([reach, points @ self.axes]), len(self.centres)):
-            sides = zip(chunk.T[1:, :, None], self.low.T, self.high.T)
-            gaps = sum(np.square(along - np.clip(along, low, high)) for along, low, high in sides)
-            yield ~(gaps > np.square(chunk[:, :1]))
+    def within(self, points: np.ndarray, radii: np.ndarray, reaches: np.ndarray) -> Iterator[np.ndarray]:
+        """For successive chunks of points, a mask of the cells that may hold a neighbour.
+
+        Their box comes within the point's Euclidean radius, and within its reach along every single feature.
+        """
+        limits = [limit + 1e-9 * (limit + np.abs(points).sum(axis=1)) for limit in (radii, reaches)]
+        for chunk in _chunks(np.column_stack([*limits, points @ self.axes, points]), len(self.centres)):
+            radius, reach, *coordinates = chunk.T[:, :, None]
+            gaps = (along - np.clip(along, low, high) for along, low, high in zip(coordinates, self.low.T, self.high.T))
+            too_far = sum(map(np.square, islice(gaps, self.axes.shape[1]))) > np.square(radius)
+            for gap in gaps:
+                too_far |= np.abs(gap) > reach
+            yield ~too_far
 
 
 def _cell_sums(centres: Centres, block: Block) -> Iterator:
@@ -86,7 +94,7 @@ def _cell_sums(centres: Centres, block: Block) -> Iterator:
 
 
 def _cell_extents(centres: Centres, axes: dict[int, np.ndarray], block: Block) -> Iterator:
-    cells, along = len(centres[block.variant]), block.vector @ axes[block.variant]
+    cells, along = len(centres[block.variant]), np.hstack([block.vector @ axes[block.variant], block.vector])
     low, high = np.full((cells, along.shape[1]), np.inf), np.full((cells, along.shape[1]), -np.inf)
     np.fmin.at(low, block.cell, along)
     np.fmax.at(high, block.cell, along)

@@ -32,12 +32,12 @@ MIN_PROBES = 2
 # A query probes enough cells to meet about this many candidates per neighbour. Fewer would save no time.
 MIN_CANDIDATES_PER_NEIGHBOR = 32
 
-# The Euclidean radius of a ball that holds all points within a query's k-th distance so far.
-_RADIUS = """CASE
+# By how much a point within a query's k-th distance so far can differ from it in one feature, and in Euclidean terms.
+_REACH = """CASE
     WHEN size(neighbors) < _k OR _metric = 'shared_euclidean' THEN double('inf')
-    WHEN _metric = 'chebyshev' THEN neighbors[_k - 1].distance * sqrt(size(_point))
     WHEN startswith(_metric, 'profile') THEN sqrt(neighbors[_k - 1].distance)
-    ELSE neighbors[_k - 1].distance END"""
+    ELSE neighbors[_k - 1].distance END AS _reach"""
+_RADIUS = "_reach * IF(_metric = 'chebyshev', sqrt(size(_point)), 1) AS _radius"
 
 type Probing = Callable[[int, pa.RecordBatch], Iterator[np.ndarray]]
 
@@ -90,11 +90,11 @@ def _to_closest(queries: DataFrame, cells: dict[int, Cells], probes: dict[int, i
 
 def _search_exactly(queries: DataFrame, placed: DataFrame, cells: dict[int, Cells], request: Request) -> DataFrame:
     def probing(variant: int, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
-        return cells[variant].within(to_matrix(rows["vector"]), rows["_radius"].to_numpy())
+        return cells[variant].within(to_matrix(rows["vector"]), rows["_radius"].to_numpy(), rows["_reach"].to_numpy())
 
     nearby = search_tiles(_to_closest(queries, cells, {}).selectExpr("*", "vector AS _point"), placed, request)
-    bounded = nearby.selectExpr("* EXCEPT (neighbors, _point)", "_point AS vector", f"{_RADIUS} AS _radius")
-    return search_tiles(_routed(bounded, cells, probing).drop("_radius"), placed, request)
+    bounded = nearby.selectExpr("* EXCEPT (neighbors, _point)", "_point AS vector", _REACH, _RADIUS)
+    return search_tiles(_routed(bounded, cells, probing).drop("_reach", "_radius"), placed, request)
 
 
 def _calibrate(
