@@ -9,7 +9,6 @@ rows and empty tables need no rule. All columns are kept, except one that has th
 """
 
 import base64
-from array import array
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -21,28 +20,35 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
+from ratemill.functions.arrays import positions_by_value
 from ratemill.llm.batches import batch_column, list_array
 from ratemill.llm.columns import column, text_of
-from ratemill.llm.rank_queue import RankQueue, merge_bytes
+from ratemill.llm.rank_queue import Merger
 
 # The GPT-2 pre-tokeniser: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A worker remembers the ids of this many pre-tokens of up to this many characters.
 CACHED_PIECES, CACHED_LENGTH = 600_000, 32
-
-
-class _PieceCache(dict[str, bytes]):
-    """Pre-tokens and their packed ids, merged on first use."""
-
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self.ranks, self.queue = ranks, RankQueue(max(ranks.values()) + 1)
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", merge_bytes(piece.encode(), self.ranks, self.queue)).tobytes()
-        if len(piece) <= CACHED_LENGTH:
-            if len(self) >= CACHED_PIECES:
-                self.clear()
-            self[piece] = ids
+# New pre-tokens are merged together, for texts of about this many bytes at a time.
+GROUP_BYTES = 1 << 19
+
+
+class _Encoder:
+    """Remembers the packed ids of the pre-tokens that it has merged."""
+
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str) -> None:
+        self._merger, self._pattern, self._known = Merger(ranks), regex.compile(pattern), {}
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        known, split = self._known, [self._pattern.findall(text, concurrent=False) for text in texts]
+        if len(known) > CACHED_PIECES:
+            known.clear()
+        new = list(set().union(*split).difference(known))
+        known.update(zip(new, self._merger.packed_ids([piece.encode() for piece in new])))
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32) for pieces in split]
+        for piece in new:
+            if len(piece) > CACHED_LENGTH:
+                del known[piece]
         return ids
 
 
@@ -66,8 +72,8 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     @cached_property
-    def _pieces(self) -> _PieceCache:
-        return _PieceCache(self.ranks)
+    def _encoder(self) -> _Encoder:
+        return _Encoder(self.ranks, self.pattern)
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -75,9 +81,8 @@ class Vocabulary:
         return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split, ids_of = regex.compile(self.pattern).findall, self._pieces.__getitem__
-        packed = (b"".join(map(ids_of, split(text.as_py()))) for text in texts)
-        return list_array([np.frombuffer(ids, np.int32) for ids in packed], np.int32)
+        groups = positions_by_value(np.cumsum(pc.binary_length(texts).to_numpy()) // GROUP_BYTES)
+        return list_array([ids for _, rows in groups for ids in self._encoder(texts.take(rows).to_pylist())], np.int32)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         tokens = self._tokens.take(ids.flatten())

@@ -1,78 +1,104 @@
-"""Byte-pair merging of one pre-token, driven by a hierarchical bitmap over the merge ranks."""
+"""Byte-pair merging of pre-tokens, driven by a hierarchical bitmap over the merge ranks."""
 
-from collections.abc import Iterator, Mapping
-from heapq import heappop, heappush
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
+import numpy as np
 
-class RankQueue:
-    """Positions by merge rank: a bucket for each rank, under two levels of bits that say which are occupied.
+NONE = -1
+
+
+class RankQueue(dict[int, list[int]]):
+    """A bucket of positions for each merge rank, under two levels of bits that say which buckets exist.
 
     Two find-first-set steps lead to the lowest rank, however many positions are waiting.
     """
 
     def __init__(self, ranks: int) -> None:
         self._shift = (ranks.bit_length() + 1) // 2
-        self._low_bits = (1 << self._shift) - 1
-        self._summary = 0
-        self._words = [0] * ((ranks >> self._shift) + 1)
-        self._buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        if rank in self._buckets:
-            heappush(self._buckets[rank], position)
-        else:
-            self._buckets[rank] = [position]
-            word = rank >> self._shift
-            self._words[word] |= 1 << (rank & self._low_bits)
-            self._summary |= 1 << word
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Remove the entries, lowest rank first and leftmost within a rank. More may be pushed meanwhile."""
-        words, buckets, shift = self._words, self._buckets, self._shift
-        while summary := self._summary:
-            word = (summary & -summary).bit_length() - 1
-            bits = words[word]
-            rank = word << shift | (bits & -bits).bit_length() - 1
-            bucket = buckets[rank]
-            position = heappop(bucket)
-            if not bucket:
-                del buckets[rank]
-                words[word] = bits = bits & bits - 1
-                if not bits:
-                    self._summary = summary & summary - 1
-            yield rank, position
-
-
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
-    """The ids of a pre-token: neighbours are merged, lowest rank first, until no pair of them is a token.
-
-    The tokens form a linked list by their first byte's position. A merge leaves its neighbours' old entries in
-    the queue; they are skipped when they come up, because the pair at their position has another rank by then.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    end, rank_of, push = len(piece), ranks.get, queue.push
-    following, preceding = list(range(1, end + 2)), list(range(-1, end))
-    pair_rank = [rank_of(piece[at : at + 2]) for at in range(end - 1)] + [None]
-    for at, rank in enumerate(pair_rank):
-        if rank is not None:
-            push(rank, at)
-    for rank, at in queue.drain():
-        if pair_rank[at] != rank:
-            continue
-        absorbed = following[at]
-        following[at] = after = following[absorbed]
-        preceding[after], before = at, preceding[at]
-        pair_rank[absorbed] = None
-        pair_rank[at] = rank = rank_of(piece[at : following[after]]) if after < end else None
-        if rank is not None:
-            push(rank, at)
-        if before >= 0:
-            pair_rank[before] = rank = rank_of(piece[before:after])
-            if rank is not None:
-                push(rank, before)
-    ids, at = [], 0
-    while at < end:
-        ids.append(ranks[piece[at : following[at]]])
-        at = following[at]
-    return ids
+        self._summary, self._words = 0, [0] * ((ranks >> self._shift) + 1)
+
+    def __missing__(self, rank: int) -> list[int]:
+        word = rank >> self._shift
+        self._words[word] |= 1 << rank - (word << self._shift)
+        self._summary |= 1 << word
+        self[rank] = bucket = []
+        return bucket
+
+    def take_below(self, limit: int) -> tuple[int, list[int]] | None:
+        """Remove the lowest bucket, if its rank is below the limit. Its positions come from left to right."""
+        if not (summary := self._summary):
+            return None
+        word = (summary & -summary).bit_length() - 1
+        bits = self._words[word]
+        if (rank := word << self._shift | (bits & -bits).bit_length() - 1) >= limit:
+            return None
+        self._words[word] = bits = bits & bits - 1
+        if not bits:
+            self._summary = summary & summary - 1
+        return rank, sorted(self.pop(rank))
+
+
+class Merger:
+    """Merges neighbouring tokens, lowest rank first and leftmost within a rank, until no pair is a token."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        self._ranks, self._limit = ranks, max(ranks.values()) + 1
+        self._single_bytes = np.array([ranks[bytes([value])] for value in range(1 << 8)])
+        self._byte_pairs = np.array([ranks.get(value.to_bytes(2), NONE) for value in range(1 << 16)])
+
+    def packed_ids(self, pieces: Sequence[bytes]) -> list[bytes]:
+        """The ids of each pre-token as 32-bit integers. One that is a token as a whole is not merged.
+
+        All pieces share one queue, so that finding a rank pays off for many short pieces as for one long one.
+        """
+        text, bounds = b"".join(pieces), np.cumsum([0, *map(len, pieces)])
+        values, opens = np.frombuffer(text + b"\0", np.uint8).astype(int), np.zeros(len(text) + 1, bool)
+        opens[bounds] = True
+        tokens, pair_ranks = self._single_bytes[values[:-1]], self._byte_pairs[values[:-1] << 8 | values[1:]]
+        pair_ranks[opens[1:]] = NONE
+        for number, whole in enumerate(map(self._ranks.get, pieces)):
+            if whole is not None:
+                start, stop = bounds[number : number + 2]
+                tokens[start:stop] = pair_ranks[start:stop] = NONE
+                tokens[start] = whole
+        tokens = np.int32(self._merged(text, opens.tolist(), tokens.tolist(), pair_ranks.tolist()))
+        starts = np.flatnonzero(tokens != NONE)
+        packed, offsets = tokens[starts].tobytes(), tokens.itemsize * starts.searchsorted(bounds)
+        return [packed[start:stop] for start, stop in pairwise(offsets.tolist())]
+
+    def _merged(self, text: bytes, opens: list[bool], tokens: list[int], pair_ranks: list[int]) -> list[int]:
+        """The token that starts at each position, if any. No merge reaches across a position that ``opens`` a piece.
+
+        The tokens form a linked list. A merge leaves its neighbours' old entries in the queue; they are skipped when
+        they come up, because the pair at their position has another rank by then.
+        """
+        positions, queue, rank_of = list(range(-1, len(text) + 1)), RankQueue(self._limit), self._ranks.get
+        preceding, following = positions[:-1], positions[2:]
+        for at, rank in enumerate(pair_ranks):
+            if rank != NONE:
+                queue[rank].append(at)
+
+        def merge_below(limit: int) -> None:
+            while lowest := queue.take_below(limit):
+                rank, bucket = lowest
+                for at in bucket:
+                    if pair_ranks[at] != rank:
+                        continue
+                    before, absorbed = preceding[at], following[at]
+                    following[at] = after = following[absorbed]
+                    preceding[after], tokens[at] = at, rank
+                    tokens[absorbed] = pair_ranks[absorbed] = left = NONE
+                    pair_ranks[at] = right = NONE if opens[after] else rank_of(text[at : following[after]], NONE)
+                    if right != NONE:
+                        queue[right].append(at)
+                    if not opens[at]:
+                        pair_ranks[before] = left = rank_of(text[before:after], NONE)
+                        if left != NONE:
+                            queue[left].append(before)
+                    # A new pair may outrank the rest of this bucket. Each such call works on a longer token.
+                    if NONE < left < rank or NONE < right < rank:
+                        merge_below(rank)
+
+        merge_below(self._limit)
+        return tokens

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -58,9 +59,11 @@ def test_ranks_in_any_order_merge_as_in_tiktoken(tokens, text):
 @given(st.lists(st.tuples(st.integers(0, 299_999), st.integers(0, 9))))
 def test_queue_drains_by_rank_and_then_position(entries):
     queue = RankQueue(300_000)
-    for entry in entries:
-        queue.push(*entry)
-    assert list(queue.drain()) == sorted(entries)
+    for rank, position in entries:
+        queue[rank].append(position)
+    for low, high in ((0, 1000), (1000, 300_000)):
+        drained = [(rank, at) for rank, bucket in iter(partial(queue.take_below, high), None) for at in bucket]
+        assert drained == sorted(entry for entry in entries if low <= entry[0] < high)
 
 
 def test_decoding_takes_null_and_refuses_unknown_ids(vocabulary):
