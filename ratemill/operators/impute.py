@@ -49,7 +49,9 @@ def nearest_donors(points: DataFrame, donors: DataFrame, k: PerVariant, recall:
 
     An incomplete point is one query, however many gaps it has.
     """
-    incomplete = points.where("exists(vector, x -> x IS NULL)")
+    # As a filter, this one test of all columns would be pushed down and stall Catalyst's constraint propagation.
+    once_if_incomplete = "explode(IF(exists(vector, x -> x IS NULL), array(0), NULL)) AS _once"
+    incomplete = points.selectExpr("*", once_if_incomplete).drop("_once")
     return nearest(incomplete, donors, per_variant(k), "shared_euclidean", having="feature", recall=recall)
 
 
