@@ -28,7 +28,7 @@ from ratemill.llm.rank_queue import Merger
 # The GPT-2 pre-tokeniser: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A worker remembers the ids of this many pre-tokens of up to this many characters.
-CACHED_PIECES, CACHED_LENGTH = 600_000, 32
+CACHED_PIECES, CACHED_LENGTH = 300_000, 32
 # New pre-tokens are merged together, for texts of about this many bytes at a time.
 GROUP_BYTES = 1 << 19
 
