@@ -58,10 +58,10 @@ class JaccardJoin:
         copies = compact(equal.where("id > value").selectExpr("struct(id, digest) AS key", "value").distinct())
         self._copy_links = copies.selectExpr("key.id AS high", "value AS low")
         representatives = look_up(linkable, F.struct("id", "digest"), copies, "original").where("original IS NULL")
-        postings = representatives.selectExpr("id", "size", "rarity", "matches", "posexplode(prefix) AS (at, shingle)")
+        postings = representatives.selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (at, shingle)")
         # ``rest`` counts the shingles from this one to the end of the set, which bounds the overlap still to come.
-        postings = postings.selectExpr("shingle", "struct(rarity, id, size, matches, size - at AS rest) AS one")
-        self._postings = compact(without_singletons(postings, "shingle"))
+        posting = "struct(rarity, id, size, matches, size - at AS rest, even, odd) AS one"
+        self._postings = compact(without_singletons(postings.selectExpr("shingle", posting), "shingle"))
 
     def copies(self) -> DataFrame:
         """Each document ``high`` whose set equals that of its representative ``low``."""
@@ -103,9 +103,10 @@ class JaccardJoin:
         return f"(({size} + {other_size}) * {above}L + {both - 1}) div {both}"
 
     def _candidates(self, meetings: DataFrame) -> DataFrame:
-        """The pairs whose postings ``one`` and ``other`` meet often enough, and early enough for their sizes."""
+        """The pairs whose postings ``one`` and ``other`` meet often enough, while enough overlap is possible."""
         matches = "least(one.matches, other.matches)"
-        possible = f"least(least(one.rest, other.rest) + {matches} - 1, one.size, other.size)"
+        by_parity = "(one.size + other.size - bit_count(one.even ^ other.even) - bit_count(one.odd ^ other.odd)) div 2"
+        possible = f"least(least(one.rest, other.rest) + {matches} - 1, one.size, other.size, {by_parity})"
         useful = meetings.where(f"one.id != other.id AND {possible} >= {self._overlap('one.size', 'other.size')}")
         pairs = useful.groupBy(F.col("one.id").alias("one"), F.col("other.id").alias("other"))
         return pairs.agg(F.expr(f"count(*) >= min({matches}) AS enough")).where("enough").drop("enough")

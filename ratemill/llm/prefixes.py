@@ -26,7 +26,7 @@ NOISE_DEVIATIONS = 4
 RARE_PARTNERS, VERIFICATION_COST = 0.25, 0.02
 MAX_MATCHES = 32
 SLICE_ROW = "branch bigint, slice bigint, cells binary"
-SIGNATURE = "size bigint, digest binary, rarity float, matches int, prefix array<bigint>"
+SIGNATURE = "size bigint, digest binary, rarity float, matches int, prefix array<bigint>, even bigint, odd bigint"
 _EMPTY_WORD = xxh3_64_intdigest(b"")
 
 
@@ -101,8 +101,12 @@ class PrefixScheme:
     threshold: Fraction
 
     def signatures(self, texts: pa.Array) -> pa.StructArray:
-        """Each set's size and digest, its share of rare shingles, its required matches and its prefix."""
-        sizes, digests, rarities, matches, prefixes = [], [], [], [], []
+        """Each set's size and digest, its share of rare shingles, its required matches, its prefix and its parities.
+
+        The shingles are dealt over the 128 bits of ``even`` and ``odd``, and each flips its own. Two sets therefore
+        differ in at least as many shingles as these do in bits (Sandes, Teodoro and Melo, 2020).
+        """
+        sizes, digests, rarities, matches, prefixes, parities = [], [], [], [], [], []
         for shingles in shingle_sets(texts, self.width):
             grades = self.grades[shingles & len(self.grades) - 1]
             spare = len(shingles) - math.ceil(self.threshold * len(shingles))
@@ -112,12 +116,16 @@ class PrefixScheme:
             rarities.append(1 - np.count_nonzero(grades) / max(len(grades), 1))
             matches.append(cheapest_matches(grades[order], spare, len(shingles)))
             prefixes.append(shingles[order[: spare + matches[-1]]])
+            parities.append(np.packbits(np.bincount(shingles >> 32 & 127, minlength=128) & 1).tobytes())
+        words = np.frombuffer(b"".join(parities), np.int64)
         return struct_array(
             size=pa.array(sizes, pa.int64()),
             digest=pa.array(digests, pa.binary()),
             rarity=pa.array(rarities, pa.float32()),
             matches=pa.array(matches, pa.int32()),
             prefix=list_array(prefixes, np.int64),
+            even=pa.array(words[::2]),
+            odd=pa.array(words[1::2]),
         )
 
 
