@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from ratemill.functions.arrays import positions_by_value
-from ratemill.llm.batches import batch_column, list_array
+from ratemill.llm.batches import batch_column, list_array, struct_array
 from ratemill.llm.columns import column, text_of
 from ratemill.llm.rank_queue import Merger
 
@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A worker remembers the ids of this many pre-tokens of up to this many characters.
 CACHED_PIECES, CACHED_LENGTH = 300_000, 32
 # New pre-tokens are merged together, for texts of about this many bytes at a time.
-GROUP_BYTES = 1 << 19
+GROUP_BYTES = 1 << 18
 
 
 class _Encoder:
@@ -103,3 +103,24 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids",
     """Add the bytes that the ids stand for, which need not be whole characters. An unknown id fails the job."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     return docs.withColumn(output, batch_column(docs, lambda ids: shared.value.decode(ids), "binary", column(ids_col)))
+
+
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", output: str = "coded", packed: bool = False
+) -> DataFrame:
+    """Encode and decode in one Python worker, which takes less memory than a chain of them.
+
+    Adds a struct of the ``ids`` and the ``decoded`` bytes. With ``packed``, the ids are the bytes of little-endian
+    unsigned 32-bit integers.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def code(texts: pa.Array) -> pa.StructArray:
+        ids = shared.value.encode(texts)
+        decoded = shared.value.decode(ids)
+        if packed:
+            ids = pa.array((row.values.to_numpy().astype("<u4").tobytes() for row in ids), pa.binary())
+        return struct_array(ids=ids, decoded=decoded)
+
+    returns = f"ids {'binary' if packed else 'array<int>'}, decoded binary"
+    return docs.withColumn(output, batch_column(docs, code, returns, text_of(text_col)))

@@ -8,17 +8,14 @@ Every job reads the whole of its tables, which need at least these columns:
 - ``embeddings``: ``vec_id`` and ``embedding``.
 """
 
-import hashlib
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.cluster import fresh_folder
 from ratemill.llm import bpe
-from ratemill.llm.batches import batch_column
 from ratemill.llm.exact_dedup import duplicate_groups
 from ratemill.llm.jaccard import JaccardJoin
 from ratemill.llm.language import fit_language_identifier
@@ -86,19 +83,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(read_table(spark, data_dir, "documents")).groups()
 
 
-def _id_digests(ids: pa.ListArray) -> pa.Array:
-    return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())
-
-
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its number of tokens and digests of the ids and decoded bytes."""
-    vocabulary = load_vocabulary(tokenizer_dir)
-    coded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
-    return coded.select(
+    coded = bpe.round_trip(read_table(spark, data_dir, "documents"), load_vocabulary(tokenizer_dir), packed=True)
+    return coded.selectExpr(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        batch_column(coded, _id_digests, "string", "token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "octet_length(coded.ids) DIV 4 AS n_tokens",
+        "sha2(coded.ids, 256) AS ids_sha256",
+        "sha2(coded.decoded, 256) AS decoded_sha256",
     )
 
 
