@@ -41,10 +41,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and ``n_tokens``. ``round_trip`` says that they decode to the text."""
-    vocabulary, decoded = load_vocabulary(), unused_name(docs, "decoded")
-    coded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary, output=decoded)
-    results = {"n_tokens": "bigint(size(token_ids))", "round_trip": f"{decoded} = binary(nvl(text, ''))"}
-    return coded.withColumns({name: F.expr(text) for name, text in results.items()}).drop("text", decoded)
+    coded = unused_name(docs, "coded")
+    results = {
+        "token_ids": F.col(f"{coded}.ids"),
+        "n_tokens": F.expr(f"bigint(size({coded}.ids))"),
+        "round_trip": F.expr(f"{coded}.decoded = binary(nvl(text, ''))"),
+    }
+    return bpe.round_trip(docs, load_vocabulary(), output=coded).withColumns(results).drop("text", coded)
 
 
 STAGES = [
