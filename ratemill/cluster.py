@@ -41,10 +41,6 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="ratemill-")
     if current is None:
         context.setCheckpointDir(folder)
-    if context not in _inspected_contexts:
-        _inspected_contexts.add(context)
-        if context.getConf().get(CHECKPOINT_CLEANER, "false").lower() != "true":
-            log.warning("checkpoints will stay in %s, because %s is not set", folder, CHECKPOINT_CLEANER)
     return folder.rstrip("/")
 
 
@@ -55,7 +51,11 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage, where it outlives any executor."""
-    shared_folder(df.sparkSession)
+    folder, context = shared_folder(df.sparkSession), df.sparkSession.sparkContext
+    if context not in _inspected_contexts:
+        _inspected_contexts.add(context)
+        if context.getConf().get(CHECKPOINT_CLEANER, "false").lower() != "true":
+            log.warning("checkpoints will stay in %s, because %s is not set", folder, CHECKPOINT_CLEANER)
     return df.checkpoint()
 
 
