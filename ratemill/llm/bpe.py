@@ -9,9 +9,10 @@ rows and empty tables need no rule. All columns are kept, except one that has th
 """
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,36 +21,21 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from ratemill.functions.arrays import positions_by_value
-from ratemill.llm.batches import batch_column, list_array, struct_array
+from ratemill.llm.batches import batch_column, ranges, run_starts, struct_array
 from ratemill.llm.columns import column, text_of
-from ratemill.llm.rank_queue import Merger
+from ratemill.llm.rank_queue import BORDER, PairRanks, merge_tokens
 
 # The GPT-2 pre-tokeniser: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A worker remembers the ids of this many pre-tokens of up to this many characters.
-CACHED_PIECES, CACHED_LENGTH = 300_000, 32
-# New pre-tokens are merged together, for texts of about this many bytes at a time.
-GROUP_BYTES = 1 << 18
+# Each distinct pre-token is merged once for texts of about this many bytes, in queues of about this many positions.
+GROUP_BYTES, QUEUE_BYTES = 3 << 20, 2 << 20
+_NO_ROWS = pa.array([], pa.list_(pa.int32()))
 
 
-class _Encoder:
-    """Remembers the packed ids of the pre-tokens that it has merged."""
-
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str) -> None:
-        self._merger, self._pattern, self._known = Merger(ranks), regex.compile(pattern), {}
-
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        known, split = self._known, [self._pattern.findall(text, concurrent=False) for text in texts]
-        if len(known) > CACHED_PIECES:
-            known.clear()
-        new = list(set().union(*split).difference(known))
-        known.update(zip(new, self._merger.packed_ids([piece.encode() for piece in new])))
-        ids = [np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32) for pieces in split]
-        for piece in new:
-            if len(piece) > CACHED_LENGTH:
-                del known[piece]
-        return ids
+def _slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``size`` bytes. No value is cut."""
+    starts = run_starts(np.cumsum(pc.binary_length(values).to_numpy()) // size)
+    return (values[start:stop] for start, stop in pairwise([*starts, len(values)]))
 
 
 @dataclass(frozen=True)
@@ -72,8 +58,12 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     @cached_property
-    def _encoder(self) -> _Encoder:
-        return _Encoder(self.ranks, self.pattern)
+    def _pair_ranks(self) -> PairRanks:
+        return PairRanks(self.ranks)
+
+    @cached_property
+    def _byte_ids(self) -> np.ndarray:
+        return np.array([self.ranks[bytes([value])] for value in range(256)], np.int32)
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -81,8 +71,29 @@ class Vocabulary:
         return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        groups = positions_by_value(np.cumsum(pc.binary_length(texts).to_numpy()) // GROUP_BYTES)
-        return list_array([ids for _, rows in groups for ids in self._encoder(texts.take(rows).to_pylist())], np.int32)
+        return pa.concat_arrays([_NO_ROWS, *map(self._encode_group, _slices(texts, GROUP_BYTES))])
+
+    def _encode_group(self, texts: pa.Array) -> pa.ListArray:
+        split = regex.compile(self.pattern).findall
+        pieces = [pa.array(split(text.as_py(), concurrent=False), pa.binary()) for text in texts]
+        coded = pa.concat_arrays(pieces).dictionary_encode()
+        distinct = pa.concat_arrays([_NO_ROWS, *map(self._encode_pieces, _slices(coded.dictionary, QUEUE_BYTES))])
+        ids = distinct.take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, pieces)])), ids.values)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each pre-token. One that is a token as a whole is not spelled out and merged."""
+        whole = pc.index_in(pieces, self._tokens)
+        spelled = whole.is_null().to_numpy(zero_copy_only=False)
+        lengths = np.where(spelled, pc.binary_length(pieces), 1)
+        starts = np.cumsum(lengths + 1) - lengths
+        tokens = np.full(starts[-1] + lengths[-1] + 1, BORDER, np.int32)
+        tokens[starts[~spelled]] = whole.drop_null()
+        spellings = np.frombuffer(b"".join(pieces.filter(spelled).to_numpy(zero_copy_only=False)), np.uint8)
+        tokens[ranges(starts[spelled], lengths[spelled])] = self._byte_ids[spellings]
+        tokens = merge_tokens(tokens, self._pair_ranks)
+        borders = np.flatnonzero(tokens == BORDER)
+        return pa.ListArray.from_arrays(borders - np.arange(len(borders)), tokens[tokens != BORDER])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         tokens = self._tokens.take(ids.flatten())

@@ -1,14 +1,21 @@
 """Byte-pair merging of pre-tokens, driven by a hierarchical bitmap over the merge ranks."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from itertools import pairwise
 
 import numpy as np
 
-NONE = -1
+from ratemill.llm.batches import run_starts
 
+# In place of a token: the border between two pre-tokens, and a position that its left neighbour has absorbed.
+BORDER, ABSORBED = -1, -2
+# The rank of neighbours that make no token together.
+NEVER = np.iinfo(np.int32).max
+# So many positions of a bucket are merged in one array operation.
+STEP = 1 << 12
 
-class RankQueue(dict[int, list[int]]):
+
+class RankQueue:
     """A bucket of positions for each merge rank, under two levels of bits that say which buckets exist.
 
     Two find-first-set steps lead to the lowest rank, however many positions are waiting.
@@ -17,15 +24,22 @@ class RankQueue(dict[int, list[int]]):
     def __init__(self, ranks: int) -> None:
         self._shift = (ranks.bit_length() + 1) // 2
         self._summary, self._words = 0, [0] * ((ranks >> self._shift) + 1)
-
-    def __missing__(self, rank: int) -> list[int]:
-        word = rank >> self._shift
-        self._words[word] |= 1 << rank - (word << self._shift)
-        self._summary |= 1 << word
-        self[rank] = bucket = []
-        return bucket
-
-    def take_below(self, limit: int) -> tuple[int, list[int]] | None:
+        self._buckets: dict[int, list[np.ndarray]] = {}
+
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Put each position into the bucket of its rank, if it has one."""
+        order = ranks.argsort()[: np.count_nonzero(ranks != NEVER)]
+        ranks, positions = ranks[order], positions[order]
+        starts = run_starts(ranks)
+        for rank, (start, stop) in zip(ranks[starts].tolist(), pairwise([*starts.tolist(), len(ranks)])):
+            if rank not in self._buckets:
+                word = rank >> self._shift
+                self._words[word] |= 1 << rank - (word << self._shift)
+                self._summary |= 1 << word
+                self._buckets[rank] = []
+            self._buckets[rank].append(positions[start:stop])
+
+    def take_below(self, limit: int) -> tuple[int, np.ndarray] | None:
         """Remove the lowest bucket, if its rank is below the limit. Its positions come from left to right."""
         if not (summary := self._summary):
             return None
@@ -36,69 +50,91 @@ class RankQueue(dict[int, list[int]]):
         self._words[word] = bits = bits & bits - 1
         if not bits:
             self._summary = summary & summary - 1
-        return rank, sorted(self.pop(rank))
+        return rank, np.sort(np.concatenate(self._buckets.pop(rank)))
 
 
-class Merger:
-    """Merges neighbouring tokens, lowest rank first and leftmost within a rank, until no pair is a token."""
+class PairRanks:
+    """Looks up the rank of the token that two tokens spell together."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self._ranks, self._limit = ranks, max(ranks.values()) + 1
-        self._single_bytes = np.array([ranks[bytes([value])] for value in range(1 << 8)])
-        self._byte_pairs = np.array([ranks.get(value.to_bytes(2), NONE) for value in range(1 << 16)])
-
-    def packed_ids(self, pieces: Sequence[bytes]) -> list[bytes]:
-        """The ids of each pre-token as 32-bit integers. One that is a token as a whole is not merged.
-
-        All pieces share one queue, so that finding a rank pays off for many short pieces as for one long one.
-        """
-        text, bounds = b"".join(pieces), np.cumsum([0, *map(len, pieces)])
-        values, opens = np.frombuffer(text + b"\0", np.uint8).astype(int), np.zeros(len(text) + 1, bool)
-        opens[bounds] = True
-        tokens, pair_ranks = self._single_bytes[values[:-1]], self._byte_pairs[values[:-1] << 8 | values[1:]]
-        pair_ranks[opens[1:]] = NONE
-        for number, whole in enumerate(map(self._ranks.get, pieces)):
-            if whole is not None:
-                start, stop = bounds[number : number + 2]
-                tokens[start:stop] = pair_ranks[start:stop] = NONE
-                tokens[start] = whole
-        tokens = np.int32(self._merged(text, opens.tolist(), tokens.tolist(), pair_ranks.tolist()))
-        starts = np.flatnonzero(tokens != NONE)
-        packed, offsets = tokens[starts].tobytes(), tokens.itemsize * starts.searchsorted(bounds)
-        return [packed[start:stop] for start, stop in pairwise(offsets.tolist())]
-
-    def _merged(self, text: bytes, opens: list[bool], tokens: list[int], pair_ranks: list[int]) -> list[int]:
-        """The token that starts at each position, if any. No merge reaches across a position that ``opens`` a piece.
-
-        The tokens form a linked list. A merge leaves its neighbours' old entries in the queue; they are skipped when
-        they come up, because the pair at their position has another rank by then.
-        """
-        positions, queue, rank_of = list(range(-1, len(text) + 1)), RankQueue(self._limit), self._ranks.get
-        preceding, following = positions[:-1], positions[2:]
-        for at, rank in enumerate(pair_ranks):
-            if rank != NONE:
-                queue[rank].append(at)
-
-        def merge_below(limit: int) -> None:
-            while lowest := queue.take_below(limit):
-                rank, bucket = lowest
-                for at in bucket:
-                    if pair_ranks[at] != rank:
-                        continue
-                    before, absorbed = preceding[at], following[at]
-                    following[at] = after = following[absorbed]
-                    preceding[after], tokens[at] = at, rank
-                    tokens[absorbed] = pair_ranks[absorbed] = left = NONE
-                    pair_ranks[at] = right = NONE if opens[after] else rank_of(text[at : following[after]], NONE)
-                    if right != NONE:
-                        queue[right].append(at)
-                    if not opens[at]:
-                        pair_ranks[before] = left = rank_of(text[before:after], NONE)
-                        if left != NONE:
-                            queue[left].append(before)
-                    # A new pair may outrank the rest of this bucket. Each such call works on a longer token.
-                    if NONE < left < rank or NONE < right < rank:
-                        merge_below(rank)
-
-        merge_below(self._limit)
-        return tokens
+        self.limit = max(ranks.values()) + 1
+        splits = sorted(
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        )
+        keys, merged = zip(*splits, (np.iinfo(np.int64).max, NEVER))
+        self._keys, self._merged = np.array(keys, np.int64), np.array(merged, np.int32)
+
+    def __call__(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        keys = np.int64(left) << 32 | right
+        found = self._keys.searchsorted(keys)
+        return np.where(self._keys[found] == keys, self._merged[found], NEVER)
+
+
+def merge_tokens(tokens: np.ndarray, rank_of: PairRanks) -> np.ndarray:
+    """Merge neighbours, lowest rank first and leftmost within a rank, until no pair is a token.
+
+    A ``BORDER`` stands at both ends and between pre-tokens. They all share one queue, so that finding a rank pays
+    off for many short pre-tokens as it does for one long one.
+    """
+    chain = _Chain(tokens.copy(), rank_of)
+    chain.merge_below(rank_of.limit)
+    return chain.tokens[chain.tokens != ABSORBED]
+
+
+class _Chain:
+    """A doubly linked list of tokens, each queued under the rank that it has together with the next.
+
+    A merge leaves its neighbours' old entries in the queue. They are skipped when they come up, because the pair
+    at their position has another rank by then.
+    """
+
+    def __init__(self, tokens: np.ndarray, rank_of: PairRanks) -> None:
+        positions = np.arange(len(tokens))
+        self.tokens, self._rank_of, self._queue = tokens, rank_of, RankQueue(rank_of.limit)
+        self._preceding, self._following = positions - 1, positions + 1
+        self._pair_ranks = rank_of(tokens[:-1], tokens[1:])
+        self._queue.push(self._pair_ranks, positions)
+
+    def merge_below(self, limit: int) -> None:
+        while lowest := self._queue.take_below(limit):
+            rank, bucket = lowest
+            while len(bucket):
+                bucket = bucket[self._merge(rank, bucket[:STEP]) :]
+                # A new pair may outrank the rest of this bucket. Each such call works on a longer token.
+                self.merge_below(rank)
+
+    def _merge(self, rank: int, entries: np.ndarray) -> int:
+        """Merge at the entries, up to the first that makes a pair of a lower rank, and say how many are used up."""
+        at, used = entries[self._pair_ranks[entries] == rank], len(entries)
+        if not len(at):
+            return used
+        at = self._without_overlaps(at)
+        before, absorbed = self._preceding[at], self._following[at]
+        after, left_tokens = self._following[absorbed], self.tokens[before]
+        if len(abutting := (after[:-1] == at[1:]).nonzero()[0]):
+            before[abutting + 1], left_tokens[abutting + 1] = at[abutting], rank
+        left, right = self._rank_of(left_tokens, rank), self._rank_of(rank, self.tokens[after])
+        if len(outranking := (np.minimum(left, right) < rank).nonzero()[0]):
+            columns = before, at, absorbed, after, left, right
+            before, at, absorbed, after, left, right = (values[: outranking[0] + 1] for values in columns)
+            used = entries.searchsorted(at[-1], "right")
+
+        self.tokens[at], self.tokens[absorbed] = rank, ABSORBED
+        self._following[at], self._preceding[after] = after, at
+        self._pair_ranks[absorbed] = NEVER
+        self._pair_ranks[at] = right
+        self._pair_ranks[before] = left
+        self._queue.push(np.concatenate([left, right]), np.concatenate([before, at]))
+        return used
+
+    def _without_overlaps(self, at: np.ndarray) -> np.ndarray:
+        """Of pairs that each share a token with the next, as in ``aaaa``, the first, third and so on."""
+        overlaps = self._following[at[:-1]] == at[1:]
+        if not overlaps.any():
+            return at
+        numbers = np.arange(len(at))
+        firsts = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, numbers))
+        return at[(numbers - firsts) % 2 == 0]

@@ -2,12 +2,14 @@ import random
 from collections import Counter
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ratemill.llm import bpe, rank_queue
 from ratemill.llm.bpe import Vocabulary, decode, encode
 from ratemill.llm.jobs import load_vocabulary
 from ratemill.llm.rank_queue import RankQueue
@@ -56,11 +58,26 @@ def test_ranks_in_any_order_merge_as_in_tiktoken(tokens, text):
     assert vocabulary.encode(pa.array([text])).to_pylist() == [library_encoder(vocabulary)(text)]
 
 
+@pytest.mark.parametrize("step", [1, 3, rank_queue.STEP])
+def test_ids_do_not_depend_on_how_the_work_is_sliced(monkeypatch, step):
+    monkeypatch.setattr(rank_queue, "STEP", step)
+    monkeypatch.setattr(bpe, "GROUP_BYTES", 300)
+    monkeypatch.setattr(bpe, "QUEUE_BYTES", 100)
+    rng = random.Random(step)
+    for _ in range(40):
+        tokens = dict.fromkeys("".join(rng.choices("ab", k=rng.randint(2, 6))).encode() for _ in range(30))
+        by_rank = [*(bytes([value]) for value in range(256)), *tokens]
+        vocabulary = Vocabulary({token: rank for rank, token in enumerate(by_rank)})
+        texts = ["", *("".join(rng.choices("ab ", [20, 10, 1], k=rng.randint(0, 150))) for _ in range(8)), ""]
+        assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(library_encoder(vocabulary), texts))
+    assert vocabulary.encode(pa.array([], pa.string())).to_pylist() == []
+
+
 @given(st.lists(st.tuples(st.integers(0, 299_999), st.integers(0, 9))))
 def test_queue_drains_by_rank_and_then_position(entries):
     queue = RankQueue(300_000)
-    for rank, position in entries:
-        queue[rank].append(position)
+    for some in (entries[::2], entries[1::2]):
+        queue.push(*np.array(some, int).reshape(-1, 2).T)
     for low, high in ((0, 1000), (1000, 300_000)):
         drained = [(rank, at) for rank, bucket in iter(partial(queue.take_below, high), None) for at in bucket]
         assert drained == sorted(entry for entry in entries if low <= entry[0] < high)
