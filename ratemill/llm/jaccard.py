@@ -58,10 +58,15 @@ class JaccardJoin:
         copies = compact(equal.where("id > value").selectExpr("struct(id, digest) AS key", "value").distinct())
         self._copy_links = copies.selectExpr("key.id AS high", "value AS low")
         representatives = look_up(linkable, F.struct("id", "digest"), copies, "original").where("original IS NULL")
-        postings = representatives.selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (at, shingle)")
+        postings = representatives.withColumn("length", F.size("prefix")).selectExpr(
+            "* EXCEPT (prefix, kin)", "posexplode(concat(prefix, kin)) AS (at, shingle)"
+        )
         # ``rest`` counts the shingles from this one to the end of the set, which bounds the overlap still to come.
-        posting = "struct(rarity, id, size, matches, size - at AS rest, even, odd) AS one"
-        self._postings = compact(without_singletons(postings.selectExpr("shingle", posting), "shingle"))
+        # Kin keys are posted like shingles, but ask for no matches: they only propose pairs to verify first.
+        demands = "IF(at < length, matches, 0) AS matches, size - IF(at < length, at, 0) AS rest"
+        posting = f"struct(rarity, id, size, {demands}, even, odd) AS one"
+        self._hub_postings = compact(without_singletons(postings.selectExpr("shingle", posting), "shingle"))
+        self._postings = self._hub_postings.where("one.matches > 0")
 
     def copies(self) -> DataFrame:
         """Each document ``high`` whose set equals that of its representative ``low``."""
@@ -74,8 +79,8 @@ class JaccardJoin:
     def groups(self) -> DataFrame:
         """One row per input row: its id, ``n_shingles`` and ``component_id``, the least id that links lead to.
 
-        Documents are first compared with the most central document of each of their prefix's shingles, which joins
-        up groups of near copies in linear time. The full join then skips only pairs that are already connected.
+        Documents are first compared with the most central document of each of their prefix's shingles and kin keys,
+        which joins up groups of near copies in linear time. The full join then skips only pairs that are connected.
         """
         first = connected_components(self._verified(self._pairs_with_hubs()).union(self._copy_links))
         parts = skew_join(self._postings.selectExpr("*", "one.id AS high"), first, ["high"], "left")
@@ -112,7 +117,7 @@ class JaccardJoin:
         return pairs.agg(F.expr(f"count(*) >= min({matches}) AS enough")).where("enough").drop("enough")
 
     def _pairs_with_hubs(self) -> DataFrame:
-        return self._candidates(with_aggregates(self._postings, ["shingle"], ["one"], "min(one) AS other"))
+        return self._candidates(with_aggregates(self._hub_postings, ["shingle"], ["one"], "min(one) AS other"))
 
     def _pairs_between(self, postings: DataFrame) -> DataFrame:
         """All candidates whose documents lie in different ``part``s.

@@ -26,7 +26,12 @@ NOISE_DEVIATIONS = 4
 RARE_PARTNERS, VERIFICATION_COST = 0.25, 0.02
 MAX_MATCHES = 32
 SLICE_ROW = "branch bigint, slice bigint, cells binary"
-SIGNATURE = "size bigint, digest binary, rarity float, matches int, prefix array<bigint>, even bigint, odd bigint"
+SIGNATURE = (
+    "size bigint, digest binary, rarity float, matches int, prefix array<bigint>, kin array<bigint>, "
+    "even bigint, odd bigint"
+)
+# For each kin key, the place of the two bits of a shingle's hash that say whether it counts towards that key.
+KIN_SHIFTS = np.arange(0, 48, 2)
 _EMPTY_WORD = xxh3_64_intdigest(b"")
 
 
@@ -101,12 +106,14 @@ class PrefixScheme:
     threshold: Fraction
 
     def signatures(self, texts: pa.Array) -> pa.StructArray:
-        """Each set's size and digest, its share of rare shingles, its required matches, its prefix and its parities.
+        """Each set's size, digest, share of rare shingles, required matches, prefix, kin keys and parities.
 
         The shingles are dealt over the 128 bits of ``even`` and ``odd``, and each flips its own. Two sets therefore
         differ in at least as many shingles as these do in bits (Sandes, Teodoro and Melo, 2020).
         """
-        sizes, digests, rarities, matches, prefixes, parities = [], [], [], [], [], []
+        sizes, digests, rarities, matches, prefixes, kin, parities = [], [], [], [], [], [], []
+        # Of two linked sets of one size, each may have this share of its shingles to itself.
+        slack = float((1 - self.threshold) / (1 + self.threshold))
         for shingles in shingle_sets(texts, self.width):
             grades = self.grades[shingles & len(self.grades) - 1]
             spare = len(shingles) - math.ceil(self.threshold * len(shingles))
@@ -116,6 +123,7 @@ class PrefixScheme:
             rarities.append(1 - np.count_nonzero(grades) / max(len(grades), 1))
             matches.append(cheapest_matches(grades[order], spare, len(shingles)))
             prefixes.append(shingles[order[: spare + matches[-1]]])
+            kin.append(kin_keys(shingles[grades > 0]) if slack / 4 < rarities[-1] <= slack else shingles[:0])
             parities.append(np.packbits(np.bincount(shingles >> 32 & 127, minlength=128) & 1).tobytes())
         words = np.frombuffer(b"".join(parities), np.int64)
         return struct_array(
@@ -124,11 +132,22 @@ class PrefixScheme:
             rarity=pa.array(rarities, pa.float32()),
             matches=pa.array(matches, pa.int32()),
             prefix=list_array(prefixes, np.int64),
+            kin=list_array(kin, np.int64),
             even=pa.array(words[::2]),
             odd=pa.array(words[1::2]),
         )
 
 
+def kin_keys(frequent: np.ndarray) -> np.ndarray:
+    """Digests of random quarters of a set's frequent shingles.
+
+    At the edge of a large group, a document links only with the few members that lack nearly the same shingles.
+    Those are the ones with which it shares a key: each shingle of difference takes a quarter off the chance.
+    """
+    quarters = (frequent[(frequent >> shift & 3) == 0] for shift in KIN_SHIFTS)
+    return np.fromiter(map(np.bitwise_xor.reduce, quarters), np.int64) ^ KIN_SHIFTS
+
+
 def cheapest_matches(grades: np.ndarray, spare: int, size: int) -> int:
     """By how many shingles to go past the ``spare`` ones that a partner may lack, given their ascending grades.
 

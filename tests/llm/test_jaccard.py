@@ -87,6 +87,17 @@ def test_links_and_copies_lose_no_pair_at_another_width_and_threshold(spark, row
     assert set(map(tuple, join.copies().collect())) == copies
 
 
+def test_a_group_that_only_a_chain_connects_is_not_verified_pair_by_pair(spark, monkeypatch):
+    # Each copy has one word changed, and links only with those whose change is at most four words away.
+    rng, verified, verify = random.Random(5), [], JaccardJoin._verified
+    original = words(rng, 87)
+    rows = [(n, " ".join([*original[: 5 + n % 77], f"changed{n}", *original[6 + n % 77 :]])) for n in range(1500)]
+    monkeypatch.setattr(JaccardJoin, "_verified", lambda own, pairs: verified.append(pairs) or verify(own, pairs))
+    groups = fetch(JaccardJoin(table(spark, rows), sketch_bits=18).groups())
+    assert len(groups) == len(rows) and {row["component_id"] for row in groups} == {0}
+    assert sum(pairs.count() for pairs in verified) < 10 * len(rows)
+
+
 @pytest.mark.parametrize("links_per_block", [100, 1000])
 def test_components_of_a_long_shuffled_path_and_a_star(spark, links_per_block):
     path = random.Random(1).sample(range(200), 200)
