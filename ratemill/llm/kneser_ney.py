@@ -7,7 +7,7 @@ Counts are tables of ``label`` (a number from 0), ``gram`` (an array of positive
 models share two arrays sorted by hash, so one binary search serves every label.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -28,8 +28,6 @@ from ratemill.operators.relational import collect_summary
 
 type Tokenizer = Callable[[str], np.ndarray]
 
-# The models keep at most this many n-grams in all, which bounds their broadcast to about 50 MB.
-MAX_NGRAMS = 1_000_000
 # Texts are handled in blocks of so many symbols, and fewer if symbols times labels would exceed the second bound.
 BLOCK_SYMBOLS, BLOCK_CELLS = 1 << 20, 1 << 23
 # Counts are told apart in steps of about 2% when the model is pruned to its bound.
@@ -159,17 +157,30 @@ class KneserNey:
 
 
 def estimate(
-    counts: DataFrame, tokenize: Tokenizer, order: int, labels: int, max_ngrams: int = MAX_NGRAMS
+    counts: DataFrame,
+    tokenize: Tokenizer,
+    order: int,
+    labels: int,
+    max_ngrams: int | None = None,
+    common_cutoff: bool = False,
 ) -> KneserNey:
-    """The models for the counts of all orders up to ``order``.
+    """The models for the counts of all orders up to ``order``. Without ``max_ngrams`` they keep every n-gram.
 
     If there are more than ``max_ngrams`` counts, the rarest n-grams hand their whole mass to their context's
     backoff weight. All counts still enter the totals, and every distribution still adds up to one.
+    Each label and order is pruned within its own share of the bound, and unigrams stay even if they exceed it.
+    Models whose equal counts have to cancel out need a ``common_cutoff`` for all labels and orders instead.
     """
     counts = materialize(counts.where("n > 0"))
     grades = collect_summary(counts.groupBy(F.size("gram"), F.expr(GRADE)).count())
     discounts = array_of(_discount(Counter({g: n for size, g, n in grades if size == at + 1})) for at in range(order))
-    kept = f"{GRADE} > {_highest_pruned_grade(grades, max_ngrams)}"
+    if max_ngrams is None:
+        kept = "true"
+    elif common_cutoff:
+        kept = f"{GRADE} > {_highest_pruned_grade([(grade, n) for _, grade, n in grades], max_ngrams)}"
+    else:
+        cutoffs = array_of(_own_cutoffs(counts, order, labels, max_ngrams), "int")
+        kept = f"{GRADE} > {cutoffs}[label * {order} + size(gram) - 1]"
     weighed = counts.selectExpr(
         "*",
         "slice(gram, 1, size(gram) - 1) AS context",
@@ -195,8 +206,26 @@ def _discount(by_grade: Counter) -> float:
     return once / (once + 2 * twice)
 
 
-def _highest_pruned_grade(grades: Iterable[tuple[int, int, int]], room: int) -> int:
-    for _, grade, ngrams in sorted(grades, key=lambda entry: -entry[1]):
+def _own_cutoffs(counts: DataFrame, order: int, labels: int, room: int) -> list[int]:
+    """The highest pruned grade of each order, label by label.
+
+    Unigrams are never pruned, because they make up the alphabet. The other orders of all labels share the
+    remaining room equally, and what a small one doesn't need goes to the larger ones.
+    """
+    cutoffs, grades = [-1] * (labels * order), defaultdict(Counter)
+    for label, size, grade, ngrams in collect_summary(counts.groupBy("label", F.size("gram"), F.expr(GRADE)).count()):
+        if size == 1:
+            room -= ngrams
+        else:
+            grades[label * order + size - 1][grade] = ngrams
+    for served, at in enumerate(sorted(grades, key=lambda at: (grades[at].total(), at))):
+        cutoffs[at] = _highest_pruned_grade(grades[at].items(), room // (len(grades) - served))
+        room -= sum(ngrams for grade, ngrams in grades[at].items() if grade > cutoffs[at])
+    return cutoffs
+
+
+def _highest_pruned_grade(grades: Iterable[tuple[int, int]], room: int) -> int:
+    for grade, ngrams in sorted(grades, reverse=True):
         room -= ngrams
         if room < 0:
             return grade

@@ -20,7 +20,7 @@ from ratemill.functions.draws import DEFAULT_SEED, uniform
 from ratemill.functions.sql import array_of
 from ratemill.llm.batches import batch_column, struct_array
 from ratemill.llm.columns import column, text_of, unused_name
-from ratemill.llm.kneser_ney import MAX_NGRAMS, KneserNey, continuation_counts, count_ngrams, estimate
+from ratemill.llm.kneser_ney import KneserNey, continuation_counts, count_ngrams, estimate
 from ratemill.llm.symbols import letters
 from ratemill.operators.relational import collect_summary, union_all
 
@@ -78,14 +78,17 @@ def fit_language_identifier(
     lang_col: str = "lang",
     order: int = 4,
     false_rejections: float = 0.005,
-    max_ngrams: int = MAX_NGRAMS,
+    max_ngrams: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> LanguageIdentifier:
     """Learn from every whole text that has a letter and a language that isn't NULL.
 
     An eighth of the texts calibrates the rejection, and the models count all others. The draw is a hash of the
     text, so copies fall on the same side. By Cantelli's inequality, at most the share ``false_rejections`` of texts
-    like those is rejected, whatever their distribution. ``max_ngrams`` bounds what is collected and broadcast.
+    like those is rejected, whatever their distribution.
+
+    The models keep every n-gram, and are collected and broadcast. ``max_ngrams`` trades accuracy for a smaller
+    size: each language and order is then pruned within its own share, and every language keeps all its letters.
     """
     held = uniform(seed, "language", column(text_col)) < CALIBRATION_SHARE
     rows = docs.select(column(lang_col).cast("string"), text_of(text_col), held).toDF("lang", "text", "held")

@@ -91,7 +91,7 @@ def fit_toxicity_scorer(
 
     tokenize = partial(word_parts, stem_length=stem_length)
     bigrams = materialize(continuation_counts(count_ngrams(sample, tokenize, ORDER + 1)))
-    scorer = ToxicityScorer(estimate(_shared_counts(bigrams), tokenize, ORDER, 2, max_ngrams))
+    scorer = ToxicityScorer(estimate(_shared_counts(bigrams), tokenize, ORDER, 2, max_ngrams, common_cutoff=True))
     fitted = scorer.transform(sample).select("margin", "label").toArrow().sort_by([("margin", "ascending")])
     slope, intercept = _logistic_line(fitted["margin"].to_numpy(), fitted["label"].to_numpy())
     return replace(scorer, slope=slope, intercept=intercept)

@@ -65,6 +65,24 @@ def test_a_pruned_model_keeps_its_bound_and_adds_up_to_one(counts):
         assert model.probabilities(grams).sum() == pytest.approx(1)
 
 
+def test_a_binding_bound_spares_a_small_language_beside_a_hot_one(spark):
+    rng = random.Random(3)
+    sizes = {"aa": (300, 300), "bb": (3, 12)}
+    rows = [(prose(rng, length, SYLLABLES[name]), name) for name, (n, length) in sizes.items() for _ in range(n)]
+    docs = table(spark, rows, "text string, lang string")
+    whole, pruned, bare = (fit_language_identifier(docs, max_ngrams=bound).models for bound in (10**6, 250, 1))
+    assert len(pruned.shares.values) <= 250 < len(whole.shares.values)
+    assert whole.alphabet == pruned.alphabet == bare.alphabet == len({*"".join(text for text, _ in rows)}) + 1
+    unseen = pa.array([prose(rng, 30, SYLLABLES[name]) for name in sizes for _ in range(50)])
+    assert pruned.log_likelihoods(unseen)[0].argmax(axis=1).tolist() == [0] * 50 + [1] * 50
+
+
+def test_without_a_bound_every_ngram_is_kept(spark):
+    size = 1_000_001
+    model = estimate(spark.range(size).selectExpr("0 AS label", "array(int(id + 1)) AS gram", "1 AS n"), letters, 1, 1)
+    assert (len(model.shares.values), model.alphabet) == (size, size + 1)
+
+
 def test_a_long_text_is_counted_whole_across_blocks(training_texts):
     blocks = list(ngram_blocks(pa.array(training_texts), letters, 3, limit=17))
     found = [tuple(gram) for block in blocks for gram in block.grams[block.picks].tolist()]
