@@ -9,6 +9,8 @@ treats every row alone and keeps all columns, except those that have the names o
 """
 
 from dataclasses import dataclass, replace
+from fractions import Fraction
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from ratemill.llm.batches import batch_column, struct_array
 from ratemill.llm.columns import column, text_of, unused_name
 from ratemill.llm.kneser_ney import KneserNey, continuation_counts, count_ngrams, estimate
 from ratemill.llm.symbols import letters
+from ratemill.operators.quantiles import quantiles
 from ratemill.operators.relational import collect_summary, union_all
 
 UNDETERMINED = "und"
@@ -31,6 +34,9 @@ CALIBRATION_SHARE = 0.125
 MIN_CALIBRATION_TEXTS = 8
 # The mean cross-entropy of n characters varies as 1/n by chance, and by topic about as that of so many characters.
 TOPIC_LENGTH = 200
+# A language's spread follows from the distance to its median that this share of its texts stays within. That leaves
+# out junk, and unlike a half it doesn't shrink to nothing once half of the texts are near copies.
+SPREAD_SHARE = Fraction(4, 5)
 RESULT = "lang_pred string, score double, cross_entropy double, n_symbols bigint, rejected boolean"
 
 
@@ -84,8 +90,9 @@ def fit_language_identifier(
     """Learn from every whole text that has a letter and a language that isn't NULL.
 
     An eighth of the texts calibrates the rejection, and the models count all others. The draw is a hash of the
-    text, so copies fall on the same side. By Cantelli's inequality, at most the share ``false_rejections`` of texts
-    like those is rejected, whatever their distribution.
+    text, so copies fall on the same side. The limit lies as many deviations above the median as Cantelli's
+    inequality needs to reject at most the share ``false_rejections``. The deviation is that of the ordinary texts,
+    so the share is an aim for those, and junk that carries a language's label may be rejected on top of it.
 
     The models keep every n-gram, and are collected and broadcast. ``max_ngrams`` trades accuracy for a smaller
     size: each language and order is then pruned within its own share, and every language keeps all its letters.
@@ -108,15 +115,16 @@ def fit_language_identifier(
 
 
 def _calibrated(identifier: LanguageIdentifier, unseen: DataFrame, deviations: float) -> LanguageIdentifier:
-    """Measure each language on the unseen texts that it recognises, weighted by the precision of their length."""
+    """Measure each language on the unseen texts that it recognises, by quantiles, which a little junk hardly moves."""
     recognised = identifier.transform(unseen).where("lang_pred = lang")
-    weighted = recognised.selectExpr("label", "cross_entropy AS x", f"1 / (1 / n_symbols + 1 / {TOPIC_LENGTH}) AS w")
-    moments = map(F.expr, ("count(*)", "sum(w)", "sum(w * x)", "sum(w * x * x)"))
     # Copies of a text say nothing about the spread.
-    sums = weighted.distinct().groupBy("label").agg(*moments)
+    texts = materialize(recognised.selectExpr("label", "cross_entropy AS value", "n_symbols").distinct())
+    sizes = dict(collect_summary(texts.groupBy("label").count(), MAX_LANGUAGES))
+    texts = texts.where(F.col("label").isin([label for label, size in sizes.items() if size >= MIN_CALIBRATION_TEXTS]))
     usual, tolerance = identifier.usual.copy(), identifier.tolerance.copy()
-    for label, texts, weight, first, second in collect_summary(sums, MAX_LANGUAGES):
-        if texts >= MIN_CALIBRATION_TEXTS:
-            usual[label] = first / weight
-            tolerance[label] = deviations * np.sqrt(max(second - first * usual[label], 0) / (texts - 1))
+    for (label,), (median,) in quantiles(texts, ["label"], [Fraction(1, 2)]).items():
+        usual[label] = median
+    scaled = f"abs(value - {array_of(usual)}[label]) / sqrt(1 / n_symbols + 1 / {TOPIC_LENGTH}) AS value"
+    for (label,), (distance,) in quantiles(texts.selectExpr("label", scaled), ["label"], [SPREAD_SHARE]).items():
+        tolerance[label] = deviations * distance / NormalDist().inv_cdf((1 + SPREAD_SHARE) / 2)
     return replace(identifier, usual=usual, tolerance=tolerance)

@@ -10,7 +10,7 @@ from ratemill.llm.kneser_ney import continuation_counts, count_ngrams, estimate,
 from ratemill.llm.language import fit_language_identifier
 from ratemill.llm.symbols import letters
 from ratemill.llm.toxicity import fit_toxicity_scorer
-from tests.llm.corpus import assert_extras_kept, fetch, prose, table, words
+from tests.llm.corpus import assert_extras_kept, fetch, prose, stored, table, words
 
 # Made up for the test: three languages, one that is never taught, and the stems of invented insults.
 SYLLABLES = {"aa": "ka lo mi ne tu".split(), "bb": "ak ol im ne ütz".split(), "cc": "да не ко ли".split()}
@@ -113,6 +113,17 @@ def test_languages_are_told_apart_and_strangers_rejected(spark):
     assert identifier.accepted(docs).count() == len(known)
 
 
+def test_junk_in_the_calibration_does_not_let_an_untaught_language_in(spark, medium_tables):
+    rng, schema = random.Random(5), "text string, lang string"
+    rows = stored(medium_tables, "documents")[["text", "lang"]].to_numpy().tolist()
+    taught = [(text, lang) for text, lang in rows if lang != "en"]
+    # Made up for the test: some taught texts, deliberately corrupted with gibberish.
+    junk = [(f"{text[:600]} {prose(rng, 40)}", lang) for text, lang in taught[::12]]
+    identifier = fit_language_identifier(table(spark, taught + junk, schema))
+    kept = Counter(row["lang"] == "en" for row in fetch(identifier.accepted(table(spark, rows, schema))))
+    assert kept[True] <= 0.05 * (len(rows) - len(taught)) and kept[False] >= 0.99 * len(taught)
+
+
 def insulting(rng, text):
     parts = text.split()
     for _ in range(2 + len(parts) // 50):
