@@ -1,5 +1,6 @@
 """Whole jobs that have no restatement in SQL: their results, their held-out accuracy and the files they write."""
 
+import inspect
 import json
 import math
 from itertools import combinations, product
@@ -10,6 +11,7 @@ import pandas as pd
 import pytest
 
 from ratemill.models.knn import predict_by_votes
+from ratemill.models.svm import RANKING, ranking_effort
 from ratemill.plans import (
     classifiers,
     exploration,
@@ -129,6 +131,11 @@ def test_a_submission_is_compared_with_the_previous_one(spark, odd_tables, tmp_p
     assert lead_over_majority(rated[rated.dataset == "train"]) > 0.1
 
 
+def test_the_sweep_ranks_its_grid_with_the_effort_of_the_other_searches():
+    options = inspect.signature(sweeps.svm_preparation_sweep).parameters
+    assert ranking_effort(options["landmarks"].default, options["max_scans"].default) == RANKING
+
+
 @running(sweeps.svm_preparation_sweep, landmarks=16)
 def test_every_preparation_is_scored_on_the_same_records(run):
     lines = run.rows[run.rows.report_line == "weighted avg"]
