@@ -7,19 +7,20 @@ in a tree, and only the totals, whose size doesn't depend on the number of rows,
 import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator
+from itertools import chain
 from types import SimpleNamespace
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructType
 
 from ratemill.cluster import materialize, supply_library
 from ratemill.functions.arrays import positions_by_value, to_matrix
 
-# The most partial results that one merging task, or the final collect, takes in.
+# Spark's merge tree is so deep that one merging task, or the final collect, takes in about this many partial results.
 FAN_IN = 8
 PAYLOAD = StructType().add("payload", BinaryType())
 
@@ -69,26 +70,30 @@ def _merged(items: Iterable[tuple[Hashable, Any]], merge: Merge) -> dict:
     return totals
 
 
-def _per_task(df: DataFrame, read: Callable, measure: Callable, merge: Merge) -> DataFrame:
-    def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _dump(_merged((item for block in read(batches) for item in measure(block)), merge))
+def _measured(blocks: Iterable[Block], measure: Measure, merge: Merge) -> dict:
+    return _merged(chain.from_iterable(map(measure, blocks)), merge)
+
 
-    return df.mapInArrow(measure_partition, PAYLOAD)
+def _unpacked(packed: DataFrame) -> RDD:
+    return packed.rdd.map(lambda row: pickle.loads(row.payload))
 
 
-def _collect(partials: DataFrame, partitions: int, merge: Merge) -> dict:
-    while partitions > FAN_IN:
-        partitions = math.ceil(partitions / FAN_IN)
-        partials = _per_task(partials.repartition(partitions), _load, dict.items, merge)
-    return _merged((item for (payload,) in partials.collect() for item in pickle.loads(payload).items()), merge)
+def _tree_total(partials: RDD, merge: Merge) -> dict:
+    def combine(left: dict, right: dict) -> dict:
+        return _merged(chain(left.items(), right.items()), merge)
+
+    depth = math.ceil(math.log(max(partials.getNumPartitions(), 2), FAN_IN))
+    return partials.treeAggregate({}, combine, combine, depth)
 
 
 def total_once(points: DataFrame, measure: Measure, merge: Merge = add) -> dict:
     """Merge, by key, the ``(key, statistic)`` pairs that ``measure`` gives for each block."""
     supply_library(points.sparkSession)
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    # The number of input partitions is unknown, so at least one merging stage always runs.
-    return _collect(_per_task(points, _blocks, measure, merge), max(cores, FAN_IN + 1), merge)
+
+    def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _dump(_measured(_blocks(batches), measure, merge))
+
+    return _tree_total(_unpacked(points.mapInArrow(measure_partition, PAYLOAD)), merge)
 
 
 class BlockTable:
@@ -101,7 +106,6 @@ class BlockTable:
     def __init__(self, points: DataFrame, prepare: Callable[[Block], Block] = lambda block: block):
         supply_library(points.sparkSession)
         self._store(points, _blocks, prepare)
-        self._partitions = self._packed.rdd.getNumPartitions()
 
     def __enter__(self) -> Self:
         return self
@@ -117,12 +121,8 @@ class BlockTable:
 
     def total(self, measure: Measure, merge: Merge = add) -> dict:
         """Merge, by key, the ``(key, statistic)`` pairs that ``measure`` gives for each block."""
-        return _collect(_per_task(self._packed, _load, measure, merge), self._partitions, merge)
-
-    def scattered_variants(self) -> set[int]:
-        """The variants whose totals have to be merged across tasks."""
-        homes = self.total(lambda block: [(block.variant, {TaskContext.get().partitionId()})], set.union)
-        return {variant for variant, partitions in homes.items() if len(partitions) > 1}
+        partials = _unpacked(self._packed).mapPartitions(lambda blocks: [_measured(blocks, measure, merge)])
+        return _tree_total(partials, merge)
 
     def update(self, change: Callable[[Block], Block | None]) -> None:
         """Replace every block by ``change(block)``, or drop it where that is ``None``."""

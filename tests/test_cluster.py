@@ -38,6 +38,18 @@ def test_blocks_are_merged_in_a_tree_and_outlive_the_cache(spark, monkeypatch):
             spark.catalog.clearCache()
 
 
+def test_the_merge_tree_deepens_with_the_partitions(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "FAN_IN", 3)
+    points = spark.range(0, 54, 1, 54).selectExpr("0 AS variant", "id")
+
+    def merge(left, right):
+        return left[0] + right[0], max(left[1], right[1]) + 1
+
+    total, merges_in_a_row = blocks.total_once(points, lambda block: [("ids", (block.id.sum(), 0))], merge)["ids"]
+    assert total == sum(range(54)) and merges_in_a_row <= 8
+    assert blocks.total_once(points.limit(0), lambda block: [("rows", len(block.id))]) == {}
+
+
 def test_moments_do_not_depend_on_the_partitioning(spark):
     rows = blobs()[0] + 1e6
     df, roles = labelled(spark, rows)
