@@ -1,13 +1,17 @@
 """Neighbour searches against brute force, on rows full of ties and copies."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ratemill.cluster import shared_folder
 from ratemill.models.knn import NeighborClassifier, Vote
 from ratemill.operators.impute import fit_neighbor_imputer, nearest_donors
-from ratemill.operators.neighbors import knn_join, nearest, shells, tiles
+from ratemill.operators.neighbors import knn_join, nearest, packs, shells, tiles
 from ratemill.operators.neighbors.kernel import k_best
 from ratemill.operators.neighbors.metrics import metric_named
 from ratemill.operators.points import to_points
@@ -109,6 +113,26 @@ def test_approximate_search_reaches_its_recall_and_finds_copies(spark):
     assert 0.93 < (reached <= np.sort(table)[:, [4]] + 1e-12).mean() < 1
 
 
+def test_stored_bytes_do_not_multiply_with_the_shards_that_a_query_meets(spark):
+    points = np.random.default_rng(6).normal(size=(1200, 32))
+    table = to_points(*labelled(spark, points))
+    shared_folder(spark)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    earlier = set(folder.rglob("part-*"))
+    found = nearest(table, table, 3, recall=0.95, block_rows=40)
+    assert sum(part.stat().st_size for part in set(folder.rglob("part-*")) - earlier) < 12 * points.nbytes
+    assert found.where("size(neighbors) = 3").count() == len(points)
+
+
+def test_large_groups_are_searched_exactly_in_batches(spark, monkeypatch):
+    monkeypatch.setattr(packs, "BATCH_ROWS", 200)
+    points, rows = crowded(300), np.arange(300)
+    table = to_points(*labelled(spark, points, rows % 2)).selectExpr("*", "int(id DIV 100) AS fold_no")
+    found = nearest(table, table, 40, by=["label"], outside="fold_no", block_rows=15)
+    allowed = (rows[:, None] % 2 == rows % 2) & (rows[:, None] // 100 != rows // 100)
+    assert neighbor_ids(found) == nearest_others(distances(points, points), 40, allowed)
+
+
 def test_each_gap_has_its_own_donors(spark):
     gap = np.nan
     df, roles = labelled(spark, [(1, 1, gap), (1, 2, gap), (2, gap, 10), (3, 3, 20), (9, 9, 90), (gap, gap, gap)])
