@@ -53,6 +53,21 @@ def test_rough_screening_never_loses_a_neighbor(seed, k, metric, offset, outlier
         assert found[found >= 0].tolist() == expected
 
 
+@pytest.mark.parametrize("name", ["manhattan", "chebyshev"])
+def test_the_sieve_spares_most_screening_and_loses_no_neighbor(name):
+    points = np.random.default_rng(7).standard_t(4, (20_060, 6)).round(1)
+    points[[0, -1], 0] = 1e9
+    queries, candidates, metric, screened = points[:60], points[60:], metric_named(name), []
+
+    def counting(*sides):
+        screen = metric.screen(*sides)
+        return lambda rows, span, scores: (screened.append(scores.size), screen(rows, span, scores))
+
+    positions, _ = k_best(queries, candidates, np.arange(len(candidates)), 9, metric._replace(screen=counting))
+    assert positions.tolist() == np.argsort(distances(queries, candidates, name), kind="stable")[:, :9].tolist()
+    assert sum(screened) < len(queries) * len(candidates) / 2
+
+
 @pytest.mark.parametrize("block_rows", [100, 10], ids=["all tiles", "pruned by cells"])
 def test_self_join_over_many_blocks_is_exact(spark, block_rows):
     points = crowded(330)
