@@ -12,6 +12,7 @@ from ratemill.cluster import shared_folder
 from ratemill.models.knn import NeighborClassifier, Vote
 from ratemill.operators.impute import fit_neighbor_imputer, nearest_donors
 from ratemill.operators.neighbors import knn_join, nearest, packs, shells, tiles
+from ratemill.operators.neighbors.cells import Cells, home_cells
 from ratemill.operators.neighbors.kernel import k_best
 from ratemill.operators.neighbors.metrics import metric_named
 from ratemill.operators.points import to_points
@@ -148,6 +149,37 @@ def test_large_groups_are_searched_exactly_in_batches(spark, monkeypatch):
     assert neighbor_ids(found) == nearest_others(distances(points, points), 40, allowed)
 
 
+@pytest.mark.parametrize("name", [*METRICS, "shared_euclidean", "profile/2"])
+def test_distant_cells_are_skipped_but_none_within_reach(name):
+    random, metric = np.random.default_rng(8), metric_named(name)
+    centres = 6 * random.normal(size=(12, 8))
+    points = np.repeat(centres, 40, axis=0) + random.standard_t(5, (480, 8))
+    if name == "shared_euclidean":
+        points[random.random(points.shape) < 0.05] = np.nan
+    points = points[np.argsort(home_cells(points, centres))]
+    homes = home_cells(points, centres)
+    table = metric.score((points[:, None] - points).reshape(-1, 8)).reshape(480, 480) ** (0.5 if metric.squared else 1)
+    cells, shares = Cells(centres, np.bincount(homes), np.zeros(12, int)), []
+    for reaches in np.sort(table).T[[5, 100, 300]]:
+        wanted = cells.within(metric, points, homes, reaches, points, homes)
+        assert wanted[:, homes][table <= reaches[:, None]].all()
+        shares.append(wanted.mean())
+    assert shares[0] < 0.4
+
+
+def test_donors_in_many_shards_are_exact(spark):
+    random = np.random.default_rng(9)
+    points = (random.integers(0, 99, (240, 1)) + random.integers(0, 20, (240, 10))).astype(float)
+    points[random.random(points.shape) < [0, 0, 0.02, 0.02, 0.02, 0.02, 0.1, 0.1, 0.3, 0.9]] = np.nan
+    table = to_points(*labelled(spark, points))
+    gaps = nearest(table, table, 3, "shared_euclidean", having="feature", block_rows=30)
+    gaps = fetch(gaps.selectExpr("id", "feature", "neighbors.id AS ids"), "id", "feature")
+    assert gaps[["id", "feature"]].to_numpy().tolist() == np.argwhere(np.isnan(points)).tolist()
+    order = np.argsort(distances(points, points, "shared_euclidean").round(9), kind="stable")
+    for row, feature, ids in gaps.itertuples(index=False):
+        assert list(ids) == [at for at in order[row] if not np.isnan(points[at, feature])][:3]
+
+
 def test_each_gap_has_its_own_donors(spark):
     gap = np.nan
     df, roles = labelled(spark, [(1, 1, gap), (1, 2, gap), (2, gap, 10), (3, 3, 20), (9, 9, 90), (gap, gap, gap)])
