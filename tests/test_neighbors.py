@@ -1,5 +1,6 @@
 """Neighbour searches against brute force, on rows full of ties and copies."""
 
+import tracemalloc
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -13,7 +14,7 @@ from ratemill.models.knn import NeighborClassifier, Vote
 from ratemill.operators.impute import fit_neighbor_imputer, nearest_donors
 from ratemill.operators.neighbors import knn_join, nearest, packs, shells, tiles
 from ratemill.operators.neighbors.cells import Cells, home_cells
-from ratemill.operators.neighbors.kernel import k_best
+from ratemill.operators.neighbors.kernel import Probes, k_best
 from ratemill.operators.neighbors.metrics import metric_named
 from ratemill.operators.points import to_points
 from tests.support import blobs, distances, fetch, labelled, matrix, nearest_others
@@ -69,6 +70,17 @@ def test_the_sieve_spares_most_screening_and_loses_no_neighbor(name):
     assert sum(screened) < len(queries) * len(candidates) / 2
 
 
+def test_a_search_in_cells_holds_few_copies_of_its_candidates():
+    candidates = np.random.default_rng(10).normal(size=(40_000, 32))
+    probes = Probes(np.arange(len(candidates)) // 1000, np.ones((20, 40), bool))
+    tracemalloc.start()
+    positions, _ = k_best(candidates[:20], candidates, np.arange(40_000), 3, metric_named("euclidean"), probes=probes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert positions[:, 0].tolist() == list(range(20))
+    assert peak < 2.5 * candidates.nbytes
+
+
 @pytest.mark.parametrize("block_rows", [100, 10], ids=["all tiles", "pruned by cells"])
 def test_self_join_over_many_blocks_is_exact(spark, block_rows):
     points = crowded(330)
