@@ -60,17 +60,22 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame, rows: int, rows_per_task: int, group: str | None = None, groups: int = 1) -> DataFrame:
-    """Split a small table over the cores before CPU-heavy work. A large one is left unshuffled.
+    """Split a small table over the cores before CPU-heavy work. A large one is left unshuffled, unless it has groups.
 
     If the table holds several similarly large ``groups``, numbered in the column ``group``, each is cut
-    into no more pieces than it takes to use the cores, and a task gets its rows group by group.
+    into no more pieces than it takes to use the cores, and a task gets its rows group by group. Groups tend to be
+    copies of one input, whose splits are then too few, so a large table of them is cut into tasks of bounded size.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if rows < cores * SELF_SPLITTING_ROWS:
-        tasks = max(MIN_TASKS, min(cores, math.ceil(rows / rows_per_task)))
-        pieces = max(1, tasks // groups)
-        placed = df.selectExpr("*", f"int({group or 0} * {pieces} + pmod(xxhash64(*), {pieces})) AS _task")
-        df = placed.repartitionById(tasks, "_task").drop("_task")
+    tasks = max(MIN_TASKS, min(cores, math.ceil(rows / rows_per_task)))
+    pieces = max(1, tasks // groups)
+    if rows >= cores * SELF_SPLITTING_ROWS:
+        if groups == 1:
+            return df
+        pieces = math.ceil(rows / groups / SELF_SPLITTING_ROWS)
+        tasks = min(groups * pieces, 2 * math.ceil(rows / SELF_SPLITTING_ROWS))
+    placed = df.selectExpr("*", f"int({group or 0} * {pieces} + pmod(xxhash64(*), {pieces})) AS _task")
+    df = placed.repartitionById(tasks, "_task").drop("_task")
     return df.sortWithinPartitions(group) if groups > 1 else df
 
 

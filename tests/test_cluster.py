@@ -28,6 +28,15 @@ def test_only_a_local_session_may_lack_a_shared_folder():
         cluster.shared_folder(session_on("yarn", {}))
 
 
+def test_many_copies_of_a_few_splits_are_cut_into_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cluster, "SELF_SPLITTING_ROWS", 200)
+    rows = 50 * spark.sparkContext.defaultParallelism
+    copies = spark.range(0, rows, 1, 1).selectExpr("explode(sequence(0, 9)) AS variant", "id")
+    dealt = fetch(cluster.spread(copies, 10 * rows, 10, "variant", 10).selectExpr("*", "spark_partition_id() AS task"))
+    assert len(dealt.drop_duplicates(["variant", "id"])) == len(dealt) == 10 * rows
+    assert dealt.task.value_counts().max() < 300
+
+
 def test_blocks_are_merged_in_a_tree_and_outlive_the_cache(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 2)
     rows = blobs()[0]
