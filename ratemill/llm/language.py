@@ -125,6 +125,9 @@ def _calibrated(identifier: LanguageIdentifier, unseen: DataFrame, deviations: f
     for (label,), (median,) in quantiles(texts, ["label"], [Fraction(1, 2)]).items():
         usual[label] = median
     scaled = f"abs(value - {array_of(usual)}[label]) / sqrt(1 / n_symbols + 1 / {TOPIC_LENGTH}) AS value"
+    edge = NormalDist().inv_cdf((1 + SPREAD_SHARE) / 2)
+    relative_error = np.sqrt(float(SPREAD_SHARE * (1 - SPREAD_SHARE))) / (2 * NormalDist().pdf(edge) * edge)
     for (label,), (distance,) in quantiles(texts.selectExpr("label", scaled), ["label"], [SPREAD_SHARE]).items():
-        tolerance[label] = deviations * distance / NormalDist().inv_cdf((1 + SPREAD_SHARE) / 2)
+        # A few texts may understate the spread by chance, so it is raised by its standard error.
+        tolerance[label] = deviations * distance / edge * (1 + relative_error / np.sqrt(sizes[label]))
     return replace(identifier, usual=usual, tolerance=tolerance)
