@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.cluster import materialize, spread
+from ratemill.cluster import materialize
 from ratemill.functions.arrays import declarations, to_matrix
 from ratemill.functions.draws import DEFAULT_SEED, uniform
 from ratemill.functions.sql import quote
 from ratemill.operators.blocks import split_by_variant
-from ratemill.operators.neighbors.cells import ROWS_PER_TASK, Cells, Centres, describe_cells, fit_centres, home_cells
+from ratemill.operators.neighbors.cells import Cells, Centres, describe_cells, fit_centres, home_cells
 from ratemill.operators.neighbors.packs import search_packs
 from ratemill.operators.neighbors.tiles import Request, Sizes, search_tiles
 from ratemill.operators.ordering import top_rows
@@ -114,7 +114,6 @@ def search_cells(
         for side in (queries, candidates)
     )
     request = replace(request, by=("variant",))
-    queries = spread(queries, sum(own.queries for own in sizes.values()), ROWS_PER_TASK)
 
     # Only the first k + 1 copies of a point can be neighbours, and the rest would crowd one cell.
     copies = ["_digest", "variant", "vector", *filter(None, [request.outside])]
@@ -123,7 +122,7 @@ def search_cells(
     centres = fit_centres(candidates)
     width = max(own.shape[1] for own in centres.values())
     shard_rows = max(MIN_SHARD_ROWS, min(SHARD_BLOCKS * request.block_rows, SHARD_VALUES // width))
-    placed = _in_cells(spread(candidates, sum(own.candidates for own in sizes.values()), ROWS_PER_TASK), centres)
+    placed = _in_cells(candidates, centres)
     cells = describe_cells(placed, centres, shard_rows)
     asking, offered = _in_shards(_in_cells(queries, centres), cells), _in_shards(placed, cells)
     search = partial(search_packs, candidates=offered, cells=cells, request=request, pack_rows=shard_rows)

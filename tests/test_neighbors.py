@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratemill.cluster import shared_folder
+from ratemill.cluster import materialize, shared_folder
 from ratemill.models.knn import NeighborClassifier, Vote
 from ratemill.operators.impute import fit_neighbor_imputer, nearest_donors
 from ratemill.operators.neighbors import knn_join, nearest, packs, shells, tiles
@@ -192,6 +192,15 @@ def test_donors_in_many_shards_are_exact(spark):
         assert list(ids) == [at for at in order[row] if not np.isnan(points[at, feature])][:3]
 
 
+def test_rows_reach_their_cells_with_one_shuffle(spark, monkeypatch, capsys):
+    points = np.random.default_rng(11).normal(size=(300, 4))
+    table = to_points(*labelled(spark, points))
+    monkeypatch.setattr("ratemill.operators.neighbors.routing.materialize", lambda df: df.explain() or materialize(df))
+    found = nearest(table, table, 2, exclude_self=True, block_rows=50)
+    assert capsys.readouterr().out.count(" Exchange ") == 1
+    assert neighbor_ids(found) == nearest_others(distances(points, points), 2)
+
+
 def test_each_gap_has_its_own_donors(spark):
     gap = np.nan
     df, roles = labelled(spark, [(1, 1, gap), (1, 2, gap), (2, gap, 10), (3, 3, 20), (9, 9, 90), (gap, gap, gap)])
