@@ -201,6 +201,19 @@ def test_rows_reach_their_cells_with_one_shuffle(spark, monkeypatch, capsys):
     assert neighbor_ids(found) == nearest_others(distances(points, points), 2)
 
 
+@pytest.mark.parametrize("name", ["manhattan", "chebyshev"])
+def test_wide_rows_are_sieved_even_for_outlying_queries(name):
+    points = np.random.default_rng(12).integers(-40, 40, (9_040, 24)) / 8
+    points[:20, 0] += 100
+    queries, candidates, metric = points[:40], points[40:], metric_named(name)
+    table = distances(queries, candidates, name)
+    ceilings, sieve = np.sort(table)[:, 4].astype(np.float32), metric.sieve(*map(np.float32, (queries, candidates)))
+    passed = sieve(np.arange(len(queries)), slice(0, len(candidates)), ceilings)
+    assert passed[table <= ceilings[:, None]].all() and passed.mean() < 0.05
+    positions, _ = k_best(queries, candidates, np.arange(len(candidates)), 5, metric)
+    assert positions.tolist() == np.argsort(table, kind="stable")[:, :5].tolist()
+
+
 def test_each_gap_has_its_own_donors(spark):
     gap = np.nan
     df, roles = labelled(spark, [(1, 1, gap), (1, 2, gap), (2, gap, 10), (3, 3, 20), (9, 9, 90), (gap, gap, gap)])
