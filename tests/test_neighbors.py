@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from ratemill.cluster import materialize, shared_folder
 from ratemill.models.knn import NeighborClassifier, Vote
 from ratemill.operators.impute import fit_neighbor_imputer, nearest_donors
-from ratemill.operators.neighbors import knn_join, nearest, packs, shells, tiles
+from ratemill.operators.neighbors import kernel, knn_join, nearest, packs, shells, tiles
 from ratemill.operators.neighbors.cells import Cells, home_cells
 from ratemill.operators.neighbors.kernel import Probes, k_best
 from ratemill.operators.neighbors.metrics import metric_named
@@ -214,6 +214,25 @@ def test_wide_rows_are_sieved_even_for_outlying_queries(name):
     assert positions.tolist() == np.argsort(table, kind="stable")[:, :5].tolist()
 
 
+@pytest.mark.parametrize("name", METRICS)
+def test_a_large_tile_skips_distant_candidates_and_stays_exact(monkeypatch, name):
+    points = np.random.default_rng(14).integers(0, 30, (16_500, 3)).astype(float)
+    points[::50], points[[1, -1], 0] = points[0], 2.0**40
+    queries, candidates, folds = points[:2_500], points[2_500:], np.arange(14_000) % 3
+    rule, compared, visit = kernel.Eligibility(folds[:2_500], np.c_[:3] != folds), [], kernel._Shortlister._visit
+
+    def counting(shortlister, rows, span):
+        compared.append(len(rows) * (span.stop - span.start))
+        return visit(shortlister, rows, span)
+
+    monkeypatch.setattr(kernel._Shortlister, "_visit", counting)
+    positions, found = k_best(queries, candidates, np.arange(len(candidates)), 7, metric_named(name), rule=rule)
+    table = np.where(rule.allowed[folds[:300]], distances(queries[:300], candidates, name), np.inf)
+    assert positions[:300].tolist() == np.argsort(table, kind="stable")[:, :7].tolist()
+    assert found[:300].tolist() == np.sort(table)[:, :7].tolist()
+    assert sum(compared) < len(queries) * len(candidates) / 3
+
+
 def test_each_gap_has_its_own_donors(spark):
     gap = np.nan
     df, roles = labelled(spark, [(1, 1, gap), (1, 2, gap), (2, gap, 10), (3, 3, 20), (9, 9, 90), (gap, gap, gap)])
