@@ -203,6 +203,15 @@ def _chebyshev_sieve(queries: np.ndarray, candidates: np.ndarray) -> Sieve:
     return sieve
 
 
+def _profile_sieve(run: int, queries: np.ndarray, candidates: np.ndarray) -> Sieve:
+    """Bound the distances by a matrix product, since ``sum(abs(d))^2 >= 2 * sum(d^2) - sum(d)^2`` for every run d."""
+    form = 2 * np.eye(run, dtype=queries.dtype) - 1
+    asked, offered = ((side.reshape(-1, run) @ form).reshape(side.shape) for side in (queries, candidates))
+    left = np.column_stack([-2 * asked, np.einsum("ij,ij->i", asked, queries), np.ones_like(queries[:, 0])])
+    right = np.column_stack([candidates, np.ones_like(candidates[:, 0]), np.einsum("ij,ij->i", offered, candidates)])
+    return lambda rows, span, ceilings: left[rows] @ right[span].T <= ceilings[:, None]
+
+
 def _profile_score(run: int, differences: np.ndarray) -> np.ndarray:
     return np.square(sum(np.abs(differences[:, at::run]) for at in range(run))).sum(axis=1)
 
@@ -246,7 +255,8 @@ def metric_named(name: str) -> Metric:
     kind, _, run = name.partition("/")
     if kind == "profile":
         screen, score = partial(_sweep_screen, np.add, int(run)), partial(_profile_score, int(run))
-        return Metric(screen, score, degree=2, slope=partial(_profile_slope, int(run)))
+        slope, sieve = partial(_profile_slope, int(run)), partial(_profile_sieve, int(run))
+        return Metric(screen, score, slope, degree=2, sieve=sieve)
     if name not in METRICS:
         raise ValueError(f"unknown metric {name!r}")
     return METRICS[name]

@@ -177,7 +177,8 @@ def smote_nominal_points(
     values = vector_cells(with_label_codes(points, labels), *CLASS_KEY, "id")
     tallied = with_group_totals(values, ["variant", "feature", "value"], f"pmod(xxhash64(id), {VALUE_SALTS})", tallies)
     profile = f"array({', '.join(f'{name} / {total(tallies)}' for name in tallies)}) AS profile"
-    profiles = tallied.groupBy(*POINT_KEY).agg(
+    # A row's values lie scattered over the tasks, so collecting them before the shuffle would be wasted work.
+    profiles = tallied.repartition(*POINT_KEY).groupBy(*POINT_KEY).agg(
         F.expr(f"flatten(sort_array(collect_list(struct(feature, {profile}))).profile) AS vector")
     )
     embedded = shuffle_join(members.drop("vector"), profiles, POINT_KEY)

@@ -214,6 +214,22 @@ def test_wide_rows_are_sieved_even_for_outlying_queries(name):
     assert positions.tolist() == np.argsort(table, kind="stable")[:, :5].tolist()
 
 
+@pytest.mark.parametrize("classes", [2, 3, 4])
+def test_class_profiles_are_sieved_and_lose_no_neighbor(classes):
+    random, metric, screened = np.random.default_rng(13), metric_named(f"profile/{classes}"), []
+    points = random.multinomial(8, np.ones(classes) / classes, (20_060, 6)).reshape(20_060, -1) / 8
+    queries, candidates = points[:60], points[60:]
+
+    def counting(*sides):
+        screen = metric.screen(*sides)
+        return lambda rows, span, scores: (screened.append(scores.size), screen(rows, span, scores))
+
+    positions, _ = k_best(queries, candidates, np.arange(len(candidates)), 5, metric._replace(screen=counting))
+    table = np.array([metric.score(query - candidates) for query in queries])
+    assert positions.tolist() == np.argsort(table, kind="stable")[:, :5].tolist()
+    assert sum(screened) < table.size / 2
+
+
 @pytest.mark.parametrize("name", METRICS)
 def test_a_large_tile_skips_distant_candidates_and_stays_exact(monkeypatch, name):
     points = np.random.default_rng(14).integers(0, 30, (16_500, 3)).astype(float)
