@@ -5,11 +5,13 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratemill.cluster import materialize, shared_folder
+from ratemill.functions.arrays import to_lists
 from ratemill.models.knn import NeighborClassifier, Vote
 from ratemill.operators.impute import fit_neighbor_imputer, nearest_donors
 from ratemill.operators.neighbors import kernel, knn_join, nearest, packs, shells, tiles
@@ -249,6 +251,23 @@ def test_a_large_tile_skips_distant_candidates_and_stays_exact(monkeypatch, name
     assert sum(compared) < len(queries) * len(candidates) / 3
 
 
+def test_sparse_donors_are_probed_with_their_cell_but_do_not_bring_it_within_reach():
+    random, centres = np.random.default_rng(15), np.outer(np.arange(20), [100.0, 0, 0, 0])
+    places, zeros = np.repeat(np.arange(20), 30), np.zeros(600, np.int32)
+    points = centres[places] + random.normal(size=(600, 4))
+    points[::30, 0] = np.nan
+    cells = {0: Cells(centres, np.bincount(places), np.zeros(20, int))}
+    rows = {"id": np.arange(600), "vector": to_lists(points), "_cell": places}
+    rows |= dict.fromkeys(["variant", "_shard", "_part", "_task"], zeros)
+    home = packs._pack_candidates(cells, pa.table(rows))
+    queries = pa.table(rows | {"_k": zeros + 3, "_metric": ["shared_euclidean"] * 600}).slice(1, 29)
+    request = tiles.Request(("variant",), (), False, False, None, None, 600)
+    queries = packs._unpacked(packs._pack_queries(request, cells, {0: 15}, queries, home)["queries"][0])
+    donors = packs._unpacked(home["candidates"][0])
+    wanted = packs._wanted_cells(cells[0], queries, donors)[:, np.unique(donors["_cell"], return_inverse=True)[1]]
+    assert set(donors["id"].to_numpy()[wanted.any(axis=0)]) == {*range(30), *range(30, 15 * 30, 30)}
+
+
 def test_each_gap_has_its_own_donors(spark):
     gap = np.nan
     df, roles = labelled(spark, [(1, 1, gap), (1, 2, gap), (2, gap, 10), (3, 3, 20), (9, 9, 90), (gap, gap, gap)])
