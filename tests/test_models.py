@@ -1,5 +1,6 @@
 """Logistic, support-vector and naive Bayes models, checked against optimality conditions and exact solvers."""
 
+import tracemalloc
 from dataclasses import replace
 from itertools import combinations
 
@@ -10,11 +11,12 @@ from pyspark.ml.feature import VectorAssembler
 
 from ratemill.convergence import ConvergenceWarning
 from ratemill.models.elimination import eliminate_features
-from ratemill.models.kernels import Kernel
+from ratemill.models.kernels import Basis, Kernel
 from ratemill.models.logistic import Logistic, fit_logistic, train_logistic
 from ratemill.models.naive_bayes import NaiveBayes, fit_categorical_nb, fit_gaussian_nb, train_naive_bayes
-from ratemill.models.svm import PRECISE, Svm, fit_svms
+from ratemill.models.svm import PRECISE, Svm, _hinge, fit_svms
 from ratemill.models.training import Fit, TrainingRows
+from ratemill.operators.blocks import Block
 from ratemill.operators.points import to_points
 from ratemill.operators.power import fit_power_transform
 from ratemill.tuning import steps
@@ -180,6 +182,22 @@ def test_only_a_kernel_separates_rings(spark):
     assert (linear == outer).mean() < 0.75 and (curved == outer).all() and set(saturated) <= {0, 1}
 
 
+def test_a_block_is_expanded_in_slices_that_add_up_to_its_whole_loss():
+    random = np.random.default_rng(3)
+    rows, labels, weights = random.normal(size=(8_000, 5)), random.integers(0, 2, 8_000), random.normal(size=(1, 513))
+    basis = Basis(Kernel("rbf", 0.2), list(range(5)), rows[:512])
+    block = Block(vector=rows, label=labels, fold_no=np.arange(8_000) % 5)
+    tracemalloc.start()
+    (loss,), (gradient,) = _hinge(basis, np.array([[-1.0, 1.0]]), np.array([2.0]), weights, 0.25, block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    signed = (np.column_stack([basis.expand(rows), np.ones(8_000)]) * (2 * labels - 1)[:, None])[block.fold_no != 2]
+    excess = np.maximum(1.25 - signed @ weights[0], 0)
+    assert loss == pytest.approx(np.where(excess < 0.5, excess**2, excess - 0.25).sum())
+    np.testing.assert_allclose(gradient, -np.minimum(2 * excess, 1) @ signed, atol=1e-8)
+    assert peak < signed.nbytes / 4
+
+
 def test_known_categorical_posterior(spark):
     model = fit_categorical_nb(*labelled(spark, [0, 0, 1, 1, 2], "AAABB"))
     rated = fetch(model.transform(labelled(spark, [0, 99])[0]))
