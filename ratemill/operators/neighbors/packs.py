@@ -6,7 +6,7 @@ It skips the cells that are out of reach, and emits only the candidates within r
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -151,18 +151,20 @@ def search_packs(
     queries: DataFrame,
     candidates: DataFrame,
     cells: dict[int, Cells],
+    place: Callable[[dict[int, Cells], DataFrame], DataFrame],
     request: Request,
     pack_rows: int,
     probes: dict[int, int] | None = None,
 ) -> DataFrame:
-    """Like ``search_tiles``, for sides that carry their ``_cell`` and ``_shard`` and are cheap to read again.
+    """Like ``search_tiles``, for sides that are cheap to read again. ``place`` adds a row's ``_cell`` and ``_shard``.
 
     The search is exact, unless ``probes`` limits each variant's queries to that many cells with the nearest centres.
     """
     spark = queries.sparkSession
     kept = [name for name in queries.columns if name not in ("vector", "_cell", "_shard")]
     key, schema = [*kept, *filter(None, [request.having])], list_schema(queries, candidates, kept, request)
-    asked = {shard: rows for shard, (rows,) in aggregate(queries, ["variant", "_shard"], "count(*)").items()}
+    counted = aggregate(place(cells, queries), ["variant", "_shard"], "count(*)")
+    asked = {shard: rows for shard, (rows,) in counted.items()}
     stored = {(variant, shard): rows for variant, own in cells.items() for shard, rows in own.shard_sizes().items()}
     rows = {variant: int(cells[variant].sizes.sum()) for variant, _ in sorted(asked)}
     for (variant, _), count in asked.items():
@@ -171,7 +173,7 @@ def search_packs(
     def search(variants: list[int]) -> DataFrame:
         own = {variant: cells[variant] for variant in variants}
         layout = _Layout({shard: count for shard, count in stored.items() if shard[0] in own}, pack_rows)
-        offered = layout.grouped(only_variants(candidates, variants), "int(pmod(xxhash64(id), _parts))")
+        offered = layout.grouped(place(own, only_variants(candidates, variants)), "int(pmod(xxhash64(id), _parts))")
         columns = "variant int, _shard int, _part int, candidates binary"
         offered = materialize(offered.applyInArrow(lambda members: _pack_candidates(probes and own, members), columns))
 
@@ -180,7 +182,7 @@ def search_packs(
         layout = _Layout(sizes, min(pack_rows, max(ROWS_PER_TASK, per_core)))
         part = f"int(pmod(xxhash64({', '.join(map(quote, kept))}), _parts))"
         homes = layout.grouped(offered.where("_part = 0").drop("_part"), "explode(sequence(0, _parts - 1))")
-        asking = layout.grouped(only_variants(queries, variants), part).cogroup(homes)
+        asking = layout.grouped(place(own, only_variants(queries, variants)), part).cogroup(homes)
         asking = asking.applyInArrow(
             lambda members, home: _pack_queries(request, own, probes, members, home),
             "variant int, home int, shards array<int>, queries binary",

@@ -51,12 +51,14 @@ def _in_cells(points: DataFrame, centres: Centres) -> DataFrame:
     def place(variant: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("_cell", pa.array(home_cells(to_matrix(batch["vector"]), centres[variant])))
 
-    return materialize(_extended(points, place, "_cell bigint"))
+    return _extended(points, place, "_cell bigint")
 
 
-def _in_shards(placed: DataFrame, cells: dict[int, Cells]) -> DataFrame:
+def _in_shards(cells: dict[int, Cells], points: DataFrame) -> DataFrame:
+    if "_cell" not in points.columns:
+        points = _in_cells(points, {variant: own.centres for variant, own in cells.items()})
     shards = [(variant, *entry) for variant, own in cells.items() for entry in enumerate(own.shards.tolist())]
-    return attach(placed, ["variant", "_cell"], shards, {"_shard": "int"})
+    return attach(points, ["variant", "_cell"], shards, {"_shard": "int"})
 
 
 def _calibrate(
@@ -123,9 +125,14 @@ def search_cells(
     width = max(own.shape[1] for own in centres.values())
     shard_rows = max(MIN_SHARD_ROWS, min(SHARD_BLOCKS * request.block_rows, SHARD_VALUES // width))
     placed = _in_cells(candidates, centres)
+    # An exact search needs the rows' cells only twice, so it finds them again instead of storing the rows again.
+    if recall:
+        candidates = placed = materialize(placed)
     cells = describe_cells(placed, centres, shard_rows)
-    asking, offered = _in_shards(_in_cells(queries, centres), cells), _in_shards(placed, cells)
-    search = partial(search_packs, candidates=offered, cells=cells, request=request, pack_rows=shard_rows)
+    asking = materialize(_in_cells(queries, centres))
+    search = partial(
+        search_packs, candidates=candidates, cells=cells, place=_in_shards, request=request, pack_rows=shard_rows
+    )
     if recall is None:
         found = search(asking)
     else:

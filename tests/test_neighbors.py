@@ -35,6 +35,14 @@ def neighbor_ids(found) -> list[list[int]]:
     return [list(ids) for ids in fetch(found.selectExpr("id", "neighbors.id AS ids")).ids]
 
 
+@pytest.fixture
+def kept_checkpoints(spark, monkeypatch):
+    """Holds on to every checkpointed table, so that Spark's cleaner leaves its files to be counted."""
+    kind, kept = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df: kept.append(checkpoint(df)) or kept[-1])
+
+
 @settings(max_examples=60, deadline=None)
 @given(
     seed=st.integers(0, 10**6),
@@ -154,6 +162,22 @@ def test_stored_bytes_do_not_multiply_with_the_shards_that_a_query_meets(spark):
     assert found.where("size(neighbors) = 3").count() == len(points)
 
 
+def stored_copies(spark, points: np.ndarray, queries, candidates) -> float:
+    """How many times the points' size an exact search in packs checkpoints. Its result is checked too."""
+    shared_folder(spark)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    earlier = set(folder.rglob("part-*"))
+    found = nearest(queries, candidates, 2, exclude_self=True, block_rows=100)
+    assert neighbor_ids(found) == nearest_others(distances(points, points), 2)
+    return sum(part.stat().st_size for part in set(folder.rglob("part-*")) - earlier) / points.nbytes
+
+
+def test_an_exact_search_does_not_store_its_candidates_again_with_their_cells(spark, kept_checkpoints):
+    points = np.random.default_rng(16).normal(size=(450, 64))
+    queries, candidates = (to_points(*labelled(spark, points)) for _ in range(2))
+    assert stored_copies(spark, points, queries, candidates) < 7
+
+
 def test_large_groups_are_searched_exactly_in_batches(spark, monkeypatch):
     monkeypatch.setattr(packs, "BATCH_ROWS", 200)
     points, rows = crowded(300), np.arange(300)
