@@ -19,6 +19,7 @@ from ratemill.operators.neighbors.cells import Cells, home_cells
 from ratemill.operators.neighbors.kernel import Probes, k_best
 from ratemill.operators.neighbors.metrics import metric_named
 from ratemill.operators.points import to_points
+from ratemill.operators.relational import shuffle_join
 from tests.support import blobs, distances, fetch, labelled, matrix, nearest_others
 
 METRICS = ("euclidean", "manhattan", "chebyshev")
@@ -292,6 +293,18 @@ def test_sparse_donors_are_probed_with_their_cell_but_do_not_bring_it_within_rea
     assert set(donors["id"].to_numpy()[wanted.any(axis=0)]) == {*range(30), *range(30, 15 * 30, 30)}
 
 
+def test_only_incomplete_rows_are_shuffled_to_their_fills(spark, monkeypatch):
+    (df, roles), shuffled = labelled(spark, [(1, 10), (2, np.nan), (3, 30), (9, 90)]), []
+
+    def counting(left, *arguments):
+        shuffled.append(left.count())
+        return shuffle_join(left, *arguments)
+
+    monkeypatch.setattr("ratemill.operators.impute.shuffle_join", counting)
+    filled = matrix(fit_neighbor_imputer(df, roles, k=2).transform(df), roles.features)
+    assert filled.tolist() == [[1, 10], [2, 20], [3, 30], [9, 90]] and shuffled == [1]
+
+
 def test_each_gap_has_its_own_donors(spark):
     gap = np.nan
     df, roles = labelled(spark, [(1, 1, gap), (1, 2, gap), (2, gap, 10), (3, 3, 20), (9, 9, 90), (gap, gap, gap)])
