@@ -56,7 +56,8 @@ def nearest(
 
     Both sides are point tables. ``neighbors`` holds ``(distance, id, *carry)`` structs, nearest first
     and with ties going to the smaller id; it is shorter than k only if candidates run out. The other
-    columns of a query are kept and must tell it from all other queries.
+    columns of a query are kept and must tell it from all other queries. Both sides are read more than once,
+    most often if they are the same table, so checkpoint one that is costly to compute.
 
     ``k`` and ``metric`` may be columns, to differ from query to query. A candidate must equal the query
     in the ``by`` columns, and differ from it in the integer column ``outside``. With ``having``, a query gets
@@ -75,7 +76,8 @@ def nearest(
         raise ValueError("outside and having can't be combined")
     if recall is not None and (farthest or not 0 < recall <= 1):
         raise ValueError("recall must lie in (0, 1], and applies to nearest neighbours only")
-    request = Request(("variant", *by), tuple(carry), exclude_self, farthest, outside, having, block_rows)
+    self_join = queries is candidates
+    request = Request(("variant", *by), tuple(carry), exclude_self, farthest, outside, having, block_rows, self_join)
     queries = queries.withColumns({"_k": F.lit(k).cast("int"), "_metric": F.lit(metric)})
     needed = dict.fromkeys([*request.by, "id", "vector", *carry, *filter(None, [outside])])
     candidates = candidates.select(*map(quote, needed))

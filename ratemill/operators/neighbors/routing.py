@@ -129,7 +129,7 @@ def search_cells(
     if recall:
         candidates = placed = materialize(placed)
     cells = describe_cells(placed, centres, shard_rows)
-    asking = materialize(_in_cells(queries, centres))
+    asking = queries if request.self_join and not recall else materialize(_in_cells(queries, centres))
     search = partial(
         search_packs, candidates=candidates, cells=cells, place=_in_shards, request=request, pack_rows=shard_rows
     )

@@ -55,6 +55,7 @@ class Request:
     outside: str | None
     having: str | None
     block_rows: int
+    self_join: bool = False
 
 
 def by_metric(queries: pa.Table) -> Iterator[tuple[Metric, np.ndarray]]:

@@ -179,6 +179,12 @@ def test_an_exact_search_does_not_store_its_candidates_again_with_their_cells(sp
     assert stored_copies(spark, points, queries, candidates) < 7
 
 
+def test_an_exact_self_join_stores_its_queries_only_in_packs(spark, kept_checkpoints):
+    points = np.random.default_rng(17).normal(size=(450, 64))
+    table = to_points(*labelled(spark, points))
+    assert stored_copies(spark, points, table, table) < 6
+
+
 def test_large_groups_are_searched_exactly_in_batches(spark, monkeypatch):
     monkeypatch.setattr(packs, "BATCH_ROWS", 200)
     points, rows = crowded(300), np.arange(300)
