@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from ratemill.convergence import ConvergenceWarning
 from ratemill.models.elimination import eliminate_features
 from ratemill.models.kernels import Basis, Kernel
-from ratemill.models.logistic import Logistic, fit_logistic, train_logistic
+from ratemill.models.logistic import Logistic, Loss, fit_logistic, train_logistic
 from ratemill.models.naive_bayes import NaiveBayes, fit_categorical_nb, fit_gaussian_nb, train_naive_bayes
 from ratemill.models.svm import PRECISE, Svm, _hinge, fit_svms
 from ratemill.models.training import Fit, TrainingRows
@@ -198,6 +198,22 @@ def test_a_block_is_expanded_in_slices_that_add_up_to_its_whole_loss():
     assert peak < signed.nbytes / 4
 
 
+def test_many_logistic_models_are_measured_without_holding_all_logits():
+    random = np.random.default_rng(21)
+    rows, labels, models = random.normal(size=(8_000, 5)), random.integers(0, 3, 8_000), random.normal(size=(64, 18))
+    block = Block(vector=rows, label=labels, fold_no=np.arange(8_000) % 5)
+    tracemalloc.start()
+    losses, gradients, _ = Loss(np.arange(5), np.ones(3), 2, False, True, 6_400).measure(models, block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    design, truth = np.c_[rows, np.ones(8_000)][block.fold_no != 2], np.c_[:3] == labels[block.fold_no != 2]
+    chances = np.exp(models.reshape(64, 3, 6) @ design.T)
+    chances /= chances.sum(axis=1, keepdims=True)
+    np.testing.assert_allclose(losses, -np.log(chances[:, truth]).sum(axis=1))
+    np.testing.assert_allclose(gradients, ((chances - truth) @ design).reshape(64, 18), atol=1e-8)
+    assert peak < chances.nbytes / 4
+
+
 def test_known_categorical_posterior(spark):
     model = fit_categorical_nb(*labelled(spark, [0, 0, 1, 1, 2], "AAABB"))
     rated = fetch(model.transform(labelled(spark, [0, 99])[0]))
