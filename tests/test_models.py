@@ -214,6 +214,17 @@ def test_many_logistic_models_are_measured_without_holding_all_logits():
     assert peak < chances.nbytes / 4
 
 
+@pytest.mark.parametrize("degree", [1, 2, 7, 10])
+def test_kernels_in_slices_match_their_formulas(degree):
+    rows, landmarks = ROWS[:, [0, 2, 3]], ROWS[:20, [0, 2, 3]]
+    products, squares = 0.3 * rows @ landmarks.T + 2, np.square(rows[:, None] - landmarks).sum(axis=2)
+    formulas = {"rbf": np.exp(-0.3 * squares), "sigmoid": np.tanh(products), "poly": products**degree}
+    for name, expected in formulas.items():
+        slices = list(Basis(Kernel(name, 0.3, degree, 2.0), [0, 2, 3], ROWS[:20]).expand_in_slices(ROWS, 70))
+        assert max(map(len, slices)) <= 70
+        np.testing.assert_allclose(np.vstack(slices), expected, rtol=1e-11, atol=1e-14)
+
+
 def test_known_categorical_posterior(spark):
     model = fit_categorical_nb(*labelled(spark, [0, 0, 1, 1, 2], "AAABB"))
     rated = fetch(model.transform(labelled(spark, [0, 99])[0]))
