@@ -225,6 +225,14 @@ def test_kernels_in_slices_match_their_formulas(degree):
         np.testing.assert_allclose(np.vstack(slices), expected, rtol=1e-11, atol=1e-14)
 
 
+def test_rows_that_no_machine_learns_from_are_not_expanded(monkeypatch):
+    block, expanded = Block(vector=ROWS, label=np.arange(300) % 3, fold_no=np.arange(300) // 100), []
+    of_products, basis = Kernel.of_products, Basis(Kernel("rbf"), list(range(5)), ROWS[:8])
+    monkeypatch.setattr(Kernel, "of_products", lambda own, part: expanded.append(len(part)) or of_products(own, part))
+    (loss,), _ = _hinge(basis, np.array([[-1.0, 1.0, 0.0]]), np.array([2.0]), np.zeros((1, 9)), 0.25, block)
+    assert sum(expanded) == loss == ((block.label < 2) & (block.fold_no != 2)).sum()
+
+
 def test_known_categorical_posterior(spark):
     model = fit_categorical_nb(*labelled(spark, [0, 0, 1, 1, 2], "AAABB"))
     rated = fetch(model.transform(labelled(spark, [0, 99])[0]))
