@@ -37,6 +37,14 @@ def test_many_copies_of_a_few_splits_are_cut_into_bounded_tasks(spark, monkeypat
     assert dealt.task.value_counts().max() < 300
 
 
+def test_each_of_a_few_large_groups_reaches_every_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    copies = spark.range(5_000 * cores).selectExpr("explode(sequence(0, 1)) AS variant", "id")
+    dealt = cluster.spread(copies, 10_000 * cores, 10, "variant", 2).selectExpr("*", "spark_partition_id() AS task")
+    sizes = fetch(dealt.groupBy("variant", "task").count(), "variant", "task")["count"]
+    assert len(sizes) == 2 * cores and sizes.sum() == 10_000 * cores and sizes.max() < 5_500
+
+
 def test_blocks_are_merged_in_a_tree_and_outlive_the_cache(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 2)
     rows = blobs()[0]
