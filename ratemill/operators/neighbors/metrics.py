@@ -68,28 +68,39 @@ def _euclidean_screen(queries: np.ndarray, candidates: np.ndarray) -> Screen:
     return lambda rows, span, scores: np.matmul(left[rows], right[span].T, out=scores)
 
 
-def _masked_product(values: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Narrow factors of ``values @ mask.T``, in which the columns that are never masked are summed into one."""
-    always = mask.all(axis=0)
-    summed = np.column_stack([values[:, ~always], values[:, always].sum(axis=1)])
-    return summed, np.column_stack([mask[:, ~always], np.ones_like(mask[:, 0])])
+def _masked_terms(rows: np.ndarray, own_gaps: np.ndarray, other_gaps: np.ndarray) -> list[np.ndarray]:
+    """The rows' squares, values and presence flags. Features in which a side has no gaps share one column."""
+    squares = np.square(values := np.nan_to_num(rows))
+    squares = np.column_stack([squares[:, other_gaps], squares[:, ~other_gaps].sum(axis=1)])
+    return [squares, values, np.column_stack([np.isfinite(rows[:, own_gaps]), np.ones_like(rows[:, 0])])]
+
+
+def _shared_squares(queries: np.ndarray, candidates: np.ndarray) -> Callable[..., np.ndarray]:
+    """Sums the squared differences over the shared features, for some query rows and a slice of the candidates."""
+    asked, offered = (~np.isfinite(side).all(axis=0) for side in (queries, candidates))
+    squares, values, flags = _masked_terms(queries, asked, offered)
+    left = np.ascontiguousarray(np.hstack([squares, -2 * values, flags]))
+    right = cache(lambda span: np.hstack(_masked_terms(candidates[span], offered, asked)[::-1]))
+    return lambda rows, span, out=None: np.matmul(left[rows], right(span).T, out=out)
 
 
 def _shared_feature_screen(queries: np.ndarray, candidates: np.ndarray) -> Screen:
     query_has, candidate_has = (np.isfinite(side).astype(side.dtype) for side in (queries, candidates))
-    queries, candidates = np.nan_to_num(queries), np.nan_to_num(candidates)
-    query_squares, offered = _masked_product(np.square(queries), candidate_has)
-    candidate_squares, asked = _masked_product(np.square(candidates), query_has)
-    left, right = np.hstack([query_squares, -2 * queries, asked]), np.hstack([offered, candidates, candidate_squares])
-    shares = _masked_product(query_has, candidate_has)[0] / queries.shape[1]
+    squares, shares = _shared_squares(queries, candidates), query_has / queries.shape[1]
 
     def screen(rows: np.ndarray, span: slice, scores: np.ndarray) -> None:
-        np.matmul(left[rows], right[span].T, out=scores)
-        scores /= shares[rows] @ offered[span].T
+        squares(rows, span, scores)
+        scores /= shares[rows] @ candidate_has[span].T
 
     return screen
 
 
+def _shared_feature_sieve(queries: np.ndarray, candidates: np.ndarray) -> Sieve:
+    """Scaling up to the full width only raises a score, so the shared features need not be counted."""
+    squares = _shared_squares(queries, candidates)
+    return lambda rows, span, ceilings: squares(rows, span) <= ceilings[:, None]
+
+
 def _shared_feature_score(differences: np.ndarray) -> np.ndarray:
     shared = np.isfinite(differences).sum(axis=1)
     return np.nansum(np.square(differences), axis=1) / shared * differences.shape[1]
@@ -241,7 +252,9 @@ METRICS = {
         sieve=_chebyshev_sieve,
     ),
     # Euclidean over the features that both rows have, scaled up to the full width.
-    "shared_euclidean": _EUCLIDEAN._replace(screen=_shared_feature_screen, score=_shared_feature_score),
+    "shared_euclidean": _EUCLIDEAN._replace(
+        screen=_shared_feature_screen, score=_shared_feature_score, sieve=_shared_feature_sieve
+    ),
 }
 
 

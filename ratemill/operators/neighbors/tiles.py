@@ -102,14 +102,19 @@ def _best_donors(
 ) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     """One query for each gap, with its best candidates that have the feature, and -1 in place of any others.
 
-    A point is compared once, for a longer list. Only a gap that too few of those can fill is searched by itself.
+    A point with several gaps is compared once, for a longer list. A gap that too few of those can fill is searched
+    by itself, and so is a point's only gap.
     """
-    positions, distances = _best_candidates(request, queries, candidates, vectors, 2 * k + SPARE_DONORS)
-    rows, features = np.nonzero(np.isnan(to_matrix(queries["vector"])))
+    missing = np.isnan(to_matrix(queries["vector"]))
+    (rows, features), several = np.nonzero(missing), missing.sum(axis=1) > 1
     gaps = queries.take(rows).append_column(request.having, pa.array(features, pa.int32()))
+    longer = 2 * k + SPARE_DONORS
+    positions, distances = np.full((len(queries), longer), -1), np.zeros((len(queries), longer))
+    sharing = queries.filter(several)
+    positions[several], distances[several] = _best_candidates(request, sharing, candidates, vectors, longer)
     positions, distances = positions[rows], distances[rows]
     if len(candidates):
-        exhausted = positions[:, -1] < 0
+        exhausted = several[rows] & (positions[:, -1] < 0)
         positions[np.isnan(vectors[positions, features[:, None]])] = -1
         short = np.flatnonzero(~exhausted & ((positions >= 0).sum(axis=1) < k))
         positions[short] = -1

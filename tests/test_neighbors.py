@@ -311,6 +311,20 @@ def test_only_incomplete_rows_are_shuffled_to_their_fills(spark, monkeypatch):
     assert filled.tolist() == [[1, 10], [2, 20], [3, 30], [9, 90]] and shuffled == [1]
 
 
+def test_a_lone_gap_is_searched_once_although_its_nearest_rows_lack_the_feature(monkeypatch):
+    random, searched = np.random.default_rng(18), []
+    queries, donors = random.normal(size=(30, 6)), random.normal(size=(5_000, 6))
+    donors[random.random(donors.shape) < 0.1] = np.nan
+    queries[:, 0], queries[:, 5], donors[:40] = 1, np.nan, [1, *[np.nan] * 5]
+    monkeypatch.setattr(tiles, "k_best", lambda own, *others: searched.append(len(own)) or k_best(own, *others))
+    asking = pa.table({"vector": to_lists(queries), "_k": [3] * 30, "_metric": ["shared_euclidean"] * 30})
+    request = tiles.Request(("variant",), (), False, False, None, "feature", 5_000)
+    found = tiles.search_tile(request, asking, pa.table({"id": np.arange(5_000), "vector": to_lists(donors)}))
+    table = np.where(np.isnan(donors[:, 5]), np.inf, distances(queries, donors, "shared_euclidean"))
+    assert [[one["id"] for one in own] for own in found["neighbors"].to_pylist()] == np.argsort(table)[:, :3].tolist()
+    assert sum(searched) == len(queries)
+
+
 def test_each_gap_has_its_own_donors(spark):
     gap = np.nan
     df, roles = labelled(spark, [(1, 1, gap), (1, 2, gap), (2, gap, 10), (3, 3, 20), (9, 9, 90), (gap, gap, gap)])
