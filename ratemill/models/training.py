@@ -115,7 +115,7 @@ class TrainingRows:
                     results[number] = finished.value
                 else:
                     questions.setdefault(variant, []).append((number, question))
-            answers = self.blocks.total(_Questions(questions)) if questions else {}
+            answers = self.blocks.total(_Questions(questions), variants=questions) if questions else {}
         return results
 
     def fold_accuracies(self, fits: Sequence[Fit], rules: Sequence[Rule]) -> np.ndarray:

@@ -19,6 +19,7 @@ from pyspark.sql.types import BinaryType, StructType
 
 from ratemill.cluster import materialize, supply_library
 from ratemill.functions.arrays import positions_by_value, to_matrix
+from ratemill.operators.points import only_variants
 
 # Spark's merge tree is so deep that one merging task, or the final collect, takes in about this many partial results.
 FAN_IN = 8
@@ -59,6 +60,10 @@ def _dump(value: object) -> pa.RecordBatch:
     return pa.record_batch({"payload": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)]})
 
 
+def _dump_block(block: Block) -> pa.RecordBatch:
+    return _dump(block).append_column("variant", pa.array([block.variant], pa.int64()))
+
+
 def _load(batches: Iterable[pa.RecordBatch]) -> Iterator:
     return (pickle.loads(payload.as_buffer()) for batch in batches for payload in batch["payload"])
 
@@ -115,13 +120,25 @@ class BlockTable:
 
     def _store(self, source: DataFrame, read: Callable, change: Callable[[Block], Block | None]) -> None:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_dump(block) for block in map(change, read(batches)) if block is not None)
+            return (_dump_block(block) for block in map(change, read(batches)) if block is not None)
+
+        self._packed = materialize(source.mapInArrow(pack, "payload binary, variant bigint")).persist()
+        self._selection: tuple[set[int], DataFrame] = set(), self._packed
+
+    def _holding(self, variants: set[int]) -> DataFrame:
+        """The blocks of at least these variants. To spare planning, a selection lasts while most is needed."""
+        selected, _ = self._selection
+        if not variants <= selected or 2 * len(variants) <= len(selected):
+            self._selection = variants, only_variants(self._packed, variants)
+        return self._selection[1]
 
-        self._packed = materialize(source.mapInArrow(pack, PAYLOAD)).persist()
+    def total(self, measure: Measure, merge: Merge = add, variants: Iterable[int] | None = None) -> dict:
+        """Merge, by key, the ``(key, statistic)`` pairs that ``measure`` gives for each block.
 
-    def total(self, measure: Measure, merge: Merge = add) -> dict:
-        """Merge, by key, the ``(key, statistic)`` pairs that ``measure`` gives for each block."""
-        partials = _unpacked(self._packed).mapPartitions(lambda blocks: [_measured(blocks, measure, merge)])
+        If it gives pairs only for some ``variants``, naming them lets the scan skip other blocks.
+        """
+        packed = self._packed if variants is None else self._holding(set(variants))
+        partials = _unpacked(packed).mapPartitions(lambda blocks: [_measured(blocks, measure, merge)])
         return _tree_total(partials, merge)
 
     def update(self, change: Callable[[Block], Block | None]) -> None:

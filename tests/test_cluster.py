@@ -1,5 +1,6 @@
 """Shared storage, tree aggregation and the command line."""
 
+from operator import attrgetter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +10,7 @@ import pytest
 
 from ratemill import cluster
 from ratemill.__main__ import main
+from ratemill.models import training
 from ratemill.operators import blocks
 from ratemill.operators.moments import column_moments, correlation_matrix
 from ratemill.operators.points import to_points
@@ -55,6 +57,22 @@ def test_blocks_are_merged_in_a_tree_and_outlive_the_cache(spark, monkeypatch):
             spark.catalog.clearCache()
 
 
+def test_a_scan_loads_only_the_variants_that_are_learned_from(spark, monkeypatch):
+    points = spark.range(62).selectExpr("int(id % 3) AS variant", "id", "'A' AS label", "array(1D) AS vector")
+    unpacked, loaded = blocks._unpacked, []
+
+    def watching(packed):
+        loaded.append(set(unpacked(packed).map(lambda block: block.variant).collect()))
+        return unpacked(packed)
+
+    monkeypatch.setattr(blocks, "_unpacked", watching)
+    with training.TrainingRows(points) as rows:
+        for variants in ([0, 1], [1], [2]):
+            sums = rows.run([(variant, training.ask_once(attrgetter("id.size"))) for variant in variants])
+            assert sums == [len(range(variant, 62, 3)) for variant in variants]
+    assert loaded == [{0, 1}, {1}, {2}]
+
+
 def test_the_merge_tree_deepens_with_the_partitions(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 3)
     points = spark.range(0, 54, 1, 54).selectExpr("0 AS variant", "id")
