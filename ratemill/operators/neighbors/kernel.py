@@ -41,7 +41,7 @@ def _as_bytes(matrix: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(matrix).view(f"V{matrix.itemsize * matrix.shape[1]}").ravel()
 
 
-def _first_copies(matrix: np.ndarray, k: int) -> np.ndarray:
+def first_copies(matrix: np.ndarray, k: int) -> np.ndarray:
     """Positions of the first ``k`` copies of each distinct row. Later ones lose every tie."""
     rows = _as_bytes(matrix)
     order = np.argsort(rows, kind="stable")
@@ -233,7 +233,7 @@ def k_best(
 
     # Candidates in cells have lost their surplus copies already.
     if probes is None:
-        useful = useful[_first_copies(np.column_stack([candidates, np.packbits(allowed, axis=0).T])[useful], k)]
+        useful = useful[first_copies(np.column_stack([candidates, np.packbits(allowed, axis=0).T])[useful], k)]
     reaches = np.full(len(distinct), np.inf) if reaches is None else reaches[distinct]
     queries, candidates, rule = queries[distinct], candidates[useful], Eligibility(kinds[distinct], allowed[:, useful])
     large = len(queries) >= CELL_QUERIES and len(candidates) >= CELL_CANDIDATES

@@ -3,6 +3,7 @@
 A query first looks in a few cells of its own shard. The k-th distance found there, its reach, bounds the true one.
 The two checkpointed tables of packs are then joined without a shuffle, so a task holds about one pack of each side.
 It skips the cells that are out of reach, and emits only the candidates within reach, which are few.
+In a self-join, one table of packs serves as both sides.
 """
 
 import math
@@ -18,6 +19,7 @@ from ratemill.cluster import concurrently, materialize
 from ratemill.functions.arrays import positions_by_value, to_lists, to_matrix
 from ratemill.functions.sql import quote
 from ratemill.operators.neighbors.cells import FIRST_PROBES, ROWS_PER_TASK, Cells
+from ratemill.operators.neighbors.kernel import first_copies
 from ratemill.operators.neighbors.tiles import Request, by_metric, list_schema, merge_lists, reaches, search_tile
 from ratemill.operators.points import only_variants
 from ratemill.operators.relational import attach, union_all
@@ -29,6 +31,7 @@ SLICE_ROWS = 16_384
 BATCH_ROWS = 1 << 20
 # A candidate that lacks more than this share of the features would bring its whole cell within everyone's reach.
 SPARSE_SHARE = 0.2
+PART_BY_ID = "int(pmod(xxhash64(id), _parts))"
 
 type ShardSizes = dict[tuple[int, int], int]
 
@@ -68,47 +71,85 @@ class _Layout:
         return dealt.groupBy("_task", "variant", "_shard", "_part")
 
 
-def _pack_candidates(probed: dict[int, Cells] | None, candidates: pa.Table) -> pa.Table:
-    """The candidates in order of cell and id, with the sparse ones set apart in cells with negative numbers.
+def _candidate_cells(probed: dict[int, Cells] | None, rows: pa.Table) -> np.ndarray:
+    """The rows' cells as candidates, with the sparse ones set apart in cells with negative numbers.
 
     For an exact search, one such cell takes them all. Each of the ``probed`` cells has a twin for them instead, whose
     number is its own position counted from the end, so that both have the same centre and are probed together.
     """
-    rows, places = candidates.drop_columns(["_task", "variant", "_shard", "_part", "_cell"]), candidates["_cell"]
-    apart = places.to_numpy() - len(probed[candidates["variant"][0].as_py()].centres) if probed else -1
-    sparse = np.isnan(to_matrix(rows["vector"])).mean(axis=1) > SPARSE_SHARE
-    rows = rows.append_column("_cell", pa.array(np.where(sparse, apart, places.to_numpy())))
+    places = rows["_cell"].to_numpy()
+    apart = places - len(probed[rows["variant"][0].as_py()].centres) if probed else -1
+    return np.where(np.isnan(to_matrix(rows["vector"])).mean(axis=1) > SPARSE_SHARE, apart, places)
+
+
+def _pack_candidates(probed: dict[int, Cells] | None, candidates: pa.Table) -> pa.Table:
+    """The candidates in order of cell and id."""
+    rows = candidates.drop_columns(["_task", "variant", "_shard", "_part", "_cell"])
+    rows = rows.append_column("_cell", pa.array(_candidate_cells(probed, candidates)))
     rows = rows.sort_by([("_cell", "ascending"), ("id", "ascending")])
     return candidates.select(["variant", "_shard", "_part"]).slice(0, 1).append_column("candidates", _packed(rows))
 
 
+def _limits(
+    request: Request, cells: Cells, probes: int | None, queries: pa.Table, candidates: pa.Table
+) -> tuple[pa.Table, np.ndarray]:
+    """Each query's ``_reach`` and the ``_horizon`` of its probes, and the shards that those lie in."""
+    points, numbers = to_matrix(queries["vector"]), np.unique(candidates["_cell"].to_numpy())
+    scores, untwinned = cells.remoteness(points, numbers), np.unique(numbers % len(cells.centres), return_index=True)[1]
+    nearby, probed, limits = scores <= np.sort(scores[:, untwinned], axis=1)[:, :FIRST_PROBES][:, -1:], slice(None), {}
+    if probes:
+        limits["_horizon"], probed = cells.horizons(points, probes)
+        nearby &= scores <= limits["_horizon"][:, None]
+    asking = _slices(queries.append_column("_cells", to_lists(nearby)))
+    limits["_reach"] = np.concatenate([reaches(request, part, candidates) for part in asking])
+    return pa.table(limits), cells.shards[probed]
+
+
+def _query_pack(variant: int, home: int, queries: pa.Table, limits: pa.Table, shards: np.ndarray) -> pa.Table:
+    rows = pa.table([*queries.columns, *limits.columns], [*queries.column_names, *limits.column_names])
+    return pa.table(
+        {
+            "variant": pa.array([variant], pa.int32()),
+            "home": pa.array([home], pa.int32()),
+            "shards": pa.array([np.union1d(shards, [home]).tolist()], pa.list_(pa.int32())),
+            "queries": _packed(rows),
+        }
+    )
+
+
 def _pack_queries(
     request: Request, cells: dict[int, Cells], probes: dict[int, int] | None, queries: pa.Table, home: pa.Table
 ) -> pa.Table:
-    """The queries with their ``_reach`` and the ``_horizon`` of their probes, and the shards that those lie in."""
+    """The queries with their limits, as measured among the candidates of their ``home`` shard."""
     if not len(queries):
         return pa.table({})
     variant, shard = (queries[name][0].as_py() for name in ("variant", "_shard"))
     queries = queries.drop_columns(["_task", "_shard", "_part"])
     queries = queries.sort_by([("_metric", "ascending"), ("_cell", "ascending")])
-    own, points, candidates = cells[variant], to_matrix(queries["vector"]), _unpacked(home["candidates"][0])
-    numbers = np.unique(candidates["_cell"].to_numpy())
-    scores, untwinned = own.remoteness(points, numbers), np.unique(numbers % len(own.centres), return_index=True)[1]
-    nearby, probed = scores <= np.sort(scores[:, untwinned], axis=1)[:, :FIRST_PROBES][:, -1:], slice(None)
-    if probes:
-        horizons, probed = own.horizons(points, probes[variant])
-        queries = queries.append_column("_horizon", pa.array(horizons))
-        nearby &= scores <= horizons[:, None]
-    asking = _slices(queries.append_column("_cells", to_lists(nearby)))
-    bounds = np.concatenate([reaches(request, part, candidates) for part in asking])
-    return pa.table(
-        {
-            "variant": pa.array([variant], pa.int32()),
-            "home": pa.array([shard], pa.int32()),
-            "shards": pa.array([np.union1d(own.shards[probed], [shard]).tolist()], pa.list_(pa.int32())),
-            "queries": _packed(queries.append_column("_reach", pa.array(bounds))),
-        }
-    )
+    found = _limits(request, cells[variant], probes and probes[variant], queries, _unpacked(home["candidates"][0]))
+    return _query_pack(variant, shard, queries, *found)
+
+
+def _pack_both(
+    request: Request, cells: dict[int, Cells], probes: dict[int, int] | None, copies: int, rows: pa.Table
+) -> pa.Table:
+    """Queries of which the first ``copies`` of each point are candidates too. Those lead, and have a ``_place``."""
+    (variant, shard), part = (rows[name][0].as_py() for name in ("variant", "_shard")), rows["_part"][:1]
+    by_id, surplus = np.argsort(rows["id"].to_numpy()), np.ones(len(rows), bool)
+    folds = [rows[request.outside].to_numpy()] if request.outside else []
+    surplus[by_id[first_copies(np.column_stack([to_matrix(rows["vector"]), *folds])[by_id], copies)]] = False
+    places = pa.array(_candidate_cells(probes and cells, rows), mask=surplus)
+    rows = rows.drop_columns(["_task", "_shard", "_part"]).append_column("_place", places)
+    rows = rows.sort_by([("_place", "ascending"), ("id", "ascending")])
+    found = _limits(request, cells[variant], probes and probes[variant], rows, _as_candidates(rows))
+    return _query_pack(variant, shard, rows, *found).append_column("part", part)
+
+
+def _as_candidates(rows: pa.Table) -> pa.Table:
+    if "_place" not in rows.column_names:
+        return rows
+    leading = rows.slice(0, len(rows) - rows["_place"].null_count)
+    return leading.drop_columns("_cell").rename_columns({"_place": "_cell"})
 
 
 def _wanted_cells(cells: Cells, queries: pa.Table, candidates: pa.Table) -> np.ndarray:
@@ -143,7 +184,8 @@ def _search_pairs(
 ) -> Iterator[pa.RecordBatch]:
     for batch in pairs:
         for variant, at_home, *sides in zip(*batch.columns):
-            for lists in _lists(request, cells[variant.as_py()], at_home.as_py(), *map(_unpacked, sides)):
+            queries, offered = map(_unpacked, sides)
+            for lists in _lists(request, cells[variant.as_py()], at_home.as_py(), queries, _as_candidates(offered)):
                 yield from lists.select(columns).to_batches()
 
 
@@ -155,10 +197,12 @@ def search_packs(
     request: Request,
     pack_rows: int,
     probes: dict[int, int] | None = None,
+    copies: int | None = None,
 ) -> DataFrame:
     """Like ``search_tiles``, for sides that are cheap to read again. ``place`` adds a row's ``_cell`` and ``_shard``.
 
     The search is exact, unless ``probes`` limits each variant's queries to that many cells with the nearest centres.
+    If the candidates are just the first ``copies`` of each point among the queries, only the queries are stored.
     """
     spark = queries.sparkSession
     kept = [name for name in queries.columns if name not in ("vector", "_cell", "_shard")]
@@ -169,27 +213,38 @@ def search_packs(
     rows = {variant: int(cells[variant].sizes.sum()) for variant, _ in sorted(asked)}
     for (variant, _), count in asked.items():
         rows[variant] += count
+    columns = "variant int, home int, shards array<int>, queries binary"
 
-    def search(variants: list[int]) -> DataFrame:
-        own = {variant: cells[variant] for variant in variants}
+    def pack_together(own: dict[int, Cells]) -> tuple[DataFrame, DataFrame]:
+        layout = _Layout({shard: count for shard, count in asked.items() if shard[0] in own}, pack_rows)
+        both = layout.grouped(place(own, only_variants(queries, own)), PART_BY_ID).applyInArrow(
+            lambda members: _pack_both(request, own, probes, copies, members), f"{columns}, part int"
+        )
+        both = materialize(both)
+        return both, both.selectExpr("variant", "home AS _shard", "part AS _part", "queries AS candidates")
+
+    def pack_apart(own: dict[int, Cells]) -> tuple[DataFrame, DataFrame]:
         layout = _Layout({shard: count for shard, count in stored.items() if shard[0] in own}, pack_rows)
-        offered = layout.grouped(place(own, only_variants(candidates, variants)), "int(pmod(xxhash64(id), _parts))")
-        columns = "variant int, _shard int, _part int, candidates binary"
-        offered = materialize(offered.applyInArrow(lambda members: _pack_candidates(probes and own, members), columns))
+        offered = layout.grouped(place(own, only_variants(candidates, own)), PART_BY_ID).applyInArrow(
+            lambda members: _pack_candidates(probes and own, members),
+            "variant int, _shard int, _part int, candidates binary",
+        )
+        offered = materialize(offered)
 
         sizes = {shard: count for shard, count in asked.items() if shard[0] in own}
         per_core = math.ceil(sum(asked.values()) / spark.sparkContext.defaultParallelism)
         layout = _Layout(sizes, min(pack_rows, max(ROWS_PER_TASK, per_core)))
         part = f"int(pmod(xxhash64({', '.join(map(quote, kept))}), _parts))"
         homes = layout.grouped(offered.where("_part = 0").drop("_part"), "explode(sequence(0, _parts - 1))")
-        asking = layout.grouped(place(own, only_variants(queries, variants)), part).cogroup(homes)
-        asking = asking.applyInArrow(
-            lambda members, home: _pack_queries(request, own, probes, members, home),
-            "variant int, home int, shards array<int>, queries binary",
-        )
+        asking = layout.grouped(place(own, only_variants(queries, own)), part).cogroup(homes)
+        asking = asking.applyInArrow(lambda members, home: _pack_queries(request, own, probes, members, home), columns)
+        return materialize(asking), offered
 
+    def search(variants: list[int]) -> DataFrame:
+        own = {variant: cells[variant] for variant in variants}
+        asking, offered = pack_together(own) if copies else pack_apart(own)
         meets = F.expr("asking.variant = offered.variant AND array_contains(shards, _shard)")
-        pairs = materialize(asking).alias("asking").join(offered.alias("offered").hint("shuffle_replicate_nl"), meets)
+        pairs = asking.alias("asking").join(offered.alias("offered").hint("shuffle_replicate_nl"), meets)
         pairs = pairs.selectExpr("asking.variant", "home = _shard AND _part = 0 AS at_home", "queries", "candidates")
         return pairs.mapInArrow(partial(_search_pairs, request, own, [*key, "neighbors"]), schema)
 

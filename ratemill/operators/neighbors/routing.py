@@ -21,7 +21,7 @@ from ratemill.functions.arrays import declarations, to_matrix
 from ratemill.functions.draws import DEFAULT_SEED, uniform
 from ratemill.functions.sql import quote
 from ratemill.operators.blocks import split_by_variant
-from ratemill.operators.neighbors.cells import Cells, Centres, describe_cells, fit_centres, home_cells
+from ratemill.operators.neighbors.cells import ROWS_PER_TASK, Cells, Centres, describe_cells, fit_centres, home_cells
 from ratemill.operators.neighbors.packs import search_packs
 from ratemill.operators.neighbors.tiles import Request, Sizes, search_tiles
 from ratemill.operators.ordering import top_rows
@@ -124,6 +124,9 @@ def search_cells(
     centres = fit_centres(candidates)
     width = max(own.shape[1] for own in centres.values())
     shard_rows = max(MIN_SHARD_ROWS, min(SHARD_BLOCKS * request.block_rows, SHARD_VALUES // width))
+    rows, cores = sum(own.candidates for own in sizes.values()), queries.sparkSession.sparkContext.defaultParallelism
+    if request.self_join:
+        shard_rows = min(shard_rows, max(ROWS_PER_TASK, 2 * rows // cores))
     placed = _in_cells(candidates, centres)
     # An exact search needs the rows' cells only twice, so it finds them again instead of storing the rows again.
     if recall:
@@ -133,8 +136,10 @@ def search_cells(
     search = partial(
         search_packs, candidates=candidates, cells=cells, place=_in_shards, request=request, pack_rows=shard_rows
     )
+    # Where most rows are surplus copies, the few candidates are quicker to meet in packs of their own.
+    shared = request.self_join and 2 * sum(own.sizes.sum() for own in cells.values()) > rows
     if recall is None:
-        found = search(asking)
+        found = search(asking, copies=most + 1 if shared else None)
     else:
         probes = _calibrate(asking.select(*map(quote, queries.columns)), placed, cells, request, sizes, recall)
         found = _topped_up(materialize(search(asking, probes=probes)), asking, search, request)

@@ -42,6 +42,7 @@ def kept_checkpoints(spark, monkeypatch):
     kind, kept = type(spark.range(0)), []
     checkpoint = kind.checkpoint
     monkeypatch.setattr(kind, "checkpoint", lambda df: kept.append(checkpoint(df)) or kept[-1])
+    return kept
 
 
 @settings(max_examples=60, deadline=None)
@@ -185,6 +186,20 @@ def test_an_exact_self_join_stores_its_queries_only_in_packs(spark, kept_checkpo
     assert stored_copies(spark, points, table, table) < 6
 
 
+def tables_of_rows(checkpoints: list) -> int:
+    """How many of the tables hold vectors, packed or not, apart from the sample that is drawn for clustering."""
+    names = [set(table.columns) for table in checkpoints if "draw" not in table.columns]
+    return sum(bool(own & {"vector", "queries", "candidates"}) for own in names)
+
+
+def test_both_sides_of_a_self_join_share_their_packs(spark, kept_checkpoints):
+    points = np.random.default_rng(19).normal(size=(450, 8))
+    table = to_points(*labelled(spark, points))
+    found = nearest(table, table, 2, exclude_self=True, block_rows=100)
+    assert neighbor_ids(found) == nearest_others(distances(points, points), 2)
+    assert tables_of_rows(kept_checkpoints) == 2
+
+
 def test_large_groups_are_searched_exactly_in_batches(spark, monkeypatch):
     monkeypatch.setattr(packs, "BATCH_ROWS", 200)
     points, rows = crowded(300), np.arange(300)
