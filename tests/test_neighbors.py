@@ -14,7 +14,7 @@ from ratemill.cluster import materialize, shared_folder
 from ratemill.functions.arrays import to_lists
 from ratemill.models.knn import NeighborClassifier, Vote
 from ratemill.operators.impute import fit_neighbor_imputer, nearest_donors
-from ratemill.operators.neighbors import kernel, knn_join, nearest, packs, shells, tiles
+from ratemill.operators.neighbors import kernel, knn_join, nearest, packs, routing, shells, tiles
 from ratemill.operators.neighbors.cells import Cells, home_cells
 from ratemill.operators.neighbors.kernel import Probes, k_best
 from ratemill.operators.neighbors.metrics import metric_named
@@ -200,6 +200,17 @@ def test_both_sides_of_a_self_join_share_their_packs(spark, kept_checkpoints):
     assert tables_of_rows(kept_checkpoints) == 2
 
 
+@pytest.mark.parametrize(("broadcast_points", "ranked_rows"), [(5, 110), (0, 330)])
+def test_only_crowded_points_are_shuffled_to_lose_their_copies(spark, monkeypatch, broadcast_points, ranked_rows):
+    points, ranked, top_rows = crowded(330), [], routing.top_rows
+    monkeypatch.setattr(routing, "MAX_CROWDED_POINTS", broadcast_points)
+    monkeypatch.setattr(routing, "top_rows", lambda df, *others: ranked.append(df.count()) or top_rows(df, *others))
+    queries, candidates = (to_points(*labelled(spark, points)) for _ in range(2))
+    found = nearest(queries, candidates, 4, exclude_self=True, block_rows=70)
+    assert neighbor_ids(found) == nearest_others(distances(points, points), 4)
+    assert ranked == [ranked_rows]
+
+
 def test_large_groups_are_searched_exactly_in_batches(spark, monkeypatch):
     monkeypatch.setattr(packs, "BATCH_ROWS", 200)
     points, rows = crowded(300), np.arange(300)
