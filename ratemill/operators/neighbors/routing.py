@@ -155,20 +155,21 @@ def search_cells(
     rows, cores = sum(own.candidates for own in sizes.values()), queries.sparkSession.sparkContext.defaultParallelism
     if request.self_join:
         shard_rows = min(shard_rows, max(ROWS_PER_TASK, 2 * rows // cores))
+    asking = queries if request.self_join and not recall else materialize(_in_cells(queries, centres))
     placed = _in_cells(candidates, centres)
     # An exact search needs the rows' cells only twice, so it finds them again instead of storing the rows again.
     if recall:
-        candidates = placed = materialize(placed)
+        candidates = placed = thin(asking.select(*columns, "_cell")) if request.self_join else materialize(placed)
     cells = describe_cells(placed, centres, shard_rows)
-    asking = queries if request.self_join and not recall else materialize(_in_cells(queries, centres))
     search = partial(
         search_packs, candidates=candidates, cells=cells, place=_in_shards, request=request, pack_rows=shard_rows
     )
     # Where most rows are surplus copies, the few candidates are quicker to meet in packs of their own.
     shared = request.self_join and 2 * sum(own.sizes.sum() for own in cells.values()) > rows
+    search_all = partial(search, asking, copies=copies if shared else None)
     if recall is None:
-        found = search(asking, copies=copies if shared else None)
+        found = search_all()
     else:
         probes = _calibrate(asking.select(*map(quote, queries.columns)), placed, cells, request, sizes, recall)
-        found = _topped_up(materialize(search(asking, probes=probes)), asking, search, request)
+        found = _topped_up(materialize(search_all(probes=probes)), asking, search, request)
     return found.drop("variant").withColumnRenamed("_variant", "variant")

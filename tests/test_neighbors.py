@@ -211,6 +211,14 @@ def test_only_crowded_points_are_shuffled_to_lose_their_copies(spark, monkeypatc
     assert ranked == [ranked_rows]
 
 
+def test_an_approximate_self_join_places_and_packs_its_rows_once(spark, kept_checkpoints):
+    points = np.random.default_rng(20).normal(size=(90, 4))
+    table = to_points(*labelled(spark, points))
+    found = nearest(table, table, 3, exclude_self=True, recall=1.0)
+    assert neighbor_ids(found) == nearest_others(distances(points, points), 3)
+    assert tables_of_rows(kept_checkpoints) == 3
+
+
 def test_large_groups_are_searched_exactly_in_batches(spark, monkeypatch):
     monkeypatch.setattr(packs, "BATCH_ROWS", 200)
     points, rows = crowded(300), np.arange(300)
