@@ -25,16 +25,17 @@ def _search(
     queries: DataFrame, candidates: DataFrame, request: Request, metric: str | Column, recall: float | None
 ) -> DataFrame:
     """Search by the cheapest means that suits the request and the sizes of the groups."""
-    sizes = group_sizes(queries, candidates, request.by)
+    asking = queries.where("_k IS NOT NULL")
+    sizes = group_sizes(asking, candidates, request.by)
     if sizes and all(own.candidates for own in sizes.values()):
         blocks = max(min(own.queries, own.candidates) for own in sizes.values()) / request.block_rows
         if request.farthest and blocks > 1 and isinstance(metric, str) and metric == "euclidean":
-            return search_shells(queries, candidates, request, sizes)
+            return search_shells(asking, candidates, request, sizes)
         if blocks > SLOW_BLOCKS and not recall:
             log.warning("an exact neighbour search on this many rows is slow; give a recall to approximate it")
         if recall or (blocks > TILED_BLOCKS and not request.farthest):
-            return search_cells(queries, candidates, request, sizes, recall)
-    return search_tiles(queries, candidates, request, sizes)
+            return search_cells(queries if request.self_join else asking, candidates, request, sizes, recall)
+    return search_tiles(asking, candidates, request, sizes)
 
 
 def nearest(
@@ -43,6 +44,7 @@ def nearest(
     k: int | Column,
     metric: str | Column = "euclidean",
     *,
+    only: str | None = None,
     by: Sequence[str] = (),
     carry: Sequence[str] = (),
     exclude_self: bool = False,
@@ -62,7 +64,8 @@ def nearest(
     ``k`` and ``metric`` may be columns, to differ from query to query. A candidate must equal the query
     in the ``by`` columns, and differ from it in the integer column ``outside``. With ``having``, a query gets
     a row for each feature that it lacks, whose position goes in a column of that name. The row's candidates
-    must have that feature, and bring its ``value``.
+    must have that feature, and bring its ``value``. With the condition ``only``, just the queries that meet it are
+    answered. Unlike a filter, that lets an exact search store a table once if it is both sides.
 
     The search is exact unless ``recall`` gives the share of the true neighbours that is enough. A large
     exact search skips the regions that can't hold a neighbour, but in many dimensions those are few and
@@ -76,9 +79,10 @@ def nearest(
         raise ValueError("outside and having can't be combined")
     if recall is not None and (farthest or not 0 < recall <= 1):
         raise ValueError("recall must lie in (0, 1], and applies to nearest neighbours only")
-    self_join = queries is candidates
+    self_join = queries is candidates and not (only and recall)
     request = Request(("variant", *by), tuple(carry), exclude_self, farthest, outside, having, block_rows, self_join)
-    queries = queries.withColumns({"_k": F.lit(k).cast("int"), "_metric": F.lit(metric)})
+    wanted = F.when(F.expr(only), k) if only else F.lit(k)
+    queries = queries.withColumns({"_k": wanted.cast("int"), "_metric": F.lit(metric)})
     needed = dict.fromkeys([*request.by, "id", "vector", *carry, *filter(None, [outside])])
     candidates = candidates.select(*map(quote, needed))
     found = _search(queries, candidates, request, metric, recall)

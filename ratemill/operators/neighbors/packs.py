@@ -141,8 +141,16 @@ def _pack_both(
     places = pa.array(_candidate_cells(probes and cells, rows), mask=surplus)
     rows = rows.drop_columns(["_task", "_shard", "_part"]).append_column("_place", places)
     rows = rows.sort_by([("_place", "ascending"), ("id", "ascending")])
-    found = _limits(request, cells[variant], probes and probes[variant], rows, _as_candidates(rows))
-    return _query_pack(variant, shard, rows, *found).append_column("part", part)
+    limits, shards, asks = pa.table({}), np.empty(0, int), rows["_k"].is_valid().to_numpy()
+    if asks.any():
+        sides = _as_queries(rows), _as_candidates(rows)
+        limits, shards = _limits(request, cells[variant], probes and probes[variant], *sides)
+        limits = limits.take(pa.array(asks.cumsum() - 1, mask=~asks))
+    return _query_pack(variant, shard, rows, limits, shards).append_column("part", part)
+
+
+def _as_queries(rows: pa.Table) -> pa.Table:
+    return rows.filter(rows["_k"].is_valid()) if rows["_k"].null_count else rows
 
 
 def _as_candidates(rows: pa.Table) -> pa.Table:
@@ -169,7 +177,7 @@ def _wanted_cells(cells: Cells, queries: pa.Table, candidates: pa.Table) -> np.n
 
 def _lists(request: Request, cells: Cells, at_home: bool, queries: pa.Table, candidates: pa.Table) -> Iterator:
     """The lists of one pair of packs. Empty ones are kept only ``at_home``, so that every query has at least one."""
-    for asking in _slices(queries):
+    for asking in _slices(_as_queries(queries)):
         wanted = _wanted_cells(cells, asking, candidates)
         asking = asking.append_column("_cells", to_lists(wanted))
         if at_home:

@@ -131,6 +131,7 @@ def search_cells(
     """Like ``search_tiles``, for groups that all have candidates. With ``recall``, only that share is found.
 
     Distances are always exact, and the copies of a query are always found.
+    In an exact self-join, a row whose ``_k`` is NULL is only a candidate.
     """
     # From here on, each group is a variant.
     numbers = [(*group, number) for number, group in enumerate(sizes)]
@@ -166,7 +167,7 @@ def search_cells(
     )
     # Where most rows are surplus copies, the few candidates are quicker to meet in packs of their own.
     shared = request.self_join and 2 * sum(own.sizes.sum() for own in cells.values()) > rows
-    search_all = partial(search, asking, copies=copies if shared else None)
+    search_all = partial(search, asking, copies=copies) if shared else partial(search, asking.where("_k IS NOT NULL"))
     if recall is None:
         found = search_all()
     else:

@@ -145,7 +145,7 @@ def adasyn_points(
     classes = variant_class_sizes(points).items()
     smaller = [(variant, label, sizes[label] < max(sizes.values())) for variant, sizes in classes for label in sizes]
     marked = attach(points, CLASS_KEY, smaller, {"grows": "boolean"})
-    around = nearest(marked.where("grows"), points, per_variant(k), carry=["label"], exclude_self=True, recall=recall)
+    around = nearest(marked, marked, per_variant(k), only="grows", carry=["label"], exclude_self=True, recall=recall)
     strangers = "size(filter(neighbors.label, other -> other != label)) AS hardness"
     childless = marked.where("NOT grows").selectExpr(*CLASS_KEY, "id", "0 AS hardness")
     rated = materialize(around.selectExpr(*CLASS_KEY, "id", strangers).union(childless))

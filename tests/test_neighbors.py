@@ -219,6 +219,16 @@ def test_an_approximate_self_join_places_and_packs_its_rows_once(spark, kept_che
     assert tables_of_rows(kept_checkpoints) == 3
 
 
+def test_some_rows_search_their_own_table_without_being_stored_apart(spark, kept_checkpoints):
+    points, rows = np.random.default_rng(21).normal(size=(450, 4)), np.arange(450)
+    points[150:] += 50
+    table = to_points(*labelled(spark, points))
+    found = nearest(table, table, 3, only="id < 150 AND id % 3 = 1", exclude_self=True, block_rows=12)
+    expected = nearest_others(distances(points, points), 3)
+    assert neighbor_ids(found) == [expected[row] for row in rows[1:150:3]]
+    assert tables_of_rows(kept_checkpoints) == 2
+
+
 def test_large_groups_are_searched_exactly_in_batches(spark, monkeypatch):
     monkeypatch.setattr(packs, "BATCH_ROWS", 200)
     points, rows = crowded(300), np.arange(300)
