@@ -343,6 +343,24 @@ def test_sparse_donors_are_probed_with_their_cell_but_do_not_bring_it_within_rea
     assert set(donors["id"].to_numpy()[wanted.any(axis=0)]) == {*range(30), *range(30, 15 * 30, 30)}
 
 
+def test_a_pack_is_scored_against_its_cells_slice_by_slice(monkeypatch):
+    monkeypatch.setattr(packs, "SLICE_ROWS", 1_000)
+    points, zeros = np.random.default_rng(22).normal(size=(12_000, 3)), np.zeros(12_000, np.int32)
+    places = home_cells(points, points[:200])
+    cells = {0: Cells(points[:200], np.bincount(places), np.zeros(200, int))}
+    rows = {"id": np.arange(12_000), "vector": to_lists(points), "_cell": places}
+    rows |= dict.fromkeys(["variant", "_shard", "_part", "_task"], zeros)
+    home = packs._pack_candidates(cells, pa.table(rows))
+    queries = pa.table(rows | {"_k": zeros + 1, "_metric": ["euclidean"] * 12_000})
+    request = tiles.Request(("variant",), (), False, False, None, None, 12_000)
+    tracemalloc.start()
+    packed = packs._pack_queries(request, cells, {0: 5}, queries, home)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert packs._unpacked(packed["queries"][0])["_reach"].to_pylist() == [0] * 12_000
+    assert peak < 12_000 * 200 * 8
+
+
 def test_only_incomplete_rows_are_shuffled_to_their_fills(spark, monkeypatch):
     (df, roles), shuffled = labelled(spark, [(1, 10), (2, np.nan), (3, 30), (9, 90)]), []
 
