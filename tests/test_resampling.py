@@ -38,6 +38,13 @@ def test_smote_balances_whatever_the_storage_order(spark):
     assert result.equals(fetch(oversample.smote(df.repartition(3), roles)))
 
 
+def test_parents_are_drawn_without_sorting_the_features(spark, monkeypatch):
+    columns, number_rows = [], oversample.number_rows
+    monkeypatch.setattr(oversample, "number_rows", lambda df, by: columns.extend(df.columns) or number_rows(df, by))
+    assert fetch(oversample.smote(*labelled(spark, ROWS, LABELS))).label.value_counts().to_dict() == BALANCED
+    assert columns == ["variant", "label", "id"]
+
+
 def test_balanced_classes_get_no_new_rows(spark):
     df, roles = labelled(spark, [0, 1, 5, 6], "AABB")
     assert oversample.smote(df, roles).count() == oversample.adasyn(df, roles).count() == 4

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.ml.feature import Imputer
 
+from ratemill.cluster import spread
 from ratemill.functions.arrays import small_table
 from ratemill.models.naive_bayes import fit_gaussian_nb
 from ratemill.operators import lof, metrics, oversample, selection, undersample
@@ -18,7 +19,7 @@ from ratemill.tuning import steps
 from ratemill.tuning.recipe import fit_recipe, grid, grid_search, on_features
 from ratemill.tuning.study import Study, recipe_trials
 from ratemill.tuning.variants import Preparer, prepare_folds
-from tests.support import blobs, fetch, labelled, matrix
+from tests.support import blobs, distances, fetch, labelled, matrix, nearest_others
 
 ROWS, LABELS = blobs((20, 70, 40), width=5, spread=0.8)
 SPLIT = "IF(id % 4 = 0, 'validation', 'train') AS split"
@@ -90,6 +91,18 @@ def test_no_fold_helps_to_prepare_itself(spark):
     }
 
 
+def test_a_large_table_is_dealt_out_once_for_steps_that_copy_nothing(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr("ratemill.tuning.variants.SELF_SPLITTING_ROWS", 0)
+    monkeypatch.setattr("ratemill.tuning.variants.spread", lambda *given: dealt.append(given) or spread(*given))
+    points = to_points(*labelled(spark, ROWS, LABELS)).selectExpr("*", "'train' AS split")
+    prepared, kept = Preparer(points).prepare({"twice": [steps.Tomek(False)] * 2}), np.arange(len(ROWS))
+    for _ in range(2):
+        closest = np.ravel(nearest_others(distances(ROWS[kept], ROWS[kept]), 1))
+        kept = kept[(closest[closest] != np.arange(len(kept))) | (LABELS[kept][closest] == LABELS[kept])]
+    assert fetch(prepared.fitting).id.tolist() == kept.tolist() and len(dealt) == 1
+
+
 def test_grid_search_takes_stages_from_mllib_and_refits_the_best(spark):
     df, roles = labelled(spark, np.where(np.eye(*ROWS.shape), np.nan, ROWS), LABELS)
 
