@@ -20,6 +20,7 @@ from ratemill.functions.draws import DEFAULT_SEED, below, uniform
 from ratemill.functions.sql import observed, quote, total, with_expressions
 from ratemill.operators.encode import fit_one_hot
 from ratemill.operators.neighbors import nearest
+from ratemill.operators.neighbors.folds import FoldCopies
 from ratemill.operators.neighbors.metrics import profile_metric
 from ratemill.operators.ordering import number_rows, repeat_rows
 from ratemill.operators.points import (
@@ -76,12 +77,20 @@ def _draw_parents(points: DataFrame, targets: Mapping | None, seed: int) -> tupl
 
 
 def _classmates(
-    members: DataFrame, new: DataFrame, k: PerVariant, recall: float | None, metric: str = "euclidean"
+    members: DataFrame,
+    new: DataFrame,
+    k: PerVariant,
+    recall: float | None,
+    metric: str = "euclidean",
+    folds: FoldCopies | None = None,
 ) -> DataFrame:
     """For each ``parent_id`` of the new rows, the ids of its k nearest other rows of the same class, as ``mates``."""
-    own = members.select(*CLASS_KEY, "id", "vector")
-    parents = keep_rows(own, new.selectExpr("variant", "parent_id AS id"), POINT_KEY)
-    graph = nearest(parents, own, per_variant(k), metric, by=["label"], exclude_self=True, recall=recall)
+    own, wanted = members.select(*CLASS_KEY, "id", "vector"), new.selectExpr("variant", "parent_id AS id")
+    if folds:
+        graph = folds.nearest(wanted, k, by=["label"])
+    else:
+        parents = keep_rows(own, wanted, POINT_KEY)
+        graph = nearest(parents, own, per_variant(k), metric, by=["label"], exclude_self=True, recall=recall)
     return graph.selectExpr("variant", "id AS parent_id", "neighbors.id AS mates")
 
 
@@ -117,10 +126,11 @@ def smote_points(
     targets: Mapping | None = None,
     seed: int = DEFAULT_SEED,
     recall: float | None = None,
+    folds: FoldCopies | None = None,
 ) -> DataFrame:
-    """The new rows of :func:`smote`, for each variant."""
+    """The new rows of :func:`smote`, for each variant. If the variants are ``folds``, they share one exact search."""
     members, new = _draw_parents(points.select(*CLASS_KEY, "id", "vector"), targets, seed)
-    return _interpolate(new, members, _classmates(members, new, k, recall), seed)
+    return _interpolate(new, members, _classmates(members, new, k, recall, folds=folds), seed)
 
 
 def _children_by_hardness(rows: Mapping[tuple[object, int], int]) -> dict[tuple[object, int], int]:

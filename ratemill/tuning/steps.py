@@ -25,6 +25,7 @@ from ratemill.operators import lof, oversample, undersample
 from ratemill.operators.blocks import split_by_variant
 from ratemill.operators.impute import donated_values, fill_values, nearest_donors
 from ratemill.operators.moments import Moments, as_class_summary, class_moments, pooled
+from ratemill.operators.neighbors.folds import FoldCopies
 from ratemill.operators.pca import principal_axes
 from ratemill.operators.points import POINT_KEY, POINT_ROLES, only_variants, per_user
 from ratemill.operators.relational import attach, shuffle_join, union_all
@@ -38,11 +39,18 @@ type PerClass = dict[object, Moments]
 
 @dataclass
 class Context:
-    """The settings that all steps share, and the reason for each child variant that couldn't be made."""
+    """The settings that all steps share, and the reason for each child variant that couldn't be made.
+
+    ``folds`` is given while the variants are still plain copies of a table, each without one of its folds.
+    """
 
     seed: int = DEFAULT_SEED
     recall: float | None = None
     failures: dict[int, str] = field(default_factory=dict)
+    folds: FoldCopies | None = None
+
+    def folds_of_children(self, branches: Branches) -> FoldCopies | None:
+        return self.folds and self.folds.renumbered({child: parent for child, (parent, _) in branches.items()})
 
 
 class Step(Protocol):
@@ -272,24 +280,30 @@ class Smote:
 
     k: int = oversample.DEFAULT_NEIGHBORS
     synthesize = staticmethod(oversample.smote_points)
+    shares_search = True
 
     @classmethod
     def apply(cls, table: DataFrame, branches: Branches, context: Context) -> DataFrame:
         children = fan_out(table, branches)
-        new = cls.synthesize(children.where("fits"), _each(branches, "k"), seed=context.seed, recall=context.recall)
-        return _with_synthetic(children, new)
+        options = {"seed": context.seed, "recall": context.recall}
+        if cls.shares_search:
+            options["folds"] = context.folds_of_children(branches)
+        return _with_synthetic(children, cls.synthesize(children.where("fits"), _each(branches, "k"), **options))
 
 
 class NominalSmote(Smote):
     """Raise every class to the largest, taking every feature as a category."""
 
     synthesize = staticmethod(oversample.smote_nominal_points)
+    # Distances rest on class shares, which differ from fold to fold.
+    shares_search = False
 
 
 class Adasyn(Smote):
     """Oversample the smaller classes most where they border others."""
 
     synthesize = staticmethod(oversample.adasyn_points)
+    shares_search = False
 
 
 @dataclass(frozen=True)

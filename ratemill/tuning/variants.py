@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from ratemill.cluster import SELF_SPLITTING_ROWS, concurrently, materialize, spread
 from ratemill.functions.draws import DEFAULT_SEED
+from ratemill.operators.neighbors.folds import FoldCopies
 from ratemill.operators.points import POINT_ROLES, only_variants
 from ratemill.operators.relational import union_all
 from ratemill.operators.split import stratified_folds
@@ -66,9 +67,11 @@ class Preparer:
     the call before it, for as long as they hold the beginnings of all its recipes.
     """
 
-    def __init__(self, points: DataFrame, seed: int = DEFAULT_SEED, recall: float | None = None):
+    def __init__(
+        self, points: DataFrame, seed: int = DEFAULT_SEED, recall: float | None = None, folds: FoldCopies | None = None
+    ):
         self._table = points.selectExpr("*", "split = 'train' AS fits")
-        self._seed, self._recall = seed, recall
+        self._seed, self._recall, self._folds = seed, recall, folds
         self._stages: dict[int, _Stage] = {}
 
     @cached_property
@@ -99,6 +102,8 @@ class Preparer:
             kinds.setdefault(type(path[-1]), {})[child] = stage.variants[path[:-1]], path[-1]
 
         context = Context(self._seed, self._recall)
+        if stage.table is self._table and not self._recall:
+            context.folds = self._folds
         applying = (partial(kind.apply, stage.table, branches, context) for kind, branches in kinds.items())
         parts = concurrently(stage.table.sparkSession, *applying)
         if unchanged or not parts:
@@ -140,4 +145,5 @@ def prepare_folds(
         "IF(copy = fold_no, 'validation', 'train') AS split",
     )
     starts = {(own, fold): own * len(left_out) + copy for own in variants for copy, fold in enumerate(left_out)}
-    return Preparer(copies, seed, recall).prepare(dict.fromkeys(starts, steps), starts)
+    origins = {start: divmod(start, len(left_out)) for start in starts.values()}
+    return Preparer(copies, seed, recall, FoldCopies(folded, origins)).prepare(dict.fromkeys(starts, steps), starts)

@@ -10,6 +10,7 @@ from ratemill.functions.arrays import small_table
 from ratemill.models.naive_bayes import fit_gaussian_nb
 from ratemill.operators import lof, metrics, oversample, selection, undersample
 from ratemill.operators.impute import fit_neighbor_imputer, fit_simple_imputer
+from ratemill.operators.neighbors.tiles import group_sizes
 from ratemill.operators.pca import fit_pca
 from ratemill.operators.points import to_points
 from ratemill.operators.scale import fit_scaler
@@ -103,6 +104,31 @@ def test_a_large_table_is_dealt_out_once_for_steps_that_copy_nothing(spark, monk
     assert fetch(prepared.fitting).id.tolist() == kept.tolist() and len(dealt) == 1
 
 
+def assert_folds_share_their_searches(spark, monkeypatch, step: steps.Step) -> None:
+    """The rows are those of a search in every copy, also where a pile of equal rows fills a list from one fold."""
+    rows, labels = blobs((2, 60, 90), spread=0.5)
+    rows[np.flatnonzero(labels == "B")[:25]] = rows[labels == "B"].mean(axis=0)
+    points, searched = to_points(*labelled(spark, rows, labels)), set()
+
+    def noting(*arguments):
+        sizes = group_sizes(*arguments)
+        searched.update(variant for variant, *_ in sizes)
+        return sizes
+
+    def resampled() -> list:
+        return sorted(prepare_folds(points, 3, [step], whole=True).table.collect())
+
+    monkeypatch.setattr("ratemill.operators.neighbors.join.group_sizes", noting)
+    shared = resampled()
+    assert searched == {0} and len(shared) > 4 * len(rows)
+    monkeypatch.setattr("ratemill.tuning.variants.FoldCopies", lambda *arguments: None)
+    assert shared == resampled() and len(searched) == 5
+
+
+def test_folds_share_the_search_for_classmates(spark, monkeypatch):
+    assert_folds_share_their_searches(spark, monkeypatch, steps.Smote())
+
+
 def test_grid_search_takes_stages_from_mllib_and_refits_the_best(spark):
     df, roles = labelled(spark, np.where(np.eye(*ROWS.shape), np.nan, ROWS), LABELS)
 
