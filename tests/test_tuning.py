@@ -129,6 +129,10 @@ def test_folds_share_the_search_for_classmates(spark, monkeypatch):
     assert_folds_share_their_searches(spark, monkeypatch, steps.Smote())
 
 
+def test_folds_share_the_search_for_hardness(spark, monkeypatch):
+    assert_folds_share_their_searches(spark, monkeypatch, steps.Adasyn())
+
+
 def test_grid_search_takes_stages_from_mllib_and_refits_the_best(spark):
     df, roles = labelled(spark, np.where(np.eye(*ROWS.shape), np.nan, ROWS), LABELS)
 
