@@ -15,12 +15,13 @@ from ratemill.operators.pca import fit_pca
 from ratemill.operators.points import to_points
 from ratemill.operators.scale import fit_scaler
 from ratemill.operators.split import stratified_folds
+from ratemill.plans import spaces
 from ratemill.sources.sinks import Outputs
 from ratemill.tuning import steps
 from ratemill.tuning.recipe import fit_recipe, grid, grid_search, on_features
 from ratemill.tuning.study import Study, recipe_trials
 from ratemill.tuning.variants import Preparer, prepare_folds
-from tests.support import blobs, distances, fetch, labelled, matrix, nearest_others
+from tests.support import blobs, distances, fetch, labelled, matrix, nearest_others, outlier_factors
 
 ROWS, LABELS = blobs((20, 70, 40), width=5, spread=0.8)
 SPLIT = "IF(id % 4 = 0, 'validation', 'train') AS split"
@@ -133,6 +134,16 @@ def test_folds_share_the_search_for_hardness(spark, monkeypatch):
     assert_folds_share_their_searches(spark, monkeypatch, steps.Adasyn())
 
 
+def test_waves_of_trials_share_one_search_for_outliers(spark, monkeypatch):
+    searches, neighbor_graph = [], lof.neighbor_graph
+    monkeypatch.setattr(lof, "neighbor_graph", lambda *given: searches.append(given) or neighbor_graph(*given))
+    preparer = Preparer(to_points(*labelled(spark, ROWS, LABELS)).selectExpr("*", "'train' AS split"))
+    for k in (10, 30):
+        prepared = preparer.prepare({k: spaces.filter_steps({"outlier_neighbors": k})[:1]})
+        assert fetch(prepared.fitting).id.tolist() == np.flatnonzero(outlier_factors(ROWS, k) <= 1.5).tolist()
+    assert len(searches) == 1
+
+
 def test_grid_search_takes_stages_from_mllib_and_refits_the_best(spark):
     df, roles = labelled(spark, np.where(np.eye(*ROWS.shape), np.nan, ROWS), LABELS)
 
